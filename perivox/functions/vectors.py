@@ -1,7 +1,5 @@
 """Expressions over fixed-width vectors, and their conversion to and from NumPy inside tasks."""
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -51,11 +49,6 @@ def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def stack_columns(columns: Sequence[pa.Array | pa.ChunkedArray]) -> np.ndarray:
-    """Arrow number columns side by side as a matrix."""
-    return np.column_stack([np.asarray(column, dtype=np.float64) for column in columns])
-
-
 def squared_distances(rows: np.ndarray, others: np.ndarray) -> np.ndarray:
     """Squared distances from each row to each of `others`, fast but not exact to the last digit."""
     squared = rows @ (-2 * others.T)

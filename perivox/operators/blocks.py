@@ -12,20 +12,20 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 BLOCK_ROWS = 65_536
 
 
 class Block(NamedTuple):
-    """The members of some whole groups, and some or all of those groups' visitors."""
+    """The members of some whole groups, and some or all of those groups' visitors.
+
+    The groups that have members are numbered from 0. Visitors of any other are in group -1.
+    """
 
     members: pa.Table
-    # Members per group, for the groups that have any, in the order of `members`.
-    sizes: np.ndarray
+    member_groups: np.ndarray
     visitors: pa.Table
-    # For each visitor its group's place in `sizes`, or -1 if the group has no members.
-    visited: np.ndarray
+    visitor_groups: np.ndarray
 
 
 def schema_of(frame: DataFrame, names: Iterable[str]) -> list[str]:
@@ -40,6 +40,7 @@ def map_blocks(
     keys: Sequence[str],
     work: Callable[[Block], Iterable[pa.Table]],
     schema: Sequence[str],
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Apply `work` to blocks that together hold every visitor once.
 
@@ -49,52 +50,69 @@ def map_blocks(
     keys = list(keys)
     member_columns = members.columns
     visitor_columns = member_columns if visitors is None else visitors.columns
-    rows = members.withColumn("_visits", F.lit(False))
+    # One number sorts several times faster than the keys would. Its last bit puts members first.
+    key_hash = f"xxhash64({', '.join(keys)})"
+    rows = members.selectExpr("*", f"{key_hash} & -2 AS _order")
     if visitors is not None:
-        rows = rows.unionByName(visitors.withColumn("_visits", F.lit(True)), True)
+        rows = rows.unionByName(visitors.selectExpr("*", f"{key_hash} | 1 AS _order"), True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, group, visits in _whole_groups(batches, keys):
-            sizes = np.bincount(group[~visits], minlength=group[-1] + 1)
-            place = np.where(sizes > 0, np.cumsum(sizes > 0) - 1, -1)
-            block = Block(
-                table.select(member_columns).filter(~visits),
-                sizes[sizes > 0],
-                table.select(visitor_columns).filter(visits),
-                place[group[visits]],
-            )
-            for result in work(block):
+        for table in _with_whole_groups(batches, block_rows):
+            for result in work(as_block(table, keys, member_columns, visitor_columns)):
                 yield from result.to_batches()
 
-    grouped = rows.repartition(*keys).sortWithinPartitions(*keys, "_visits")
-    return grouped.mapInArrow(run, ", ".join(schema))
-
-
-def _whole_groups(
-    batches: Iterator[pa.RecordBatch], keys: list[str]
-) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    return rows.repartition(*keys).sortWithinPartitions("_order").mapInArrow(run, ", ".join(schema))
+
+
+def as_block(
+    table: pa.Table, keys: list[str], member_columns: list[str], visitor_columns: list[str]
+) -> Block:
+    """Split rows that are sorted by `_order` into the two sides, and number their groups."""
+    key_hash, is_visitor = _unpacked(table)
+    starts_group = _differs_from_previous(table, keys)
+    if (starts_group[1:] & (key_hash[1:] == key_hash[:-1])).any():
+        # Two groups share a hash, so their rows may be interleaved.
+        table = table.sort_by([(key, "ascending") for key in keys])
+        is_visitor, starts_group = _unpacked(table)[1], _differs_from_previous(table, keys)
+    group = np.cumsum(starts_group)
+    has_members = np.bincount(group, ~is_visitor) > 0
+    group = np.where(has_members, np.cumsum(has_members) - 1, -1)[group]
+    return Block(
+        table.select(member_columns).filter(~is_visitor),
+        group[~is_visitor],
+        table.select(visitor_columns).filter(is_visitor),
+        group[is_visitor],
+    )
+
+
+def _with_whole_groups(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
     """Regroup sorted batches into tables in which no group lacks any of its members."""
-    held, wanted = [], BLOCK_ROWS
+    held, wanted = [], block_rows
     for batch in batches:
         held.append(batch)
         wanted -= batch.num_rows
         if wanted > 0:
             continue
-        table, group, visits = _numbered(held, keys)
-        last = group == group[-1]
+        table = pa.Table.from_batches(held).combine_chunks()
+        key_hash, is_visitor = _unpacked(table)
+        is_last = key_hash == key_hash[-1]
         # The last group may go on. Its members are known to be complete once a visitor follows.
-        ready = len(table) if visits[-1] else int(np.argmax(last))
-        if ready:
-            yield table.slice(0, ready), group[:ready], visits[:ready]
-        carried = table.filter(last & ~visits)
-        held, wanted = carried.to_batches(), max(BLOCK_ROWS, len(carried))
+        n_ready = len(table) if is_visitor[-1] else int(np.argmax(is_last))
+        if n_ready:
+            yield table.slice(0, n_ready)
+        carried = table.filter(is_last & ~is_visitor)
+        held, wanted = carried.to_batches(), max(block_rows, len(carried))
     if any(batch.num_rows for batch in held):
-        yield _numbered(held, keys)
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    order = table["_order"].to_numpy()
+    return order >> 1, (order & 1).astype(bool)
 
 
-def _numbered(batches: list[pa.RecordBatch], keys: list[str]):
-    table = pa.Table.from_batches(batches).combine_chunks()
-    starts = np.zeros(len(table), dtype=bool)
+def _differs_from_previous(table: pa.Table, keys: list[str]) -> np.ndarray:
+    differs = np.zeros(len(table), dtype=bool)
     for key in keys:
-        starts[1:] |= np.asarray(pc.not_equal(table[key][1:], table[key][:-1]), dtype=bool)
-    return table, np.cumsum(starts), np.asarray(table["_visits"])
+        differs[1:] |= np.asarray(pc.not_equal(table[key][1:], table[key][:-1]), dtype=bool)
+    return differs

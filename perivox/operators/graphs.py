@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perivox.operators.skew import lookup_join
+from perivox.operators.skew import Lookup, size_in_bytes
 from perivox.scratch import materialise_measuring
 
 
@@ -13,22 +13,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     The least ids themselves are left out. This alternates the large-star and small-star steps of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    links, (n_links,) = materialise_measuring(links.distinct(), "count(1)")
-    while not _are_stars(links):
-        above = lookup_join(links, _least_below(links, "low"), ["low"], "left", n_links)
-        links, (n_links,) = materialise_measuring(
-            above.selectExpr("coalesce(least, low) AS low", "high").distinct(), "count(1)"
-        )
-        below = lookup_join(links, _least_below(links, "high"), ["high"], table_rows=n_links)
-        links, (n_links,) = materialise_measuring(
-            below.selectExpr("least AS low", "if(low = least, high, low) AS high").distinct(),
-            "count(1)",
-        )
-    return links.selectExpr("high AS id", "low AS component")
+    graph = Lookup.computed(links.distinct())
+    while not _are_stars(graph.table):
+        graph = _relinked(graph, "low", "coalesce(least, low) AS low", "high")
+        graph = _relinked(graph, "high", "least AS low", "if(low = least, high, low) AS high")
+    return graph.table.selectExpr("high AS id", "low AS component")
 
 
-def _least_below(links: DataFrame, key: str) -> DataFrame:
-    return links.groupBy(F.col("high").alias(key)).agg(F.min(links["low"]).alias("least"))
+def _relinked(graph: Lookup, end: str, low: str, high: str) -> Lookup:
+    """Rewrite each link, given the `least` of the smaller ids that one `end` of it links to."""
+    least = graph.table.groupBy("high").agg(F.min("low")).toDF(end, "least")
+    links = Lookup(least, graph.n_bytes).join(graph.table, [end], "left")
+    return Lookup.computed(links.selectExpr(low, high).distinct())
 
 
 def _are_stars(links: DataFrame) -> bool:
@@ -46,19 +42,20 @@ def reachable_ends(links: DataFrame) -> DataFrame:
     """
     links = links.select("start", "stop").distinct()
     onward = links.selectExpr("start AS stop", "false AS is_end").distinct()
-    paths = lookup_join(links, onward, ["stop"], "left").selectExpr(
+    paths = Lookup.measured(onward).join(links, ["stop"], "left").selectExpr(
         "start", "stop", "coalesce(is_end, true) AS is_end", "1 AS steps"
     )
     n_ended_before = 0
     while True:
-        paths, (n_paths, n_ended) = materialise_measuring(paths, "count(1)", "count_if(is_end)")
+        paths, (n_paths, n_ended, n_bytes) = materialise_measuring(
+            paths, "count(1)", "count_if(is_end)", size_in_bytes(paths)
+        )
         ended = paths.where("is_end")
         if n_ended in (n_paths, n_ended_before):
             return ended.drop("is_end")
         n_ended_before = n_ended
         heads = paths.where("NOT is_end").selectExpr("start", "stop AS middle", "steps AS so_far")
-        tails = paths.withColumnRenamed("start", "middle")
-        longer = lookup_join(heads, tails, ["middle"], table_rows=n_paths)
+        longer = Lookup(paths.withColumnRenamed("start", "middle"), n_bytes).join(heads, ["middle"])
         paths = (
             ended.union(longer.selectExpr("start", "stop", "is_end", "so_far + steps"))
             .groupBy("start", "stop", "is_end")

@@ -7,19 +7,22 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 # Distances computed in one NumPy step. It caps memory however dense the positions are.
-STEP_SIZE = 1 << 18
+STEP_SIZE = 1 << 17
 
 
-class Probes(NamedTuple):
-    """Positions to search from. Each searches one tree, or none if its `tree` is negative.
+class Positions(NamedTuple):
+    """Rows of `xyz`, each in one `tree`, or in none if that is negative.
 
-    With `owner`, a probe overlooks the members that have the same owner.
+    With `owner`, a search overlooks the members that have the same owner as its probe.
     """
 
     tree: np.ndarray
     xyz: np.ndarray
     owner: np.ndarray | None = None
 
+    def take(self, rows: np.ndarray) -> "Positions":
+        return Positions(*(None if values is None else values[rows] for values in self))
+
 
 class Pairs(NamedTuple):
     """Row numbers of probes and members, and the squared distance between them."""
@@ -34,161 +37,170 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
-def places_in_runs(ascending: np.ndarray) -> np.ndarray:
-    """Each value's place, from 0, among the equal values of a sorted array."""
-    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
-
-
-def closest(pairs: Pairs, k: int, ids: np.ndarray) -> Pairs:
-    """Each probe's first `k` pairs, ordered by probe, distance and then the members' `ids`."""
-    order = np.lexsort((ids[pairs.member], pairs.squared, pairs.probe))
-    order = order[places_in_runs(pairs.probe[order]) < k]
-    return Pairs(*(values[order] for values in pairs))
-
+def places_in_runs(values: np.ndarray) -> np.ndarray:
+    """Each value's place, from 0, in its run of equal values."""
+    rows = np.arange(len(values))
+    return rows - np.maximum.accumulate(np.where(np.diff(values, prepend=0) != 0, rows, 0))
 
-def _tighten(limit: np.ndarray, probe: np.ndarray, squared: np.ndarray, k: int) -> None:
-    if k <= squared.shape[1]:
-        np.fmin.at(limit, probe, np.sort(squared, axis=1)[:, k - 1])
 
+class KdForest:
+    """A balanced tree for each value of `members.tree`, which must ascend from 0 without gaps.
 
-def _squared_length(gaps) -> np.ndarray:
-    # Distances to members and to boxes add up in one order, so that they compare exactly.
-    return sum(gap * gap for gap in gaps)
-
+    Nodes are entries of parallel arrays. Node `i` is the root of tree `i`, and the children of a
+    node are `left` and `left + 1`. A leaf has a negative `left`.
+    """
 
-class KdForest:
-    """One balanced tree per run of `sizes` rows of `xyz`. Node `i` is the root of tree `i`."""
-
-    def __init__(
-        self, xyz: np.ndarray, sizes: np.ndarray, owner: np.ndarray | None = None, leaf_size=16
-    ):
-        order = np.arange(len(xyz))
-        starts, levels, n_nodes = np.cumsum(sizes) - sizes, [], 0
-        owners = np.zeros(len(xyz), np.int8) if owner is None else owner
+    def __init__(self, members: Positions, leaf_size: int = 16):
+        xyz, sizes = members.xyz, np.bincount(members.tree)
+        owner = np.zeros(len(xyz), np.int8) if members.owner is None else members.owner
+        order, starts = np.arange(len(xyz)), np.cumsum(sizes) - sizes
+        levels, n_nodes = [], 0
         while len(sizes) or not levels:
             slots, firsts = ranges(starts, sizes), np.cumsum(sizes) - sizes
-            node = np.repeat(np.arange(len(sizes)), sizes)
-            held, held_by = xyz[order[slots]], owners[order[slots]]
-            low, high = np.minimum.reduceat(held, firsts), np.maximum.reduceat(held, firsts)
-            least, most = np.minimum.reduceat(held_by, firsts), np.maximum.reduceat(held_by, firsts)
-            axis = np.argmax(high - low, axis=1)
-            by_value = np.argsort(held[np.arange(len(held)), axis[node]])
-            order[slots] = order[slots][by_value[np.argsort(node[by_value], kind="stable")]]
+            held, node = order[slots], np.repeat(np.arange(len(sizes)), sizes)
+            extremes = [
+                extreme.reduceat(values, firsts)
+                for values in (xyz.take(held, axis=0), owner[held])
+                for extreme in (np.minimum, np.maximum)
+            ]
+            # Each node is sorted along its longest axis and cut in the middle.
+            axis = np.argmax(extremes[1] - extremes[0], axis=1)
+            by_value = np.argsort(xyz[held, axis[node]])
+            by_node = np.sort(node[by_value] * len(held) + np.arange(len(held))) % len(held)
+            order[slots] = held[by_value[by_node]]
             half, inner = sizes // 2, sizes > leaf_size
             n_nodes += len(sizes)
             left = np.where(inner, n_nodes + 2 * (np.cumsum(inner) - 1), -1)
-            cut = xyz[order[starts + half], axis]
-            levels.append((starts, sizes, left, axis, cut, low, high, least, most))
+            levels.append((starts, sizes, left, axis, xyz[order[starts + half], axis], *extremes))
             starts = np.column_stack([starts, starts + half])[inner].ravel()
             sizes = np.column_stack([half, sizes - half])[inner].ravel()
         nodes = [np.concatenate(values) for values in zip(*levels)]
-        self.start, self.size, self.left, self.axis, self.cut = nodes[:5]
-        self.low, self.high, self.least_owner, self.most_owner = nodes[5:]
-        self._depth = len(levels)
-        self._width = int(self.size[self.left < 0].max(initial=1))
-        self._order = order
+        self._start, self._size, self.left, self._axis, self._cut = nodes[:5]
+        self._low, self._high, self._least_owner, self._most_owner = nodes[5:]
+        self._depth, self._order = len(levels), order
+        self._width = int(self._size[self.left < 0].max(initial=1))
         self._xyz = np.pad(xyz[order].T, [(0, 0), (0, self._width)]).copy()
-        self._owner = np.pad(owners[order], (0, self._width))
+        self._owner = np.pad(owner[order], (0, self._width))
 
-    def home(self, probes: Probes) -> tuple[np.ndarray, np.ndarray]:
-        """The probes that have a tree, and the one leaf on whose side of every cut each lies."""
-        probe = np.flatnonzero(probes.tree >= 0)
-        node = probes.tree[probe].astype(np.int64)
-        moving = np.flatnonzero(self.left[node] >= 0)
-        while len(moving):
-            at = node[moving]
-            node[moving] = self.left[at] + (probes.xyz[probe[moving], self.axis[at]] >= self.cut[at])
-            moving = moving[self.left[node[moving]] >= 0]
-        return probe, node
-
-    def widen(self, leaf: np.ndarray, low, high, least_owner, most_owner) -> None:
-        """Give leaves the extent of all the rows that they stand for, and update their parents."""
+    def widen(self, leaf: np.ndarray, least: Positions, most: Positions) -> None:
+        """Stretch leaves, and the nodes above them, over further rows that they stand for."""
         inner = np.flatnonzero(self.left >= 0)
         left = self.left[inner]
-        for values, extreme, outermost in (
-            (self.low, low, np.minimum),
-            (self.high, high, np.maximum),
-            (self.least_owner, least_owner, np.minimum),
-            (self.most_owner, most_owner, np.maximum),
+        for values, further, extreme in (
+            (self._low, least.xyz, np.minimum),
+            (self._high, most.xyz, np.maximum),
+            (self._least_owner, least.owner, np.minimum),
+            (self._most_owner, most.owner, np.maximum),
         ):
-            values[leaf] = outermost(values[leaf], extreme)
-            for _ in range(self._depth):
-                values[inner] = outermost(values[left], values[left + 1])
+            if further is not None:
+                values[leaf] = extreme(values[leaf], further)
+                for _ in range(self._depth):
+                    values[inner] = extreme(values[left], values[left + 1])
+
+    def home(self, probes: Positions) -> tuple[np.ndarray, np.ndarray]:
+        """The probes that have a tree, and the one leaf on whose side of every cut each lies."""
+        probe = np.flatnonzero(probes.tree >= 0)
+        return probe, self._descend(probes, probe)[0]
 
-    def leaves_within(
-        self, probes: Probes, limit: np.ndarray, k: int | None = None
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of (probe, leaf) where the leaf's box is within the probe's squared `limit`.
+    def leaves_near(
+        self, probes: Positions, radius: float, k: int | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Batches of probes, leaves, and squared distances to the members of those leaves.
 
-        With `k`, `limit` shrinks in place whenever a whole box of `k` members lies within it.
+        A probe gets its home leaf and every other that may hold a member within `radius`, or with
+        `k`, one of its `k` nearest. Distances to members that are ruled out are NaN.
         """
+        limit = np.full(len(probes.tree), float(radius) ** 2)
         searching = np.flatnonzero(probes.tree >= 0)
-        pending = [(searching, probes.tree[searching])]
-        while pending:
-            probe, node = pending.pop()
-            if len(probe) * self._width > STEP_SIZE:
-                pending += zip(np.array_split(probe, 2), np.array_split(node, 2))
-                continue
-            if probes.owner is not None:
-                own = probes.owner[probe]
-                mixed = (self.least_owner[node] != own) | (self.most_owner[node] != own)
-                probe, node = probe[mixed], node[mixed]
-            at = probes.xyz.take(probe, axis=0)
-            below, above = self.low.take(node, axis=0) - at, at - self.high.take(node, axis=0)
-            if k:
-                farthest = _squared_length(np.minimum(below, above).T)
-                np.minimum.at(limit, probe, np.where(self.size[node] >= k, farthest, np.inf))
-            near = _squared_length(np.maximum(np.maximum(below, above), 0).T) <= limit[probe]
-            probe, node = probe[near], node[near]
-            left = self.left[node]
-            inner = left >= 0
-            if not inner.all():
-                yield probe[~inner], node[~inner]
-            if inner.any():
-                pending.append((np.repeat(probe[inner], 2), (left[inner, None] + [0, 1]).ravel()))
-
-    def within(self, probes: Probes, radius: float) -> Iterator[Pairs]:
-        """Batches of all pairs of a probe and a member at most `radius` apart."""
-        limit = np.full(len(probes.tree), radius * radius, dtype=np.float64)
-        for probe, leaf in self.leaves_within(probes, limit):
-            yield self._pairs(probe, leaf, self._measure(probes, probe, leaf), limit)
-
-    def home_limits(self, probes: Probes, k: int) -> np.ndarray:
-        """A squared distance within which each probe has `k` members, from its home leaf alone.
-
-        It is infinite where that leaf is the whole tree or holds too few.
-        """
-        limit = np.full(len(probes.tree), np.inf)
-        probe, leaf = self.home(probes)
-        deep = np.flatnonzero(leaf != probes.tree[probe])
-        for part in np.array_split(deep, 1 + len(deep) * self._width // STEP_SIZE):
-            _tighten(limit, probe[part], self._measure(probes, probe[part], leaf[part]), k)
-        return limit
-
-    def nearest(self, probes: Probes, k: int, ids: np.ndarray) -> Pairs:
+        for probe in np.array_split(searching, 1 + len(searching) * self._width // STEP_SIZE):
+            leaf, (passer, sibling, gap) = self._descend(probes, probe)
+            yield probe, leaf, self._measure(probes, probe, leaf, limit, k)
+            in_reach = gap * gap <= limit[passer]
+            pending = [(passer[in_reach], sibling[in_reach])]
+            while pending:
+                probe, node = pending.pop()
+                if len(probe) * self._width > 2 * STEP_SIZE:
+                    pending += zip(np.array_split(probe, 2), np.array_split(node, 2))
+                elif len(probe):
+                    probe, node = self._worth_opening(probes, probe, node, limit, k)
+                    inner = self.left[node] >= 0
+                    children = self.left[node[inner], None] + [0, 1]
+                    pending.append((np.repeat(probe[inner], 2), children.ravel()))
+                    probe, leaf = probe[~inner], node[~inner]
+                    if len(probe):
+                        yield probe, leaf, self._measure(probes, probe, leaf, limit, k)
+
+    def within(self, probes: Positions, radius: float, k: int | None = None) -> Iterator[Pairs]:
+        """Batches of all pairs at most `radius` apart, or with `k`, at least each probe's nearest."""
+        for probe, leaf, squared in self.leaves_near(probes, radius, k):
+            row, slot = np.divmod(np.flatnonzero(squared >= 0), self._width)
+            yield Pairs(probe[row], self._order[self._start[leaf[row]] + slot], squared[row, slot])
+
+    def nearest(self, probes: Positions, k: int, ids: np.ndarray) -> Pairs:
         """Each probe's `k` nearest members, ordered by probe, distance and then `ids`."""
-        limit = self.home_limits(probes, k)
-        found = [Pairs(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        for probe, leaf in self.leaves_within(probes, limit, k):
-            squared = self._measure(probes, probe, leaf)
-            _tighten(limit, probe, squared, k)
-            found.append(closest(self._pairs(probe, leaf, squared, limit), k, ids))
-        return closest(Pairs(*map(np.concatenate, zip(*found))), k, ids)
-
-    def _measure(self, probes: Probes, probe: np.ndarray, leaf: np.ndarray) -> np.ndarray:
-        """Squared distances from each probe to its leaf's slots; NaN where a slot is not open."""
-        start = self.start[leaf]
+
+        def best_of(batches: list[Pairs]) -> Pairs:
+            probe, member, squared = map(np.concatenate, zip(*batches))
+            order = np.lexsort((ids[member], squared, probe))
+            order = order[places_in_runs(probe[order]) < k]
+            return Pairs(probe[order], member[order], squared[order])
+
+        found, n_new = [], 0
+        for pairs in self.within(probes, np.inf, k):
+            found.append(pairs)
+            n_new += len(pairs.probe)
+            if n_new > STEP_SIZE + 2 * k * len(probes.tree):
+                found, n_new = [best_of(found)], 0
+        return best_of(found)
+
+    def _descend(self, probes: Positions, probe: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The probes' home leaves, and the (probe, other child, distance) of each cut passed."""
+        node = probes.tree[probe].astype(np.int64)
+        moving, passed = np.arange(len(probe)), []
+        while len(moving) or not passed:
+            moving = moving[self.left[node[moving]] >= 0]
+            who, at = probe[moving], node[moving]
+            gap = probes.xyz[who, self._axis[at]] - self._cut[at]
+            left, goes_right = self.left[at], gap >= 0
+            node[moving] = left + goes_right
+            passed.append((who, left + ~goes_right, gap))
+        return node, [np.concatenate(values) for values in zip(*passed)]
+
+    def _worth_opening(
+        self, probes: Positions, probe: np.ndarray, node: np.ndarray, limit: np.ndarray, k: int | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs whose node's box is within the probe's squared `limit`, which may shrink."""
+        if probes.owner is not None:
+            own = probes.owner[probe]
+            has_others = (self._least_owner[node] != own) | (self._most_owner[node] != own)
+            probe, node = probe[has_others], node[has_others]
+        at = probes.xyz.take(probe, axis=0)
+        below, above = self._low.take(node, axis=0) - at, at - self._high.take(node, axis=0)
+        # With owners, a box is known to hold only one member that counts.
+        if k == 1 or (k and probes.owner is None):
+            far_corner = _squared_length(np.minimum(below, above).T)
+            np.minimum.at(limit, probe, np.where(self._size[node] >= k, far_corner, np.inf))
+        near = _squared_length(np.maximum(np.maximum(below, above), 0).T) <= limit[probe]
+        return probe[near], node[near]
+
+    def _measure(
+        self, probes: Positions, probe: np.ndarray, leaf: np.ndarray, limit: np.ndarray, k: int | None
+    ) -> np.ndarray:
+        """Squared distances to the members of each probe's leaf, by which `limit` may shrink."""
+        start = self._start[leaf]
         squared = _squared_length(
             sliding_window_view(values, self._width)[start] - origin[probe, None]
             for values, origin in zip(self._xyz, probes.xyz.T)
         )
-        closed = np.arange(self._width) >= self.size[leaf, None]
+        counts = np.arange(self._width) < self._size[leaf, None]
         if probes.owner is not None:
-            owners = sliding_window_view(self._owner, self._width)[start]
-            closed |= owners == probes.owner[probe, None]
-        squared[closed] = np.nan
-        return squared
-
-    def _pairs(self, probe, leaf, squared: np.ndarray, limit: np.ndarray) -> Pairs:
-        row, slot = np.nonzero(squared <= limit[probe, None])
-        return Pairs(probe[row], self._order[self.start[leaf[row]] + slot], squared[row, slot])
+            counts &= sliding_window_view(self._owner, self._width)[start] != probes.owner[probe, None]
+        if k and k <= self._width:
+            np.minimum.at(limit, probe, np.sort(np.where(counts, squared, np.inf), axis=1)[:, k - 1])
+        return np.where(counts & (squared <= limit[probe, None]), squared, np.nan)
+
+
+def _squared_length(gaps) -> np.ndarray:
+    # Distances to members and to boxes add up in one order, so that they compare exactly.
+    x, y, z = gaps
+    return x * x + y * y + z * z

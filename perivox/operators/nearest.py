@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from perivox.functions.geometry import AXES
-from perivox.functions.vectors import stack_columns
 from perivox.operators.blocks import Block, map_blocks, schema_of
-from perivox.operators.kdforest import KdForest, Probes, places_in_runs
+from perivox.operators.kdforest import KdForest, places_in_runs
 from perivox.operators.ranking import top_k
-from perivox.operators.tiles import TILE, Reach, Tiling
+from perivox.operators.tiles import TILE, Reach, plan_tiles
 
 
 def nearest_join(
@@ -36,16 +35,16 @@ def nearest_join(
     The work is one shuffle by group. Hot groups are cut into tiles first, and then a second
     shuffle merges the answers of sources that visited several.
     """
-    by = list(by)
-    source_columns = sources.columns
+    reach, source_columns = Reach(k=k, owner=apart), sources.columns
     brought = [name for name in targets.columns if name not in source_columns]
-    tiling = Tiling(targets, [target_id], by, Reach(k=k, owner=apart), sources, [source_id])
-    if tiling.has_hot_groups:
-        targets = _without_surplus_copies(targets, target_id, by, k, apart)
+    tiling = plan_tiles(targets, [target_id], by, reach, sources, [source_id])
+    if tiling.has_piles:
+        targets = _without_surplus_copies(targets, target_id, [*by, *AXES], k, apart)
 
     def match(block: Block) -> Iterator[pa.Table]:
-        forest, probes = search_space(block, apart)
-        pairs = forest.nearest(probes, k, np.asarray(block.members[target_id]))
+        forest = KdForest(reach.positions(block.members, block.member_groups))
+        probes = reach.positions(block.visitors, block.visitor_groups)
+        pairs = forest.nearest(probes, k, block.members[target_id].to_numpy())
         unmatched = np.flatnonzero(np.bincount(pairs.probe, minlength=len(probes.tree)) == 0)
         source_rows = np.concatenate([pairs.probe, unmatched])
         missing = np.arange(len(source_rows)) >= len(pairs.probe)
@@ -63,44 +62,34 @@ def nearest_join(
 
     matches = map_blocks(
         tiling.settle(targets),
-        tiling.send(sources),
+        tiling.send(sources, [source_id]),
         [*by, TILE],
         match,
         schema_of(sources, source_columns)
         + schema_of(targets, brought)
         + ["distance_nm double", "neighbour_no int"],
     )
-    if not tiling.is_split:
-        return matches
-    return keep_nearest(matches, [*by, source_id], target_id, k)
+    return keep_nearest(matches, source_id, target_id, by, k) if tiling.is_split else matches
 
 
-def keep_nearest(matches: DataFrame, keys: Sequence[str], target_id: str, k: int = 1) -> DataFrame:
-    """Merge partial results of `nearest_join`, keeping the `k` nearest for each source's keys."""
-    order = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("distance_nm"), target_id)
+def keep_nearest(
+    matches: DataFrame, source_id: str, target_id: str, by: Sequence[str] = (), k: int = 1
+) -> DataFrame:
+    """Merge partial results of `nearest_join`. They end up partitioned and sorted by source."""
+    order = Window.partitionBy(source_id, *by).orderBy(F.asc_nulls_last("distance_nm"), target_id)
     return (
-        matches.withColumn("neighbour_no", F.row_number().over(order))
-        .where(f"neighbour_no <= {k} AND (neighbour_no = 1 OR distance_nm IS NOT NULL)")
+        matches.repartition(source_id)
+        .withColumn("neighbour_no", F.row_number().over(order))
+        .where(f"neighbour_no <= if(distance_nm IS NULL, 1, {k})")
         .withColumn("neighbour_no", F.expr("if(distance_nm IS NULL, NULL, neighbour_no)"))
     )
 
 
-def search_space(block: Block, owner: str | None = None) -> tuple[KdForest, Probes]:
-    """Trees over a block's members, and its visitors as probes."""
-
-    def placed(rows: pa.Table) -> tuple[np.ndarray, np.ndarray | None]:
-        return stack_columns([rows[a] for a in AXES]), np.asarray(rows[owner]) if owner else None
-
-    xyz, owners = placed(block.members)
-    return KdForest(xyz, block.sizes, owners), Probes(block.visited, *placed(block.visitors))
-
-
 def _without_surplus_copies(
-    targets: DataFrame, target_id: str, by: list[str], k: int, apart: str | None
+    targets: DataFrame, target_id: str, site: list[str], k: int, apart: str | None
 ) -> DataFrame:
-    """Leave out targets that can never win, because enough with smaller ids share their position."""
+    """Leave out targets that can never win, because enough with smaller ids share their site."""
     if apart is None:
-        return top_k(targets, [*by, *AXES], [target_id], k)
-    # A source overlooks one owner, and so at most k of the rows that remain at a position.
-    per_owner = top_k(targets, [*by, *AXES, apart], [target_id], k)
-    return top_k(per_owner, [*by, *AXES], [target_id], 2 * k)
+        return top_k(targets, site, [target_id], k)
+    # A source overlooks one owner, and so at most k of the rows that remain at a site.
+    return top_k(top_k(targets, [*site, apart], [target_id], k), site, [target_id], 2 * k)

@@ -13,40 +13,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perivox.functions.geometry import AXES
-from perivox.functions.vectors import stack_columns
 from perivox.operators.blocks import Block, map_blocks, schema_of
 from perivox.operators.graphs import connected_components
-from perivox.operators.kdforest import Probes, places_in_runs
-from perivox.operators.nearest import search_space
+from perivox.operators.kdforest import KdForest, Positions, places_in_runs
 from perivox.operators.ranking import top_k
-from perivox.operators.skew import lookup_join
-from perivox.operators.tiles import TILE, WHOLE, Reach, Tiling
+from perivox.operators.skew import Lookup, lookup_join
+from perivox.operators.tiles import TILE, WHOLE, Reach, plan_tiles
 from perivox.scratch import materialise, materialise_measuring
 
 
-def count_contacts(
-    rows: DataFrame, owner: str, radius: float, by: Sequence[str] = ()
-) -> DataFrame:
+def count_contacts(rows: DataFrame, owner: str, radius: float, by: Sequence[str] = ()) -> DataFrame:
     """For each two owners, `n_contacts` and `min_distance_nm` of their rows within the radius.
 
     The smaller of the two owner ids is in `low` and the larger in `high`.
     """
-    site = [*by, owner, *AXES]
-    tiling = Tiling(rows.select(*site).distinct(), site, by, Reach(radius=radius, owner=owner))
+    site, reach = [*by, owner, *AXES], Reach(radius=radius, owner=owner)
     sites = rows.groupBy(*site).count()
+    tiling = plan_tiles(sites, site, by, reach)
 
     def touch(block: Block) -> Iterator[pa.Table]:
-        forest, probes = search_space(block, owner)
-        owners = np.asarray(block.members[owner])
-        copies = [np.asarray(side["count"]) for side in (block.visitors, block.members)]
-        for probe, member, squared in forest.within(probes, radius):
-            low, high = probes.owner[probe], owners[member]
-            columns = [low, high, copies[0][probe] * copies[1][member], squared]
+        members = reach.positions(block.members, block.member_groups)
+        visitors = reach.positions(block.visitors, block.visitor_groups)
+        n_held, n_visiting = block.members["count"].to_numpy(), block.visitors["count"].to_numpy()
+        for visitor, member, squared in KdForest(members).within(visitors, radius):
+            low, high = visitors.owner[visitor], members.owner[member]
+            columns = [low, high, n_visiting[visitor] * n_held[member], squared]
             yield pa.table(columns, ["low", "high", "count", "squared"]).filter(low < high)
 
     schema = ["low bigint", "high bigint", "count bigint", "squared double"]
     return (
-        map_blocks(tiling.settle(sites), tiling.send(sites), [*by, TILE], touch, schema)
+        map_blocks(tiling.settle(sites), tiling.send(sites, site), [*by, TILE], touch, schema)
         .groupBy("low", "high")
         .agg(F.expr("sum(count) AS n_contacts"), F.expr("sqrt(min(squared)) AS min_distance_nm"))
     )
@@ -54,31 +50,28 @@ def count_contacts(
 
 def with_patch(rows: DataFrame, row_id: str, by: Sequence[str], radius: float) -> DataFrame:
     """Add `patch_id`, the smallest id that a chain of links within the row's group reaches."""
-    site = [*by, *AXES]
+    site, reach = [*by, *AXES], Reach(radius=radius)
     sites = rows.groupBy(*site).agg(F.min(row_id).alias("patch_id"))
-    tiling = Tiling(sites, site, by, Reach(radius=radius))
+    tiling = plan_tiles(sites, site, by, reach)
     settled = tiling.settle(sites)
 
     def connect(block: Block) -> Iterator[pa.Table]:
-        forest, _ = search_space(block)
-        parent = np.arange(len(block.members))
-        for pairs in forest.within(_members_as_probes(block), radius):
-            _unite(parent, pairs.probe, pairs.member)
-        patch = _find(parent, np.arange(len(parent)))
-        ids = block.members["patch_id"].to_numpy().copy()
-        np.minimum.at(ids, patch, ids.copy())
-        yield block.members.drop("patch_id").append_column("patch_id", pa.array(ids[patch]))
+        piece = _connected_pieces(reach.positions(block.members, block.member_groups), radius)
+        own_id = block.members["patch_id"].to_numpy()
+        least_id = own_id.copy()
+        np.minimum.at(least_id, piece, own_id)
+        yield block.members.drop("patch_id").append_column("patch_id", pa.array(least_id[piece]))
 
     schema = schema_of(settled, [*site, TILE, "patch_id"])
-    pieces, (n_sites,) = materialise_measuring(
-        map_blocks(settled, None, [*by, TILE], connect, schema), "count(1)"
-    )
+    pieces = map_blocks(settled, None, [*by, TILE], connect, schema)
     if tiling.is_split:
+        # Two different pieces can touch only across a tile border, and then they are one patch.
+        pieces = materialise(pieces)
         seams = count_contacts(pieces.where(F.col(TILE) != WHOLE), "patch_id", radius, by)
-        joined = connected_components(seams.select("low", "high"))
-        pieces = lookup_join(pieces, joined.withColumnRenamed("id", "patch_id"), ["patch_id"], "left")
-        pieces = pieces.withColumn("patch_id", F.coalesce("component", "patch_id"))
-    return lookup_join(rows, pieces.select(*site, "patch_id"), site, table_rows=n_sites)
+        joined = connected_components(seams.select("low", "high")).toDF("patch_id", "joined_id")
+        pieces = lookup_join(pieces, joined, ["patch_id"], "left")
+        pieces = pieces.withColumn("patch_id", F.coalesce("joined_id", "patch_id"))
+    return Lookup.computed(pieces.select(*site, "patch_id")).join(rows, site)
 
 
 def with_nearest_seed(
@@ -91,86 +84,83 @@ def with_nearest_seed(
     """
     # A row on top of a seed is still one link away from it, so the two are different sites.
     rows = rows.withColumn("_is_seed", F.col(seed_id).isNotNull())
-    site, block_key = [*by, *AXES, "_is_seed"], [*by, TILE]
+    site, reach = [*AXES, *by, "_is_seed"], Reach(radius=radius)
     sites = rows.groupBy(*site).agg(F.min(seed_id).alias("source"))
-    tiling = Tiling(sites, site, by, Reach(radius=radius))
+    tiling = plan_tiles(sites, site, by, reach)
     state = tiling.settle(sites).selectExpr(
-        *site, TILE, "if(source IS NULL, double('inf'), 0) AS path", "coalesce(source, 0) AS source"
+        *site,
+        TILE,
+        "if(_is_seed, 0, double('inf')) AS path",
+        "coalesce(source, 0) AS source",
+        "_is_seed AS changed",
     )
-    columns = state.columns
-    schema = [*schema_of(state, columns), "changed boolean"]
+    columns, schema = state.columns, schema_of(state, state.columns)
 
     def spread(block: Block) -> Iterator[pa.Table]:
-        path, source, changed = _relax(block, radius, count_links)
-        placed = block.members.select([*site, TILE]).columns
-        yield pa.table([*placed, path, source, changed], [*columns, "changed"])
-
-    state, (n_sites, n_changed) = materialise_measuring(
-        map_blocks(state, None, block_key, spread, schema),
-        "count(1)",
-        f"count_if(changed AND {TILE} <> {WHOLE})",
-    )
+        fixed = block.members.select([*site, TILE]).columns
+        yield pa.table([*fixed, *_relaxed(block, reach, count_links)], columns)
+
+    state = map_blocks(state, None, [*by, TILE], spread, schema)
     if tiling.is_split:
-        done, state = state.where(F.col(TILE) == WHOLE), state.where(F.col(TILE) != WHOLE)
-        while n_changed:
+        state = materialise(state)
+        finished, state = state.where(F.col(TILE) == WHOLE), state.where(F.col(TILE) != WHOLE)
+        while True:
             # Changed sites offer their paths across tile borders, and only those tiles work again.
-            sent = tiling.send(state.where("changed").withColumnRenamed(TILE, "_home"))
+            sent = tiling.send(state.where("changed").withColumnRenamed(TILE, "_home"), site)
             offers = materialise(sent.where(f"{TILE} <> _home").select(*columns))
-            woken = F.broadcast(offers.select(TILE).distinct())
-            members = state.join(woken, TILE, "left_semi").select(*columns)
-            improved = map_blocks(members, offers, block_key, spread, schema).where("changed")
-            known = state.withColumn("changed", F.lit(False)).unionByName(improved)
-            state, (n_changed,) = materialise_measuring(
-                top_k(known, site, ["path", "source", "changed"], 1), "count_if(changed)"
-            )
-        state = done.unionByName(state)
-    reached = state.where("path < double('inf')").select(*site, "path", "source")
-    return lookup_join(rows, reached, site, "left", n_sites).drop("_is_seed")
-
-
-def _members_as_probes(block: Block) -> Probes:
-    trees = np.repeat(np.arange(len(block.sizes)), block.sizes)
-    return Probes(trees, stack_columns([block.members[axis] for axis in AXES]))
-
-
-def _find(parent: np.ndarray, items: np.ndarray) -> np.ndarray:
-    """The head of each item's set, halving the paths to it on the way."""
-    while (parent[items] != items).any():
-        parent[items] = parent[parent[items]]
-        items = parent[items]
-    return items
-
-
-def _unite(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
-    while len(left):
-        left, right = _find(parent, left), _find(parent, right)
-        apart = left != right
-        left, right = left[apart], right[apart]
-        np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-
-
-def _relax(block: Block, radius: float, count_links: bool) -> tuple[np.ndarray, ...]:
-    """Pass paths along links until no member improves, from the visitors or else from the seeds."""
-    forest, senders = search_space(block)
-    members = _members_as_probes(block)
-    path, source = (block.members[name].to_numpy().copy() for name in ("path", "source"))
-    sent_path, sent_source = np.asarray(block.visitors["path"]), np.asarray(block.visitors["source"])
-    changed = np.zeros(len(path), dtype=bool)
-    fresh = None if len(block.visitors) else np.flatnonzero(path == 0)
-    while fresh is None or len(fresh):
-        if fresh is not None:
-            changed[fresh] = True
-            senders = Probes(members.tree[fresh], members.xyz[fresh])
-            sent_path, sent_source = path[fresh], source[fresh]
-        improved = [np.empty(0, np.int64)]
-        for sender, member, squared in forest.within(senders, radius):
+            resting = state.withColumn("changed", F.lit(False))
+            woken = resting.join(F.broadcast(offers.select(TILE).distinct()), TILE, "left_semi")
+            improved = map_blocks(woken, offers, [*by, TILE], spread, schema).where("changed")
+            best = top_k(resting.union(improved), site, ["path", "source"], 1)
+            state, (n_changed,) = materialise_measuring(best, "count_if(changed)")
+            if not n_changed:
+                break
+        state = finished.union(state)
+    reached = Lookup.computed(state.where("path < double('inf')").select(*site, "path", "source"))
+    return reached.join(rows, site, "left").drop("_is_seed")
+
+
+def _connected_pieces(sites: Positions, radius: float) -> np.ndarray:
+    """For each site, the first row of those that it is connected to, by union-find."""
+    parent = np.arange(len(sites.tree))
+
+    def heads(items: np.ndarray) -> np.ndarray:
+        while (parent[items] != items).any():
+            parent[items] = parent[parent[items]]
+            items = parent[items]
+        return items
+
+    for left, right, _ in KdForest(sites).within(sites, radius):
+        while len(left):
+            left, right = heads(left), heads(right)
+            left, right = left[left != right], right[left != right]
+            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
+    return heads(np.arange(len(parent)))
+
+
+def _relaxed(block: Block, reach: Reach, count_links: bool) -> list[np.ndarray]:
+    """The members' path, source and changed flag, once no link can improve any of them."""
+    members = reach.positions(block.members, block.member_groups)
+    forest = KdForest(members)
+    path, source, changed = (block.members[c].to_numpy().copy() for c in ("path", "source", "changed"))
+
+    def offer(senders: Positions, sent_path: np.ndarray, sent_source: np.ndarray) -> np.ndarray:
+        takers = []
+        for sender, member, squared in forest.within(senders, reach.radius):
             cost = sent_path[sender] + (1 if count_links else np.sqrt(squared))
             origin = sent_source[sender]
-            better = (cost < path[member]) | ((cost == path[member]) & (origin < source[member]))
-            offer = np.flatnonzero(better)
-            offer = offer[np.lexsort((origin[offer], cost[offer], member[offer]))]
-            offer = offer[places_in_runs(member[offer]) == 0]
-            path[member[offer]], source[member[offer]] = cost[offer], origin[offer]
-            improved.append(member[offer])
-        fresh = np.unique(np.concatenate(improved))
-    return path, source, changed
+            is_tie_won = (cost == path[member]) & (origin < source[member])
+            better = np.flatnonzero((cost < path[member]) | is_tie_won)
+            better = better[np.lexsort((origin[better], cost[better], member[better]))]
+            best = better[places_in_runs(member[better]) == 0]
+            taker = member[best]
+            path[taker], source[taker], changed[taker] = cost[best], origin[best], True
+            takers.append(taker)
+        return np.unique(np.concatenate(takers))
+
+    visitors = reach.positions(block.visitors, block.visitor_groups)
+    offer(visitors, block.visitors["path"].to_numpy(), block.visitors["source"].to_numpy())
+    fresh = np.flatnonzero(changed)
+    while len(fresh):
+        fresh = offer(members.take(fresh), path[fresh], source[fresh])
+    return [path, source, changed]

@@ -7,7 +7,7 @@ costs no more index rows than a small one.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perivox.functions.geometry import (
@@ -19,13 +19,17 @@ from perivox.functions.geometry import (
     is_inside,
     snapped_bounds,
 )
-from perivox.operators.skew import MAX_HOT_KEYS, lookup_join
+from perivox.operators.skew import MAX_HOT_KEYS, Lookup, size_in_bytes
 from perivox.scratch import materialise_measuring
 
 CELL = ["_side", "_cell_x", "_cell_y", "_cell_z"]
 # A key with at most this many boxes needs no grid: its positions are tested against each box.
 FEW_BOXES = 16
 
+# Cell sizes are powers of four. This is the least power that holds a box's longest edge.
+_LEVEL = "ceil(log(4, greatest(x_max - x_min, y_max - y_min, z_max - z_min)))"
+_FITTING_SIDES = f"filter(_sides, side -> side >= pow(4, {_LEVEL}))"
+
 
 def usable_boxes(boxes: DataFrame, voxel_nm: Sequence[float]) -> DataFrame:
     """The id and voxel-aligned bounds of every box that can hold something."""
@@ -35,20 +39,23 @@ def usable_boxes(boxes: DataFrame, voxel_nm: Sequence[float]) -> DataFrame:
 class BoxIndex:
     """Usable boxes filed by grid cell.
 
-    With `keys`, a box row stands only for positions with equal keys, such as a box paired with
-    one of its target objects.
+    With a `key`, a box row stands only for positions with the same value in that column, such as
+    a box paired with one of its target objects.
     """
 
-    def __init__(self, boxes: DataFrame, keys: Sequence[str] = ()):
-        self._keys = list(keys)
-        self._grids = _grids_in_use(boxes, self._keys)
-        filed = self._with_grids(boxes).withColumn("_side", F.array_min(_fitting_sides()))
-        self._cells, (self._n_cells, *self._envelope) = materialise_measuring(
-            _touched_cells(filed.drop("_sides")),
-            "count(1)",
+    def __init__(self, boxes: DataFrame, key: str | None = None):
+        self._keys = [key, *CELL] if key else CELL
+        self._group = F.col(key) if key else F.lit(0)
+        self._grids = _grids_in_use(boxes.withColumn("_group", self._group))
+        filed = self._with_grids(boxes).selectExpr(*boxes.columns, f"{_FITTING_SIDES}[0] AS _side")
+        cells = _touched_cells(filed)
+        cells, (n_bytes, *self._envelope) = materialise_measuring(
+            cells,
+            size_in_bytes(cells),
             *[f"coalesce(min({bound}), 0)" for bound in LOWER],
             *[f"coalesce(max({bound}), 0)" for bound in UPPER],
         )
+        self._cells = Lookup(cells, n_bytes)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """One row per box and row inside it: `box_id`, then the columns of `rows`."""
@@ -57,21 +64,20 @@ class BoxIndex:
         nearby = rows.where(" AND ".join(f"{a} >= {lo}D AND {a} < {hi}D" for a, lo, hi in ends))
         probes = (
             self._with_grids(nearby)
-            .select(*rows.columns, F.explode("_sides").alias("_side"))
+            .selectExpr(*rows.columns, "explode(_sides) AS _side")
             .selectExpr("*", *[f"floor({a} / _side) AS _cell_{a}" for a in AXES])
         )
-        return self._look_up(probes).where(is_inside()).select("box_id", *rows.columns)
+        found = self._cells.join(probes, self._keys).where(is_inside())
+        return found.selectExpr("box_id", *rows.columns)
 
     def overlaps(self, boxes: DataFrame) -> DataFrame:
         """Each pair of the indexed `boxes` that share volume, once.
 
         One box's columns keep their names, and the other's start with `other_`.
         """
-        probes = _touched_cells(
-            self._with_grids(boxes).select(
-                *boxes.columns, F.posexplode(_fitting_sides()).alias("_coarser", "_side")
-            )
-        ).withColumnsRenamed({name: f"other_{name}" for name in ("box_id", *BOUNDS)})
+        own_and_coarser = f"posexplode({_FITTING_SIDES}) AS (_coarser, _side)"
+        probes = _touched_cells(self._with_grids(boxes).selectExpr(*boxes.columns, own_and_coarser))
+        probes = probes.withColumnsRenamed({name: f"other_{name}" for name in ("box_id", *BOUNDS)})
         # Boxes on one grid find each other twice, and a pair can meet in several cells. It counts
         # in the cell that holds the lower corner of its intersection.
         counts_here = ["(_coarser > 0 OR other_box_id < box_id)"]
@@ -79,57 +85,38 @@ class BoxIndex:
             start = f"greatest({a}_min, other_{a}_min)"
             counts_here.append(f"{start} < least({a}_max, other_{a}_max)")
             counts_here.append(f"floor({start} / _side) = _cell_{a}")
-        return self._look_up(probes).where(" AND ".join(counts_here)).drop("_coarser", *CELL)
-
-    def _look_up(self, probes: DataFrame) -> DataFrame:
-        return lookup_join(probes, self._cells, self._keys + CELL, table_rows=self._n_cells)
+        pairs = self._cells.join(probes, self._keys).where(" AND ".join(counts_here))
+        return pairs.drop("_coarser", *CELL)
 
     def _with_grids(self, rows: DataFrame) -> DataFrame:
         """Add `_sides`, the cell sizes for the row's key. An infinite cell holds all space."""
-        if self._keys and self._grids.num_rows:
-            grids = F.broadcast(rows.sparkSession.createDataFrame(self._grids))
-            sides = F.expr("coalesce(_sides, array(double('inf')))")
-            return rows.join(grids, self._keys, "left").withColumn("_sides", sides)
-        sides = self._grids["_sides"][0].as_py() if self._grids.num_rows else [float("inf")]
-        return rows.withColumn("_sides", F.lit(sides))
-
-
-_LONGEST_EDGE = f"greatest({', '.join(f'{a}_max - {a}_min' for a in AXES)})"
-_GRID_LEVEL = f"ceil(log(4, {_LONGEST_EDGE}))"
+        known = rows.withColumn("_group", self._group).join(self._grids, "_group", "left")
+        return known.withColumn("_sides", F.expr("coalesce(_sides, array(double('inf')))"))
 
 
-def _grids_in_use(boxes: DataFrame, keys: list[str]):
-    """The ascending cell sizes for each key with many boxes, as a bounded Arrow table.
+def _grids_in_use(boxes: DataFrame) -> DataFrame:
+    """The ascending cell sizes for each `_group` with many boxes, as a bounded broadcast.
 
-    Sizes are powers of four. Boxes below a key's typical size share the typical grid.
+    Boxes below a group's typical size share the typical grid, which keeps the grids few.
     """
-    return (
-        boxes.selectExpr(*keys, f"{_GRID_LEVEL} AS level")
-        .groupBy(*keys)
+    sides = "sort_array(array_distinct(transform(levels, l -> pow(4, greatest(l, typical)))))"
+    grids = (
+        boxes.groupBy("_group")
         .agg(
             F.expr("count(1) AS n_boxes"),
-            F.expr("ceil(avg(level)) AS typical"),
-            F.expr("collect_set(level) AS levels"),
+            F.expr(f"ceil(avg({_LEVEL})) AS typical"),
+            F.expr(f"collect_set({_LEVEL}) AS levels"),
         )
         .where(f"n_boxes > {FEW_BOXES}")
         .orderBy(F.desc("n_boxes"))
         .limit(MAX_HOT_KEYS)
-        .selectExpr(
-            *keys,
-            "sort_array(array_distinct(transform(levels, l -> pow(4, greatest(l, typical)))))"
-            " AS _sides",
-        )
-        .toArrow()
+        .selectExpr("_group", f"{sides} AS _sides")
     )
-
-
-def _fitting_sides() -> Column:
-    """Those of `_sides` that are at least as coarse as the row's box."""
-    return F.expr(f"filter(_sides, side -> side >= pow(4, {_GRID_LEVEL}))")
+    return F.broadcast(boxes.sparkSession.createDataFrame(grids.toArrow(), grids.schema))
 
 
 def _touched_cells(boxes: DataFrame) -> DataFrame:
     for a in AXES:
-        cells = F.expr(f"explode(sequence(floor({a}_min / _side), floor({a}_max / _side)))")
-        boxes = boxes.withColumn(f"_cell_{a}", cells)
+        cells = f"explode(sequence(floor({a}_min / _side), floor({a}_max / _side))) AS _cell_{a}"
+        boxes = boxes.selectExpr("*", cells)
     return boxes

@@ -139,9 +139,10 @@ def _compare_in_cells(
         )
 
     def compare(block: Block) -> Iterator[pa.Table]:
-        visitors = block.visitors.filter(block.visited >= 0)
-        n_visitors = np.bincount(block.visited[block.visited >= 0], minlength=len(block.sizes))
-        for asking, held in zip(_runs(visitors, n_visitors), _runs(block.members, block.sizes)):
+        is_served, n_held = block.visitor_groups >= 0, np.bincount(block.member_groups)
+        n_asking = np.bincount(block.visitor_groups[is_served], minlength=len(n_held))
+        visitors = block.visitors.filter(is_served)
+        for asking, held in zip(_runs(visitors, n_asking), _runs(block.members, n_held)):
             vectors = [to_matrix(side["embedding"], width) for side in (asking, held)]
             for row, other, distance in _closest_rows(*vectors, k):
                 columns = [asking["id"].take(row), held["id"].take(other), distance]

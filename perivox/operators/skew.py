@@ -1,61 +1,98 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from perivox.settings import broadcast_rows, task_rows
+from perivox.scratch import materialise_measuring
+from perivox.settings import broadcast_bytes, task_rows
 
-# Lists of hot keys are broadcast, so they are cut off here. Other keys are joined as they are.
+# Lists of hot keys are broadcast, so they end here. Any further keys are joined the plain way.
 MAX_HOT_KEYS = 100_000
+SAMPLES_PER_COPY = 64
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table with few rows per key, measured so that skewed rows can be joined to it safely."""
+
+    table: DataFrame
+    n_bytes: int
+
+    @classmethod
+    def measured(cls, table: DataFrame) -> "Lookup":
+        """For a table that is cheap to read twice."""
+        return cls(table, table.selectExpr(size_in_bytes(table)).first()[0])
+
+    @classmethod
+    def computed(cls, table: DataFrame) -> "Lookup":
+        """For a table that should be computed only once."""
+        stored, (n_bytes,) = materialise_measuring(table, size_in_bytes(table))
+        return cls(stored, n_bytes)
+
+    def renamed(self, *names: str) -> "Lookup":
+        return Lookup(self.table.toDF(*names), self.n_bytes)
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Join `rows` to the table: by broadcast if it is small, and else with hot keys salted.
+
+        `how` is inner, left, left_semi or left_anti.
+        """
+        if self.n_bytes <= broadcast_bytes(rows.sparkSession):
+            return rows.join(F.broadcast(self.table), list(keys), how)
+        return salted_join(rows, self.table, list(keys), how)
 
 
 def lookup_join(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    table_rows: int | None = None,
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join `rows`, whose keys may be skewed, to a `table` of narrow rows, few per key.
+    """Join rows whose keys may be skewed to a table that is cheap to read twice."""
+    return Lookup.measured(table).join(rows, keys, how)
+
+
+def size_in_bytes(table: DataFrame) -> str:
+    """A SQL aggregate: the memory that the table takes as the hashed side of a join."""
+    terms = [f"{32 + 8 * len(table.columns)}L"]
+    for name, kind in table.dtypes:
+        if kind == "string":
+            terms.append(f"coalesce(octet_length({name}), 0)")
+        elif kind.startswith("array"):
+            terms.append(f"8L * coalesce(array_size({name}), 0)")
+    return f"coalesce(sum({' + '.join(terms)}), 0)"
+
 
-    The table is counted unless `table_rows` is given. A small one is broadcast; a large one is
-    shuffled with the hot keys salted. `how` is inner, left, left_semi or left_anti.
+def salt(rows: DataFrame, n_salts: Column) -> Column:
+    """A number below `n_salts` that spreads rows evenly and is the same when a task is retried.
+
+    Only ids and texts go in. Computed fractions may differ in their last digits between attempts.
     """
-    if table_rows is None:
-        table_rows = table.count()
-    if table_rows <= broadcast_rows(rows.sparkSession):
-        return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    exact = [f"`{name}`" for name, kind in rows.dtypes if kind in ("bigint", "string")]
+    return F.pmod(F.xxhash64(*exact), n_salts)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Shuffle join that deals a hot key's rows out to several copies of its table rows."""
-    keys = list(keys)
+def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A shuffle join that deals a hot key's rows out to several copies of its table rows."""
     hot = _hot_keys(rows, keys)
     if hot is None:
-        return rows.join(table, keys, how)
+        return rows.join(table.hint("merge"), keys, how)
     copies = F.coalesce("_copies", F.lit(1))
-    dealt = rows.join(hot, keys, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*rows.columns), copies).alias("_salt")
-    )
-    copied = table.join(hot, keys, "left").select(
-        *table.columns, F.explode(F.sequence(F.lit(0), copies - 1)).alias("_salt")
-    )
-    return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", salt(rows, copies))
+    copied = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
+    joined = dealt.drop("_copies").join(copied.drop("_copies").hint("merge"), [*keys, "_salt"], how)
+    return joined.drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The commonest keys with the `_copies` that each needs, as a broadcast; None without any."""
     spark = rows.sparkSession
-    share = task_rows(spark)
-    rate = min(1.0, 64 / share)
+    rate = min(1.0, SAMPLES_PER_COPY / task_rows(spark))
     hot = (
         rows.select(*keys)
         .sample(rate, seed=0)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (share * rate)).alias("_copies"))
+        .agg(F.ceil(F.count("*") / (task_rows(spark) * rate)).alias("_copies"))
         .where("_copies > 1")
         .orderBy(F.desc("_copies"))
         .limit(MAX_HOT_KEYS)

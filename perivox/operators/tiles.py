@@ -3,13 +3,13 @@
 As with Spark's range partitioning, a bounded sample decides where the cuts fall. The sample
 affects only how evenly work is spread, never a result. Most groups are small and stay whole.
 
-Two kinds of row meet in a tile. A *member* is searched for and belongs to the tile that holds its
+Two kinds of row meet in a tile. A *member* is searched for, and belongs to the tile that holds its
 position. A *visitor* searches, and goes to every tile that could hold an answer for it. A tile
 with too many visitors is copied, and its visitors are dealt out among the copies.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +18,20 @@ from pyspark.sql import functions as F
 
 from perivox.functions.geometry import AXES
 from perivox.functions.numbers import uniform
-from perivox.functions.vectors import stack_columns
-from perivox.operators.kdforest import KdForest, Probes, ranges
+from perivox.operators.kdforest import KdForest, Positions, ranges
 from perivox.settings import task_rows
 
 TILE = "_tile"
-# The value of TILE for rows of a group that is left whole.
+# The value of TILE for the rows of a group that is left whole.
 WHOLE = -1
 
 MAX_SAMPLE_ROWS = 4_000_000
 SAMPLES_PER_TILE = 64
 MIN_SAMPLES_PER_TILE = 16
-# On large inputs a tile grows to an even share of the work, up to this many times `task_rows`.
-MAX_TILE_GROWTH = 16
 VISITORS_PER_MEMBER = 4
+# Larger tiles have less border. They grow beyond `task_rows` while every core still gets several.
+TILES_PER_CORE = 8
+MAX_TILE_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -45,149 +45,139 @@ class Reach:
     radius: float = float("inf")
     owner: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        return [*AXES, self.owner] if self.owner else list(AXES)
+
+    def positions(self, rows: pa.Table, tree: np.ndarray) -> Positions:
+        xyz = np.column_stack([rows[axis].to_numpy() for axis in AXES])
+        return Positions(tree, xyz, rows[self.owner].to_numpy() if self.owner else None)
+
 
-@dataclass
+@dataclass(frozen=True)
 class _Router:
-    """Finds the tiles for positions. Tiles are the leaves of trees over sampled members."""
+    """Tiles as the leaves of a tree over each hot group's sampled members."""
 
     forest: KdForest
     reach: Reach
     copies: np.ndarray
 
-    def visits(self, probes: Probes) -> tuple[np.ndarray, np.ndarray]:
-        limit = np.full(len(probes.tree), self.reach.radius**2)
-        if self.reach.k:
-            limit = np.minimum(limit, self.forest.home_limits(probes, self.reach.k))
-        # The home tile is always visited, so that a visitor without any answer still shows up.
-        found = [self.forest.home(probes), *self.forest.leaves_within(probes, limit, self.reach.k)]
-        probe, leaf = map(np.concatenate, zip(*found))
-        return np.divmod(np.unique(probe * len(self.copies) + leaf), len(self.copies))
+    def visits(self, visitors: Positions) -> tuple[np.ndarray, np.ndarray]:
+        """Each visitor's row with each leaf that it must visit."""
+        batches = self.forest.leaves_near(visitors, self.reach.radius, self.reach.k)
+        row, leaf = map(np.concatenate, zip(*(batch[:2] for batch in batches)))
+        order = np.argsort(row, kind="stable")
+        return row[order], leaf[order]
 
-    def tiles(self, probes: Probes, draws: np.ndarray | None) -> pa.ListArray:
+    def tiles(self, rows: Positions, draws: np.ndarray | None) -> pa.ListArray:
         """Per row, one copy of each tile to visit, or without `draws` all copies of its home."""
         first_copy = np.cumsum(self.copies) - self.copies
         if draws is None:
-            probe, leaf = self.forest.home(probes)
-            tile = ranges(first_copy[leaf], self.copies[leaf])
-            probe = np.repeat(probe, self.copies[leaf])
+            row, leaf = self.forest.home(rows)
+            row, tile = np.repeat(row, self.copies[leaf]), ranges(first_copy[leaf], self.copies[leaf])
         else:
-            probe, leaf = self.visits(probes)
-            tile = first_copy[leaf] + (draws[probe] * self.copies[leaf]).astype(np.int64)
-        offsets = np.searchsorted(probe, np.arange(len(probes.tree) + 1))
+            row, leaf = self.visits(rows)
+            tile = first_copy[leaf] + (draws[row] * self.copies[leaf]).astype(np.int64)
+        offsets = np.searchsorted(row, np.arange(len(rows.tree) + 1))
         return pa.ListArray.from_arrays(offsets.astype(np.int32), tile.astype(np.int32))
 
 
+@dataclass(frozen=True)
 class Tiling:
-    """Assigns TILE to the members and visitors of groups. Positions must be finite."""
-
-    def __init__(
-        self,
-        members: DataFrame,
-        member_ids: Sequence[str],
-        by: Sequence[str],
-        reach: Reach,
-        visitors: DataFrame | None = None,
-        visitor_ids: Sequence[str] = (),
-    ):
-        self._by, self._reach = list(by), reach
-        self._visitor_ids = list(visitor_ids or member_ids)
-        self._router = None
-        # Whether some group's members lie in several tiles, so that answers need merging.
-        self.is_split = False
-
-        spark = members.sparkSession
-        drawn = self._drawn(members, member_ids, is_member=True)
-        if visitors is not None:
-            drawn = drawn.union(self._drawn(visitors, visitor_ids, is_member=False))
-        sample, rate = _bounded_sample(drawn, min(1.0, SAMPLES_PER_TILE / task_rows(spark)))
-        is_member = np.asarray(sample["_is_member"], dtype=bool)
-        even_share = is_member.sum() / rate / spark.sparkContext.defaultParallelism
-        tile_rows = np.clip(even_share, task_rows(spark), MAX_TILE_GROWTH * task_rows(spark))
-        per_tile = max(tile_rows * rate, MIN_SAMPLES_PER_TILE)
-
-        group = _group_numbers(sample, self._by)
-        n_members, n_visitors = np.bincount(group, is_member), np.bincount(group, ~is_member)
-        is_hot = (n_members > per_tile) | (n_visitors > per_tile * VISITORS_PER_MEMBER)
-        if not is_hot.any():
-            return
-        tree = np.where(is_hot, np.cumsum(is_hot) - 1, -1)[group]
-        first_rows = np.unique(group, return_index=True)[1][is_hot]
-        if self._by:
-            trees = sample.select(self._by).take(first_rows)
-            trees = trees.append_column("_tree", pa.array(tree[first_rows]))
-            self._trees = F.broadcast(spark.createDataFrame(trees))
-
-        rows = _probes(reach, tree, *sample.select([*AXES, "_owner"]).columns)
-        leaf_size = min(per_tile, SAMPLES_PER_TILE)
-        shaping = is_member & (tree >= 0) & (np.asarray(sample["_draw"]) < rate * leaf_size / per_tile)
-        # A group that is hot only in visitors still needs one leaf, which any of its rows gives.
-        shaping[first_rows[~np.isin(tree[first_rows], tree[shaping])]] = True
-        forest = _forest_of_distinct(rows, np.flatnonzero(shaping), int(leaf_size))
-        self._router = _Router(forest, reach, np.ones(len(forest.left), np.int64))
-        self.is_split = bool((forest.left >= 0).any())
-        if self.is_split:
-            self._measure_tiles(members)
-        _, leaf = self._router.visits(rows._replace(tree=np.where(is_member, -1, tree)))
-        load = np.bincount(leaf, minlength=len(forest.left)) / (per_tile * VISITORS_PER_MEMBER)
-        self._router = _Router(forest, reach, np.maximum(np.ceil(load), 1).astype(np.int64))
+    """Assigns TILE to the members and visitors of groups."""
+
+    by: Sequence[str] = ()
+    # The keys of the hot groups, each with the number of its tree in the router.
+    trees: DataFrame | None = None
+    router: _Router | None = None
+    # Whether members pile up at single positions, which no cut can separate.
+    has_piles: bool = False
 
     @property
-    def has_hot_groups(self) -> bool:
-        return self._router is not None
+    def is_split(self) -> bool:
+        """Whether some group's members lie in several tiles, so that answers need merging."""
+        return self.router is not None and bool((self.router.forest.left >= 0).any())
 
     def settle(self, members: DataFrame) -> DataFrame:
         """Each member with its tile, once for every copy of that tile."""
-        return self._route(members, draw=None)
+        return self._route(members)
 
-    def send(self, visitors: DataFrame) -> DataFrame:
+    def send(self, visitors: DataFrame, ids: Sequence[str]) -> DataFrame:
         """Each visitor once for its home tile and for every other tile within its reach."""
-        return self._route(visitors, draw=uniform("copy", 0, self._visitor_ids))
+        return self._route(visitors, uniform("copy", 0, ids))
 
-    def _route(self, rows: DataFrame, draw: Column | None) -> DataFrame:
-        router, reach, is_visiting = self._router, self._reach, draw is not None
+    def _route(self, rows: DataFrame, *draw: Column) -> DataFrame:
+        router = self.router
         if router is None:
             return rows.withColumn(TILE, F.lit(WHOLE))
+        names = router.reach.columns
 
         @F.arrow_udf("array<int>")
-        def tiles(tree: pa.Array, draws: pa.Array, *columns: pa.Array) -> pa.Array:
-            probes = _probes(reach, np.asarray(tree.fill_null(-1)), *columns)
-            return router.tiles(probes, np.asarray(draws) if is_visiting else None)
+        def tiles(tree: pa.Array, *columns: pa.Array) -> pa.Array:
+            table = pa.table(columns[: len(names)], names)
+            draws = columns[-1].to_numpy() if len(columns) > len(names) else None
+            return router.tiles(router.reach.positions(table, tree.fill_null(-1).to_numpy()), draws)
 
-        if self._by:
-            known = rows.join(self._trees, self._by, "left")
+        if self.by:
+            known = rows.join(F.broadcast(self.trees), list(self.by), "left")
         else:
             known = rows.withColumn("_tree", F.lit(0))
-        routed = tiles("_tree", draw if is_visiting else F.lit(0.0), *AXES, self._owner())
-        chosen = F.when(F.col("_tree").isNull(), F.lit([WHOLE])).otherwise(routed)
-        return known.withColumn("_tiles", chosen).select(*rows.columns, F.explode_outer("_tiles").alias(TILE))
-
-    def _measure_tiles(self, members: DataFrame) -> None:
-        """Replace the sampled extent of each tile by the true one, which makes routing exact."""
-        measured = [*AXES, "_owner"]
-        extents = (
-            self.settle(members.select(*self._by, *AXES, *filter(None, [self._reach.owner])))
-            .where(F.col(TILE) != WHOLE)
-            .withColumn("_owner", self._owner())
-            .groupBy(TILE)
-            .agg(*[F.min(c) for c in measured], *[F.max(c) for c in measured])
-            .toArrow()
-            .columns
-        )
-        leaf, least_owner, most_owner = (np.asarray(extents[i]) for i in (0, 4, 8))
-        low, high = stack_columns(extents[1:4]), stack_columns(extents[5:8])
-        self._router.forest.widen(leaf, low, high, least_owner, most_owner)
-
-    def _drawn(self, rows: DataFrame, ids: Sequence[str], is_member: bool) -> DataFrame:
-        return rows.select(
-            *self._by,
-            *AXES,
-            self._owner().alias("_owner"),
-            F.lit(is_member).alias("_is_member"),
-            uniform("tiling", 0, ids).alias("_draw"),
+        return (
+            known.withColumn("_tiles", tiles("_tree", *names, *draw))
+            .selectExpr(*rows.columns, f"explode_outer(_tiles) AS {TILE}")
+            .fillna({TILE: WHOLE})
         )
 
-    def _owner(self) -> Column:
-        return F.col(self._reach.owner) if self._reach.owner else F.lit(0)
+
+def plan_tiles(
+    members: DataFrame,
+    member_ids: Sequence[str],
+    by: Sequence[str],
+    reach: Reach,
+    visitors: DataFrame | None = None,
+    visitor_ids: Sequence[str] = (),
+) -> Tiling:
+    """Sample both sides by their ids and lay out tiles. Positions must be finite."""
+    spark = members.sparkSession
+    drawn = _drawn(members, member_ids, [*by, *reach.columns], is_member=True)
+    if visitors is not None:
+        drawn = drawn.union(_drawn(visitors, visitor_ids, [*by, *reach.columns], is_member=False))
+    sample, rate = _bounded_sample(drawn, min(1.0, SAMPLES_PER_TILE / task_rows(spark)))
+    rows = reach.positions(sample, _group_numbers(sample, by))
+    is_member = np.asarray(sample["_is_member"], dtype=bool)
+    has_piles = len(_one_per_position(rows, is_member, at_least=3)) > 0
+
+    fair_share = is_member.sum() / rate / spark.sparkContext.defaultParallelism / TILES_PER_CORE
+    tile_rows = np.clip(fair_share, task_rows(spark), MAX_TILE_GROWTH * task_rows(spark))
+    member_room = max(tile_rows * rate, MIN_SAMPLES_PER_TILE)
+    visitor_room = member_room * VISITORS_PER_MEMBER
+    n_members, n_visitors = np.bincount(rows.tree, is_member), np.bincount(rows.tree, ~is_member)
+    is_hot = (n_members > member_room) | (n_visitors > visitor_room)
+    if not is_hot.any():
+        return Tiling(has_piles=has_piles)
+
+    example_rows = np.unique(rows.tree, return_index=True)[1][is_hot]
+    rows = rows._replace(tree=np.where(is_hot, np.cumsum(is_hot) - 1, -1)[rows.tree])
+    trees = sample.append_column("_tree", pa.array(rows.tree)).select([*by, "_tree"])
+
+    leaf_size = min(member_room, SAMPLES_PER_TILE)
+    is_used = is_member & (sample["_draw"].to_numpy() < rate * leaf_size / member_room)
+    # A group that is hot only in visitors still needs its one leaf, which any of its rows gives.
+    is_used[example_rows[~np.isin(rows.tree[example_rows], rows.tree[is_used])]] = True
+    forest = KdForest(rows.take(_one_per_position(rows, is_used & (rows.tree >= 0))), int(leaf_size))
+    router = _Router(forest, reach, copies=np.ones(len(forest.left), np.int64))
+    tiling = Tiling(by, spark.createDataFrame(trees.take(example_rows)), router, has_piles)
+    if tiling.is_split:
+        forest.widen(*_true_extents(tiling, members))
+
+    _, visited = router.visits(rows.take(~is_member))
+    load = np.bincount(visited, minlength=len(forest.left)) / visitor_room
+    return replace(tiling, router=replace(router, copies=np.ceil(load).clip(1).astype(np.int64)))
+
+
+def _drawn(rows: DataFrame, ids: Sequence[str], columns: list[str], is_member: bool) -> DataFrame:
+    draw = uniform("tiling", 0, ids).alias("_draw")
+    return rows.select(*columns, F.lit(is_member).alias("_is_member"), draw)
 
 
 def _bounded_sample(drawn: DataFrame, rate: float) -> tuple[pa.Table, float]:
@@ -200,21 +190,33 @@ def _bounded_sample(drawn: DataFrame, rate: float) -> tuple[pa.Table, float]:
         rate *= 0.9 * MAX_SAMPLE_ROWS / chosen.count()
 
 
-def _group_numbers(sample: pa.Table, by: list[str]) -> np.ndarray:
+def _group_numbers(sample: pa.Table, by: Sequence[str]) -> np.ndarray:
     numbers = np.zeros(len(sample), np.int64)
     for key in by:
-        codes = np.asarray(sample[key].combine_chunks().dictionary_encode().indices)
+        codes = sample[key].combine_chunks().dictionary_encode().indices.to_numpy()
         numbers = np.unique(numbers * len(sample) + codes, return_inverse=True)[1]
     return numbers
 
 
-def _probes(reach: Reach, tree: np.ndarray, x, y, z, owner) -> Probes:
-    return Probes(tree, stack_columns([x, y, z]), np.asarray(owner) if reach.owner else None)
-
-
-def _forest_of_distinct(rows: Probes, chosen: np.ndarray, leaf_size: int) -> KdForest:
-    """Trees over the chosen rows' distinct positions, since no cut can part equal ones."""
+def _one_per_position(rows: Positions, is_chosen: np.ndarray, at_least: int = 1) -> np.ndarray:
+    """In order of tree, one chosen row for each position that has `at_least` that many."""
+    chosen = np.flatnonzero(is_chosen)
     sites = np.column_stack([rows.tree[chosen], rows.xyz[chosen]])
-    chosen = chosen[np.unique(sites, axis=0, return_index=True)[1]]
-    owner = None if rows.owner is None else rows.owner[chosen]
-    return KdForest(rows.xyz[chosen], np.bincount(rows.tree[chosen]), owner, leaf_size)
+    _, first, counts = np.unique(sites, axis=0, return_index=True, return_counts=True)
+    return chosen[first[counts >= at_least]]
+
+
+def _true_extents(tiling: Tiling, members: DataFrame) -> tuple[np.ndarray, Positions, Positions]:
+    """The least and greatest values among all members of each tile, which make routing exact."""
+    reach = tiling.router.reach
+    extents = (
+        tiling.settle(members.select(*tiling.by, *reach.columns))
+        .groupBy(TILE)
+        .agg(*map(F.min, reach.columns), *map(F.max, reach.columns))
+        .where(F.col(TILE) != WHOLE)
+        .toArrow()
+    )
+    leaf, n_columns = extents[TILE].to_numpy(), len(reach.columns)
+    least = pa.table(extents.columns[1:-n_columns], reach.columns)
+    most = pa.table(extents.columns[-n_columns:], reach.columns)
+    return leaf, reach.positions(least, leaf), reach.positions(most, leaf)

@@ -5,9 +5,18 @@ first line of the form `-- uses: first, second`.
 """
 
 import re
+from functools import cache
 from importlib import resources
 
-_FOLDERS = [resources.files(package) / "sql" for package in ("perivox.plans", "perivox.streaming")]
+
+@cache
+def stated_results() -> dict[str, str]:
+    """The text of each statement, by the name of its result."""
+    return {
+        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
+        for package in ("perivox.plans", "perivox.streaming")
+        for file in (resources.files(package) / "sql").iterdir()
+    }
 
 
 def statement(name: str) -> str:
@@ -15,12 +24,10 @@ def statement(name: str) -> str:
     definitions: dict[str, str] = {}
 
     def define(part: str) -> None:
-        if part in definitions:
-            return
-        (file,) = [path for folder in _FOLDERS if (path := folder / f"{part}.sql").is_file()]
-        text = file.read_text(encoding="utf-8")
+        text = stated_results()[part]
         for used in re.findall(r"\w+", "".join(re.findall(r"\A-- uses:(.*)", text))):
-            define(used)
+            if used not in definitions:
+                define(used)
         definitions[part] = f"{part} AS (\n{text})"
 
     define(name)

@@ -11,21 +11,21 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perivox.functions.geometry import AXES
+from perivox.concurrency import concurrently
+from perivox.functions.geometry import AXES, BOUNDS
 from perivox.functions.labels import posterior_columns
-from perivox.functions.vectors import is_usable
 from perivox.operators.hierarchy import label_segments, roll_up, with_ancestors
 from perivox.operators.node_labels import attach_labels, match_to_nodes, node_evidence
 from perivox.operators.placement import BoxIndex, usable_boxes
-from perivox.operators.scoring import with_posteriors, with_predictions
+from perivox.operators.scoring import attach_predictions
 from perivox.operators.skew import lookup_join
-from perivox.scratch import materialise, materialise_measuring
+from perivox.scratch import materialise
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.models import Classifier
 from perivox.sources.tables import Tables
 
 ROOT_KEY = ["box_id", "root_id"]
-NODE_KEY = ["box_id", "root_id", "level2_id"]
+NODE_KEY = ["level2_id", "box_id", "root_id"]
 MATCH_COLUMNS = [
     "box_id",
     "point_id",
@@ -69,57 +69,59 @@ class BoxJob:
     def index(self) -> BoxIndex:
         """Finds the boxes that both hold a position and target its root."""
         boxes = usable_boxes(self.boxes, self.settings.voxel_nm)
-        return BoxIndex(self.targets.join(boxes, "box_id"), keys=["root_id"])
+        return BoxIndex(self.targets.join(boxes, "box_id"), key="root_id")
 
     @cached_property
     def nodes(self) -> DataFrame:
         """The nodes of each box's targets that lie inside it."""
-        placed = self.index.place(self.tables.node_rows())
-        return materialise(placed.dropDuplicates(["box_id", "level2_id"]))
+        return materialise(self.index.place(self.tables.node_rows().distinct()))
 
-    def prepare(self) -> tuple[Classifier, DataFrame]:
-        """Load the model and place the nodes now, for a job that goes on to match many batches."""
-        return self.model, self.nodes
+    def prepare(self) -> None:
+        """Load the model and place the nodes, unless that is done already."""
+        concurrently(self.tables.spark, lambda: self.model, lambda: self.nodes)
 
     def points(self) -> DataFrame:
         """The usable points of each box's targets that lie inside it."""
         return self.index.place(self.tables.embedded_points())
 
-    def target_counts(self) -> DataFrame:
-        """Every box with `n_targets`, the number of roots listed for it."""
-        counts = self.targets.groupBy("box_id").agg(F.count("*").alias("n_targets"))
-        return self.boxes.select("box_id", "box_name").join(counts, "box_id", "left").fillna(0)
-
-    def match(self, points: DataFrame, keep_embedding: bool = True) -> DataFrame:
-        """Place the usable ones of `points` in boxes, each with its nearest node in that box."""
-        flagged = points.withColumn("_usable", is_usable("embedding", self.settings.embedding_width))
-        placed = self.index.place(flagged if keep_embedding else flagged.drop("embedding"))
-        # Filtering last spares the sample that plans the match from reading any embeddings.
-        return match_to_nodes(placed, self.nodes, ROOT_KEY).where("_usable").drop("_usable")
-
-    def score(self, matched: DataFrame) -> DataFrame:
-        """Matched points with their class and posteriors."""
-        scored = with_predictions(matched.select(*MATCH_COLUMNS), self.model)
-        return scored.select(*MATCH_COLUMNS, "pred_label", *posterior_columns(self.labels))
+    def definitions(self) -> DataFrame:
+        """Every box with `n_targets`, and a `fingerprint` of its name, bounds and targets."""
+        listed = self.targets.groupBy("box_id").agg(
+            F.count("*").alias("n_targets"), F.bit_xor(F.xxhash64("root_id")).alias("roots")
+        )
+        # Adding zero turns -0 into 0.
+        bounds = F.array(*[F.expr(f"{bound} + 0") for bound in BOUNDS])
+        definition = F.to_json(F.struct("box_name", bounds, "n_targets", "roots"))
+        return self.boxes.join(listed, "box_id", "left").select(
+            "box_id",
+            "box_name",
+            F.coalesce("n_targets", F.lit(0)).alias("n_targets"),
+            F.md5(definition).alias("fingerprint"),
+        )
 
-    def scored_points(self) -> DataFrame:
-        """Every targeted point in each box, matched and scored, however far from its node."""
-        return self.score(self.match(self.tables.points()))
+    def match(self, points: DataFrame) -> DataFrame:
+        """Place `points` in boxes, each with its nearest node in that box. Reads no embeddings."""
+        placed = self.index.place(points.select("point_id", "root_id", *AXES))
+        return match_to_nodes(placed, self.nodes, ROOT_KEY)
 
-    def point_posteriors(self) -> DataFrame:
-        """The scored points without embeddings, which are scored at the scan and never shuffled."""
-        return self.match(with_posteriors(self.tables.points(), self.model), keep_embedding=False)
+    def matched_points(self) -> DataFrame:
+        """Every usable, targeted point in each box with its match, for work without a model."""
+        return self.match(self.tables.embedded_points())
+
+    def scored_points(self, points: DataFrame | None = None) -> DataFrame:
+        """Every usable, targeted point in each box, matched and scored, however far its node."""
+        points = self.tables.points() if points is None else points
+        self.prepare()
+        scored = attach_predictions(self.match(points), points, self.model)
+        return scored.select(*MATCH_COLUMNS, "pred_label", *posterior_columns(self.labels))
 
-    def labelled_nodes(
-        self, scored: DataFrame | None = None, nodes: DataFrame | None = None
-    ) -> DataFrame:
+    def labelled_nodes(self, scored: DataFrame | None = None) -> DataFrame:
         """The nodes of the roots that have points in a box, labelled from their kept points."""
-        scored = self.point_posteriors() if scored is None else scored
-        evidence, (n_rows,) = materialise_measuring(
-            node_evidence(scored, NODE_KEY, self.labels, self.settings.max_distance_nm), "count(1)"
+        scored = self.scored_points() if scored is None else scored
+        evidence = materialise(
+            node_evidence(scored, NODE_KEY, self.labels, self.settings.max_distance_nm)
         )
-        found = of_found_roots(self.nodes if nodes is None else nodes, evidence, n_rows)
-        return attach_labels(found, evidence, NODE_KEY, self.labels)
+        return attach_labels(of_found_roots(self.nodes, evidence), evidence, NODE_KEY, self.labels)
 
     def with_ancestors(self, nodes: DataFrame) -> DataFrame:
         return with_ancestors(nodes, self.tables.read("node_ancestors"))
@@ -130,7 +132,7 @@ class BoxJob:
         return label_segments(roll_up(nodes, self.labels), self.labels, self.settings.seed)
 
 
-def of_found_roots(nodes: DataFrame, points: DataFrame, most_roots: int | None = None) -> DataFrame:
+def of_found_roots(nodes: DataFrame, points: DataFrame) -> DataFrame:
     """The nodes whose root has a row in `points` for the same box."""
     found = points.select(*ROOT_KEY).distinct()
-    return lookup_join(nodes, found, ROOT_KEY, "left_semi", most_roots).select(*nodes.columns)
+    return lookup_join(nodes, found, ROOT_KEY, "left_semi").select(*nodes.columns)

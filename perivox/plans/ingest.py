@@ -5,11 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perivox.concurrency import concurrently
 from perivox.functions.geometry import BOUNDS
 from perivox.operators.ranking import top_k
 from perivox.operators.skew import lookup_join
 from perivox.plans.box_job import ROOT_KEY, BoxJob, target_pairs
-from perivox.plans.runs import ALL_OUTPUTS, NODES, store_boxes
+from perivox.plans.runs import ALL_OUTPUTS, NODES, store_boxes, unfinished_boxes
 from perivox.scratch import materialise, output_folder
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.box_store import BoxStore
@@ -59,7 +60,7 @@ def inbox_load_report(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The status, size and line counts of every uploaded file, so that nothing vanishes unseen."""
-    files = Tables(spark, data_dir).read("inbox_files")
+    files = Tables(spark, data_dir).inbox()
     uploads = all_uploads(settings.embedding_width)
     statuses = [F.when(upload.holds_file(), upload.file_status()) for upload in uploads]
     lines = [parse_lines(files, upload).select("file_path", "reason") for upload in uploads]
@@ -80,7 +81,7 @@ def rejected_uploads(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every file and line that the loads pass over, with the reason, for sending back to its source."""
-    files = Tables(spark, data_dir).read("inbox_files")
+    files = Tables(spark, data_dir).inbox()
     uploads = all_uploads(settings.embedding_width)
     rejected = [rejected_input(files, parse_lines(files, upload), upload) for upload in uploads]
     return reduce(DataFrame.union, rejected)
@@ -137,24 +138,27 @@ def rerun_changed_boxes(
 ) -> DataFrame:
     """Merge the uploads, redo only the boxes that they change, and return all stored nodes.
 
-    An empty store is first filled from the tables as they were before the uploads.
+    A box has changed if its name, bounds or targets are no longer those of its stored run. An
+    empty store is first filled from the tables as they were before the uploads.
     """
     tables, folder = Tables(spark, data_dir, settings), output_folder(spark, out_dir)
     store = BoxStore(spark, folder)
     if store.is_empty():
         store_boxes(BoxJob(tables), store, [NODES])
-    boxes, targets = upsert_boxes(spark, data_dir, folder), merge_targets(spark, data_dir, folder)
-    changed = boxes.where("action <> 'unchanged'").select("box_id")
-    changed = changed.union(targets.where("is_new").select("box_id")).distinct()
-    affected = materialise(boxes.join(changed, "box_id", "left_semi").drop("action"))
+    boxes, targets = concurrently(
+        spark,
+        lambda: materialise(upsert_boxes(spark, data_dir, folder).drop("action")),
+        lambda: materialise(merge_targets(spark, data_dir, folder).select(*ROOT_KEY)),
+    )
     outputs = [name for name in ALL_OUTPUTS if name == NODES or store.log.names(name)]
+    affected = materialise(unfinished_boxes(BoxJob(tables, boxes, targets), store, outputs))
     store_boxes(BoxJob(tables, affected, targets), store, outputs)
     marks = affected.selectExpr("box_id", "true AS rerun")
     return lookup_join(store.read(NODES), marks, ["box_id"], "left").fillna({"rerun": False})
 
 
 def _split_uploads(tables: Tables, upload: Upload) -> tuple[DataFrame, DataFrame]:
-    files = tables.read("inbox_files")
+    files = tables.inbox()
     parsed = materialise(parse_lines(files, upload))
     return accepted_rows(parsed), rejected_input(files, parsed, upload)
 

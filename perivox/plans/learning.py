@@ -1,14 +1,13 @@
 """Check, calibrate and retrain classifiers against the labels that people gave by eye."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perivox.concurrency import concurrently
 from perivox.functions.labels import confidence
 from perivox.functions.numbers import share_of, uniform
 from perivox.functions.vectors import mean_vector
@@ -89,7 +88,7 @@ def train_point_classifier(
     data_dir: str,
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
-    model_name: str = "retrained",
+    new_model: str = "retrained",
 ) -> DataFrame:
     """Fit a linear classifier to all examples and store it, replacing any model of its name."""
     examples = materialise(examples_in(Tables(spark, data_dir, settings)))
@@ -98,11 +97,11 @@ def train_point_classifier(
     classes = spark.createDataFrame([], SCHEMAS["classifiers"])
     if len(labels) >= 2:
         models = KeyedTable(spark, output_folder(spark, out_dir), ["model_name", "class_idx"])
-        is_named = F.col("model_name") == model_name
+        is_named = F.col("model_name") == new_model
         surplus = None
         if models.exists():
             surplus = models.read().where(is_named & (F.col("class_idx") >= len(labels)))
-        models.merge(fit_classifier(examples, labels, model_name).class_rows(spark), surplus)
+        models.merge(fit_classifier(examples, labels, new_model).class_rows(spark), surplus)
         classes = models.read().where(is_named)
     return classes.join(counts, "label").select(
         "label", "class_idx", "n_examples", "intercept", "weights"
@@ -126,9 +125,8 @@ def cross_validate_classifier(
         predicted = with_predictions(held_out, model)
         return predicted.select(*described, "pred_label", confidence(labels).alias("confidence"))
 
-    with ThreadPoolExecutor(n_folds) as pool:
-        folds = pool.map(inheritable_thread_target(spark)(predict_fold), range(n_folds))
-        return reduce(DataFrame.union, folds)
+    folds = concurrently(spark, *[partial(predict_fold, fold) for fold in range(n_folds)])
+    return reduce(DataFrame.union, folds)
 
 
 def calibrate_posteriors(
@@ -140,10 +138,11 @@ def calibrate_posteriors(
     """For each model, the temperature at which its probabilities best match the labels by eye."""
     tables = Tables(spark, data_dir, settings)
     examples, (n_examples,) = materialise_measuring(examples_in(tables), "count(1)")
-    fits = [
-        (name, n_examples, *fit_temperature(examples, tables.classifier(name)))
-        for name in (model_names if n_examples else ())
-    ]
+
+    def calibrate(name: str) -> tuple:
+        return name, n_examples, *fit_temperature(examples, tables.classifier(name))
+
+    fits = concurrently(spark, *[partial(calibrate, name) for name in model_names if n_examples])
     return spark.createDataFrame(
         fits,
         "model_name string, n_examples bigint, temperature double,"

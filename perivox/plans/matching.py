@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from perivox.functions.geometry import AXES
 from perivox.functions.labels import likeliest
-from perivox.functions.numbers import total
+from perivox.functions.numbers import share_of, total
 from perivox.operators import nearest
 from perivox.operators.node_labels import is_kept, match_to_nodes, node_evidence
 from perivox.operators.ranking import exact_quantiles
-from perivox.plans.box_job import BoxJob
+from perivox.plans.box_job import NODE_KEY, BoxJob
 from perivox.scratch import materialise
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.tables import Tables
@@ -72,12 +72,28 @@ def perivascular_distance(
     ).drop(*AXES, "neighbour_no")
 
 
+def vessel_distance_profile(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, shell_nm: int = 2_000
+) -> DataFrame:
+    """How the mix of classes in each box changes with distance from perivascular tissue.
+
+    A row covers the distances from `from_nm` up to the start of the next shell.
+    """
+    shell = (F.floor(F.col("distance_nm") / shell_nm) * shell_nm).alias("from_nm")
+    return (
+        perivascular_distance(spark, data_dir, settings)
+        .where("distance_nm IS NOT NULL")
+        .groupBy("box_id", shell, "pred_label")
+        .agg(F.count("*").alias("n_nodes"), F.count_distinct("root_id").alias("n_roots"))
+        .withColumn("share_of_shell", share_of("n_nodes", ["box_id", "from_nm"]))
+    )
+
+
 def match_distance_stats(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The distribution of match distances in each box, to spot where the two sources disagree."""
-    job = BoxJob.over(spark, data_dir, settings)
-    matched = job.match(job.tables.points(), keep_embedding=False)
+    matched = BoxJob.over(spark, data_dir, settings).matched_points()
     distances = materialise(matched.select("box_id", "distance_to_level2"))
     quantiles = {"median_nm": 0.5, "p95_nm": 0.95}
     return (
@@ -104,16 +120,15 @@ def threshold_sweep(
     job = BoxJob.over(spark, data_dir, settings)
     usual = float(settings.max_distance_nm)
     tried = F.explode(F.lit(sorted({usual, *map(float, thresholds_nm)})))
-    node = ["box_id", "root_id", "level2_id"]
     per_node = node_evidence(
-        job.point_posteriors().withColumn("threshold_nm", tried),
-        [*node, "threshold_nm"],
+        job.scored_points().withColumn("threshold_nm", tried),
+        [*NODE_KEY, "threshold_nm"],
         job.labels,
         F.col("threshold_nm"),
-    ).select(*node, "threshold_nm", "n_points", likeliest(job.labels).alias("label"))
+    ).select(*NODE_KEY, "threshold_nm", "n_points", likeliest(job.labels).alias("label"))
     usual_label = F.max(F.when(F.col("threshold_nm") == usual, F.col("label")))
     return (
-        per_node.withColumn("usual_label", usual_label.over(Window.partitionBy(*node)))
+        per_node.withColumn("usual_label", usual_label.over(Window.partitionBy(*NODE_KEY)))
         .where(F.col("threshold_nm").isin(*thresholds_nm))
         .groupBy("box_id", F.col("threshold_nm").cast("int").alias("threshold_nm"))
         .agg(

@@ -34,10 +34,10 @@ def predict_posteriors(
 
 
 def predict_nonlinear(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, model_name: str = "layered"
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, layered_model: str = "layered"
 ) -> DataFrame:
     """Score every usable point with a model that has a hidden layer."""
-    tables = Tables(spark, data_dir, replace(settings, model_name=model_name))
+    tables = Tables(spark, data_dir, replace(settings, model_name=layered_model))
     return _predict(tables, tables.embedded_points())
 
 

@@ -7,8 +7,8 @@ from perivox.functions.geometry import AXES
 from perivox.functions.numbers import total
 from perivox.operators import faults
 from perivox.operators.hierarchy import stack_levels, with_ancestors
-from perivox.operators.skew import lookup_join
-from perivox.scratch import materialise_measuring, output_folder
+from perivox.operators.skew import Lookup
+from perivox.scratch import output_folder
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.commits import CommitLog
 from perivox.sources.tables import Tables
@@ -58,11 +58,10 @@ def duplicate_positions(
     site = ["root_id", *AXES]
     tables = Tables(spark, data_dir, settings)
     # Shared positions are rare, so they are found first without reading any embedding.
-    shared, (n_shared,) = materialise_measuring(
-        tables.located_points().groupBy(*site).count().where("count > 1").drop("count"), "count(1)"
-    )
+    shared = tables.located_points().groupBy(*site).count().where("count > 1").drop("count")
     return (
-        lookup_join(tables.embedded_points(), shared, site, "left_semi", n_shared)
+        Lookup.computed(shared)
+        .join(tables.embedded_points(), site, "left_semi")
         .groupBy(*site)
         .agg(
             F.min("point_id").alias("first_point_id"),

@@ -5,20 +5,24 @@ checkpoint folder.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perivox.concurrency import concurrently
 from perivox.functions.labels import posterior_columns
 from perivox.functions.numbers import uniform
 from perivox.operators import faults
 from perivox.operators.node_labels import NODE_COLUMNS
-from perivox.plans.box_job import NODE_KEY, BoxJob
+from perivox.operators.scoring import with_predictions
+from perivox.plans.box_job import MATCH_COLUMNS, NODE_KEY, BoxJob
 from perivox.scratch import materialise, output_folder, scratch_scope
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.box_store import BoxStore, by_box
+from perivox.sources.commits import Commit
 from perivox.sources.request_queue import RequestQueue
 from perivox.sources.review_files import REVIEW, read_review, write_review
 from perivox.sources.tables import Tables
@@ -40,31 +44,38 @@ def store_boxes(
     job: BoxJob,
     store: BoxStore,
     outputs: Sequence[str] = ALL_OUTPUTS,
-    rejects: DataFrame | None = None,
+    rejects: Callable[[], DataFrame] | None = None,
 ) -> None:
     """Replace all that the store holds for the job's boxes by the given outputs, in one commit.
 
-    Each step reads the stored result of the step before it. The job is spent afterwards.
+    `rejects` gives the input rows to set aside with the run. The job is spent afterwards.
     """
-    labels = job.labels
+    # Loading the model first refuses a bad one before anything is written.
+    made_with = {"model_name": F.lit(job.model.name), "settings": F.lit(_described(job.settings))}
     run = store.begin()
+    writes = [lambda: _write_outputs(job, run, outputs)]
+    if rejects is not None:
+        writes.append(lambda: run.write(REJECTS, rejects()))
     with scratch_scope():
-        scored = run.write(POINTS, by_box(job.scored_points())) if POINTS in outputs else None
-        if set(outputs) - {POINTS}:
-            nodes = job.labelled_nodes(scored)
-        if NODES in outputs:
-            nodes = run.write(NODES, by_box(nodes))
-        if SUMMARY in outputs or REVIEW in outputs:
-            summary = run.write(SUMMARY, by_box(job.label_summary(nodes)))
-        if REVIEW in outputs:
-            write_review(run, summary, job.boxes, labels, job.settings)
-        if rejects is not None:
-            run.write(REJECTS, rejects)
-        made_with = {
-            "model_name": F.lit(job.settings.model_name),
-            "settings": F.lit(_described(job.settings)),
-        }
-        store.finish(run, job.target_counts().withColumns(made_with), outputs)
+        concurrently(job.tables.spark, *writes)
+        store.finish(run, job.definitions().withColumns(made_with), outputs)
+
+
+def _write_outputs(job: BoxJob, run: Commit, outputs: Sequence[str]) -> None:
+    """Compute as far as the outputs need. A step reads the one before it from the store if there."""
+    points = job.scored_points()
+    if POINTS in outputs:
+        points = run.write(POINTS, by_box(points))
+    if set(outputs) <= {POINTS}:
+        return
+    nodes = job.labelled_nodes(points)
+    if NODES in outputs:
+        nodes = run.write(NODES, by_box(nodes))
+    if set(outputs) <= {POINTS, NODES}:
+        return
+    summary = run.write(SUMMARY, by_box(job.label_summary(nodes)))
+    if REVIEW in outputs:
+        write_review(run, summary, job.boxes, job.labels, job.settings)
 
 
 def unusable_input(tables: Tables) -> DataFrame:
@@ -81,7 +92,7 @@ def unusable_input(tables: Tables) -> DataFrame:
 
 def run_all_boxes(tables: Tables, out_dir: str | None, outputs: Sequence[str]) -> BoxStore:
     store = BoxStore(tables.spark, output_folder(tables.spark, out_dir))
-    store_boxes(BoxJob(tables), store, outputs, unusable_input(tables))
+    store_boxes(BoxJob(tables), store, outputs, partial(unusable_input, tables))
     return store
 
 
@@ -140,27 +151,27 @@ def resume_run(
     tables, store = Tables(spark, data_dir, settings), BoxStore(spark, out_dir)
     with scratch_scope():
         wave_of_box = F.floor(uniform("wave", 0, ["box_id"]) * waves)
-        waiting = materialise(unfinished_boxes(tables, store, outputs))
+        waiting = materialise(unfinished_boxes(BoxJob(tables), store, outputs))
         for wave in range(waves):
             boxes = waiting.where(wave_of_box == wave)
             if not boxes.isEmpty():
-                rejects = unusable_input(tables) if store.is_empty() else None
+                rejects = partial(unusable_input, tables) if store.is_empty() else None
                 store_boxes(BoxJob(tables, boxes), store, outputs, rejects)
     if store.is_empty():
         store_boxes(BoxJob(tables), store, outputs)
     return store_report(store, outputs).join(tables.read("boxes"), "box_id", "left_semi")
 
 
-def unfinished_boxes(tables: Tables, store: BoxStore, outputs: Sequence[str]) -> DataFrame:
-    """The boxes for which the ledger shows no run with these settings and all these outputs."""
-    boxes = tables.read("boxes")
+def unfinished_boxes(job: BoxJob, store: BoxStore, outputs: Sequence[str]) -> DataFrame:
+    """The job's boxes for which the ledger shows no run with the same input, settings and outputs."""
     if store.is_empty():
-        return boxes
+        return job.boxes
     finished = store.ledger().where(
-        (F.col("settings") == _described(tables.settings))
+        (F.col("settings") == _described(job.settings))
         & (F.size(F.array_except(F.lit(list(outputs)), "outputs")) == 0)
     )
-    return boxes.join(finished, "box_id", "left_anti")
+    current = job.definitions().join(finished, ["box_id", "fingerprint"], "left_semi")
+    return job.boxes.join(current, "box_id", "left_anti")
 
 
 def store_report(store: BoxStore, outputs: Sequence[str]) -> DataFrame:
@@ -215,14 +226,16 @@ class Rescoring(BoxJob):
             F.array_contains("outputs", POINTS) & F.array_contains("outputs", NODES)
         )
         super().__init__(tables, tables.read("boxes").join(self._finished, "box_id", "left_semi"))
-        self._matched = store.read(POINTS)
+        self._scored = store.read(POINTS)
         self.nodes = store.read(NODES).select("box_id", *NODE_COLUMNS)
 
     def scored_points(self) -> DataFrame:
-        return self.score(self._matched)
+        return with_predictions(self._scored.select(*MATCH_COLUMNS), self.model).select(
+            *MATCH_COLUMNS, "pred_label", *posterior_columns(self.labels)
+        )
 
-    def target_counts(self) -> DataFrame:
-        return self._finished.select("box_id", "box_name", "n_targets")
+    def definitions(self) -> DataFrame:
+        return self._finished.select("box_id", "box_name", "n_targets", "fingerprint")
 
 
 def rescore_with_new_model(
@@ -259,4 +272,9 @@ def rescore_with_new_model(
 
 
 def _described(settings: Settings) -> str:
-    return json.dumps(asdict(settings))
+    """The settings as JSON, the same whether lengths were given as whole numbers or not."""
+    lengths = {
+        "max_distance_nm": float(settings.max_distance_nm),
+        "voxel_nm": [float(size) for size in settings.voxel_nm],
+    }
+    return json.dumps(asdict(settings) | lengths)

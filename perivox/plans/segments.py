@@ -23,9 +23,9 @@ from perivox.operators.review import (
     listed_segments,
     sampled_segments,
 )
-from perivox.operators.skew import lookup_join
+from perivox.operators.skew import Lookup
 from perivox.plans.box_job import ROOT_KEY, BoxJob
-from perivox.scratch import materialise, materialise_measuring
+from perivox.scratch import materialise
 from perivox.settings import DEFAULTS, Settings
 
 
@@ -111,20 +111,10 @@ def fill_from_ancestors(
     """Each node's own label, or where it has none, that of its closest labelled ancestor."""
     job = BoxJob.over(spark, data_dir, settings)
     nodes = materialise(job.with_ancestors(job.labelled_nodes()))
-    segments, (n_segments,) = materialise_measuring(
-        labelled_segments(
-            roll_up(nodes, job.labels).select(*SEGMENT_KEY, likeliest(job.labels).alias("label"))
-        ),
-        "count(1)",
-    )
+    segments = roll_up(nodes, job.labels).select(*SEGMENT_KEY, likeliest(job.labels).alias("label"))
     node = ["box_id", "level2_id", "root_id"]
-    offers = lookup_join(
-        stack_levels(nodes.where("pred_label IS NULL")).select(*node, "level", "node_id"),
-        segments,
-        SEGMENT_KEY,
-        "left",
-        n_segments,
-    )
+    ancestors = stack_levels(nodes.where("pred_label IS NULL")).select(*node, "level", "node_id")
+    offers = Lookup.computed(segments).join(ancestors, SEGMENT_KEY, "left")
     closest = top_k(offers, node, [F.isnull("label"), level_order().desc()], 1).selectExpr(
         *node, "label AS filled_label", "if(label IS NULL, NULL, level) AS label_source"
     )

@@ -73,7 +73,7 @@ def target_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEF
         .agg(F.expr("count(1) AS n_found"), F.expr("count_if(has_nodes IS NULL) AS n_without_nodes"))
     )
     return (
-        job.target_counts()
+        job.definitions()
         .join(found, "box_id", "left")
         .fillna(0)
         .selectExpr(

@@ -1,4 +1,4 @@
 -- uses: kept_predictions
-SELECT box_id, root_id, level2_id, count(*) AS n_points, avg(COLUMNS('_posterior'))
+SELECT level2_id, box_id, root_id, count(*) AS n_points, avg(COLUMNS('_posterior'))
 FROM kept_predictions
 GROUP BY ALL

@@ -1,2 +1,2 @@
 -- uses: kept_points
-SELECT box_id, root_id, level2_id, count(*) AS n_points FROM kept_points GROUP BY ALL
+SELECT level2_id, box_id, root_id, count(*) AS n_points FROM kept_points GROUP BY ALL

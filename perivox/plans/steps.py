@@ -51,7 +51,7 @@ def listed_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def targets_per_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of roots to study in each box."""
-    return BoxJob.over(spark, data_dir).target_counts()
+    return BoxJob.over(spark, data_dir).definitions().drop("fingerprint")
 
 
 def limit_targets(spark: SparkSession, data_dir: str, target_limit: int = 50) -> DataFrame:
@@ -79,8 +79,7 @@ def point_features(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def point_matches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The points in each box with their nearest node and the distance to it."""
-    job = BoxJob.over(spark, data_dir, settings)
-    return job.match(job.tables.points(), keep_embedding=False)
+    return BoxJob.over(spark, data_dir, settings).matched_points()
 
 
 def distance_from_centre(
@@ -118,7 +117,7 @@ def kept_predictions(
 ) -> DataFrame:
     """The posteriors that go into each node's mean."""
     job = BoxJob.over(spark, data_dir, settings)
-    kept = job.point_posteriors().where(is_kept(settings.max_distance_nm))
+    kept = job.scored_points().where(is_kept(settings.max_distance_nm))
     return kept.select(*NODE_KEY, "point_id", *posterior_columns(job.labels))
 
 
@@ -133,7 +132,7 @@ def node_mean_posterior(
 ) -> DataFrame:
     """The mean posteriors of each node that has kept points."""
     job = BoxJob.over(spark, data_dir, settings)
-    evidence = node_evidence(job.point_posteriors(), NODE_KEY, job.labels, settings.max_distance_nm)
+    evidence = node_evidence(job.scored_points(), NODE_KEY, job.labels, settings.max_distance_nm)
     return evidence.where("n_points IS NOT NULL")
 
 

@@ -14,7 +14,7 @@ from perivox.operators.node_labels import NODE_COLUMNS
 from perivox.operators.ranking import top_k
 from perivox.operators.scoring import with_label
 from perivox.operators.skew import lookup_join
-from perivox.plans.box_job import BoxJob
+from perivox.plans.box_job import BoxJob, target_pairs
 from perivox.scratch import materialise, materialise_measuring, output_folder
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.commits import CommitLog
@@ -155,6 +155,25 @@ def resolve_root_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The target list with each retired root replaced by the current roots that descend from it.
+
+    `n_replaced` counts the retired targets that a row stands in for, and `is_listed` says whether
+    the list already had it.
+    """
+    tables = Tables(spark, data_dir)
+    targets = target_pairs(tables.read("box_targets")).toDF("box_id", "old_root_id")
+    retired = tables.read("root_edits").select("old_root_id").distinct()
+    unchanged = lookup_join(targets, retired, ["old_root_id"], "left_anti")
+    replaced = lookup_join(targets, resolve_root_lineage(spark, data_dir), ["old_root_id"])
+    return (
+        unchanged.selectExpr("box_id", "old_root_id AS root_id", "true AS is_listed")
+        .union(replaced.selectExpr("box_id", "current_root_id", "false"))
+        .groupBy("box_id", "root_id")
+        .agg(F.expr("bool_or(is_listed) AS is_listed"), F.expr("count_if(NOT is_listed) AS n_replaced"))
+    )
+
+
 def rehome_stale_points(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -167,25 +186,23 @@ def rehome_stale_points(
 
     # A root can have very many ancestors or very many descendants. So for each pair of roots,
     # only the smaller side, points or nodes, is copied to meet the other under that one's id.
-    meetings, (n_meetings,) = materialise_measuring(
+    n_points = points.groupBy("old_root_id").agg(F.count("*").alias("n_points"))
+    n_nodes = nodes.groupBy("current_root_id").agg(F.count("*").alias("n_nodes"))
+    meetings = materialise(
         resolve_root_lineage(spark, data_dir)
-        .join(points.groupBy("old_root_id").agg(F.expr("count(1) AS n_points")), "old_root_id")
-        .join(nodes.groupBy("current_root_id").agg(F.expr("count(1) AS n_nodes")), "current_root_id")
-        .selectExpr(
-            "old_root_id",
-            "current_root_id",
-            "if(n_points <= n_nodes, current_root_id, old_root_id) AS host_id",
-        ),
-        "count(1)",
-    )
-    hosts = meetings.select("old_root_id", "host_id").distinct()
-    sources = lookup_join(points, hosts, ["old_root_id"], "left", n_meetings).withColumn(
-        "host_id", F.coalesce("host_id", "old_root_id")
+        .join(n_points, "old_root_id")
+        .join(n_nodes, "current_root_id")
+        .selectExpr("*", "if(n_points <= n_nodes, current_root_id, old_root_id) AS host_id")
     )
-    hosts = meetings.select("current_root_id", "host_id").distinct()
-    targets = lookup_join(nodes, hosts, ["current_root_id"], table_rows=n_meetings)
+
+    def at_hosts(rows: DataFrame, root: str, how: str) -> DataFrame:
+        hosted = lookup_join(rows, meetings.select(root, "host_id").distinct(), [root], how)
+        return hosted.withColumn("host_id", F.coalesce("host_id", root))
+
+    sources = at_hosts(points, "old_root_id", "left")
+    targets = materialise(at_hosts(nodes, "current_root_id", "inner"))
     matches = nearest_join(sources, targets, "point_id", "level2_id", ["host_id"])
-    return keep_nearest(matches, ["point_id"], "level2_id").select(
+    return keep_nearest(matches, "point_id", "level2_id").select(
         "point_id", "old_root_id", "current_root_id", "level2_id", "distance_nm"
     )
 

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perivox.concurrency import concurrently
 from perivox.functions.geometry import AXES, extent, has_position
-from perivox.functions.labels import NON_NEURONAL, likeliest, mean_posteriors, posterior_columns
+from perivox.functions.labels import NON_NEURONAL, likeliest, mean_posteriors
 from perivox.functions.numbers import total
 from perivox.operators.neighbourhoods import count_contacts, with_nearest_seed, with_patch
-from perivox.operators.node_labels import attach_labels, match_to_nodes, node_evidence
-from perivox.operators.scoring import with_posteriors
-from perivox.operators.skew import lookup_join
-from perivox.scratch import materialise, materialise_measuring, output_folder
+from perivox.operators.node_labels import attach_labels, is_kept, match_to_nodes, node_evidence
+from perivox.operators.scoring import attach_predictions
+from perivox.operators.skew import Lookup, lookup_join
+from perivox.scratch import materialise, output_folder
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.commits import CommitLog
 from perivox.sources.models import Classifier
@@ -24,11 +25,9 @@ def evidence_from(
     points: DataFrame, nodes: DataFrame, model: Classifier, settings: Settings
 ) -> DataFrame:
     """`n_points` and mean posteriors for each node that has kept points among `points`."""
-    scored = with_posteriors(points.where(has_position()), model).drop("embedding")
-    matched = match_to_nodes(scored, nodes, ["root_id"])
-    usable = matched.dropna(subset=posterior_columns(model.labels)[:1])
-    evidence = node_evidence(usable, ["level2_id", "root_id"], model.labels, settings.max_distance_nm)
-    return evidence.where("n_points IS NOT NULL")
+    matched = match_to_nodes(points.where(has_position()).drop("embedding"), nodes, ["root_id"])
+    scored = attach_predictions(matched.where(is_kept(settings.max_distance_nm)), points, model)
+    return node_evidence(scored, ["level2_id", "root_id"], model.labels, settings.max_distance_nm)
 
 
 def label_volume(tables: Tables, model: Classifier | None = None) -> DataFrame:
@@ -39,8 +38,10 @@ def label_volume(tables: Tables, model: Classifier | None = None) -> DataFrame:
     return attach_labels(nodes, evidence, ["level2_id", "root_id"], model.labels)
 
 
-def label_roots(nodes: DataFrame, model: Classifier) -> DataFrame:
+def label_roots(tables: Tables) -> DataFrame:
     """Whole objects from their labelled nodes, each of which has equal weight."""
+    model = tables.classifier()
+    nodes = label_volume(tables, model)
     roots = nodes.groupBy("root_id").agg(
         F.count("*").alias("n_level2"),
         F.count("pred_label").alias("n_labelled"),
@@ -63,9 +64,7 @@ def volume_root_labels(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The class, size and extent of every whole object."""
-    tables = Tables(spark, data_dir, settings)
-    model = tables.classifier()
-    return label_roots(label_volume(tables, model), model)
+    return label_roots(Tables(spark, data_dir, settings))
 
 
 def suspect_merges(
@@ -101,16 +100,14 @@ def object_contacts(
 ) -> DataFrame:
     """Pairs of objects whose nodes come close to each other, with the objects' classes."""
     tables = Tables(spark, data_dir, settings)
-    model = tables.classifier()
-    roots, (n_roots,) = materialise_measuring(
-        label_roots(label_volume(tables, model), model).select("root_id", "label").dropna(),
-        "count(1)",
+    labels, contacts = concurrently(
+        spark,
+        lambda: Lookup.computed(label_roots(tables).select("root_id", "label")),
+        lambda: materialise(count_contacts(tables.located_nodes(), "root_id", contact_nm)),
     )
-    contacts = count_contacts(tables.located_nodes(), "root_id", contact_nm)
-    pairs = materialise(contacts.withColumnsRenamed({"low": "root_a", "high": "root_b"}))
-    for side in "ab":
-        labels = roots.toDF(f"root_{side}", f"label_{side}")
-        pairs = lookup_join(pairs, labels, [f"root_{side}"], "left", n_roots)
+    pairs = contacts.withColumnsRenamed({"low": "root_a", "high": "root_b"})
+    for root, label in (("root_a", "label_a"), ("root_b", "label_b")):
+        pairs = labels.renamed(root, label).join(pairs, [root], "left")
     return pairs.select("root_a", "root_b", "label_a", "label_b", "n_contacts", "min_distance_nm")
 
 
@@ -123,13 +120,11 @@ def label_patches(
         .where("pred_label IS NOT NULL")
         .select("level2_id", "root_id", "pred_label", *AXES, "size_nm3")
     )
-    patched, (n_nodes,) = materialise_measuring(
-        with_patch(nodes, "level2_id", ["root_id", "pred_label"], link_nm).drop(*AXES), "count(1)"
-    )
+    patched = materialise(with_patch(nodes, "level2_id", ["root_id", "pred_label"], link_nm))
     patches = patched.groupBy("patch_id").agg(
         F.count("*").alias("patch_nodes"), total("size_nm3").alias("patch_size_nm3")
     )
-    return lookup_join(patched, patches, ["patch_id"], table_rows=n_nodes).select(
+    return lookup_join(patched, patches, ["patch_id"]).select(
         "level2_id", "root_id", "pred_label", *patches.columns
     )
 

@@ -49,7 +49,8 @@ def scratch_path(spark: SparkSession) -> str:
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and return it as a scratch table."""
     path = scratch_path(frame.sparkSession)
-    frame.write.parquet(path)
+    # Building dictionaries costs more than it saves on a table that is read only a few times.
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

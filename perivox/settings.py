@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.perivox.taskRows"
-BROADCAST_ROWS = "spark.perivox.broadcastRows"
+BROADCAST_BYTES = "spark.perivox.broadcastBytes"
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,6 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS, "20000"))
 
 
-def broadcast_rows(spark: SparkSession) -> int:
-    """The most rows that a lookup table may have and still be sent to every executor."""
-    return int(spark.conf.get(BROADCAST_ROWS, "500000"))
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The most memory that a lookup table may take and still be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 << 20)))

@@ -7,9 +7,11 @@ still see the state before it. Each folder has one writer at a time.
 
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from perivox.concurrency import concurrently
 from perivox.sources.filesystem import Location
 
 
@@ -78,6 +80,7 @@ class CommitLog:
     def store(self, **tables: DataFrame) -> list[DataFrame]:
         """Commit some named tables together and return them as stored."""
         commit = self.begin()
-        stored = [commit.write(name, rows) for name, rows in tables.items()]
+        writes = [partial(commit.write, name, rows) for name, rows in tables.items()]
+        stored = concurrently(self.spark, *writes)
         commit.publish()
         return stored

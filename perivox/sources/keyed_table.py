@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perivox.operators.ranking import top_k
+from perivox.scratch import materialise
 from perivox.sources.commits import CommitLog, NothingStored
 
 # After this many sets of changes the whole table is written anew, which keeps reads cheap.
@@ -57,7 +58,7 @@ class KeyedTable:
         if not snapshots:
             commit.write("snapshot", upserts)
         elif len(self._changes_since(snapshots[-1])) >= CHANGES_PER_SNAPSHOT:
-            commit.write("snapshot", self._changed(self.read(), changes))
+            commit.write("snapshot", self._changed(self.read(), materialise(changes)))
         else:
             commit.write("changes", changes)
         for name, rows in side_tables.items():

@@ -12,6 +12,7 @@ from perivox.functions.vectors import is_usable
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.filesystem import Location
 from perivox.sources.models import Classifier, load_classifier
+from perivox.sources.uploads import read_inbox_folder
 
 SCHEMAS = {
     "boxes": (
@@ -109,6 +110,12 @@ class Tables:
         """Each node that has a position, once."""
         return self.node_rows().where(has_position()).dropDuplicates(["level2_id"])
 
+    def inbox(self) -> DataFrame:
+        """The uploads: the table `inbox_files`, or without one the files in the folder `inbox`."""
+        if self._holds("inbox_files"):
+            return self.read("inbox_files")
+        return read_inbox_folder(self.spark, f"{self.folder}/inbox")
+
     def classifier(self, name: str | None = None) -> Classifier:
         """The named model, or else the one in the settings."""
         return load_classifier(

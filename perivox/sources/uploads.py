@@ -69,7 +69,8 @@ def read_inbox_folder(spark: SparkSession, folder: str) -> DataFrame:
     """
     return (
         spark.read.format("binaryFile")
-        .load(f"{folder}/*/*")
+        .option("recursiveFileLookup", True)
+        .load(folder)
         .select(
             F.substring_index("path", "/", -2).alias("file_path"),
             F.col("modificationTime").alias("modified_at"),

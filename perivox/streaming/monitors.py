@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perivox.operators.faults import with_is_known
-from perivox.operators.skew import lookup_join
+from perivox.operators.skew import Lookup
 from perivox.plans.box_job import ROOT_KEY, target_pairs
-from perivox.scratch import materialise, materialise_measuring, output_folder
+from perivox.scratch import materialise, output_folder
 from perivox.sources.keyed_table import KeyedTable
 from perivox.sources.tables import Tables
 from perivox.streaming.batches import run_stream
@@ -105,9 +105,7 @@ def stream_retired_targets(
     )
 
     def flag(changed: DataFrame, _number: int) -> None:
-        retired, (n_retired,) = materialise_measuring(changed, "count(1)")
-        targets = target_pairs(tables.read("box_targets"))
-        hit = lookup_join(targets, retired, ["root_id"], table_rows=n_retired)
+        hit = Lookup.computed(changed).join(target_pairs(tables.read("box_targets")), ["root_id"])
         flagged.merge(hit.select(*ROOT_KEY, "retired_at", "successors"))
 
     run_stream(retirements, flag, flagged.log.folder, poll_seconds, "update")

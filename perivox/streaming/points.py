@@ -33,7 +33,7 @@ def stream_scored_points(
         if log.last_number() >= number:
             return
         commit = log.begin(number)
-        commit.write(POINTS, by_box(job.score(job.match(points))))
+        commit.write(POINTS, by_box(job.scored_points(points)))
         commit.write(REJECTS, unusable_points(points, settings.embedding_width))
         commit.publish()
 

@@ -1,5 +1,7 @@
 """The worker: run the box job for whichever boxes are requested."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from perivox.operators.faults import unusable_requests
@@ -33,7 +35,8 @@ def incremental_run(
         boxes, requests = tables.read("boxes"), materialise(batch.select("request_id", "box_id"))
         requested = materialise(boxes.join(requests.select("box_id").distinct(), "box_id"))
         store = BoxStore(batch.sparkSession, folder)
-        store_boxes(BoxJob(tables, requested), store, rejects=unusable_requests(requests, boxes))
+        rejects = partial(unusable_requests, requests, boxes)
+        store_boxes(BoxJob(tables, requested), store, rejects=rejects)
 
     if queue_dir is None:
         stream = Tables(spark, data_dir).stream("box_requests")

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from perivox.settings import BROADCAST_ROWS, TASK_ROWS
+from perivox.settings import BROADCAST_BYTES, TASK_ROWS
 from tests import datasets
 
 
@@ -28,7 +28,7 @@ def spark():
 @pytest.fixture
 def crowded(spark):
     """Make small inputs take the paths meant for huge ones: tiles, salts and shuffle joins."""
-    limits = {TASK_ROWS: "16", BROADCAST_ROWS: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    limits = {TASK_ROWS: "16", BROADCAST_BYTES: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     for key, value in limits.items():
         spark.conf.set(key, value)
     yield

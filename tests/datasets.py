@@ -188,7 +188,7 @@ def _inbox() -> list[tuple]:
         '41,"",0,0,0,8000,8000,8000',
         "",
         "-007,,1,1,1,0,0,0",
-        "12,moved away,900000,0,0,910000,8000,8000",
+        "2,moved away,900000,0,0,910000,8000,8000",
         '42,stray"quote,0,0,0,1,1,1',
         '42,"unclosed,0,0,0,1,1,1',
         '42,"tail"x,0,0,0,1,1,1',
@@ -200,7 +200,7 @@ def _inbox() -> list[tuple]:
         "٤٢,other digits,0,0,0,1,1,1",
         "42,short,0,0,0,1,1",
         "42,long,0,0,0,1,1,1,",
-        "43,lone\rreturn ,0,0,0,1,1,1",
+        "43,lone\rreturn\u2028,0,0,0,1,1,1",
         '44,"' + 'a long name, ""again"" ' * 5_000 + '",0,0,0,1,1,1',
         "45,return at the end,0,0,0,1,1,1\r",
     ]
