@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from perivox.functions.batched import map_batches
+
 BLOCK_ROWS = 65_536
 
 
@@ -61,7 +63,8 @@ def map_blocks(
             for result in work(as_block(table, keys, member_columns, visitor_columns)):
                 yield from result.to_batches()
 
-    return rows.repartition(*keys).sortWithinPartitions("_order").mapInArrow(run, ", ".join(schema))
+    grouped = rows.repartition(*keys).sortWithinPartitions("_order")
+    return map_batches(grouped, run, ", ".join(schema))
 
 
 def as_block(

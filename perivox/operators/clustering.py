@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perivox.functions.batched import batch_udf
 from perivox.functions.vectors import squared_distances, to_matrix
 from perivox.operators.statistics import group_sums, sample_embeddings, sum_over_batches
 
@@ -77,7 +78,7 @@ def with_nearest_centre(
     if not len(centres):
         return points.selectExpr("*", "int(NULL) AS centre_no", "double(NULL) AS distance")
 
-    @F.arrow_udf("centre_no int, distance double")
+    @batch_udf("centre_no int, distance double")
     def assign(embeddings: pa.Array) -> pa.Array:
         vectors = to_matrix(embeddings, centres.shape[1])
         gaps = (vectors - centre for centre in centres)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perivox.functions.batched import batch_udf
 from perivox.functions.vectors import squared_distances, to_matrix
 from perivox.operators.clustering import settle_on_sample
 from perivox.operators.statistics import sample_embeddings
@@ -28,7 +29,7 @@ def with_map_position(rows: DataFrame, row_id: list[str], width: int, seed: int)
     landmarks = settle_on_sample(sample, sample[first_seen[:N_LANDMARKS]], n_steps=5)
     places = _lay_out(_affinities(landmarks), seed)
 
-    @F.arrow_udf("map_x double, map_y double")
+    @batch_udf("map_x double, map_y double")
     def place(embeddings: pa.Array) -> pa.Array:
         squared = squared_distances(to_matrix(embeddings, width), landmarks)
         anchors = squared.argsort(axis=1)[:, :ANCHORS]

@@ -13,6 +13,9 @@ from perivox.operators.kdforest import KdForest, places_in_runs
 from perivox.operators.ranking import top_k
 from perivox.operators.tiles import TILE, Reach, plan_tiles
 
+# The side of a grid cell, in radii. At 16, a target is copied to 1.4 cells on average.
+CELL_RADII = 16
+
 
 def nearest_join(
     sources: DataFrame,
@@ -22,12 +25,14 @@ def nearest_join(
     by: Sequence[str] = (),
     k: int = 1,
     apart: str | None = None,
+    where: str = "true",
 ) -> DataFrame:
     """Join each source to its `k` nearest targets among those with equal `by` keys.
 
     There is no radius limit, and the smaller `target_id` wins a tie. With `apart`, a column of
     both sides, targets that share the source's value of it are no candidates. Positions must be
-    finite, keys non-null, and ids unique within a group.
+    finite, keys non-null, and ids unique within a group. `where` filters the sources; given here,
+    a costly filter is not computed for the sample that plans the join.
 
     The result has the source's columns, the target's other columns, `distance_nm`, and
     `neighbour_no` from 1. A source without candidates keeps one row, in which these are null.
@@ -62,7 +67,7 @@ def nearest_join(
 
     matches = map_blocks(
         tiling.settle(targets),
-        tiling.send(sources, [source_id]),
+        tiling.send(sources.where(where), [source_id]),
         [*by, TILE],
         match,
         schema_of(sources, source_columns)
@@ -72,6 +77,34 @@ def nearest_join(
     return keep_nearest(matches, source_id, target_id, by, k) if tiling.is_split else matches
 
 
+def nearest_within(
+    sources: DataFrame,
+    targets: DataFrame,
+    source_id: str,
+    target_id: str,
+    by: Sequence[str],
+    radius: float,
+    where: str = "true",
+) -> DataFrame:
+    """Add to each source the `target_id` and `distance_nm` of its nearest target within `radius`.
+
+    A radius lets a plain grid cut up every group, with targets copied to each cell that they could
+    serve. A source then needs only its own cell, and only a crowded cell needs tiles.
+    """
+    side, reach = f"{max(CELL_RADII * radius, 1.0)}D", f"{radius * (1 + 1e-6)}D"
+    cell = [f"_cell_{a}" for a in AXES]
+    in_cells = sources.selectExpr("*", *[f"floor({a} / {side}) AS _cell_{a}" for a in AXES])
+    for a in AXES:
+        ends = f"floor(({a} - {reach}) / {side}), floor(({a} + {reach}) / {side})"
+        targets = targets.selectExpr("*", f"explode(sequence({ends})) AS _cell_{a}")
+    # Should two cells share a number, their sources merely see some more targets.
+    number = F.hash(*cell)
+    numbered = [rows.withColumn("_cell", number).drop(*cell) for rows in (in_cells, targets)]
+    matches = nearest_join(*numbered, source_id, target_id, [*by, "_cell"], where=where)
+    found = [f"if(distance_nm <= {radius}D, {c}, NULL) AS {c}" for c in (target_id, "distance_nm")]
+    return matches.selectExpr(*sources.columns, *found)
+
+
 def keep_nearest(
     matches: DataFrame, source_id: str, target_id: str, by: Sequence[str] = (), k: int = 1
 ) -> DataFrame:

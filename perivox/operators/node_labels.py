@@ -2,38 +2,49 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perivox.functions.geometry import AXES
 from perivox.functions.labels import likeliest, posterior_columns
-from perivox.operators.nearest import nearest_join
+from perivox.operators.nearest import nearest_join, nearest_within
 
 NODE_COLUMNS = ["level2_id", "root_id", *AXES, "size_nm3", "area_nm2"]
 
 
 def match_to_nodes(points: DataFrame, nodes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add `level2_id` and `distance_to_level2` of the nearest node with the same keys, or nulls."""
-    return (
-        nearest_join(points, nodes.select(*by, "level2_id", *AXES), "point_id", "level2_id", by)
-        .withColumnRenamed("distance_nm", "distance_to_level2")
-        .drop("neighbour_no")
+    return _as_matches(nearest_join(points, _sites(nodes, by), "point_id", "level2_id", by))
+
+
+def gather_evidence(
+    points: DataFrame, nodes: DataFrame, by: Sequence[str], labels: Sequence[str], max_distance_nm: float
+) -> DataFrame:
+    """`node_evidence` per node and keys, straight from points with posteriors but without matches.
+
+    Only kept points need their node, which makes the search cheaper than `match_to_nodes`. The
+    others form a row with a null `level2_id`, and points without posteriors are left out.
+    """
+    is_scored = f"{posterior_columns(labels)[0]} IS NOT NULL"
+    matches = nearest_within(
+        points, _sites(nodes, by), "point_id", "level2_id", by, max_distance_nm, where=is_scored
     )
+    return node_evidence(_as_matches(matches), ["level2_id", *by], labels, max_distance_nm)
 
 
-def is_kept(max_distance_nm: float | Column) -> Column:
-    """Whether a matched point is near enough to its node to count for it."""
-    return F.col("distance_to_level2") <= max_distance_nm
+def is_kept(max_distance_nm: float | str) -> str:
+    """In SQL, whether a point is near enough to its node to count. The limit may be a column."""
+    return f"distance_to_level2 <= {max_distance_nm}"
 
 
 def node_evidence(
-    scored: DataFrame, keys: Sequence[str], labels: Sequence[str], max_distance_nm: float | Column
+    scored: DataFrame, keys: Sequence[str], labels: Sequence[str], max_distance_nm: float | str
 ) -> DataFrame:
     """`n_points` and mean posteriors of the kept points per group; null where none is kept."""
     kept = is_kept(max_distance_nm)
     return scored.groupBy(*keys).agg(
-        F.sum(F.when(kept, 1)).alias("n_points"),
-        *[F.avg(F.when(kept, F.col(name))).alias(name) for name in posterior_columns(labels)],
+        F.expr(f"sum(if({kept}, 1, NULL)) AS n_points"),
+        *[F.expr(f"avg(if({kept}, {name}, NULL)) AS {name}") for name in posterior_columns(labels)],
     )
 
 
@@ -41,9 +52,16 @@ def attach_labels(
     nodes: DataFrame, evidence: DataFrame, keys: Sequence[str], labels: Sequence[str]
 ) -> DataFrame:
     """All nodes with their evidence and `pred_label`, the class with the largest mean."""
-    return nodes.join(evidence, list(keys), "left").select(
-        *nodes.columns,
-        "n_points",
-        *posterior_columns(labels),
-        likeliest(labels).alias("pred_label"),
+    return (
+        nodes.join(evidence, list(keys), "left")
+        .selectExpr(*nodes.columns, "n_points", *posterior_columns(labels))
+        .withColumn("pred_label", likeliest(labels))
     )
+
+
+def _sites(nodes: DataFrame, by: Sequence[str]) -> DataFrame:
+    return nodes.selectExpr(*by, "level2_id", *AXES)
+
+
+def _as_matches(nearest: DataFrame) -> DataFrame:
+    return nearest.withColumnRenamed("distance_nm", "distance_to_level2").drop("neighbour_no")

@@ -1,15 +1,17 @@
 """Range joins between positions and boxes, done as equi-joins on grid cells.
 
-Each box is filed under the at most eight cells that it touches on a grid at least as coarse as
-itself. A position then looks up one cell per grid in use, so a box that spans the whole volume
-costs no more index rows than a small one.
+Each box is filed under the few cells that it touches on a grid about as coarse as itself. A
+position then looks up one cell per grid in use, so a box that spans the whole volume costs hardly
+more index rows than a small one.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perivox.concurrency import concurrently
 from perivox.functions.geometry import (
     AXES,
     BOUNDS,
@@ -19,16 +21,16 @@ from perivox.functions.geometry import (
     is_inside,
     snapped_bounds,
 )
-from perivox.operators.skew import MAX_HOT_KEYS, Lookup, size_in_bytes
-from perivox.scratch import materialise_measuring
+from perivox.operators.skew import Lookup, commonest, fixed_row_bytes
 
 CELL = ["_side", "_cell_x", "_cell_y", "_cell_z"]
-# A key with at most this many boxes needs no grid: its positions are tested against each box.
+# A root with at most this many boxes needs no grid: its positions are tested against each box.
 FEW_BOXES = 16
 
-# Cell sizes are powers of four. This is the least power that holds a box's longest edge.
-_LEVEL = "ceil(log(4, greatest(x_max - x_min, y_max - y_min, z_max - z_min)))"
-_FITTING_SIDES = f"filter(_sides, side -> side >= pow(4, {_LEVEL}))"
+# The least power of two that holds a box's longest edge. Cell sizes are such powers too.
+_LEVEL = "least(ceil(log2(greatest(x_max - x_min, y_max - y_min, z_max - z_min))), 1025)"
+# A grid takes boxes up to this many levels above its own.
+SPAN = 2
 
 
 def usable_boxes(boxes: DataFrame, voxel_nm: Sequence[float]) -> DataFrame:
@@ -37,47 +39,38 @@ def usable_boxes(boxes: DataFrame, voxel_nm: Sequence[float]) -> DataFrame:
 
 
 class BoxIndex:
-    """Usable boxes filed by grid cell.
-
-    With a `key`, a box row stands only for positions with the same value in that column, such as
-    a box paired with one of its target objects.
-    """
-
-    def __init__(self, boxes: DataFrame, key: str | None = None):
-        self._keys = [key, *CELL] if key else CELL
-        self._group = F.col(key) if key else F.lit(0)
-        self._grids = _grids_in_use(boxes.withColumn("_group", self._group))
-        filed = self._with_grids(boxes).selectExpr(*boxes.columns, f"{_FITTING_SIDES}[0] AS _side")
-        cells = _touched_cells(filed)
-        cells, (n_bytes, *self._envelope) = materialise_measuring(
-            cells,
-            size_in_bytes(cells),
-            *[f"coalesce(min({bound}), 0)" for bound in LOWER],
-            *[f"coalesce(max({bound}), 0)" for bound in UPPER],
-        )
-        self._cells = Lookup(cells, n_bytes)
+    """Finds the usable boxes that hold a position, or that overlap each other."""
+
+    def __init__(self, boxes: DataFrame):
+        self.boxes = boxes
+        ends = [*map(F.min, LOWER), *map(F.max, UPPER)]
+        sizes = boxes.groupBy(F.expr(_LEVEL)).agg(F.count("*"), *ends).collect() or [[0] * 8]
+        levels, counts, *ends = zip(*sizes)
+        self._envelope = list(zip(AXES, map(min, ends[:3]), map(max, ends[3:])))
+
+        # The finest grid suits the typical box, and the others follow in strides, so they are few.
+        typical = int(np.dot(levels, counts) // max(sum(counts), 1))
+        grids = [max(level - (level - typical) % (SPAN + 1), typical) for level in levels]
+        self.sides = f"array({', '.join(f'pow(2, {grid})' for grid in sorted(set(grids)))})"
+        most_cells = np.dot(counts, (np.ceil(2.0 ** np.subtract(levels, grids)) + 1) ** 3)
+        cells = _filed(boxes, self.sides)
+        self.cells = Lookup(cells, int(most_cells) * fixed_row_bytes(cells))
+
+    def nearby(self, rows: DataFrame) -> DataFrame:
+        """The rows within the boxes' common envelope. This filter reaches the scan."""
+        ranges = [f"{a} >= {low}D AND {a} < {high}D" for a, low, high in self._envelope]
+        return rows.where(" AND ".join(ranges))
 
     def place(self, rows: DataFrame) -> DataFrame:
         """One row per box and row inside it: `box_id`, then the columns of `rows`."""
-        # The boxes' common envelope reaches the scan, where it skips the rest of the volume.
-        ends = zip(AXES, self._envelope[:3], self._envelope[3:])
-        nearby = rows.where(" AND ".join(f"{a} >= {lo}D AND {a} < {hi}D" for a, lo, hi in ends))
-        probes = (
-            self._with_grids(nearby)
-            .selectExpr(*rows.columns, "explode(_sides) AS _side")
-            .selectExpr("*", *[f"floor({a} / _side) AS _cell_{a}" for a in AXES])
-        )
-        found = self._cells.join(probes, self._keys).where(is_inside())
-        return found.selectExpr("box_id", *rows.columns)
-
-    def overlaps(self, boxes: DataFrame) -> DataFrame:
-        """Each pair of the indexed `boxes` that share volume, once.
-
-        One box's columns keep their names, and the other's start with `other_`.
-        """
-        own_and_coarser = f"posexplode({_FITTING_SIDES}) AS (_coarser, _side)"
-        probes = _touched_cells(self._with_grids(boxes).selectExpr(*boxes.columns, own_and_coarser))
-        probes = probes.withColumnsRenamed({name: f"other_{name}" for name in ("box_id", *BOUNDS)})
+        found = self.cells.join(_probing(self.nearby(rows), self.sides), CELL)
+        return found.where(is_inside()).selectExpr("box_id", *rows.columns)
+
+    def overlaps(self) -> DataFrame:
+        """Each pair of boxes that share volume, once. One box's columns start with `other_`."""
+        own_and_coarser = f"posexplode({_fitting(self.sides)}) AS (_coarser, _side)"
+        probes = _touched_cells(self.boxes.selectExpr("*", own_and_coarser))
+        probes = probes.withColumnsRenamed({name: f"other_{name}" for name in self.boxes.columns})
         # Boxes on one grid find each other twice, and a pair can meet in several cells. It counts
         # in the cell that holds the lower corner of its intersection.
         counts_here = ["(_coarser > 0 OR other_box_id < box_id)"]
@@ -85,34 +78,55 @@ class BoxIndex:
             start = f"greatest({a}_min, other_{a}_min)"
             counts_here.append(f"{start} < least({a}_max, other_{a}_max)")
             counts_here.append(f"floor({start} / _side) = _cell_{a}")
-        pairs = self._cells.join(probes, self._keys).where(" AND ".join(counts_here))
-        return pairs.drop("_coarser", *CELL)
-
-    def _with_grids(self, rows: DataFrame) -> DataFrame:
-        """Add `_sides`, the cell sizes for the row's key. An infinite cell holds all space."""
-        known = rows.withColumn("_group", self._group).join(self._grids, "_group", "left")
-        return known.withColumn("_sides", F.expr("coalesce(_sides, array(double('inf')))"))
+        return self.cells.join(probes, CELL).where(" AND ".join(counts_here)).drop("_coarser", *CELL)
 
 
-def _grids_in_use(boxes: DataFrame) -> DataFrame:
-    """The ascending cell sizes for each `_group` with many boxes, as a bounded broadcast.
+class TargetIndex:
+    """Finds the usable boxes that both hold a position and list its root as a target.
 
-    Boxes below a group's typical size share the typical grid, which keeps the grids few.
+    While boxes and targets can be broadcast, a position finds its boxes and is then checked against
+    the list, without a shuffle. Beyond that, pairs of box and target are filed by root and cell,
+    so that the one shuffle brings a position only to boxes that want it.
     """
-    sides = "sort_array(array_distinct(transform(levels, l -> pow(4, greatest(l, typical)))))"
-    grids = (
-        boxes.groupBy("_group")
-        .agg(
-            F.expr("count(1) AS n_boxes"),
-            F.expr(f"ceil(avg({_LEVEL})) AS typical"),
-            F.expr(f"collect_set({_LEVEL}) AS levels"),
+
+    def __init__(self, boxes: DataFrame, targets: DataFrame):
+        """`targets` has `box_id` and `root_id`, without nulls but possibly with repeats."""
+        self._index, self.targets = concurrently(
+            boxes.sparkSession, lambda: BoxIndex(boxes), lambda: Lookup.measured(targets)
         )
-        .where(f"n_boxes > {FEW_BOXES}")
-        .orderBy(F.desc("n_boxes"))
-        .limit(MAX_HOT_KEYS)
-        .selectExpr("_group", f"{sides} AS _sides")
-    )
-    return F.broadcast(boxes.sparkSession.createDataFrame(grids.toArrow(), grids.schema))
+        self.is_broadcast = self._index.cells.is_small and self.targets.is_small
+        if not self.is_broadcast:
+            n_boxes = targets.groupBy("root_id").agg(F.count("*").alias("_n_boxes"))
+            self._crowded = commonest(n_boxes.where(f"_n_boxes > {FEW_BOXES}"), "_n_boxes")
+            pairs = Lookup.measured(boxes).join(targets.distinct(), ["box_id"])
+            filed = _filed(self._with_sides(pairs), "_sides")
+            self._cells = Lookup.computed(filed.drop("_sides"))
+
+    def nearby(self, rows: DataFrame) -> DataFrame:
+        return self._index.nearby(rows)
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """One row per such box and row: `box_id`, then the columns of `rows`."""
+        if self.is_broadcast:
+            found = self.targets.join(self._index.place(rows), ["box_id", "root_id"], "left_semi")
+        else:
+            probes = _probing(self._with_sides(self.nearby(rows)), "_sides").drop("_sides")
+            found = self._cells.join(probes, ["root_id", *CELL]).where(is_inside())
+        return found.selectExpr("box_id", *rows.columns)
+
+    def _with_sides(self, rows: DataFrame) -> DataFrame:
+        """Add the cell sizes for the row's root. One infinite cell stands for no grid."""
+        sides = f"if(_n_boxes IS NULL, array(double('inf')), {self._index.sides}) AS _sides"
+        return rows.join(self._crowded, "root_id", "left").selectExpr(*rows.columns, sides)
+
+
+def _fitting(sides: str) -> str:
+    return f"filter({sides}, side -> side >= pow(2, {_LEVEL} - {SPAN}))"
+
+
+def _filed(boxes: DataFrame, sides: str) -> DataFrame:
+    """Each box in its cells on the finest of the ascending `sides` that fits it."""
+    return _touched_cells(boxes.selectExpr("*", f"{_fitting(sides)}[0] AS _side"))
 
 
 def _touched_cells(boxes: DataFrame) -> DataFrame:
@@ -120,3 +134,9 @@ def _touched_cells(boxes: DataFrame) -> DataFrame:
         cells = f"explode(sequence(floor({a}_min / _side), floor({a}_max / _side))) AS _cell_{a}"
         boxes = boxes.selectExpr("*", cells)
     return boxes
+
+
+def _probing(rows: DataFrame, sides: str) -> DataFrame:
+    """Each row in its one cell on each grid."""
+    cells = [f"floor({a} / _side) AS _cell_{a}" for a in AXES]
+    return rows.selectExpr("*", f"explode({sides}) AS _side").selectExpr("*", *cells)

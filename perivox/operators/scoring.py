@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perivox.functions.batched import batch_udf
 from perivox.functions.labels import likeliest, posterior_column, posterior_columns
 from perivox.functions.vectors import from_matrix, is_usable, to_matrix
 from perivox.sources.models import Classifier
@@ -14,7 +15,7 @@ def with_posteriors(points: DataFrame, model: Classifier, vector: str = "embeddi
     """Add one posterior column per class. They are null where the embedding is unusable."""
     names = [posterior_column(label) for label in model.labels]
 
-    @F.arrow_udf(", ".join(f"{name} double" for name in names))
+    @batch_udf(", ".join(f"{name} double" for name in names))
     def posteriors(vectors: pa.Array) -> pa.Array:
         missing = np.asarray(vectors.is_null())
         values = np.zeros((len(names), len(vectors)))
@@ -56,7 +57,7 @@ def with_label(
 def with_class_scores(points: DataFrame, model: Classifier) -> DataFrame:
     """Add `scores`, the values before the softmax in class order, to usable embeddings."""
 
-    @F.arrow_udf("array<double>")
+    @batch_udf("array<double>")
     def scores(vectors: pa.Array) -> pa.Array:
         return from_matrix(model.scores(to_matrix(vectors, model.width)))
 

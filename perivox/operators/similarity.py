@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perivox.functions.batched import batch_udf, map_batches
 from perivox.functions.vectors import squared_distances, to_matrix
 from perivox.operators.blocks import Block, map_blocks
 from perivox.operators.clustering import settle_on_sample
@@ -79,7 +80,7 @@ def _nearest_cells(
 ) -> Column:
     """An embedding's `n_cells` nearest cells, and further ones until they hold `n_targets`."""
 
-    @F.arrow_udf("array<int>")
+    @batch_udf("array<int>")
     def cells(embeddings: pa.Array) -> pa.Array:
         order = squared_distances(to_matrix(embeddings, centres.shape[1]), centres).argsort(axis=1)
         wanted = np.broadcast_to(np.arange(len(centres)) < n_cells, order.shape)
@@ -113,7 +114,7 @@ def _cells_needed(
             for trial, row, distance in _closest_rows(trials, vectors, depth):
                 yield pa.record_batch([trial, cells.take(row), distance], ["trial", "cell", "distance"])
 
-    found = filed.mapInArrow(scan, "trial bigint, cell int, distance double")
+    found = map_batches(filed, scan, "trial bigint, cell int, distance double")
     needs = []
     for trial, truth in top_k(found, ["trial"], ["distance"], depth).toPandas().groupby("trial"):
         truth = truth.sort_values("distance").iloc[n_own:]

@@ -32,6 +32,10 @@ class Lookup:
         stored, (n_bytes,) = materialise_measuring(table, size_in_bytes(table))
         return cls(stored, n_bytes)
 
+    @property
+    def is_small(self) -> bool:
+        return self.n_bytes <= broadcast_bytes(self.table.sparkSession)
+
     def renamed(self, *names: str) -> "Lookup":
         return Lookup(self.table.toDF(*names), self.n_bytes)
 
@@ -40,7 +44,7 @@ class Lookup:
 
         `how` is inner, left, left_semi or left_anti.
         """
-        if self.n_bytes <= broadcast_bytes(rows.sparkSession):
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
         return salted_join(rows, self.table, list(keys), how)
 
@@ -52,9 +56,14 @@ def lookup_join(
     return Lookup.measured(table).join(rows, keys, how)
 
 
+def fixed_row_bytes(table: DataFrame) -> int:
+    """The memory that a row takes in the hashed side of a join, without its texts and arrays."""
+    return 32 + 8 * len(table.columns)
+
+
 def size_in_bytes(table: DataFrame) -> str:
     """A SQL aggregate: the memory that the table takes as the hashed side of a join."""
-    terms = [f"{32 + 8 * len(table.columns)}L"]
+    terms = [f"{fixed_row_bytes(table)}L"]
     for name, kind in table.dtypes:
         if kind == "string":
             terms.append(f"coalesce(octet_length({name}), 0)")
@@ -72,31 +81,22 @@ def salt(rows: DataFrame, n_salts: Column) -> Column:
     return F.pmod(F.xxhash64(*exact), n_salts)
 
 
+def commonest(counts: DataFrame, count: str) -> DataFrame:
+    """The rows with the largest `count`, as a bounded broadcast that is the same in every use."""
+    top = counts.orderBy(F.desc(count)).limit(MAX_HOT_KEYS)
+    return F.broadcast(counts.sparkSession.createDataFrame(top.toArrow(), top.schema))
+
+
 def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A shuffle join that deals a hot key's rows out to several copies of its table rows."""
-    hot = _hot_keys(rows, keys)
-    if hot is None:
-        return rows.join(table.hint("merge"), keys, how)
+    rows_per_copy = task_rows(rows.sparkSession)
+    rate = min(1.0, SAMPLES_PER_COPY / rows_per_copy)
+    needed = F.ceil(F.count("*") / (rows_per_copy * rate)).alias("_copies")
+    estimates = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg(needed)
+    hot = commonest(estimates.where("_copies > 1"), "_copies")
+
     copies = F.coalesce("_copies", F.lit(1))
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", salt(rows, copies))
-    copied = table.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    joined = dealt.drop("_copies").join(copied.drop("_copies").hint("merge"), [*keys, "_salt"], how)
-    return joined.drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The commonest keys with the `_copies` that each needs, as a broadcast; None without any."""
-    spark = rows.sparkSession
-    rate = min(1.0, SAMPLES_PER_COPY / task_rows(spark))
-    hot = (
-        rows.select(*keys)
-        .sample(rate, seed=0)
-        .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (task_rows(spark) * rate)).alias("_copies"))
-        .where("_copies > 1")
-        .orderBy(F.desc("_copies"))
-        .limit(MAX_HOT_KEYS)
-    )
-    # Both sides of the join must see the very same list, so it is fixed here.
-    found = hot.toArrow()
-    return F.broadcast(spark.createDataFrame(found, hot.schema)) if found.num_rows else None
+    every_salt = F.explode(F.sequence(F.lit(0), copies - 1))
+    dealt = rows.join(hot, keys, "left").withColumn("_salt", salt(rows, copies)).drop("_copies")
+    copied = table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_copies")
+    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

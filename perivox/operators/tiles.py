@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from perivox.functions.batched import batch_udf
 from perivox.functions.geometry import AXES
 from perivox.functions.numbers import uniform
 from perivox.operators.kdforest import KdForest, Positions, ranges
@@ -112,7 +113,7 @@ class Tiling:
             return rows.withColumn(TILE, F.lit(WHOLE))
         names = router.reach.columns
 
-        @F.arrow_udf("array<int>")
+        @batch_udf("array<int>")
         def tiles(tree: pa.Array, *columns: pa.Array) -> pa.Array:
             table = pa.table(columns[: len(names)], names)
             draws = columns[-1].to_numpy() if len(columns) > len(names) else None

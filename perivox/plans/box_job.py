@@ -15,10 +15,15 @@ from perivox.concurrency import concurrently
 from perivox.functions.geometry import AXES, BOUNDS
 from perivox.functions.labels import posterior_columns
 from perivox.operators.hierarchy import label_segments, roll_up, with_ancestors
-from perivox.operators.node_labels import attach_labels, match_to_nodes, node_evidence
-from perivox.operators.placement import BoxIndex, usable_boxes
-from perivox.operators.scoring import attach_predictions
-from perivox.operators.skew import lookup_join
+from perivox.operators.node_labels import (
+    attach_labels,
+    gather_evidence,
+    match_to_nodes,
+    node_evidence,
+)
+from perivox.operators.placement import TargetIndex, usable_boxes
+from perivox.operators.scoring import attach_predictions, with_posteriors
+from perivox.operators.skew import Lookup
 from perivox.scratch import materialise
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.models import Classifier
@@ -51,7 +56,7 @@ class BoxJob:
         self.tables = tables
         self.settings = tables.settings
         self.boxes = tables.read("boxes") if boxes is None else boxes
-        self.targets = target_pairs(tables.read("box_targets") if targets is None else targets)
+        self.targets = tables.read("box_targets") if targets is None else targets
 
     @classmethod
     def over(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> "BoxJob":
@@ -66,42 +71,41 @@ class BoxJob:
         return self.model.labels
 
     @cached_property
-    def index(self) -> BoxIndex:
-        """Finds the boxes that both hold a position and target its root."""
+    def index(self) -> TargetIndex:
         boxes = usable_boxes(self.boxes, self.settings.voxel_nm)
-        return BoxIndex(self.targets.join(boxes, "box_id"), key="root_id")
+        return TargetIndex(boxes, self.targets.select(*ROOT_KEY).dropna())
 
     @cached_property
     def nodes(self) -> DataFrame:
         """The nodes of each box's targets that lie inside it."""
-        return materialise(self.index.place(self.tables.node_rows().distinct()))
+        placed = self.index.place(self.tables.node_rows().distinct())
+        return placed if self.index.is_broadcast else materialise(placed)
 
     def prepare(self) -> None:
         """Load the model and place the nodes, unless that is done already."""
         concurrently(self.tables.spark, lambda: self.model, lambda: self.nodes)
 
-    def points(self) -> DataFrame:
-        """The usable points of each box's targets that lie inside it."""
-        return self.index.place(self.tables.embedded_points())
-
     def definitions(self) -> DataFrame:
         """Every box with `n_targets`, and a `fingerprint` of its name, bounds and targets."""
-        listed = self.targets.groupBy("box_id").agg(
-            F.count("*").alias("n_targets"), F.bit_xor(F.xxhash64("root_id")).alias("roots")
+        listed = target_pairs(self.targets).groupBy("box_id").agg(
+            F.expr("count(1) AS n_targets"), F.expr("bit_xor(xxhash64(root_id)) AS roots")
         )
         # Adding zero turns -0 into 0.
-        bounds = F.array(*[F.expr(f"{bound} + 0") for bound in BOUNDS])
-        definition = F.to_json(F.struct("box_name", bounds, "n_targets", "roots"))
-        return self.boxes.join(listed, "box_id", "left").select(
+        bounds = f"array({', '.join(f'{bound} + 0' for bound in BOUNDS)}) AS bounds"
+        return self.boxes.join(listed, "box_id", "left").selectExpr(
             "box_id",
             "box_name",
-            F.coalesce("n_targets", F.lit(0)).alias("n_targets"),
-            F.md5(definition).alias("fingerprint"),
+            "coalesce(n_targets, 0) AS n_targets",
+            f"md5(to_json(struct(box_name, {bounds}, n_targets, roots))) AS fingerprint",
         )
 
+    def points(self) -> DataFrame:
+        """The usable points of each box's targets that lie inside it."""
+        return self.index.place(self.tables.embedded_points())
+
     def match(self, points: DataFrame) -> DataFrame:
         """Place `points` in boxes, each with its nearest node in that box. Reads no embeddings."""
-        placed = self.index.place(points.select("point_id", "root_id", *AXES))
+        placed = self.index.place(points.drop("embedding"))
         return match_to_nodes(placed, self.nodes, ROOT_KEY)
 
     def matched_points(self) -> DataFrame:
@@ -110,18 +114,36 @@ class BoxJob:
 
     def scored_points(self, points: DataFrame | None = None) -> DataFrame:
         """Every usable, targeted point in each box, matched and scored, however far its node."""
+        self.prepare()
         points = self.tables.points() if points is None else points
+        scored = attach_predictions(self.match(points), self.index.nearby(points), self.model)
+        return scored.selectExpr(*MATCH_COLUMNS, "pred_label", *posterior_columns(self.labels))
+
+    def evidence(self) -> DataFrame:
+        """Each node's kept points in each box, counted and averaged. Shuffles no embeddings."""
         self.prepare()
-        scored = attach_predictions(self.match(points), points, self.model)
-        return scored.select(*MATCH_COLUMNS, "pred_label", *posterior_columns(self.labels))
-
-    def labelled_nodes(self, scored: DataFrame | None = None) -> DataFrame:
-        """The nodes of the roots that have points in a box, labelled from their kept points."""
-        scored = self.scored_points() if scored is None else scored
-        evidence = materialise(
-            node_evidence(scored, NODE_KEY, self.labels, self.settings.max_distance_nm)
+        scored = with_posteriors(self.tables.points(), self.model).drop("embedding")
+        return gather_evidence(
+            self.index.place(scored), self.nodes, ROOT_KEY, self.labels, self.settings.max_distance_nm
         )
-        return attach_labels(of_found_roots(self.nodes, evidence), evidence, NODE_KEY, self.labels)
+
+    def found_nodes(self, points: DataFrame) -> DataFrame:
+        """The nodes whose root has a row in `points` for the same box."""
+        # The roots found are among the targets, and so take no more room than those.
+        found = Lookup(points.select(*ROOT_KEY).distinct(), self.index.targets.n_bytes)
+        return found.join(self.nodes, ROOT_KEY, "left_semi").selectExpr(*self.nodes.columns)
+
+    def labelled_nodes(self, stored_points: DataFrame | None = None) -> DataFrame:
+        """The nodes of the roots that have points in a box, labelled from their kept points.
+
+        If the scored points are stored already, passing them saves matching and scoring again.
+        """
+        if stored_points is None:
+            evidence = found = materialise(self.evidence())
+        else:
+            found = stored_points
+            evidence = node_evidence(found, NODE_KEY, self.labels, self.settings.max_distance_nm)
+        return attach_labels(self.found_nodes(found), evidence, NODE_KEY, self.labels)
 
     def with_ancestors(self, nodes: DataFrame) -> DataFrame:
         return with_ancestors(nodes, self.tables.read("node_ancestors"))
@@ -130,9 +152,3 @@ class BoxJob:
         """The labelled roots, level-6 segments and level-4 segments of each box."""
         nodes = self.with_ancestors(self.labelled_nodes() if labelled is None else labelled)
         return label_segments(roll_up(nodes, self.labels), self.labels, self.settings.seed)
-
-
-def of_found_roots(nodes: DataFrame, points: DataFrame) -> DataFrame:
-    """The nodes whose root has a row in `points` for the same box."""
-    found = points.select(*ROOT_KEY).distinct()
-    return lookup_join(nodes, found, ROOT_KEY, "left_semi").select(*nodes.columns)

@@ -5,6 +5,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perivox.functions.batched import batch_udf
 from perivox.functions.labels import likeliest, mean_posteriors
 from perivox.functions.vectors import from_matrix, mean_vector, to_matrix
 from perivox.operators.clustering import refine_groups, with_nearest_centre
@@ -96,7 +97,7 @@ def embedding_components(
         for place, (variance, direction) in enumerate(zip(variances, directions))
     ]
 
-    @F.arrow_udf("array<double>")
+    @batch_udf("array<double>")
     def coordinates(embeddings: pa.Array) -> pa.Array:
         return from_matrix((to_matrix(embeddings, len(mean)) - mean) @ directions.T)
 
@@ -160,7 +161,7 @@ def _distance_from_class(model: Classifier, classes: Moments, ridge: float) -> C
     variances, axes = np.linalg.eigh(classes.scatter / np.maximum(classes.count, 1)[:, None, None])
     whiteners = axes / np.sqrt(np.maximum(variances, 0) + ridge)[:, None, :]
 
-    @F.arrow_udf("pred_label string, outlier_score double")
+    @batch_udf("pred_label string, outlier_score double")
     def measure(embeddings: pa.Array) -> pa.Array:
         vectors = to_matrix(embeddings, model.width)
         chosen, scores = model.classify(vectors), np.zeros(len(vectors))

@@ -101,7 +101,7 @@ def match_distance_stats(
         .agg(
             F.count("*").alias("n_points"),
             F.count_if(F.isnull("distance_to_level2")).alias("n_unmatched"),
-            F.count_if(~is_kept(settings.max_distance_nm)).alias("n_far"),
+            F.count_if(~F.expr(is_kept(settings.max_distance_nm))).alias("n_far"),
             F.avg("distance_to_level2").alias("mean_nm"),
             F.max("distance_to_level2").alias("max_nm"),
         )

@@ -63,9 +63,7 @@ def store_boxes(
 
 def _write_outputs(job: BoxJob, run: Commit, outputs: Sequence[str]) -> None:
     """Compute as far as the outputs need. A step reads the one before it from the store if there."""
-    points = job.scored_points()
-    if POINTS in outputs:
-        points = run.write(POINTS, by_box(points))
+    points = run.write(POINTS, by_box(job.scored_points())) if POINTS in outputs else None
     if set(outputs) <= {POINTS}:
         return
     nodes = job.labelled_nodes(points)

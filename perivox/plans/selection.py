@@ -109,7 +109,7 @@ def overlapping_boxes(
 
     shared = volume("least({a}_max, other_{a}_max) - greatest({a}_min, other_{a}_min)")
     smaller = f"least({volume('{a}_max - {a}_min')}, {volume('other_{a}_max - other_{a}_min')})"
-    pairs = BoxIndex(boxes).overlaps(boxes)
+    pairs = BoxIndex(boxes).overlaps()
     return pairs.selectExpr(
         "least(box_id, other_box_id) AS box_a",
         "greatest(box_id, other_box_id) AS box_b",

@@ -13,13 +13,12 @@ from perivox.functions.labels import (
 from perivox.functions.vectors import distance, widened
 from perivox.operators import hierarchy
 from perivox.operators.hierarchy import SEGMENT_KEY
-from perivox.operators.node_labels import is_kept, node_evidence
+from perivox.operators.node_labels import is_kept
 from perivox.operators.ranking import top_k
 from perivox.operators.review import LABEL_KEY, SAMPLE_LEVEL, labelled_segments
 from perivox.operators.scoring import with_label, with_predictions
 from perivox.operators.skew import lookup_join
-from perivox.plans.box_job import NODE_KEY, ROOT_KEY, BoxJob, of_found_roots
-from perivox.scratch import materialise
+from perivox.plans.box_job import NODE_KEY, ROOT_KEY, BoxJob, target_pairs
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.csv_files import result_file_name
 from perivox.sources.tables import Tables
@@ -45,8 +44,9 @@ def result_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listed_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roots to study in each known box."""
-    job = BoxJob.over(spark, data_dir)
-    return lookup_join(job.targets, job.boxes.select("box_id"), ["box_id"], "left_semi")
+    tables = Tables(spark, data_dir)
+    known = tables.read("boxes").select("box_id")
+    return lookup_join(target_pairs(tables.read("box_targets")), known, ["box_id"], "left_semi")
 
 
 def targets_per_box(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def found_roots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 def found_nodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The nodes in each box that belong to a root found there."""
     job = BoxJob.over(spark, data_dir, settings)
-    return of_found_roots(job.nodes, materialise(job.points().select(*ROOT_KEY).distinct()))
+    return job.found_nodes(job.points())
 
 
 def point_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -131,9 +131,7 @@ def node_mean_posterior(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The mean posteriors of each node that has kept points."""
-    job = BoxJob.over(spark, data_dir, settings)
-    evidence = node_evidence(job.scored_points(), NODE_KEY, job.labels, settings.max_distance_nm)
-    return evidence.where("n_points IS NOT NULL")
+    return BoxJob.over(spark, data_dir, settings).evidence().where("n_points IS NOT NULL")
 
 
 def attach_node_labels(

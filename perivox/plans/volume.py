@@ -8,8 +8,8 @@ from perivox.functions.geometry import AXES, extent, has_position
 from perivox.functions.labels import NON_NEURONAL, likeliest, mean_posteriors
 from perivox.functions.numbers import total
 from perivox.operators.neighbourhoods import count_contacts, with_nearest_seed, with_patch
-from perivox.operators.node_labels import attach_labels, is_kept, match_to_nodes, node_evidence
-from perivox.operators.scoring import attach_predictions
+from perivox.operators.node_labels import attach_labels, gather_evidence
+from perivox.operators.scoring import with_posteriors
 from perivox.operators.skew import Lookup, lookup_join
 from perivox.scratch import materialise, output_folder
 from perivox.settings import DEFAULTS, Settings
@@ -25,9 +25,9 @@ def evidence_from(
     points: DataFrame, nodes: DataFrame, model: Classifier, settings: Settings
 ) -> DataFrame:
     """`n_points` and mean posteriors for each node that has kept points among `points`."""
-    matched = match_to_nodes(points.where(has_position()).drop("embedding"), nodes, ["root_id"])
-    scored = attach_predictions(matched.where(is_kept(settings.max_distance_nm)), points, model)
-    return node_evidence(scored, ["level2_id", "root_id"], model.labels, settings.max_distance_nm)
+    scored = with_posteriors(points.where(has_position()), model).drop("embedding")
+    evidence = gather_evidence(scored, nodes, ["root_id"], model.labels, settings.max_distance_nm)
+    return evidence.where("level2_id IS NOT NULL")
 
 
 def label_volume(tables: Tables, model: Classifier | None = None) -> DataFrame:
