@@ -15,6 +15,8 @@ from perivox.settings import Settings
 from perivox.sources.models import ModelError
 from perivox.sources.tables import SchemaError
 
+_SETTINGS = inspect.signature(Settings).parameters
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function in `plans` and `streaming` that takes a session and an input folder."""
@@ -43,8 +45,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder that holds the input tables")
         command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            is_settings = parameter.annotation is Settings
-            for option in inspect.signature(Settings).parameters.values() if is_settings else [parameter]:
+            for option in _SETTINGS.values() if parameter.annotation is Settings else [parameter]:
                 _add_option(command, option)
     return parser
 
@@ -54,8 +55,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(argv))
     job, save_to = jobs()[options.pop("job")], options.pop("save")
     if "settings" in inspect.signature(job).parameters:
-        chosen = {name: options.pop(name) for name in inspect.signature(Settings).parameters}
-        options["settings"] = Settings(**chosen)
+        options["settings"] = Settings(**{name: options.pop(name) for name in _SETTINGS})
     spark = SparkSession.builder.appName(f"perivox {job.__name__}").getOrCreate()
     try:
         result = job(spark, **options)

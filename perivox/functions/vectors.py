@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ def distance(left: Column | str, right: Column | str) -> Column:
 
 def mean_vector(vector: str, width: int) -> Column:
     """Aggregate: the mean of usable vectors, position by position."""
-    return F.expr(f"array({', '.join(f'sum({vector}[{i}]) / count(1)' for i in range(width))})")
+    return F.expr(f"array({', '.join(f'avg({vector}[{i}])' for i in range(width))})")
 
 
 def widened(vector: str, width: int) -> list[Column]:
@@ -43,6 +44,15 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return np.asarray(vectors.flatten(), dtype=np.float64).reshape(-1, width)
 
 
+def usable_rows(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """`is_usable` for an Arrow list column, and the matrix of the vectors that are."""
+    usable = pc.list_value_length(vectors).fill_null(-1).to_numpy() == width
+    matrix = to_matrix(vectors.filter(usable), width)
+    is_finite = np.isfinite(matrix).all(axis=1)
+    usable[usable] = is_finite
+    return usable, matrix[is_finite]
+
+
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
     """The rows of a matrix as an Arrow list column."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]

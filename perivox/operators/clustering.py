@@ -6,7 +6,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from perivox.functions.batched import batch_udf
 from perivox.functions.vectors import squared_distances, to_matrix
@@ -18,7 +17,7 @@ MOVING_SHARE = 0.015
 
 
 class Clustering(NamedTuple):
-    """A point belongs to its nearest centre. `means` and `sizes` describe those clusters exactly."""
+    """A point belongs to its nearest centre. `means` and `sizes` are exact for those clusters."""
 
     centres: np.ndarray
     means: np.ndarray
@@ -84,7 +83,8 @@ def with_nearest_centre(
         gaps = (vectors - centre for centre in centres)
         chosen = np.argmin([np.einsum("ij,ij->i", gap, gap) for gap in gaps], axis=0)
         distance = np.linalg.norm(vectors - (centres if means is None else means)[chosen], axis=1)
-        return pa.StructArray.from_arrays([chosen.astype(np.int32), distance], ["centre_no", "distance"])
+        columns = [chosen.astype(np.int32), distance]
+        return pa.StructArray.from_arrays(columns, ["centre_no", "distance"])
 
     return points.withColumn("_nearest", assign("embedding")).select(*points.columns, "_nearest.*")
 

@@ -68,7 +68,9 @@ def unusable_nodes(node_rows: DataFrame) -> DataFrame:
 
 def repeated_nodes(node_rows: DataFrame) -> DataFrame:
     repeated = node_rows.groupBy("level2_id").count().where("count > 1")
-    return repeated.selectExpr("'node_repeated' AS reason", "level2_id AS row_id", "count - 1 AS n_rows")
+    return repeated.selectExpr(
+        "'node_repeated' AS reason", "level2_id AS row_id", "count - 1 AS n_rows"
+    )
 
 
 def incomplete_nodes(nodes_with_ancestors: DataFrame) -> DataFrame:

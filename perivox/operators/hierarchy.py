@@ -15,7 +15,8 @@ SEGMENT_KEY = ["box_id", "level", "node_id"]
 
 def with_ancestors(nodes: DataFrame, ancestors: DataFrame) -> DataFrame:
     """Add `level4_id` and `level6_id`, which are null where the hierarchy does not say."""
-    return nodes.join(ancestors, "level2_id", "left").select(*nodes.columns, "level4_id", "level6_id")
+    joined = nodes.join(ancestors, "level2_id", "left")
+    return joined.selectExpr(*nodes.columns, "level4_id", "level6_id")
 
 
 def stack_levels(nodes: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:

@@ -103,7 +103,7 @@ class KdForest:
         return probe, self._descend(probes, probe)[0]
 
     def leaves_near(
-        self, probes: Positions, radius: float, k: int | None = None
+        self, probes: Positions, radius: float, k: int = 0
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of probes, leaves, and squared distances to the members of those leaves.
 
@@ -130,8 +130,8 @@ class KdForest:
                     if len(probe):
                         yield probe, leaf, self._measure(probes, probe, leaf, limit, k)
 
-    def within(self, probes: Positions, radius: float, k: int | None = None) -> Iterator[Pairs]:
-        """Batches of all pairs at most `radius` apart, or with `k`, at least each probe's nearest."""
+    def within(self, probes: Positions, radius: float, k: int = 0) -> Iterator[Pairs]:
+        """Batches of the pairs within `radius`. With `k`, only a probe's k nearest are certain."""
         for probe, leaf, squared in self.leaves_near(probes, radius, k):
             row, slot = np.divmod(np.flatnonzero(squared >= 0), self._width)
             yield Pairs(probe[row], self._order[self._start[leaf[row]] + slot], squared[row, slot])
@@ -167,7 +167,7 @@ class KdForest:
         return node, [np.concatenate(values) for values in zip(*passed)]
 
     def _worth_opening(
-        self, probes: Positions, probe: np.ndarray, node: np.ndarray, limit: np.ndarray, k: int | None
+        self, probes: Positions, probe: np.ndarray, node: np.ndarray, limit: np.ndarray, k: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """The pairs whose node's box is within the probe's squared `limit`, which may shrink."""
         if probes.owner is not None:
@@ -184,7 +184,7 @@ class KdForest:
         return probe[near], node[near]
 
     def _measure(
-        self, probes: Positions, probe: np.ndarray, leaf: np.ndarray, limit: np.ndarray, k: int | None
+        self, probes: Positions, probe: np.ndarray, leaf: np.ndarray, limit: np.ndarray, k: int
     ) -> np.ndarray:
         """Squared distances to the members of each probe's leaf, by which `limit` may shrink."""
         start = self._start[leaf]
@@ -194,9 +194,11 @@ class KdForest:
         )
         counts = np.arange(self._width) < self._size[leaf, None]
         if probes.owner is not None:
-            counts &= sliding_window_view(self._owner, self._width)[start] != probes.owner[probe, None]
+            owners = sliding_window_view(self._owner, self._width)[start]
+            counts &= owners != probes.owner[probe, None]
         if k and k <= self._width:
-            np.minimum.at(limit, probe, np.sort(np.where(counts, squared, np.inf), axis=1)[:, k - 1])
+            ascending = np.sort(np.where(counts, squared, np.inf), axis=1)
+            np.minimum.at(limit, probe, ascending[:, k - 1])
         return np.where(counts & (squared <= limit[probe, None]), squared, np.nan)
 
 

@@ -7,7 +7,6 @@ then placed among its nearest landmarks in one pass, so the cost is linear in th
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from perivox.functions.batched import batch_udf
 from perivox.functions.vectors import squared_distances, to_matrix

@@ -142,7 +142,9 @@ def _relaxed(block: Block, reach: Reach, count_links: bool) -> list[np.ndarray]:
     """The members' path, source and changed flag, once no link can improve any of them."""
     members = reach.positions(block.members, block.member_groups)
     forest = KdForest(members)
-    path, source, changed = (block.members[c].to_numpy().copy() for c in ("path", "source", "changed"))
+    path, source, changed = (
+        block.members[name].to_numpy().copy() for name in ("path", "source", "changed")
+    )
 
     def offer(senders: Positions, sent_path: np.ndarray, sent_source: np.ndarray) -> np.ndarray:
         takers = []

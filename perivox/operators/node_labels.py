@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from perivox.functions.geometry import AXES
 from perivox.functions.labels import likeliest, posterior_columns
 from perivox.operators.nearest import nearest_join, nearest_within
+from perivox.operators.skew import lookup_join
 
 NODE_COLUMNS = ["level2_id", "root_id", *AXES, "size_nm3", "area_nm2"]
 
@@ -18,7 +19,11 @@ def match_to_nodes(points: DataFrame, nodes: DataFrame, by: Sequence[str]) -> Da
 
 
 def gather_evidence(
-    points: DataFrame, nodes: DataFrame, by: Sequence[str], labels: Sequence[str], max_distance_nm: float
+    points: DataFrame,
+    nodes: DataFrame,
+    by: Sequence[str],
+    labels: Sequence[str],
+    max_distance_nm: float,
 ) -> DataFrame:
     """`node_evidence` per node and keys, straight from points with posteriors but without matches.
 
@@ -32,6 +37,11 @@ def gather_evidence(
     return node_evidence(_as_matches(matches), ["level2_id", *by], labels, max_distance_nm)
 
 
+def of_same_roots(nodes: DataFrame, points: DataFrame) -> DataFrame:
+    """Only the nodes that `points` could match, so that a few points do not shuffle all nodes."""
+    return lookup_join(nodes, points.select("root_id").distinct(), ["root_id"], "left_semi")
+
+
 def is_kept(max_distance_nm: float | str) -> str:
     """In SQL, whether a point is near enough to its node to count. The limit may be a column."""
     return f"distance_to_level2 <= {max_distance_nm}"

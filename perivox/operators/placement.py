@@ -78,7 +78,8 @@ class BoxIndex:
             start = f"greatest({a}_min, other_{a}_min)"
             counts_here.append(f"{start} < least({a}_max, other_{a}_max)")
             counts_here.append(f"floor({start} / _side) = _cell_{a}")
-        return self.cells.join(probes, CELL).where(" AND ".join(counts_here)).drop("_coarser", *CELL)
+        pairs = self.cells.join(probes, CELL).where(" AND ".join(counts_here))
+        return pairs.drop("_coarser", *CELL)
 
 
 class TargetIndex:

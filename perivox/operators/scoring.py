@@ -3,11 +3,10 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from perivox.functions.batched import batch_udf
 from perivox.functions.labels import likeliest, posterior_column, posterior_columns
-from perivox.functions.vectors import from_matrix, is_usable, to_matrix
+from perivox.functions.vectors import from_matrix, is_usable, to_matrix, usable_rows
 from perivox.sources.models import Classifier
 
 
@@ -17,14 +16,13 @@ def with_posteriors(points: DataFrame, model: Classifier, vector: str = "embeddi
 
     @batch_udf(", ".join(f"{name} double" for name in names))
     def posteriors(vectors: pa.Array) -> pa.Array:
-        missing = np.asarray(vectors.is_null())
+        usable, matrix = usable_rows(vectors, model.width)
         values = np.zeros((len(names), len(vectors)))
-        values[:, ~missing] = model.posteriors(to_matrix(vectors, model.width)).T
-        return pa.StructArray.from_arrays([pa.array(row, mask=missing) for row in values], names)
+        values[:, usable] = model.posteriors(matrix).T
+        return pa.StructArray.from_arrays([pa.array(row, mask=~usable) for row in values], names)
 
-    usable = F.when(is_usable(vector, model.width), F.col(vector))
     return (
-        points.withColumn("_posteriors", posteriors(usable))
+        points.withColumn("_posteriors", posteriors(vector))
         .selectExpr("*", *[f"_posteriors.{name}" for name in posterior_columns(model.labels)])
         .drop("_posteriors")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from perivox.functions.batched import batch_udf, map_batches
 from perivox.functions.vectors import squared_distances, to_matrix
-from perivox.operators.blocks import Block, map_blocks
+from perivox.operators.blocks import Block, map_blocks, schema_of
 from perivox.operators.clustering import settle_on_sample
 from perivox.operators.ranking import top_k
 from perivox.operators.statistics import sample_embeddings
@@ -24,6 +24,8 @@ from perivox.settings import task_rows
 MAX_CELLS = 4_096
 SAMPLES_PER_CELL = 64
 TRIAL_SOURCES = 600
+# With fewer trial answers than this, the sources are so few that they can search every cell.
+MIN_TRIALS = 200
 # Distances computed in one NumPy step.
 STEP_SIZE = 1 << 22
 
@@ -36,24 +38,22 @@ def similar_join(
     recall: float,
     slack: float = 1.0,
     seed: int = 0,
+    n_sources: int | None = None,
 ) -> DataFrame:
     """For each source, `k` similar targets, or all if there are fewer, at their true `distance`.
 
     Both sides have `id` and a usable `embedding`. The result has `id`, `neighbour_no`,
-    `neighbour_id` and `distance`. About the share `recall` of its rows are no farther than `slack`
-    times the truly k-th nearest. If `sources` is `targets`, no row is its own neighbour.
+    `neighbour_id`, `distance` and the target's further columns. About the share `recall` of its
+    rows are no farther than `slack` times the truly k-th nearest. If `sources` is `targets`, no row
+    is its own neighbour. A rough `n_sources` saves counting them.
     """
     n_own = int(sources is targets)
     n_targets = targets.count()
-    n_sources = n_targets if n_own else sources.count()
-    n_cells = int(np.clip(np.sqrt(n_targets) / 2, 1, MAX_CELLS))
-    sample = sample_embeddings(targets, ["id"], n_targets, SAMPLES_PER_CELL * n_cells, width, seed)
-    centres = np.zeros((1, width))
-    if len(sample):
-        centres = settle_on_sample(sample, np.unique(sample[:n_cells], axis=0), n_steps=8)
+    n_sources = n_targets if n_own else n_sources or sources.count()
+    centres = _cell_centres(targets, n_targets, width, seed)
 
     # Of many equal targets only the first few can be anyone's answer.
-    candidates = top_k(targets.select("id", "embedding"), ["embedding"], ["id"], k + n_own)
+    candidates = top_k(targets, ["embedding"], ["id"], k + n_own)
     filed = materialise(candidates.withColumn("cell", _nearest_cells(centres, 1)[0]))
     sizes = np.zeros(len(centres), np.int64)
     for cell, size in filed.groupBy("cell").count().collect():
@@ -62,17 +62,25 @@ def similar_join(
     trials = sample_embeddings(sources, ["id"], n_sources, TRIAL_SOURCES, width, seed + 1)
     cell_ranks = squared_distances(trials, centres).argsort(axis=1).argsort(axis=1)
     needs = _cells_needed(filed, trials, cell_ranks, k, n_own, slack)
-    n_probes = int(np.quantile(needs, recall, method="higher")) if needs else 1
+    is_measured = len(needs) >= MIN_TRIALS
+    n_probes = int(np.quantile(needs, recall, method="higher")) if is_measured else len(centres)
     visits = (cell_ranks < n_probes).sum(axis=0) * n_sources / max(len(trials), 1)
 
-    probes = sources.select(
-        "id", "embedding", F.explode(_nearest_cells(centres, n_probes, sizes, k + n_own)).alias("cell")
-    )
+    searched = F.explode(_nearest_cells(centres, n_probes, sizes, k + n_own))
+    probes = sources.select("id", "embedding", searched.alias("cell"))
     pairs = _compare_in_cells(filed, probes, sizes, visits, width, k + n_own)
     if n_own:
         pairs = pairs.where("id <> neighbour_id")
     ranked = top_k(pairs, ["id"], ["distance", "neighbour_id"], k, "neighbour_no")
-    return ranked.select("id", "neighbour_no", "neighbour_id", "distance")
+    return ranked.select("id", "neighbour_no", *pairs.columns[1:])
+
+
+def _cell_centres(targets: DataFrame, n_targets: int, width: int, seed: int) -> np.ndarray:
+    n_cells = int(np.clip(np.sqrt(n_targets) / 2, 1, MAX_CELLS))
+    sample = sample_embeddings(targets, ["id"], n_targets, SAMPLES_PER_CELL * n_cells, width, seed)
+    if not len(sample):
+        return np.zeros((1, width))
+    return settle_on_sample(sample, np.unique(sample[:n_cells], axis=0), n_steps=8)
 
 
 def _nearest_cells(
@@ -112,7 +120,8 @@ def _cells_needed(
         for batch in batches:
             vectors, cells = to_matrix(batch["embedding"], trials.shape[1]), batch["cell"]
             for trial, row, distance in _closest_rows(trials, vectors, depth):
-                yield pa.record_batch([trial, cells.take(row), distance], ["trial", "cell", "distance"])
+                columns = {"trial": trial, "cell": cells.take(row), "distance": distance}
+                yield pa.record_batch(columns)
 
     found = map_batches(filed, scan, "trial bigint, cell int, distance double")
     needs = []
@@ -128,9 +137,10 @@ def _compare_in_cells(
 ) -> DataFrame:
     """Each probe's `k` best per cell. Full cells are cut into parts, and busy ones are copied."""
     spark = filed.sparkSession
+    brought = [name for name in filed.columns if name not in probes.columns]
     n_parts, n_copies = ((n // task_rows(spark) + 1).astype(np.int32) for n in (sizes, visits))
-    layout = pa.table([np.arange(len(sizes), dtype=np.int32), n_parts, n_copies], ["cell", "part", "copy"])
-    layout = F.broadcast(spark.createDataFrame(layout))
+    cells = {"cell": np.arange(len(sizes), dtype=np.int32), "part": n_parts, "copy": n_copies}
+    layout = F.broadcast(spark.createDataFrame(pa.table(cells)))
 
     def deal(rows: DataFrame, one_of: str, all_of: str) -> DataFrame:
         return (
@@ -146,15 +156,16 @@ def _compare_in_cells(
         for asking, held in zip(_runs(visitors, n_asking), _runs(block.members, n_held)):
             vectors = [to_matrix(side["embedding"], width) for side in (asking, held)]
             for row, other, distance in _closest_rows(*vectors, k):
-                columns = [asking["id"].take(row), held["id"].take(other), distance]
-                yield pa.table(columns, ["id", "neighbour_id", "distance"])
+                neighbour_id, *further = held.select(["id", *brought]).take(other).columns
+                columns = [asking["id"].take(row), neighbour_id, distance, *further]
+                yield pa.table(columns, ["id", "neighbour_id", "distance", *brought])
 
     return map_blocks(
         deal(filed, one_of="part", all_of="copy"),
         deal(probes, one_of="copy", all_of="part"),
         ["cell", "part", "copy"],
         compare,
-        ["id bigint", "neighbour_id bigint", "distance double"],
+        ["id bigint", "neighbour_id bigint", "distance double", *schema_of(filed, brought)],
     )
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perivox.functions.batched import batch_udf
@@ -42,7 +42,7 @@ class Reach:
     With `owner`, members that share the visitor's value of that column do not count.
     """
 
-    k: int | None = None
+    k: int = 0
     radius: float = float("inf")
     owner: str | None = None
 
@@ -75,7 +75,8 @@ class _Router:
         first_copy = np.cumsum(self.copies) - self.copies
         if draws is None:
             row, leaf = self.forest.home(rows)
-            row, tile = np.repeat(row, self.copies[leaf]), ranges(first_copy[leaf], self.copies[leaf])
+            row = np.repeat(row, self.copies[leaf])
+            tile = ranges(first_copy[leaf], self.copies[leaf])
         else:
             row, leaf = self.visits(rows)
             tile = first_copy[leaf] + (draws[row] * self.copies[leaf]).astype(np.int64)
@@ -130,6 +131,25 @@ class Tiling:
         )
 
 
+class _Sample:
+    """Rows of both sides, drawn at one `rate`. `rows.tree` numbers their groups."""
+
+    def __init__(self, drawn: DataFrame, by: Sequence[str], reach: Reach):
+        self.rate = min(1.0, SAMPLES_PER_TILE / task_rows(drawn.sparkSession))
+        while True:
+            chosen = drawn.where(f"_draw < {self.rate}D")
+            self.table = chosen.limit(MAX_SAMPLE_ROWS + 1).toArrow()
+            if len(self.table) <= MAX_SAMPLE_ROWS:
+                break
+            self.rate *= 0.9 * MAX_SAMPLE_ROWS / chosen.count()
+        group = np.zeros(len(self.table), np.int64)
+        for key in by:
+            codes = self.table[key].combine_chunks().dictionary_encode().indices.to_numpy()
+            group = np.unique(group * len(group) + codes, return_inverse=True)[1]
+        self.rows = reach.positions(self.table, group)
+        self.is_member = np.asarray(self.table["_is_member"], dtype=bool)
+
+
 def plan_tiles(
     members: DataFrame,
     member_ids: Sequence[str],
@@ -139,35 +159,27 @@ def plan_tiles(
     visitor_ids: Sequence[str] = (),
 ) -> Tiling:
     """Sample both sides by their ids and lay out tiles. Positions must be finite."""
-    spark = members.sparkSession
-    drawn = _drawn(members, member_ids, [*by, *reach.columns], is_member=True)
+    spark, columns = members.sparkSession, [*by, *reach.columns]
+    drawn = _drawn(members, member_ids, columns, is_member=True)
     if visitors is not None:
-        drawn = drawn.union(_drawn(visitors, visitor_ids, [*by, *reach.columns], is_member=False))
-    sample, rate = _bounded_sample(drawn, min(1.0, SAMPLES_PER_TILE / task_rows(spark)))
-    rows = reach.positions(sample, _group_numbers(sample, by))
-    is_member = np.asarray(sample["_is_member"], dtype=bool)
-    has_piles = len(_one_per_position(rows, is_member, at_least=3)) > 0
+        drawn = drawn.union(_drawn(visitors, visitor_ids, columns, is_member=False))
+    sample = _Sample(drawn, by, reach)
+    group, is_member = sample.rows.tree, sample.is_member
+    has_piles = len(_one_per_position(sample.rows, is_member, at_least=3)) > 0
 
-    fair_share = is_member.sum() / rate / spark.sparkContext.defaultParallelism / TILES_PER_CORE
-    tile_rows = np.clip(fair_share, task_rows(spark), MAX_TILE_GROWTH * task_rows(spark))
-    member_room = max(tile_rows * rate, MIN_SAMPLES_PER_TILE)
+    member_room = _sampled_members_per_tile(spark, sample)
     visitor_room = member_room * VISITORS_PER_MEMBER
-    n_members, n_visitors = np.bincount(rows.tree, is_member), np.bincount(rows.tree, ~is_member)
+    n_members, n_visitors = np.bincount(group, is_member), np.bincount(group, ~is_member)
     is_hot = (n_members > member_room) | (n_visitors > visitor_room)
     if not is_hot.any():
         return Tiling(has_piles=has_piles)
 
-    example_rows = np.unique(rows.tree, return_index=True)[1][is_hot]
-    rows = rows._replace(tree=np.where(is_hot, np.cumsum(is_hot) - 1, -1)[rows.tree])
-    trees = sample.append_column("_tree", pa.array(rows.tree)).select([*by, "_tree"])
-
-    leaf_size = min(member_room, SAMPLES_PER_TILE)
-    is_used = is_member & (sample["_draw"].to_numpy() < rate * leaf_size / member_room)
-    # A group that is hot only in visitors still needs its one leaf, which any of its rows gives.
-    is_used[example_rows[~np.isin(rows.tree[example_rows], rows.tree[is_used])]] = True
-    forest = KdForest(rows.take(_one_per_position(rows, is_used & (rows.tree >= 0))), int(leaf_size))
+    rows = sample.rows._replace(tree=np.where(is_hot, np.cumsum(is_hot) - 1, -1)[group])
+    one_per_tree = np.unique(group, return_index=True)[1][is_hot]
+    trees = sample.table.append_column("_tree", pa.array(rows.tree)).select([*by, "_tree"])
+    forest = _tile_forest(sample, rows, one_per_tree, member_room)
     router = _Router(forest, reach, copies=np.ones(len(forest.left), np.int64))
-    tiling = Tiling(by, spark.createDataFrame(trees.take(example_rows)), router, has_piles)
+    tiling = Tiling(by, spark.createDataFrame(trees.take(one_per_tree)), router, has_piles)
     if tiling.is_split:
         forest.widen(*_true_extents(tiling, members))
 
@@ -177,26 +189,25 @@ def plan_tiles(
 
 
 def _drawn(rows: DataFrame, ids: Sequence[str], columns: list[str], is_member: bool) -> DataFrame:
-    draw = uniform("tiling", 0, ids).alias("_draw")
-    return rows.select(*columns, F.lit(is_member).alias("_is_member"), draw)
-
-
-def _bounded_sample(drawn: DataFrame, rate: float) -> tuple[pa.Table, float]:
-    """The rows whose `_draw` is under a rate, lowered until they number MAX_SAMPLE_ROWS at most."""
-    while True:
-        chosen = drawn.where(F.col("_draw") < rate)
-        sample = chosen.limit(MAX_SAMPLE_ROWS + 1).toArrow()
-        if len(sample) <= MAX_SAMPLE_ROWS:
-            return sample, rate
-        rate *= 0.9 * MAX_SAMPLE_ROWS / chosen.count()
-
-
-def _group_numbers(sample: pa.Table, by: Sequence[str]) -> np.ndarray:
-    numbers = np.zeros(len(sample), np.int64)
-    for key in by:
-        codes = sample[key].combine_chunks().dictionary_encode().indices.to_numpy()
-        numbers = np.unique(numbers * len(sample) + codes, return_inverse=True)[1]
-    return numbers
+    drawn = rows.withColumn("_draw", uniform("tiling", 0, ids))
+    return drawn.selectExpr(*columns, f"{is_member} AS _is_member", "_draw")
+
+
+def _sampled_members_per_tile(spark: SparkSession, sample: _Sample) -> float:
+    n_tiles = spark.sparkContext.defaultParallelism * TILES_PER_CORE
+    fair_share = sample.is_member.sum() / sample.rate / n_tiles
+    tile_rows = np.clip(fair_share, task_rows(spark), MAX_TILE_GROWTH * task_rows(spark))
+    return max(tile_rows * sample.rate, MIN_SAMPLES_PER_TILE)
+
+
+def _tile_forest(sample: _Sample, rows: Positions, spare_rows: np.ndarray, room: float) -> KdForest:
+    """Trees whose leaves stand for at most `room` sampled members, from just enough of them."""
+    leaf_size = min(room, SAMPLES_PER_TILE)
+    is_drawn = sample.table["_draw"].to_numpy() < sample.rate * leaf_size / room
+    is_used = sample.is_member & is_drawn & (rows.tree >= 0)
+    # A group that is hot only in visitors still needs its one leaf, which any of its rows gives.
+    is_used[spare_rows[~np.isin(rows.tree[spare_rows], rows.tree[is_used])]] = True
+    return KdForest(rows.take(_one_per_position(rows, is_used)), int(leaf_size))
 
 
 def _one_per_position(rows: Positions, is_chosen: np.ndarray, at_least: int = 1) -> np.ndarray:

@@ -6,6 +6,7 @@ and rolls the nodes up to coarser segments. `box_id` is part of every key, so bo
 never affect each other.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,10 @@ MATCH_COLUMNS = [
 ]
 
 
+def scored_columns(labels: Sequence[str]) -> list[str]:
+    return [*MATCH_COLUMNS, "pred_label", *posterior_columns(labels)]
+
+
 def target_pairs(targets: DataFrame) -> DataFrame:
     """Each pair of box and root in a target list, once."""
     return targets.select(*ROOT_KEY).dropna().distinct()
@@ -103,29 +108,32 @@ class BoxJob:
         """The usable points of each box's targets that lie inside it."""
         return self.index.place(self.tables.embedded_points())
 
-    def match(self, points: DataFrame) -> DataFrame:
+    def match(self, points: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
         """Place `points` in boxes, each with its nearest node in that box. Reads no embeddings."""
         placed = self.index.place(points.drop("embedding"))
-        return match_to_nodes(placed, self.nodes, ROOT_KEY)
+        return match_to_nodes(placed, self.nodes if nodes is None else nodes, ROOT_KEY)
 
     def matched_points(self) -> DataFrame:
         """Every usable, targeted point in each box with its match, for work without a model."""
         return self.match(self.tables.embedded_points())
 
-    def scored_points(self, points: DataFrame | None = None) -> DataFrame:
+    def scored_points(self) -> DataFrame:
         """Every usable, targeted point in each box, matched and scored, however far its node."""
         self.prepare()
-        points = self.tables.points() if points is None else points
-        scored = attach_predictions(self.match(points), self.index.nearby(points), self.model)
-        return scored.selectExpr(*MATCH_COLUMNS, "pred_label", *posterior_columns(self.labels))
+        return self.score(self.tables.points(), self.nodes)
+
+    def score(self, points: DataFrame, nodes: DataFrame) -> DataFrame:
+        """The scored rows of some points, given all those of `self.nodes` that they could match."""
+        matches = self.match(points, nodes)
+        scored = attach_predictions(matches, self.index.nearby(points), self.model)
+        return scored.selectExpr(*scored_columns(self.labels))
 
     def evidence(self) -> DataFrame:
         """Each node's kept points in each box, counted and averaged. Shuffles no embeddings."""
         self.prepare()
         scored = with_posteriors(self.tables.points(), self.model).drop("embedding")
-        return gather_evidence(
-            self.index.place(scored), self.nodes, ROOT_KEY, self.labels, self.settings.max_distance_nm
-        )
+        placed, threshold = self.index.place(scored), self.settings.max_distance_nm
+        return gather_evidence(placed, self.nodes, ROOT_KEY, self.labels, threshold)
 
     def found_nodes(self, points: DataFrame) -> DataFrame:
         """The nodes whose root has a row in `points` for the same box."""

@@ -19,13 +19,14 @@ from perivox.scratch import materialise, output_folder
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.commits import CommitLog
 from perivox.sources.models import Classifier
+from perivox.sources.small_tables import small_table
 from perivox.sources.tables import Tables
 
 
 def node_mean_embeddings(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """A feature table of labelled nodes: size, area, label and their kept points' mean embedding."""
+    """Features of the labelled nodes: size, area, label and their kept points' mean embedding."""
     job = BoxJob.over(spark, data_dir, settings)
     features = (
         job.scored_points()
@@ -87,7 +88,7 @@ def embedding_components(
     count, mean, scatter = (values[0] for values in moments(points, settings.embedding_width))
     schema = "component_no int, variance double, variance_share double, direction array<double>"
     if scatter.trace() <= 0:
-        return spark.createDataFrame([], schema)
+        return small_table(spark, [], schema)
     variances, vectors = np.linalg.eigh(scatter / (count - 1))
     variances, directions = np.maximum(variances[::-1], 0), vectors.T[::-1][:n_components]
     # The sign of a direction is arbitrary. Fixing it makes runs comparable.
@@ -102,8 +103,8 @@ def embedding_components(
         return from_matrix((to_matrix(embeddings, len(mean)) - mean) @ directions.T)
 
     return CommitLog(spark, output_folder(spark, out_dir)).store(
-        components=spark.createDataFrame(components, schema),
-        mean_embedding=spark.createDataFrame([(mean.tolist(),)], "mean_embedding array<double>"),
+        components=small_table(spark, components, schema),
+        mean_embedding=small_table(spark, [(mean.tolist(),)], "mean_embedding array<double>"),
         point_coordinates=points.select("point_id", coordinates("embedding").alias("coordinates")),
     )[0]
 
@@ -127,8 +128,8 @@ def embedding_clusters(
         if size
     ]
     CommitLog(spark, output_folder(spark, out_dir)).store(
-        cluster_means=spark.createDataFrame(
-            clusters, "cluster_id int, n_points bigint, mean_embedding array<double>"
+        cluster_means=small_table(
+            spark, clusters, "cluster_id int, n_points bigint, mean_embedding array<double>"
         )
     )
     return with_nearest_centre(with_label(points, model), found.centres, found.means).selectExpr(

@@ -67,7 +67,10 @@ def inbox_load_report(
     counts = (
         reduce(DataFrame.union, lines)
         .groupBy("file_path")
-        .agg(F.expr("count(1) - count(reason) AS n_accepted"), F.expr("count(reason) AS n_rejected"))
+        .agg(
+            F.count_if(F.isnull("reason")).alias("n_accepted"),
+            F.count("reason").alias("n_rejected"),
+        )
     )
     described = files.select(
         "file_path",
@@ -80,7 +83,7 @@ def inbox_load_report(
 def rejected_uploads(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Every file and line that the loads pass over, with the reason, for sending back to its source."""
+    """Every file and line that the loads pass over, with the reason, to send back for repair."""
     files = Tables(spark, data_dir).inbox()
     uploads = all_uploads(settings.embedding_width)
     rejected = [rejected_input(files, parse_lines(files, upload), upload) for upload in uploads]

@@ -19,6 +19,7 @@ from perivox.operators.training import fit_classifier, fit_temperature, hand_lab
 from perivox.scratch import materialise, materialise_measuring, output_folder
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.keyed_table import KeyedTable
+from perivox.sources.small_tables import small_table
 from perivox.sources.tables import SCHEMAS, Tables
 
 
@@ -75,12 +76,16 @@ def approx_label_transfer(
     points = tables.embedded_points().selectExpr("point_id AS id", "embedding")
     others = lookup_join(points, examples.select("id"), ["id"], "left_anti")
     similar = similar_join(
-        others, examples, settings.embedding_width, k=1, recall=0.97, slack=1.2, seed=settings.seed
-    )
-    labels = examples.selectExpr("id AS neighbour_id", "hand_label")
-    return lookup_join(materialise(similar), labels, ["neighbour_id"]).selectExpr(
-        "id AS point_id", "neighbour_id", "distance", "hand_label"
+        others,
+        examples.drop("root_id"),
+        settings.embedding_width,
+        k=1,
+        recall=0.97,
+        slack=1.2,
+        seed=settings.seed,
+        n_sources=tables.points().count() - examples.count(),
     )
+    return similar.withColumnRenamed("id", "point_id").drop("neighbour_no")
 
 
 def train_point_classifier(
@@ -92,9 +97,9 @@ def train_point_classifier(
 ) -> DataFrame:
     """Fit a linear classifier to all examples and store it, replacing any model of its name."""
     examples = materialise(examples_in(Tables(spark, data_dir, settings)))
-    counts = examples.groupBy(F.col("hand_label").alias("label")).agg(F.count("*").alias("n_examples"))
+    counts = examples.groupBy("hand_label").count().toDF("label", "n_examples")
     labels = sorted(row.label for row in counts.collect())
-    classes = spark.createDataFrame([], SCHEMAS["classifiers"])
+    classes = small_table(spark, [], SCHEMAS["classifiers"])
     if len(labels) >= 2:
         models = KeyedTable(spark, output_folder(spark, out_dir), ["model_name", "class_idx"])
         is_named = F.col("model_name") == new_model
@@ -120,7 +125,8 @@ def cross_validate_classifier(
         described = ["point_id", "root_id", "hand_label", "fold"]
         labels = sorted({row.hand_label for row in present if row.fold != fold})
         if len(labels) < 2:
-            return held_out.selectExpr(*described, "string(NULL) pred_label", "double(NULL) confidence")
+            unknown = ["string(NULL) AS pred_label", "double(NULL) AS confidence"]
+            return held_out.selectExpr(*described, *unknown)
         model = fit_classifier(examples.where(F.col("fold") != fold), labels, f"without_{fold}")
         predicted = with_predictions(held_out, model)
         return predicted.select(*described, "pred_label", confidence(labels).alias("confidence"))
@@ -143,7 +149,8 @@ def calibrate_posteriors(
         return name, n_examples, *fit_temperature(examples, tables.classifier(name))
 
     fits = concurrently(spark, *[partial(calibrate, name) for name in model_names if n_examples])
-    return spark.createDataFrame(
+    return small_table(
+        spark,
         fits,
         "model_name string, n_examples bigint, temperature double,"
         " loss_before double, loss_after double",

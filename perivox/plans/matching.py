@@ -96,6 +96,7 @@ def match_distance_stats(
     matched = BoxJob.over(spark, data_dir, settings).matched_points()
     distances = materialise(matched.select("box_id", "distance_to_level2"))
     quantiles = {"median_nm": 0.5, "p95_nm": 0.95}
+    ranked = exact_quantiles(distances, ["box_id"], "distance_to_level2", quantiles)
     return (
         distances.groupBy("box_id")
         .agg(
@@ -105,7 +106,7 @@ def match_distance_stats(
             F.avg("distance_to_level2").alias("mean_nm"),
             F.max("distance_to_level2").alias("max_nm"),
         )
-        .join(exact_quantiles(distances, ["box_id"], "distance_to_level2", quantiles), "box_id", "left")
+        .join(ranked, "box_id", "left")
         .select("box_id", "n_points", "n_unmatched", "n_far", "mean_nm", *quantiles, "max_nm")
     )
 
@@ -124,7 +125,7 @@ def threshold_sweep(
         job.scored_points().withColumn("threshold_nm", tried),
         [*NODE_KEY, "threshold_nm"],
         job.labels,
-        F.col("threshold_nm"),
+        "threshold_nm",
     ).select(*NODE_KEY, "threshold_nm", "n_points", likeliest(job.labels).alias("label"))
     usual_label = F.max(F.when(F.col("threshold_nm") == usual, F.col("label")))
     return (

@@ -34,7 +34,10 @@ def predict_posteriors(
 
 
 def predict_nonlinear(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, layered_model: str = "layered"
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    layered_model: str = "layered",
 ) -> DataFrame:
     """Score every usable point with a model that has a hidden layer."""
     tables = Tables(spark, data_dir, replace(settings, model_name=layered_model))
@@ -48,11 +51,12 @@ def label_density_grid(
     cell_sizes_nm: Sequence[int] = (10_000, 40_000, 160_000),
 ) -> DataFrame:
     """Points, objects and mean confidence of each class on 3-D grids, for maps of the volume."""
+    cell = [F.expr(f"floor({axis} / cell_nm) AS cell_{axis}") for axis in AXES]
     return (
         _with_confidence(Tables(spark, data_dir, settings))
         .where(has_position())
         .withColumn("cell_nm", F.explode(F.lit(list(cell_sizes_nm))))
-        .groupBy("cell_nm", *[F.expr(f"floor({a} / cell_nm) AS cell_{a}") for a in AXES], "pred_label")
+        .groupBy("cell_nm", *cell, "pred_label")
         .agg(
             F.count("*").alias("n_points"),
             F.count_distinct("root_id").alias("n_roots"),

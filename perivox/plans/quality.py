@@ -44,7 +44,9 @@ def validate_inputs(
         examined(targets, "target_null_id", "target_unknown_box", "target_repeated"),
         examined(tables.points(), "point_bad_position", "point_bad_embedding"),
         examined(tables.node_rows(), "node_repeated"),
-        examined(tables.nodes(), "node_bad_position", "node_missing_measure", "node_missing_ancestor"),
+        examined(
+            tables.nodes(), "node_bad_position", "node_missing_measure", "node_missing_ancestor"
+        ),
     )
     failed = failures.selectExpr("reason AS check_name", "n_rows AS n_failed")
     tallies = checked.unionByName(failed, allowMissingColumns=True)

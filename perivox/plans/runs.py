@@ -18,7 +18,7 @@ from perivox.functions.numbers import uniform
 from perivox.operators import faults
 from perivox.operators.node_labels import NODE_COLUMNS
 from perivox.operators.scoring import with_predictions
-from perivox.plans.box_job import MATCH_COLUMNS, NODE_KEY, BoxJob
+from perivox.plans.box_job import MATCH_COLUMNS, NODE_KEY, BoxJob, scored_columns
 from perivox.scratch import materialise, output_folder, scratch_scope
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.box_store import BoxStore, by_box
@@ -62,7 +62,7 @@ def store_boxes(
 
 
 def _write_outputs(job: BoxJob, run: Commit, outputs: Sequence[str]) -> None:
-    """Compute as far as the outputs need. A step reads the one before it from the store if there."""
+    """Compute as far as the outputs need. Each step reads back whatever is stored before it."""
     points = run.write(POINTS, by_box(job.scored_points())) if POINTS in outputs else None
     if set(outputs) <= {POINTS}:
         return
@@ -161,7 +161,7 @@ def resume_run(
 
 
 def unfinished_boxes(job: BoxJob, store: BoxStore, outputs: Sequence[str]) -> DataFrame:
-    """The job's boxes for which the ledger shows no run with the same input, settings and outputs."""
+    """The boxes whose last run, if any, had other bounds, targets or settings, or fewer outputs."""
     if store.is_empty():
         return job.boxes
     finished = store.ledger().where(
@@ -224,13 +224,11 @@ class Rescoring(BoxJob):
             F.array_contains("outputs", POINTS) & F.array_contains("outputs", NODES)
         )
         super().__init__(tables, tables.read("boxes").join(self._finished, "box_id", "left_semi"))
-        self._scored = store.read(POINTS)
+        self._matches = store.read(POINTS).select(*MATCH_COLUMNS)
         self.nodes = store.read(NODES).select("box_id", *NODE_COLUMNS)
 
     def scored_points(self) -> DataFrame:
-        return with_predictions(self._scored.select(*MATCH_COLUMNS), self.model).select(
-            *MATCH_COLUMNS, "pred_label", *posterior_columns(self.labels)
-        )
+        return with_predictions(self._matches, self.model).select(*scored_columns(self.labels))
 
     def definitions(self) -> DataFrame:
         return self._finished.select("box_id", "box_name", "n_targets", "fingerprint")

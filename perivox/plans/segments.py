@@ -56,7 +56,7 @@ def sort_by_size(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def top_per_label(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The segments that fit in a viewer's list for each box and label, coarsest and largest first."""
+    """The segments that fit in a viewer's list per box and label, coarsest and largest first."""
     return listed_segments(label_summary(spark, data_dir, settings), settings.list_size).select(
         *SEGMENT_KEY, "label", "list_rank", "size_nm3", "area_nm2", "n_points", "n_level2"
     )
@@ -128,6 +128,7 @@ def label_rule_comparison(
 ) -> DataFrame:
     """Each object's usual label beside those that a point-weighted mean and a vote would give."""
     job = BoxJob.over(spark, data_dir, settings)
+    weighted_label = likeliest(job.labels, lambda label: f"weighted_{posterior_column(label)}")
     weighted = [
         F.expr(f"sum({name} * n_points) / sum(n_points) AS weighted_{name}")
         for name in posterior_columns(job.labels)
@@ -146,7 +147,7 @@ def label_rule_comparison(
             *ROOT_KEY,
             "n_labelled",
             likeliest(job.labels).alias("label"),
-            likeliest(job.labels, lambda c: f"weighted_{posterior_column(c)}").alias("weighted_label"),
+            weighted_label.alias("weighted_label"),
             likeliest(job.labels, count_column).alias("vote_label"),
         )
         .selectExpr("*", "label = weighted_label AND label = vote_label AS all_agree")

@@ -70,7 +70,10 @@ def target_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEF
         .distinct()
         .join(with_nodes, ROOT_KEY, "left")
         .groupBy("box_id")
-        .agg(F.expr("count(1) AS n_found"), F.expr("count_if(has_nodes IS NULL) AS n_without_nodes"))
+        .agg(
+            F.count("*").alias("n_found"),
+            F.count_if(F.isnull("has_nodes")).alias("n_without_nodes"),
+        )
     )
     return (
         job.definitions()

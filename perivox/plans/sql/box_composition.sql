@@ -3,7 +3,8 @@ WITH classes AS (
     SELECT
         box_id, coalesce(pred_label, 'unlabelled') AS label,
         count(*) AS n_nodes, count(DISTINCT root_id) AS n_roots,
-        coalesce(sum(size_nm3), 0)::BIGINT AS size_nm3, coalesce(sum(area_nm2), 0)::BIGINT AS area_nm2
+        coalesce(sum(size_nm3), 0)::BIGINT AS size_nm3,
+        coalesce(sum(area_nm2), 0)::BIGINT AS area_nm2
     FROM labelled_nodes
     GROUP BY ALL
 )

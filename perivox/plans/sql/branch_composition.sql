@@ -11,4 +11,5 @@ WITH best AS (
     FROM best
     GROUP BY ALL
 )
-SELECT *, size_nm3 / nullif(sum(size_nm3) OVER (PARTITION BY box_name), 0) AS size_share FROM classes
+SELECT *, size_nm3 / nullif(sum(size_nm3) OVER (PARTITION BY box_name), 0) AS size_share
+FROM classes

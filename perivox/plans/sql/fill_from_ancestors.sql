@@ -6,7 +6,8 @@ WITH offers AS (
     FROM segment_members JOIN label_summary USING (level, node_id)
 )
 SELECT box_id, level2_id, root_id, label AS filled_label, level AS label_source
-FROM labelled_nodes LEFT JOIN (SELECT * FROM offers WHERE label IS NOT NULL) USING (box_id, level2_id)
+FROM labelled_nodes
+LEFT JOIN (SELECT * FROM offers WHERE label IS NOT NULL) USING (box_id, level2_id)
 QUALIFY row_number() OVER (
     PARTITION BY box_id, level2_id
     ORDER BY list_position(['level2', 'level4', 'level6', 'root'], level)

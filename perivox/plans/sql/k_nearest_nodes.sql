@@ -1,6 +1,8 @@
 -- uses: located_points, located_nodes
 WITH pairs AS (
-    SELECT point_id, root_id, level2_id, sqrt((p.x - n.x) ^ 2 + (p.y - n.y) ^ 2 + (p.z - n.z) ^ 2) AS distance_nm
+    SELECT
+        point_id, root_id, level2_id,
+        sqrt((p.x - n.x) ^ 2 + (p.y - n.y) ^ 2 + (p.z - n.z) ^ 2) AS distance_nm
     FROM located_points p JOIN located_nodes n USING (root_id)
 )
 SELECT

@@ -2,8 +2,9 @@
 WITH compared AS (
     SELECT
         level2_id,
-        CASE WHEN o.root_id IS NULL THEN 'added' WHEN n.root_id IS NULL THEN 'removed' ELSE 'changed' END
-            AS change_kind,
+        CASE
+            WHEN o.root_id IS NULL THEN 'added' WHEN n.root_id IS NULL THEN 'removed' ELSE 'changed'
+        END AS change_kind,
         list_filter([
             if(o.root_id IS DISTINCT FROM n.root_id, 'root_id', NULL),
             if(o.x IS DISTINCT FROM n.x, 'x', NULL),

@@ -6,6 +6,7 @@ WITH lines AS (
     SELECT box_id, 'level2' FROM found_nodes
 )
 SELECT
-    box_id || '_' || kind || '_features.csv' AS file_name, box_id, box_name, kind, count(*) AS n_rows
+    box_id || '_' || kind || '_features.csv' AS file_name,
+    box_id, box_name, kind, count(*) AS n_rows
 FROM lines JOIN boxes USING (box_id)
 GROUP BY ALL

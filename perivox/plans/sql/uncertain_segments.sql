@@ -12,8 +12,9 @@ WITH classes AS (
 SELECT
     box_id,
     node_id,
-    (row_number() OVER (PARTITION BY box_id ORDER BY posteriors[1] - posteriors[2], node_id))::INTEGER
-        AS review_rank,
+    (row_number() OVER (
+        PARTITION BY box_id ORDER BY posteriors[1] - posteriors[2], node_id
+    ))::INTEGER AS review_rank,
     labels[1] AS label,
     labels[2] AS runner_up,
     posteriors[1] - posteriors[2] AS margin,

@@ -72,7 +72,7 @@ def found_nodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 
 def point_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The points in each box with one column per embedding value, as other model tools want them."""
+    """The points in each box with one column per embedding value, for use in other tools."""
     points = BoxJob.over(spark, data_dir, settings).points()
     return points.select("*", *widened("embedding", settings.embedding_width)).drop("embedding")
 

@@ -15,7 +15,7 @@ from perivox.operators.ranking import top_k
 from perivox.operators.scoring import with_label
 from perivox.operators.skew import lookup_join
 from perivox.plans.box_job import BoxJob, target_pairs
-from perivox.scratch import materialise, materialise_measuring, output_folder
+from perivox.scratch import materialise, output_folder
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.commits import CommitLog
 from perivox.sources.keyed_table import KeyedTable
@@ -47,9 +47,13 @@ def snapshot_scan(
         .groupBy("root_id")
         .agg(F.count("*").alias("n_nodes"), total("size_nm3"))
     )
-    coverage = "CASE WHEN n_nodes = 0 THEN 'points_only' WHEN n_points = 0 THEN 'nodes_only' ELSE 'both' END"
+    coverage = (
+        F.when(F.col("n_nodes") == 0, "points_only")
+        .when(F.col("n_points") == 0, "nodes_only")
+        .otherwise("both")
+    )
     roots = with_points.join(with_nodes, "root_id", "full").fillna(0)
-    return roots.withColumn("coverage", F.expr(coverage))
+    return roots.withColumn("coverage", coverage)
 
 
 def node_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -104,10 +108,10 @@ def stale_boxes(
     """Find the boxes whose nodes changed since an older version, and queue them in `out_dir`."""
     job = BoxJob.over(spark, data_dir, settings)
     changes = node_changes(_nodes_at(spark, data_dir, old_version), job.tables.nodes())
-    sightings = materialise(changes.selectExpr("level2_id", "change_kind", "inline(array(old, new))"))
+    sightings = changes.selectExpr("level2_id", "change_kind", "inline(array(old, new))")
     kinds = ("added", "removed", "changed")
     stale = materialise(
-        job.index.place(sightings)
+        job.index.place(materialise(sightings))
         .select("box_id", "level2_id", "change_kind")
         .distinct()
         .groupBy("box_id")
@@ -132,7 +136,8 @@ def embedding_version_drift(
         first = top_k(tables.embedded_points().where(has_position()), site, ["point_id"], 1)
         return first.select(*site, F.col("embedding").alias(name))
 
-    pairs = one_per_site(settings.embedding_version, "old").join(one_per_site(new_version, "new"), site)
+    old, new = one_per_site(settings.embedding_version, "old"), one_per_site(new_version, "new")
+    pairs = old.join(new.hint("merge"), site)
     for side in ("old", "new"):
         pairs = with_label(pairs, model, f"{side}_label", vector=side)
     return (
@@ -170,7 +175,10 @@ def refresh_targets(spark: SparkSession, data_dir: str) -> DataFrame:
         unchanged.selectExpr("box_id", "old_root_id AS root_id", "true AS is_listed")
         .union(replaced.selectExpr("box_id", "current_root_id", "false"))
         .groupBy("box_id", "root_id")
-        .agg(F.expr("bool_or(is_listed) AS is_listed"), F.expr("count_if(NOT is_listed) AS n_replaced"))
+        .agg(
+            F.bool_or("is_listed").alias("is_listed"),
+            F.count_if(~F.col("is_listed")).alias("n_replaced"),
+        )
     )
 
 

@@ -14,14 +14,19 @@ from perivox.operators.skew import lookup_join
 from perivox.sources.commits import Commit, CommitLog
 
 LEDGER = "ledger"
+REGION_NM = 200_000
 
 
 def by_box(rows: DataFrame) -> DataFrame:
     """Lay rows out so that a filter on `box_id` skips other boxes' files and pages.
 
-    Rebalancing packs small boxes into shared files and spreads a large one over several.
+    Small boxes share files. A large one is spread over several: by region where its rows have
+    positions, and by Spark's rebalancing wherever that still leaves too many together.
     """
-    return rows.hint("rebalance", "box_id").sortWithinPartitions("box_id")
+    has_positions = {"x", "y"} <= set(rows.columns)
+    region = f"hash(floor(x / {REGION_NM}), floor(y / {REGION_NM}))" if has_positions else "0"
+    balanced = rows.selectExpr("*", f"{region} AS _region").hint("rebalance", "box_id", "_region")
+    return balanced.drop("_region").sortWithinPartitions("box_id")
 
 
 class BoxStore:

@@ -73,10 +73,6 @@ class CommitLog:
         reader = reader or self.spark.read.format("parquet")
         return reader.option("basePath", base).load([f"{base}/commit={name}" for name in names])
 
-    def read_newest(self, table: str) -> DataFrame:
-        """A table as the last commit that holds it wrote it."""
-        return self.read(table, self.names(table)[-1:]).drop("commit")
-
     def store(self, **tables: DataFrame) -> list[DataFrame]:
         """Commit some named tables together and return them as stored."""
         commit = self.begin()

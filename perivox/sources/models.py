@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from perivox.functions.labels import identifier
+from perivox.sources.small_tables import small_table
 
 
 class ModelError(ValueError):
@@ -58,7 +59,8 @@ class Classifier:
     def class_rows(self, spark: SparkSession) -> DataFrame:
         """The output layer in the layout of the `classifiers` table."""
         classes = zip(self.labels, self.output.offsets.tolist(), self.output.weights.tolist())
-        return spark.createDataFrame(
+        return small_table(
+            spark,
             [(self.name, place, *values) for place, values in enumerate(classes)],
             "model_name string, class_idx int, label string, intercept double,"
             " weights array<double>",

@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from perivox.concurrency import concurrently
 from perivox.functions.geometry import has_position
 from perivox.functions.vectors import is_usable
 from perivox.settings import DEFAULTS, Settings
@@ -79,13 +80,16 @@ class Tables:
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Refuse tables that a read with the declared schema would misread or fill with nulls."""
-        for name in names:
+
+        def check(name: str) -> None:
             stored = dict(self.spark.read.parquet(self.path(name)).dtypes)
             for field in StructType.fromDDL(SCHEMAS[name]):
                 declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
                 if found != declared:
                     raise SchemaError(f"{name}.{field.name} should be {declared} but is {found}")
 
+        concurrently(self.spark, *[partial(check, name) for name in names])
+
     def points(self) -> DataFrame:
         """All points of the pinned embedding version."""
         return at_version(self.read("embedding_points"), self.settings.embedding_version)

@@ -133,8 +133,8 @@ def rejected_input(files: DataFrame, parsed: DataFrame, upload: Upload) -> DataF
         .select("file_path", upload.file_status().alias("reason"))
         .where("reason <> 'loaded'")
     )
-    lines = parsed.where("reason IS NOT NULL")
-    return lines.select("file_path", "line_no", "reason", "rejected_line").unionByName(skipped, True)
+    lines = parsed.select("file_path", "line_no", "reason", "rejected_line")
+    return lines.where("reason IS NOT NULL").unionByName(skipped, allowMissingColumns=True)
 
 
 def _value(field: Column, data_type: str) -> Column:

@@ -48,7 +48,8 @@ def stream_request_ledger(
             changed.withColumn("max_deliveries", F.expr("if(request_id IS NULL, 0, n_deliveries)"))
         )
         if ledger.exists():
-            entries = entries.unionByName(ledger.rows_for(entries.where("request_id IS NULL")), True)
+            so_far = ledger.rows_for(entries.where("request_id IS NULL"))
+            entries = entries.unionByName(so_far, allowMissingColumns=True)
         per_box = entries.groupBy("box_id").agg(
             *[F.max(name).alias(name) for name in ("n_requests", "n_deliveries", "max_deliveries")],
             F.min("first_sent_at").alias("first_sent_at"),
@@ -85,7 +86,11 @@ def stream_request_windows(
         .groupBy("hour_start")
         .agg(*[F.expr(f"count_if(counter = '{name}') AS {name}") for name in counted])
     )
-    run_stream(totals, lambda changed, _: hours.merge(changed), hours.log.folder, poll_seconds, "update")
+
+    def record(changed: DataFrame, _number: int) -> None:
+        hours.merge(changed)
+
+    run_stream(totals, record, hours.log.folder, poll_seconds, "update")
     return hours.read()
 
 

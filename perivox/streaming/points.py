@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from perivox.functions.labels import likeliest, posterior_columns
 from perivox.functions.numbers import total
 from perivox.operators.faults import unusable_points
+from perivox.operators.node_labels import of_same_roots
 from perivox.plans.box_job import BoxJob
 from perivox.plans.runs import POINTS, REJECTS
 from perivox.plans.volume import evidence_from
@@ -33,7 +34,7 @@ def stream_scored_points(
         if log.last_number() >= number:
             return
         commit = log.begin(number)
-        commit.write(POINTS, by_box(job.scored_points(points)))
+        commit.write(POINTS, by_box(job.score(points, of_same_roots(job.nodes, points))))
         commit.write(REJECTS, unusable_points(points, settings.embedding_width))
         commit.publish()
 
@@ -66,7 +67,7 @@ def stream_node_labels(
     def add(points: DataFrame, number: int) -> None:
         if stored.log.last_number() >= number:
             return
-        evidence = evidence_from(points, nodes, model, settings)
+        evidence = evidence_from(points, of_same_roots(nodes, points), model, settings)
         if stored.exists():
             evidence = materialise(evidence)
             both = evidence.unionByName(stored.rows_for(evidence).drop("pred_label"))

@@ -6,8 +6,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from perivox.functions.batched import held_back
 from perivox.operators.blocks import as_block, map_blocks
 
+COUNTS = ["id bigint", "n bigint"]
+
 
 @pytest.fixture
 def tiny_batches(spark):
@@ -27,7 +30,7 @@ def test_groups_that_span_many_blocks_keep_all_their_members(spark, tiny_batches
 
     members = keyed(spark, 300, "if(id < 100, 0, id % 40)")
     visitors = keyed(spark, 500, "if(id < 200, 0, id % 50)")
-    met = map_blocks(members, visitors, ["key"], count_members, ["id long", "n long"], block_rows=10)
+    met = map_blocks(members, visitors, ["key"], count_members, COUNTS, block_rows=10)
     sizes = Counter(row.key for row in members.collect())
     assert sorted(map(tuple, met.collect())) == [(v.id, sizes[v.key]) for v in visitors.collect()]
 
@@ -38,7 +41,7 @@ def test_without_visitors_each_member_comes_once_with_its_whole_group(spark, tin
         yield pa.table({"id": block.members["id"], "n": sizes[block.member_groups]})
 
     members = keyed(spark, 300, "if(id < 100, 0, id % 40)")
-    met = map_blocks(members, None, ["key"], count_members, ["id long", "n long"], block_rows=10)
+    met = map_blocks(members, None, ["key"], count_members, COUNTS, block_rows=10)
     sizes = Counter(row.key for row in members.collect())
     assert sorted(map(tuple, met.collect())) == [(m.id, sizes[m.key]) for m in members.collect()]
 
@@ -50,3 +53,14 @@ def test_groups_that_share_a_hash_stay_apart():
     assert block.member_groups.tolist() == [0, 1, 1]
     visited = dict(zip(block.visitors["key"].to_pylist(), block.visitor_groups))
     assert visited == {"a": 0, "b": 1, "c": -1}
+
+
+def test_results_wait_for_the_end_of_the_input_unless_they_grow_too_large():
+    def first_result_after(limit):
+        inputs = iter(range(10))
+        next(held_back((pa.array([number]) for number in inputs), limit))
+        return 10 - len(list(inputs))
+
+    assert (first_result_after(10**6), first_result_after(20)) == (10, 3)
+    results = [pa.array([number]) for number in range(10)]
+    assert list(held_back(results, 20)) == results

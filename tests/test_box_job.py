@@ -60,8 +60,8 @@ def worked(spark, worked_dir):
 
 
 def test_points_match_the_nearest_node_of_their_own_root(worked):
-    matches = {p.point_id: (p.level2_id, p.distance_to_level2) for p in worked.scored_points().collect()}
-    assert matches == {
+    points = worked.scored_points().collect()
+    assert {p.point_id: (p.level2_id, p.distance_to_level2) for p in points} == {
         1: (21, 100),
         2: (21, 1_000),
         3: (22, 300),
@@ -111,7 +111,8 @@ def test_a_box_alone_gives_the_rows_that_it_has_among_all(spark, awkward_dir):
 
 
 def test_point_features_spread_the_embedding_over_columns(spark, small_dir):
-    points = {(p["box_id"], p["point_id"]): p for p in rows_of(expected("points_in_box", small_dir))}
+    points = rows_of(expected("points_in_box", small_dir))
+    points = {(point["box_id"], point["point_id"]): point for point in points}
     features = rows_of(steps.point_features(spark, small_dir))
     assert len(features) == len(points)
     for row in features:

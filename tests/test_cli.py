@@ -17,7 +17,8 @@ def test_options_reach_the_job(spark, awkward_dir, tmp_path):
     trial = ["trial_run", awkward_dir, "--box-id", "3", "--target-limit", "1000"]
     cli.main([*trial, "--out-dir", f"{tmp_path}/store", "--save", f"{tmp_path}/result"])
     nodes = expected("labelled_nodes", awkward_dir)
-    assert_same(spark.read.parquet(f"{tmp_path}/result"), nodes.filter(nodes["box_id"].to_numpy() == 3))
+    saved = spark.read.parquet(f"{tmp_path}/result")
+    assert_same(saved, nodes.filter(nodes["box_id"].to_numpy() == 3))
     assert (tmp_path / "store" / "trial" / "scored_points").is_dir()
 
 

@@ -50,7 +50,8 @@ def test_patches(spark, request, layout, awkward_dir, nodes):
     for id_, (_, patch) in reached.items():
         sizes[patch].append(nodes[id_]["size_nm3"] or 0)
     rows = volume.label_patches(spark, awkward_dir, link_nm=7_000).collect()
-    assert sorted((r.level2_id, r.patch_id, r.patch_nodes, r.patch_size_nm3) for r in rows) == sorted(
+    found = [(row.level2_id, row.patch_id, row.patch_nodes, row.patch_size_nm3) for row in rows]
+    assert sorted(found) == sorted(
         (id_, patch, len(sizes[patch]), sum(sizes[patch])) for id_, (_, patch) in reached.items()
     )
     assert max(map(len, sizes.values())) > 10

@@ -88,7 +88,7 @@ def test_no_temperature_beats_the_fitted_one(spark, medium_dir, examples):
         assert fit.loss_after <= min(others) + 1e-9
 
 
-def test_transferred_labels_come_from_nearly_the_nearest_example(spark, medium_dir, points, examples):
+def test_transferred_labels_come_from_a_near_example(spark, medium_dir, points, examples):
     found = learning.approx_label_transfer(spark, medium_dir).toArrow().sort_by("point_id")
     is_other = ~np.isin(points[0], examples[0])
     assert found["point_id"].to_pylist() == points[0][is_other].tolist()
@@ -133,7 +133,8 @@ def test_components_are_the_largest_eigenvectors(spark, medium_dir, points, tmp_
 
 def test_clusters_are_settled_and_tighter_than_the_classes(spark, medium_dir, points, tmp_path):
     ids, vectors, labels = points
-    found = embeddings.embedding_clusters(spark, medium_dir, str(tmp_path)).toArrow().sort_by("point_id")
+    found = embeddings.embedding_clusters(spark, medium_dir, str(tmp_path))
+    found = found.toArrow().sort_by("point_id")
     assert found["point_id"].to_pylist() == ids.tolist()
     assert found["pred_label"].to_pylist() == labels.tolist()
     clusters, cluster_of = np.unique(found["cluster_id"], return_inverse=True)
@@ -199,7 +200,8 @@ def test_stored_sketches_estimate_any_set_of_boxes(spark, medium_dir, tmp_path):
     for first_box, estimates in enumerate([everywhere.collect(), without_first.collect()]):
         assert {row.label for row in estimates} == {"all", *LABELS}
         for row in estimates:
-            own = [n for n in nodes if n["box_id"] >= first_box and row.label in ("all", n["pred_label"])]
+            own = [node for node in nodes if row.label in ("all", node["pred_label"])]
+            own = [node for node in own if node["box_id"] >= first_box]
             assert row.n_rows == len(own)
             assert row.approx_roots == pytest.approx(len({n["root_id"] for n in own}), rel=0.05)
             assert row.approx_nodes == pytest.approx(len({n["level2_id"] for n in own}), rel=0.05)

@@ -11,7 +11,7 @@ def test_an_older_upload_that_comes_later_does_not_win(spark, awkward_dir, tmp_p
     tables = datasets.awkward_tables()
     for place, name in enumerate(["box_params/b.csv", "box_params/a.csv.gz"]):
         files = [file for file in tables["inbox_files"] if file[0] == name]
-        folder = datasets.write_tables(tmp_path / f"{place}", boxes=tables["boxes"], inbox_files=files)
+        folder = datasets.write_tables(tmp_path / f"{place}", **tables | {"inbox_files": files})
         merged = ingest.upsert_boxes(spark, folder, f"{tmp_path}/out")
     assert_same(merged, expected("upsert_boxes", awkward_dir))
 
@@ -41,7 +41,8 @@ def test_uploads_may_be_real_files(spark, awkward_dir, tmp_path):
         path = tmp_path / "inbox" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(b"\xff\xfe" if text is None else text.encode())
-    assert_same(ingest.load_box_files(spark, str(tmp_path)), expected("load_box_files", awkward_dir))
+    loaded = ingest.load_box_files(spark, str(tmp_path))
+    assert_same(loaded, expected("load_box_files", awkward_dir))
 
 
 def test_applying_the_changes_gives_the_new_version_also_twice(spark, awkward_dir, tmp_path):

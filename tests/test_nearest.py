@@ -69,7 +69,8 @@ def test_join_equals_brute_force(spark, request, is_crowded, by, k, apart):
         request.getfixturevalue("crowded")
     random = np.random.default_rng(3)
     sources, targets = skewed(random, 700), skewed(random, 400)
-    joined = nearest_join(frame(spark, sources, "s"), frame(spark, targets, "t"), "s", "t", by, k, apart)
+    frames = frame(spark, sources, "s"), frame(spark, targets, "t")
+    joined = nearest_join(*frames, "s", "t", by, k, apart)
 
     sides = [
         Positions(side.tree * len(by), side.xyz, side.owner if apart else None)

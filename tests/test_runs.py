@@ -26,7 +26,7 @@ def test_a_stopped_run_resumes_without_redoing_or_doubling_boxes(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
     def resume(waves=1):
-        return runs.resume_run(spark, awkward_dir, str(tmp_path), outputs=[POINTS, NODES], waves=waves)
+        return runs.resume_run(spark, awkward_dir, str(tmp_path), DEFAULTS, [POINTS, NODES], waves)
 
     store, label = BoxStore(spark, str(tmp_path)), BoxJob.labelled_nodes
 
@@ -43,7 +43,8 @@ def test_a_stopped_run_resumes_without_redoing_or_doubling_boxes(
 
     report = resume().toArrow()
     assert_same(report, expected("store_features", awkward_dir), ignoring=["finished_in"])
-    assert all(row["finished_in"] == (1 if row["box_id"] in early else 2) for row in rows_of(report))
+    for row in rows_of(report):
+        assert row["finished_in"] == (1 if row["box_id"] in early else 2)
     assert 0 < len(early) < len(report)
     assert before.items() <= files_in(tmp_path).items()
 
@@ -96,7 +97,8 @@ def test_only_changed_boxes_are_run_again(spark, awkward_dir, tmp_path):
 
 def test_rescoring_records_the_new_model(spark, small_dir, tmp_path):
     runs.rescore_with_new_model(spark, small_dir, str(tmp_path), new_model="layered")
-    assert {row.model_name for row in BoxStore(spark, str(tmp_path)).ledger().collect()} == {"layered"}
+    ledger = BoxStore(spark, str(tmp_path)).ledger()
+    assert {row.model_name for row in ledger.collect()} == {"layered"}
 
 
 def test_a_second_export_replaces_the_first(spark, awkward_dir, tmp_path):

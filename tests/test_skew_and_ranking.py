@@ -43,7 +43,8 @@ def test_long_texts_count_towards_the_size_of_a_lookup(spark):
 @pytest.mark.parametrize("k", [3, 2_000])
 def test_top_k_equals_a_single_window(rows, k):
     order = [F.desc("value"), "id"]
-    ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(*order)))
+    whole_group = Window.partitionBy("key").orderBy(*order)
+    ranked = rows.withColumn("place", F.row_number().over(whole_group))
     assert_same(top_k(rows, ["key"], order, k, "place"), ranked.where(F.col("place") <= k))
 
 

@@ -54,7 +54,7 @@ def test_merges_insert_update_and_delete_across_snapshots(spark, tmp_path, monke
     table, wanted = KeyedTable(spark, str(tmp_path), ["box_id"]), {}
     for step in range(6):
         upserts = [(step, f"v{step}"), (step + 2, f"v{step}")]
-        table.merge(pairs(spark, *upserts), deletes=pairs(spark, (step + 1, "")) if step % 2 else None)
+        table.merge(pairs(spark, *upserts), pairs(spark, (step + 1, "")) if step % 2 else None)
         wanted.update(upserts)
         if step % 2:
             del wanted[step + 1]
@@ -73,7 +73,7 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
 
 def test_one_unwritable_file_does_not_stop_the_others(spark, tmp_path):
     rows = [("a.txt", "x"), ("no/such/folder.txt", "y"), ("b.txt", "é"), ("a.txt", "x")]
-    pieces = spark.createDataFrame(rows, "file_name string, text string").selectExpr("*", "'>' header")
+    pieces = spark.createDataFrame(rows, ["file_name", "text"]).selectExpr("*", "'>' AS header")
     folder = tmp_path / "with space"
     failed = write_named_files(pieces, str(folder), str(tmp_path / "report"))
     assert [row.file_name for row in failed.collect()] == ["no/such/folder.txt"]
@@ -84,8 +84,9 @@ def test_one_unwritable_file_does_not_stop_the_others(spark, tmp_path):
 
 
 def test_result_files_are_chosen_by_a_part_of_their_name(spark, tmp_path):
-    kinds = {kind: pairs(spark, (-5, kind), (2**62, kind)) for kind in ("level2", "LEVEL2", "point")}
-    write_result_files(kinds, str(tmp_path))
+    kinds = ("level2", "LEVEL2", "point")
+    results = {kind: pairs(spark, (-5, kind), (2**62, kind)) for kind in kinds}
+    write_result_files(results, str(tmp_path))
     found = read_result_files(spark, str(tmp_path), "_level2_features", "value string")
     assert contents(found) == [(box, "level2", f"{box}_level2_features.csv") for box in (-5, 2**62)]
 
