@@ -48,11 +48,10 @@ class BoxIndex:
         levels, counts, *ends = zip(*sizes)
         self._envelope = list(zip(AXES, map(min, ends[:3]), map(max, ends[3:])))
 
-        # The finest grid suits the typical box, and the others follow in strides, so they are few.
-        typical = int(np.dot(levels, counts) // max(sum(counts), 1))
-        grids = [max(level - (level - typical) % (SPAN + 1), typical) for level in levels]
-        self.sides = f"array({', '.join(f'pow(2, {grid})' for grid in sorted(set(grids)))})"
-        most_cells = np.dot(counts, (np.ceil(2.0 ** np.subtract(levels, grids)) + 1) ** 3)
+        grids = _choose_grids(dict(sorted(zip(levels, counts))))
+        self.sides = f"array({', '.join(f'pow(2, {grid})' for grid in grids)})"
+        own_grids = np.take(grids, np.searchsorted(grids, np.subtract(levels, SPAN)))
+        most_cells = np.dot(counts, (np.ceil(2.0 ** (levels - own_grids)) + 1) ** 3)
         cells = _filed(boxes, self.sides)
         self.cells = Lookup(cells, int(most_cells) * fixed_row_bytes(cells))
 
@@ -121,6 +120,23 @@ class TargetIndex:
         return rows.join(self._crowded, "root_id", "left").selectExpr(*rows.columns, sides)
 
 
+def _choose_grids(n_boxes: dict[int, int]) -> list[int]:
+    """The levels of the grids, given the number of boxes at each ascending level.
+
+    One grid suits the median box, and the others follow it in strides. Each costs a look-up per
+    position, so smaller boxes get a finer one only if they are many and much smaller.
+    """
+    so_far = np.cumsum(list(n_boxes.values()))
+    median = list(n_boxes)[np.searchsorted(so_far, so_far[-1] / 2)]
+    return sorted(
+        {
+            level - (level - median) % (SPAN + 1)
+            for level, count in n_boxes.items()
+            if level >= median or (level < median - SPAN and count > FEW_BOXES)
+        }
+    )
+
+
 def _fitting(sides: str) -> str:
     return f"filter({sides}, side -> side >= pow(2, {_LEVEL} - {SPAN}))"
 

@@ -27,7 +27,7 @@ TRIAL_SOURCES = 600
 # With fewer trial answers than this, the sources are so few that they can search every cell.
 MIN_TRIALS = 200
 # Distances computed in one NumPy step.
-STEP_SIZE = 1 << 22
+STEP_SIZE = 1 << 20
 
 
 def similar_join(
@@ -84,30 +84,41 @@ def _cell_centres(targets: DataFrame, n_targets: int, width: int, seed: int) ->
 
 
 def _nearest_cells(
-    centres: np.ndarray, n_cells: int, sizes: np.ndarray | None = None, n_targets: int = 0
+    centres: np.ndarray, n_cells: int, sizes: np.ndarray | None = None, n_targets: int = 1
 ) -> Column:
     """An embedding's `n_cells` nearest cells, and further ones until they hold `n_targets`."""
+    sizes = np.ones(len(centres), np.int64) if sizes is None else sizes
+    in_use = np.flatnonzero(sizes) if sizes.any() else np.arange(1)
+    n_tried = min(max(n_cells, n_targets), len(in_use))
 
     @batch_udf("array<int>")
     def cells(embeddings: pa.Array) -> pa.Array:
-        order = squared_distances(to_matrix(embeddings, centres.shape[1]), centres).argsort(axis=1)
-        wanted = np.broadcast_to(np.arange(len(centres)) < n_cells, order.shape)
-        if n_targets:
-            wanted = wanted | (np.cumsum(sizes[order], axis=1) - sizes[order] < n_targets)
+        found = _nearest_rows(to_matrix(embeddings, centres.shape[1]), centres[in_use], n_tried)
+        order = in_use[np.concatenate([best for _, best in found])]
+        held_before = np.cumsum(sizes[order], axis=1) - sizes[order]
+        wanted = (np.arange(n_tried) < n_cells) | (held_before < n_targets)
         offsets = np.concatenate([[0], np.cumsum(wanted.sum(axis=1))])
         return pa.ListArray.from_arrays(offsets.astype(np.int32), order[wanted].astype(np.int32))
 
     return cells("embedding")
 
 
-def _closest_rows(rows: np.ndarray, others: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of (row, other, exact distance) for the `k` others nearest to each row."""
-    k = min(k, len(others))
+def _nearest_rows(rows: np.ndarray, others: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of row numbers, each with the numbers of its `k` nearest others, nearest first."""
     for part in np.array_split(np.arange(len(rows)), 1 + len(rows) * len(others) // STEP_SIZE):
         squared = squared_distances(rows[part], others)
-        best = squared.argmin(axis=1) if k == 1 else squared.argpartition(k - 1, axis=1)[:, :k]
-        row, other = np.repeat(part, k), best.ravel()
-        yield row, other, np.linalg.norm(rows[row] - others[other], axis=1)
+        if k == 1:
+            yield part, squared.argmin(axis=1, keepdims=True)
+        else:
+            best = squared.argpartition(k - 1, axis=1)[:, :k]
+            yield part, np.take_along_axis(best, np.take_along_axis(squared, best, 1).argsort(), 1)
+
+
+def _best_pairs(rows: np.ndarray, others: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of (row, other, exact distance) for up to `k` others nearest to each row."""
+    for part, best in _nearest_rows(rows, others, min(k, len(others))):
+        for other in best.T.copy():
+            yield part, other, np.linalg.norm(rows[part] - others[other], axis=1)
 
 
 def _cells_needed(
@@ -119,7 +130,7 @@ def _cells_needed(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors, cells = to_matrix(batch["embedding"], trials.shape[1]), batch["cell"]
-            for trial, row, distance in _closest_rows(trials, vectors, depth):
+            for trial, row, distance in _best_pairs(trials, vectors, depth):
                 columns = {"trial": trial, "cell": cells.take(row), "distance": distance}
                 yield pa.record_batch(columns)
 
@@ -155,7 +166,7 @@ def _compare_in_cells(
         visitors = block.visitors.filter(is_served)
         for asking, held in zip(_runs(visitors, n_asking), _runs(block.members, n_held)):
             vectors = [to_matrix(side["embedding"], width) for side in (asking, held)]
-            for row, other, distance in _closest_rows(*vectors, k):
+            for row, other, distance in _best_pairs(*vectors, k):
                 neighbour_id, *further = held.select(["id", *brought]).take(other).columns
                 columns = [asking["id"].take(row), neighbour_id, distance, *further]
                 yield pa.table(columns, ["id", "neighbour_id", "distance", *brought])

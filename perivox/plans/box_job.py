@@ -98,8 +98,7 @@ class BoxJob:
         # Adding zero turns -0 into 0.
         bounds = f"array({', '.join(f'{bound} + 0' for bound in BOUNDS)}) AS bounds"
         return self.boxes.join(listed, "box_id", "left").selectExpr(
-            "box_id",
-            "box_name",
+            *self.boxes.columns,
             "coalesce(n_targets, 0) AS n_targets",
             f"md5(to_json(struct(box_name, {bounds}, n_targets, roots))) AS fingerprint",
         )

@@ -18,7 +18,7 @@ from perivox.operators.skew import lookup_join
 from perivox.operators.training import fit_classifier, fit_temperature, hand_labelled
 from perivox.scratch import materialise, materialise_measuring, output_folder
 from perivox.settings import DEFAULTS, Settings
-from perivox.sources.keyed_table import KeyedTable
+from perivox.sources.models import trained_models
 from perivox.sources.small_tables import small_table
 from perivox.sources.tables import SCHEMAS, Tables
 
@@ -95,13 +95,16 @@ def train_point_classifier(
     settings: Settings = DEFAULTS,
     new_model: str = "retrained",
 ) -> DataFrame:
-    """Fit a linear classifier to all examples and store it, replacing any model of its name."""
+    """Fit a linear classifier to all examples and store it, replacing any model of its name.
+
+    Other jobs use it when given `out_dir` as their `model_dir` and its name as their `model_name`.
+    """
     examples = materialise(examples_in(Tables(spark, data_dir, settings)))
     counts = examples.groupBy("hand_label").count().toDF("label", "n_examples")
     labels = sorted(row.label for row in counts.collect())
     classes = small_table(spark, [], SCHEMAS["classifiers"])
     if len(labels) >= 2:
-        models = KeyedTable(spark, output_folder(spark, out_dir), ["model_name", "class_idx"])
+        models = trained_models(spark, output_folder(spark, out_dir))
         is_named = F.col("model_name") == new_model
         surplus = None
         if models.exists():

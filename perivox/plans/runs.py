@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perivox.concurrency import concurrently
+from perivox.functions.geometry import BOUNDS
 from perivox.functions.labels import posterior_columns
 from perivox.functions.numbers import uniform
 from perivox.operators import faults
@@ -50,15 +51,16 @@ def store_boxes(
 
     `rejects` gives the input rows to set aside with the run. The job is spent afterwards.
     """
-    # Loading the model first refuses a bad one before anything is written.
-    made_with = {"model_name": F.lit(job.model.name), "settings": F.lit(_described(job.settings))}
-    run = store.begin()
-    writes = [lambda: _write_outputs(job, run, outputs)]
-    if rejects is not None:
-        writes.append(lambda: run.write(REJECTS, rejects()))
+    made_with = {"model_name": job.settings.model_name, "settings": _described(job.settings)}
     with scratch_scope():
-        concurrently(job.tables.spark, *writes)
-        store.finish(run, job.definitions().withColumns(made_with), outputs)
+        # This refuses a bad model before anything is written.
+        job.prepare()
+        run = store.begin()
+        work = [lambda: materialise(job.definitions()), lambda: _write_outputs(job, run, outputs)]
+        if rejects is not None:
+            work.append(lambda: run.write(REJECTS, rejects()))
+        boxes = concurrently(job.tables.spark, *work)[0]
+        store.finish(run, boxes, outputs, **made_with)
 
 
 def _write_outputs(job: BoxJob, run: Commit, outputs: Sequence[str]) -> None:
@@ -180,11 +182,15 @@ def store_report(store: BoxStore, outputs: Sequence[str]) -> DataFrame:
         SUMMARY: {"n_segments": "*"},
         REVIEW: {"n_documents": "document"},
     }
-    report = store.ledger().select("box_id", "box_name", "finished_in", "n_targets")
-    for output in outputs:
+
+    def counted(output: str) -> DataFrame:
         rows = read_review(store) if output == REVIEW else store.read(output)
         aggregates = [F.count(column).alias(name) for name, column in counts[output].items()]
-        report = report.join(rows.groupBy("box_id").agg(*aggregates), "box_id", "left")
+        return rows.groupBy("box_id").agg(*aggregates)
+
+    report = store.ledger().select("box_id", "box_name", "finished_in", "n_targets")
+    for per_box in concurrently(store.log.spark, *[partial(counted, name) for name in outputs]):
+        report = report.join(per_box, "box_id", "left")
     return report.fillna(0)
 
 
@@ -217,21 +223,23 @@ def enqueue_boxes(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 class Rescoring(BoxJob):
-    """The box job over a store's own points, matches and nodes, so that only scores are new."""
+    """The box job over a store's own boxes, matches and nodes, so that only the scores are new."""
 
     def __init__(self, tables: Tables, store: BoxStore):
-        self._finished = store.ledger().where(
-            F.array_contains("outputs", POINTS) & F.array_contains("outputs", NODES)
-        )
-        super().__init__(tables, tables.read("boxes").join(self._finished, "box_id", "left_semi"))
+        is_complete = F.array_contains("outputs", POINTS) & F.array_contains("outputs", NODES)
+        self._finished = store.ledger().where(is_complete)
+        super().__init__(tables, self._finished.select("box_id", "box_name", *BOUNDS))
         self._matches = store.read(POINTS).select(*MATCH_COLUMNS)
         self.nodes = store.read(NODES).select("box_id", *NODE_COLUMNS)
 
+    def definitions(self) -> DataFrame:
+        return self._finished.select(*self.boxes.columns, "n_targets", "fingerprint")
+
     def scored_points(self) -> DataFrame:
         return with_predictions(self._matches, self.model).select(*scored_columns(self.labels))
 
-    def definitions(self) -> DataFrame:
-        return self._finished.select("box_id", "box_name", "n_targets", "fingerprint")
+    def found_nodes(self, points: DataFrame) -> DataFrame:
+        return self.nodes
 
 
 def rescore_with_new_model(

@@ -51,7 +51,7 @@ def listed_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def targets_per_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of roots to study in each box."""
-    return BoxJob.over(spark, data_dir).definitions().drop("fingerprint")
+    return BoxJob.over(spark, data_dir).definitions().select("box_id", "box_name", "n_targets")
 
 
 def limit_targets(spark: SparkSession, data_dir: str, target_limit: int = 50) -> DataFrame:

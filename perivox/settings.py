@@ -15,6 +15,8 @@ class Settings:
     embedding_version: int = 943
     segmentation_version: int = 1078
     model_name: str = "base"
+    # A folder of retrained models, which then count beside those in the input tables.
+    model_dir: str | None = None
     # A point says something about a node only up to this distance, inclusive.
     max_distance_nm: float = 5_000.0
     voxel_nm: tuple[float, float, float] = (8.0, 8.0, 40.0)

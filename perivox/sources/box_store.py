@@ -41,14 +41,11 @@ class BoxStore:
     def begin(self) -> Commit:
         return self.log.begin()
 
-    def finish(self, run: Commit, boxes: DataFrame, outputs: Sequence[str]) -> None:
-        """Make the run's rows the current ones of `boxes`, whose columns go into the ledger."""
-        facts = {
-            "outputs": F.lit(list(outputs)),
-            "finished_in": F.lit(run.number),
-            "finished_at": F.current_timestamp(),
-        }
-        run.write(LEDGER, boxes.withColumns(facts))
+    def finish(self, run: Commit, boxes: DataFrame, outputs: Sequence[str], **notes: str) -> None:
+        """Make the run's rows the current ones of `boxes`, which enter the ledger with `notes`."""
+        facts = {**notes, "outputs": list(outputs), "finished_in": run.number}
+        entries = boxes.withColumns({name: F.lit(value) for name, value in facts.items()})
+        run.write(LEDGER, entries.withColumn("finished_at", F.current_timestamp()))
         run.publish()
 
     def ledger(self) -> DataFrame:

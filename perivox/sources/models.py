@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from perivox.functions.labels import identifier
+from perivox.sources.keyed_table import KeyedTable
 from perivox.sources.small_tables import small_table
 
 
@@ -67,6 +68,11 @@ class Classifier:
         )
 
 
+def trained_models(spark: SparkSession, folder: str) -> KeyedTable:
+    """A stored table of models in the layout of `classifiers`."""
+    return KeyedTable(spark, folder, ["model_name", "class_idx"])
+
+
 def load_classifier(
     classes: DataFrame, hidden_units: DataFrame | None, name: str, width: int
 ) -> Classifier:

@@ -12,7 +12,7 @@ from perivox.functions.geometry import has_position
 from perivox.functions.vectors import is_usable
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.filesystem import Location
-from perivox.sources.models import Classifier, load_classifier
+from perivox.sources.models import Classifier, load_classifier, trained_models
 from perivox.sources.uploads import read_inbox_folder
 
 SCHEMAS = {
@@ -122,8 +122,11 @@ class Tables:
 
     def classifier(self, name: str | None = None) -> Classifier:
         """The named model, or else the one in the settings."""
+        classes = self.read("classifiers")
+        if self.settings.model_dir:
+            classes = classes.union(trained_models(self.spark, self.settings.model_dir).read())
         return load_classifier(
-            self.read("classifiers"),
+            classes,
             self.read("hidden_units") if self._holds("hidden_units") else None,
             name or self.settings.model_name,
             self.settings.embedding_width,

@@ -7,9 +7,8 @@ import pytest
 
 from perivox.functions.vectors import squared_distances, to_matrix
 from perivox.plans import composition, embeddings, learning, predictions
+from perivox.settings import Settings
 from perivox.sources.commits import CommitLog
-from perivox.sources.keyed_table import KeyedTable
-from perivox.sources.models import load_classifier
 from perivox.sources.tables import Tables
 from tests import datasets
 from tests.compare import expected, rows_of
@@ -57,8 +56,8 @@ def test_the_trained_model_is_near_the_optimum_and_loads(spark, medium_dir, exam
         errors = (np.exp(log_posteriors(vectors @ weights.T + offsets)) - is_true) / len(vectors)
         weights -= 0.2 * (errors.T @ vectors + 0.01 * weights)
         offsets -= errors.sum(axis=0)
-    stored = KeyedTable(spark, str(tmp_path), ["model_name", "class_idx"]).read()
-    fitted = load_classifier(stored, None, "retrained", WIDTH).output
+    retrained = Settings(model_name="retrained", model_dir=str(tmp_path))
+    fitted = Tables(spark, medium_dir, retrained).classifier().output
     assert loss(fitted.weights, fitted.offsets) <= 1.005 * loss(weights, offsets)
 
 
