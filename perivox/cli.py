@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import pkgutil
 import types
 import typing
@@ -56,6 +57,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, save_to = jobs()[options.pop("job")], options.pop("save")
     if "settings" in inspect.signature(job).parameters:
         options["settings"] = Settings(**{name: options.pop(name) for name in _SETTINGS})
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("perivox").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"perivox {job.__name__}").getOrCreate()
     try:
         result = job(spark, **options)

@@ -44,7 +44,7 @@ def places_in_runs(values: np.ndarray) -> np.ndarray:
 
 
 class KdForest:
-    """A balanced tree for each value of `members.tree`, which must ascend from 0 without gaps.
+    """A balanced tree for each value of `members.tree`, by which the members must be sorted.
 
     Nodes are entries of parallel arrays. Node `i` is the root of tree `i`, and the children of a
     node are `left` and `left + 1`. A leaf has a negative `left`.
@@ -136,7 +136,7 @@ class KdForest:
             row, slot = np.divmod(np.flatnonzero(squared >= 0), self._width)
             yield Pairs(probe[row], self._order[self._start[leaf[row]] + slot], squared[row, slot])
 
-    def nearest(self, probes: Positions, k: int, ids: np.ndarray) -> Pairs:
+    def nearest(self, probes: Positions, k: int, ids: np.ndarray, radius: float = np.inf) -> Pairs:
         """Each probe's `k` nearest members, ordered by probe, distance and then `ids`."""
 
         def best_of(batches: list[Pairs]) -> Pairs:
@@ -146,7 +146,7 @@ class KdForest:
             return Pairs(probe[order], member[order], squared[order])
 
         found, n_new = [], 0
-        for pairs in self.within(probes, np.inf, k):
+        for pairs in self.within(probes, radius, k):
             found.append(pairs)
             n_new += len(pairs.probe)
             if n_new > STEP_SIZE + 2 * k * len(probes.tree):

@@ -18,7 +18,7 @@ from perivox.operators.graphs import connected_components
 from perivox.operators.kdforest import KdForest, Positions, places_in_runs
 from perivox.operators.ranking import top_k
 from perivox.operators.skew import Lookup, lookup_join
-from perivox.operators.tiles import TILE, WHOLE, Reach, plan_tiles
+from perivox.operators.tiles import TILE, WHOLE, Reach, Tiling, plan_tiles
 from perivox.scratch import materialise, materialise_measuring
 
 
@@ -38,37 +38,47 @@ def count_contacts(rows: DataFrame, owner: str, radius: float, by: Sequence[str]
         for visitor, member, squared in KdForest(members).within(visitors, radius):
             low, high = visitors.owner[visitor], members.owner[member]
             columns = [low, high, n_visiting[visitor] * n_held[member], squared]
-            yield pa.table(columns, ["low", "high", "count", "squared"]).filter(low < high)
+            pairs = pa.table(columns, ["low", "high", "n", "squared"]).filter(low < high)
+            by_owners = pairs.group_by(["low", "high"], use_threads=False)
+            yield by_owners.aggregate([("n", "sum"), ("squared", "min")])
 
-    schema = ["low bigint", "high bigint", "count bigint", "squared double"]
+    schema = ["low bigint", "high bigint", "n_sum bigint", "squared_min double"]
     return (
         map_blocks(tiling.settle(sites), tiling.send(sites, site), [*by, TILE], touch, schema)
         .groupBy("low", "high")
-        .agg(F.expr("sum(count) AS n_contacts"), F.expr("sqrt(min(squared)) AS min_distance_nm"))
+        .agg(
+            F.sum("n_sum").alias("n_contacts"),
+            F.sqrt(F.min("squared_min")).alias("min_distance_nm"),
+        )
     )
 
 
 def with_patch(rows: DataFrame, row_id: str, by: Sequence[str], radius: float) -> DataFrame:
     """Add `patch_id`, the smallest id that a chain of links within the row's group reaches."""
-    site, reach = [*by, *AXES], Reach(radius=radius)
+    site, reach = [*AXES, *by], Reach(radius=radius, owner="patch_id")
     sites = rows.groupBy(*site).agg(F.min(row_id).alias("patch_id"))
-    tiling = plan_tiles(sites, site, by, reach)
+    tiling = plan_tiles(sites, site, by, Reach(radius=radius))
     settled = tiling.settle(sites)
 
     def connect(block: Block) -> Iterator[pa.Table]:
-        piece = _connected_pieces(reach.positions(block.members, block.member_groups), radius)
-        own_id = block.members["patch_id"].to_numpy()
-        least_id = own_id.copy()
-        np.minimum.at(least_id, piece, own_id)
-        yield block.members.drop("patch_id").append_column("patch_id", pa.array(least_id[piece]))
+        patch = _least_connected(reach.positions(block.members, block.member_groups), radius)
+        yield block.members.drop("patch_id").append_column("patch_id", pa.array(patch))
+
+    def find_seams(block: Block) -> Iterator[pa.Table]:
+        groups = np.concatenate([block.member_groups, block.visitor_groups])
+        both = reach.positions(pa.concat_tables([block.members, block.visitors]), groups)
+        both = both.take(np.argsort(groups)[np.count_nonzero(groups < 0) :])
+        least = _least_connected(both, radius)
+        yield pa.table({"low": least, "high": both.owner}).filter(least < both.owner)
 
     schema = schema_of(settled, [*site, TILE, "patch_id"])
     pieces = map_blocks(settled, None, [*by, TILE], connect, schema)
     if tiling.is_split:
-        # Two different pieces can touch only across a tile border, and then they are one patch.
         pieces = materialise(pieces)
-        seams = count_contacts(pieces.where(F.col(TILE) != WHOLE), "patch_id", radius, by)
-        joined = connected_components(seams.select("low", "high")).toDF("patch_id", "joined_id")
+        tiled = pieces.where(F.col(TILE) != WHOLE)
+        border = _to_other_tiles(tiling, tiled, site)
+        seams = map_blocks(tiled, border, [*by, TILE], find_seams, ["low bigint", "high bigint"])
+        joined = connected_components(seams).toDF("patch_id", "joined_id")
         pieces = lookup_join(pieces, joined, ["patch_id"], "left")
         pieces = pieces.withColumn("patch_id", F.coalesce("joined_id", "patch_id"))
     return Lookup.computed(pieces.select(*site, "patch_id")).join(rows, site)
@@ -106,8 +116,7 @@ def with_nearest_seed(
         finished, state = state.where(F.col(TILE) == WHOLE), state.where(F.col(TILE) != WHOLE)
         while True:
             # Changed sites offer their paths across tile borders, and only those tiles work again.
-            sent = tiling.send(state.where("changed").withColumnRenamed(TILE, "_home"), site)
-            offers = materialise(sent.where(f"{TILE} <> _home").select(*columns))
+            offers = materialise(_to_other_tiles(tiling, state.where("changed"), site))
             resting = state.withColumn("changed", F.lit(False))
             woken = resting.join(F.broadcast(offers.select(TILE).distinct()), TILE, "left_semi")
             improved = map_blocks(woken, offers, [*by, TILE], spread, schema).where("changed")
@@ -120,9 +129,20 @@ def with_nearest_seed(
     return reached.join(rows, site, "left").drop("_is_seed")
 
 
-def _connected_pieces(sites: Positions, radius: float) -> np.ndarray:
-    """For each site, the first row of those that it is connected to, by union-find."""
-    parent = np.arange(len(sites.tree))
+def _to_other_tiles(tiling: Tiling, settled: DataFrame, site: list[str]) -> DataFrame:
+    """Each site once for every tile within its reach, apart from its own."""
+    sent = tiling.send(settled.withColumnRenamed(TILE, "_home"), site)
+    return sent.where(f"{TILE} <> _home").select(*settled.columns)
+
+
+def _least_connected(sites: Positions, radius: float) -> np.ndarray:
+    """For each site, the least owner that links and shared owners connect it to.
+
+    As in Boruvka's method, each pass links a site only to the nearest one of another component.
+    That at least halves the open components, and costs no more where sites lie dense.
+    """
+    owners, component = np.unique(sites.owner, return_inverse=True)
+    parent = np.arange(len(owners))
 
     def heads(items: np.ndarray) -> np.ndarray:
         while (parent[items] != items).any():
@@ -130,24 +150,29 @@ def _connected_pieces(sites: Positions, radius: float) -> np.ndarray:
             items = parent[items]
         return items
 
-    for left, right, _ in KdForest(sites).within(sites, radius):
+    open_sites = sites._replace(owner=component)
+    while len(open_sites.tree):
+        links = KdForest(open_sites).nearest(open_sites, 1, open_sites.owner, radius)
+        left, right = open_sites.owner[links.probe], open_sites.owner[links.member]
         while len(left):
+            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
             left, right = heads(left), heads(right)
             left, right = left[left != right], right[left != right]
-            np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
-    return heads(np.arange(len(parent)))
+        open_sites = open_sites._replace(owner=heads(open_sites.owner)).take(links.probe)
+    return owners[heads(component)]
 
 
 def _relaxed(block: Block, reach: Reach, count_links: bool) -> list[np.ndarray]:
     """The members' path, source and changed flag, once no link can improve any of them."""
     members = reach.positions(block.members, block.member_groups)
-    forest = KdForest(members)
     path, source, changed = (
         block.members[name].to_numpy().copy() for name in ("path", "source", "changed")
     )
+    # Seeds cannot improve. Giving them the senders' owner makes the search pass over them.
+    forest = KdForest(members._replace(owner=block.members["_is_seed"].to_numpy()))
 
     def offer(senders: Positions, sent_path: np.ndarray, sent_source: np.ndarray) -> np.ndarray:
-        takers = []
+        senders, takers = senders._replace(owner=np.ones(len(sent_path), dtype=bool)), []
         for sender, member, squared in forest.within(senders, reach.radius):
             cost = sent_path[sender] + (1 if count_links else np.sqrt(squared))
             origin = sent_source[sender]

@@ -5,6 +5,7 @@ visible at once. Nothing is overwritten or deleted, so a job can die at any mome
 still see the state before it. Each folder has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from functools import partial
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from perivox.concurrency import concurrently
 from perivox.sources.filesystem import Location
 
+logger = logging.getLogger(__name__)
+
 
 class NothingStored(LookupError):
     """No finished commit holds the table asked for."""
@@ -38,6 +41,7 @@ class Commit:
 
     def publish(self) -> None:
         Location(self._spark, f"{self._folder}/_commits/{self.name}").make_marker()
+        logger.info("published commit %s in %s", self.name, self._folder)
 
 
 class CommitLog:

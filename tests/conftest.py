@@ -36,6 +36,13 @@ def crowded(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture(params=["plain", "crowded"])
+def each_layout(request, spark):
+    """Run a test once as it is and once crowded."""
+    if request.param == "crowded":
+        request.getfixturevalue("crowded")
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

@@ -166,6 +166,7 @@ def _points(random, nodes: list[tuple]) -> list[tuple]:
             rows.append((943, root, *xyz, embedding if n % 60 else rows[-2 if n else -1][-1]))
         if n % 10 == 0:
             rows.append((1078, root, *xyz, random.normal(0, 1, WIDTH).tolist()))
+    rows += [(943, ROOT + 3, zero, 17.0, zero, [zero] * WIDTH) for zero in (0.0, -0.0)]
     return [(point, *row) for point, row in enumerate(rows)]
 
 

@@ -8,11 +8,10 @@ import numpy as np
 import pytest
 
 from perivox.operators.graphs import connected_components, reachable_ends
+from perivox.operators.neighbourhoods import with_patch
 from perivox.plans import volume
 from tests.compare import expected, rows_of
 
-both_layouts = pytest.mark.parametrize("layout", ["spark", "crowded"])
-
 
 @pytest.fixture(scope="module")
 def nodes(awkward_dir):
@@ -40,9 +39,7 @@ def cheapest(nodes, seeds, cost_of):
     return best
 
 
-@both_layouts
-def test_patches(spark, request, layout, awkward_dir, nodes):
-    request.getfixturevalue(layout)
+def test_patches(spark, each_layout, awkward_dir, nodes):
     labels = {id_: node["pred_label"] for id_, node in nodes.items()}
     labelled = [id_ for id_, label in labels.items() if label]
     reached = cheapest(nodes, labelled, lambda a, b, _: 0 if labels[a] == labels[b] else math.inf)
@@ -57,9 +54,7 @@ def test_patches(spark, request, layout, awkward_dir, nodes):
     assert max(map(len, sizes.values())) > 10
 
 
-@both_layouts
-def test_labels_spread_over_the_fewest_links(spark, request, layout, awkward_dir, nodes):
-    request.getfixturevalue(layout)
+def test_labels_spread_over_the_fewest_links(spark, each_layout, awkward_dir, nodes):
     labels = {id_: node["pred_label"] for id_, node in nodes.items() if node["pred_label"]}
     reached = defaultdict(lambda: (None, None), cheapest(nodes, labels, lambda *_: 1))
     rows = volume.spread_labels(spark, awkward_dir, link_nm=7_000).collect()
@@ -68,9 +63,7 @@ def test_labels_spread_over_the_fewest_links(spark, request, layout, awkward_dir
     ]
 
 
-@both_layouts
-def test_paths_from_the_soma(spark, request, layout, awkward_dir, nodes):
-    request.getfixturevalue(layout)
+def test_paths_from_the_soma(spark, each_layout, awkward_dir, nodes):
     somas = {id_: node["root_id"] for id_, node in nodes.items() if node["pred_label"] == "soma"}
     reached = cheapest(nodes, somas, lambda a, b, length: length)
     rows = volume.soma_path_distance(spark, awkward_dir, link_nm=7_000).collect()
@@ -94,3 +87,10 @@ def test_ends_are_reached_through_long_chains_and_cycles(spark):
     links = [(n, n + 1) for n in range(300)] + [(200, 10), (900, 901), (901, 900), (902, 902)]
     found = reachable_ends(spark.createDataFrame(links, "start long, stop long"))
     assert sorted(map(tuple, found.collect())) == [(n, 300, 300 - n) for n in range(300)]
+
+
+def test_a_dense_cloud_becomes_one_patch_without_linking_all_pairs(spark):
+    position = [f"pmod(hash(id, '{axis}'), 2000) + id DIV 60000 * 1e6 AS {axis}" for axis in "xyz"]
+    sites = spark.range(60_003).selectExpr("id", "0 AS root", *position)
+    patches = with_patch(sites, "id", ["root"], 5_000.0).groupBy("patch_id").count()
+    assert dict(patches.collect()) == {0: 60_000, 60_000: 3}

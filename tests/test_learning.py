@@ -98,9 +98,7 @@ def test_transferred_labels_come_from_a_near_example(spark, medium_dir, points,
     assert np.mean(found["distance"].to_numpy() <= 1.2 * distances.min(axis=1)) >= 0.9
 
 
-@pytest.mark.parametrize("layout", ["spark", "crowded"])
-def test_most_similar_objects_are_true_neighbours(spark, request, layout, medium_dir):
-    request.getfixturevalue(layout)
+def test_most_similar_objects_are_true_neighbours(spark, each_layout, medium_dir):
     table = expected("embedded_points", medium_dir)
     roots, root_of = np.unique(table["root_id"], return_inverse=True)
     vectors = to_matrix(table["embedding"], WIDTH)

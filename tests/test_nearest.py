@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from perivox.operators import tiles
 from perivox.operators.kdforest import KdForest, Positions
-from perivox.operators.nearest import nearest_join
+from perivox.operators.nearest import nearest_join, nearest_within
 from perivox.operators.tiles import TILE, WHOLE, Reach, plan_tiles
 from perivox.settings import TASK_ROWS
 
@@ -62,11 +62,8 @@ def frame(spark, rows, id_name):
     return spark.createDataFrame(pa.table(columns | dict(zip("xyz", rows.xyz.T))))
 
 
-@pytest.mark.parametrize("is_crowded", [False, True])
 @pytest.mark.parametrize("by, k, apart", [(["g"], 1, None), (["g"], 3, "owner"), ([], 1, "owner")])
-def test_join_equals_brute_force(spark, request, is_crowded, by, k, apart):
-    if is_crowded:
-        request.getfixturevalue("crowded")
+def test_join_equals_brute_force(spark, each_layout, by, k, apart):
     random = np.random.default_rng(3)
     sources, targets = skewed(random, 700), skewed(random, 400)
     frames = frame(spark, sources, "s"), frame(spark, targets, "t")
@@ -104,3 +101,19 @@ def test_no_tile_gets_much_of_a_hot_group_or_a_hot_position(spark, monkeypatch,
     assert visits.pop(WHOLE) == visitors.where("g > 0").count()
     assert max(held.values()) < 2_000 and max(visits.values()) < 6_000
     assert sum(visits.values()) < 3 * 45_000
+
+
+@pytest.mark.parametrize("radius", [0.0, 1.0, 3.0])
+def test_a_radius_finds_targets_across_cell_borders(spark, radius):
+    random = np.random.default_rng(8)
+    sources, targets = (
+        Positions(random.integers(0, 2, n), random.integers(-5, 5, (n, 3)) * 1.0, np.zeros(n))
+        for n in (500, 100)
+    )
+    frames = frame(spark, sources, "s"), frame(spark, targets, "t")
+    wanted = dict.fromkeys(range(500), (None, None))
+    for source, squared, target in reversed(all_pairs(sources._replace(owner=None), targets)):
+        if squared <= radius**2:
+            wanted[source] = (target, np.sqrt(squared))
+    found = nearest_within(*frames, "s", "t", ["g"], radius).collect()
+    assert sorted((row.s, (row.t, row.distance_nm)) for row in found) == list(wanted.items())
