@@ -68,7 +68,10 @@ class BoxIndex:
     def overlaps(self) -> DataFrame:
         """Each pair of boxes that share volume, once. One box's columns start with `other_`."""
         own_and_coarser = f"posexplode({_fitting(self.sides)}) AS (_coarser, _side)"
-        probes = _touched_cells(self.boxes.selectExpr("*", own_and_coarser))
+        # Few boxes can make many pairs, so they are spread out whatever their size on disk.
+        n_tasks = self.boxes.sparkSession.sparkContext.defaultParallelism
+        spread = self.boxes.repartition(n_tasks, "box_id")
+        probes = _touched_cells(spread.selectExpr("*", own_and_coarser))
         probes = probes.withColumnsRenamed({name: f"other_{name}" for name in self.boxes.columns})
         # Boxes on one grid find each other twice, and a pair can meet in several cells. It counts
         # in the cell that holds the lower corner of its intersection.

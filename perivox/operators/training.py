@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from perivox.operators.ranking import top_k
 from perivox.operators.scoring import with_class_scores
+from perivox.operators.skew import Lookup
 from perivox.scratch import materialise
 from perivox.sources.models import Classifier, Layer
 
@@ -18,7 +19,8 @@ def hand_labelled(points: DataFrame, annotations: DataFrame, labels: Sequence[st
     """The points whose latest annotation is one of `labels`, with that as `hand_label`."""
     order = [F.desc("labelled_at"), F.desc("annotation_id")]
     latest = top_k(annotations, ["point_id"], order, 1).where(F.col("label").isin(*labels))
-    return points.join(latest.selectExpr("point_id", "label AS hand_label"), "point_id")
+    known = Lookup.computed(latest.selectExpr("point_id", "label AS hand_label"))
+    return known.join(points, ["point_id"])
 
 
 def fit_classifier(

@@ -1,7 +1,8 @@
 """Entry points that run the box job and store its results.
 
 Each takes `out_dir`, the store's folder. Without one it writes to a new folder in the session's
-checkpoint folder.
+checkpoint folder. A run replaces everything stored for its boxes, so that a box's outputs always
+belong together.
 """
 
 import json
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 from perivox.concurrency import concurrently
 from perivox.functions.geometry import BOUNDS
 from perivox.functions.labels import posterior_columns
-from perivox.functions.numbers import uniform
 from perivox.operators import faults
 from perivox.operators.node_labels import NODE_COLUMNS
 from perivox.operators.scoring import with_predictions
@@ -51,6 +51,8 @@ def store_boxes(
 
     `rejects` gives the input rows to set aside with the run. The job is spent afterwards.
     """
+    if not set(outputs) <= set(ALL_OUTPUTS):
+        raise ValueError(f"outputs must be among {ALL_OUTPUTS}, not {outputs}")
     made_with = {"model_name": job.settings.model_name, "settings": _described(job.settings)}
     with scratch_scope():
         # This refuses a bad model before anything is written.
@@ -78,21 +80,43 @@ def _write_outputs(job: BoxJob, run: Commit, outputs: Sequence[str]) -> None:
         write_review(run, summary, job.boxes, job.labels, job.settings)
 
 
-def unusable_input(tables: Tables) -> DataFrame:
-    """The boxes, targets, points and nodes that the job passes over, each with a reason."""
+def store_in_waves(
+    tables: Tables, boxes: DataFrame, store: BoxStore, outputs: Sequence[str], waves: int
+) -> None:
+    """Store boxes in up to `waves` commits, so that a stop loses only the wave in progress.
+
+    A wave is a slab of the volume, and reads only the input within its own boxes' envelope.
+    """
+    start = "nanvl(coalesce(x_min, 0), 0)"
+    cuts = []
+    if waves > 1:
+        shares = [wave / waves for wave in range(1, waves)]
+        cuts = boxes.selectExpr(f"{start} AS start").approxQuantile("start", shares, 0.001)
+    wave_of_box = sum(((F.expr(start) > cut).cast("int") for cut in set(cuts)), F.lit(0))
+    for wave in range(len(set(cuts)) + 1):
+        rejects = partial(unusable_input, tables, outputs) if wave == 0 else None
+        store_boxes(BoxJob(tables, boxes.where(wave_of_box == wave)), store, outputs, rejects)
+
+
+def unusable_input(tables: Tables, outputs: Sequence[str]) -> DataFrame:
+    """The boxes, targets and nodes that the job passes over, and the points if it stores any."""
     boxes = tables.read("boxes")
-    return faults.combined(
+    found = [
         faults.unusable_boxes(boxes),
         faults.thin_boxes(boxes, tables.settings.voxel_nm),
         faults.unusable_targets(tables.read("box_targets"), boxes),
-        faults.unusable_points(tables.points(), tables.settings.embedding_width),
         faults.unusable_nodes(tables.node_rows()),
-    )
+    ]
+    if POINTS in outputs:
+        found.append(faults.unusable_points(tables.points(), tables.settings.embedding_width))
+    return faults.combined(*found)
 
 
-def run_all_boxes(tables: Tables, out_dir: str | None, outputs: Sequence[str]) -> BoxStore:
+def run_all_boxes(
+    tables: Tables, out_dir: str | None, outputs: Sequence[str], waves: int = 1
+) -> BoxStore:
     store = BoxStore(tables.spark, output_folder(tables.spark, out_dir))
-    store_boxes(BoxJob(tables), store, outputs, partial(unusable_input, tables))
+    store_in_waves(tables, tables.read("boxes"), store, outputs, waves)
     return store
 
 
@@ -127,12 +151,19 @@ def review_package(
 
 
 def batch_run(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    waves: int = 1,
 ) -> DataFrame:
-    """Store points, nodes, summaries and review files for every box, and count what is stored."""
+    """Store points, nodes, summaries and review files for every box, and count what is stored.
+
+    Boxes are committed in `waves`. After a stop, `resume_run` goes on from the last finished one.
+    """
     tables = Tables(spark, data_dir, settings)
     tables.check_schemas(JOB_INPUTS)
-    report = store_report(run_all_boxes(tables, out_dir, ALL_OUTPUTS), ALL_OUTPUTS)
+    report = store_report(run_all_boxes(tables, out_dir, ALL_OUTPUTS, waves), ALL_OUTPUTS)
     return report.join(tables.read("boxes"), "box_id", "left_semi").drop("finished_in")
 
 
@@ -144,21 +175,12 @@ def resume_run(
     outputs: Sequence[str] = ALL_OUTPUTS,
     waves: int = 1,
 ) -> DataFrame:
-    """Run the boxes that a store lacks, leaving finished ones alone, and count what is stored.
-
-    Boxes are committed in `waves`. More waves lose less work to a stop, but each reads the input.
-    """
+    """Run the boxes that a store lacks, leaving finished ones alone, and count what is stored."""
     tables, store = Tables(spark, data_dir, settings), BoxStore(spark, out_dir)
     with scratch_scope():
-        wave_of_box = F.floor(uniform("wave", 0, ["box_id"]) * waves)
         waiting = materialise(unfinished_boxes(BoxJob(tables), store, outputs))
-        for wave in range(waves):
-            boxes = waiting.where(wave_of_box == wave)
-            if not boxes.isEmpty():
-                rejects = partial(unusable_input, tables) if store.is_empty() else None
-                store_boxes(BoxJob(tables, boxes), store, outputs, rejects)
-    if store.is_empty():
-        store_boxes(BoxJob(tables), store, outputs)
+        if store.is_empty() or not waiting.isEmpty():
+            store_in_waves(tables, waiting, store, outputs, waves)
     return store_report(store, outputs).join(tables.read("boxes"), "box_id", "left_semi")
 
 
@@ -209,7 +231,7 @@ def trial_run(
         box_id = boxes.agg(F.min("box_id")).first()[0]
     is_chosen = F.col("box_id") == F.lit(box_id)
     targets = tables.read("box_targets").where(is_chosen).orderBy("line_no").limit(target_limit)
-    # A trial has its own store, so that its partial box can never pass for a finished one.
+    # A trial has its own store, so that its partial box never replaces a whole one.
     store = BoxStore(spark, f"{output_folder(spark, out_dir)}/trial")
     store_boxes(BoxJob(tables, boxes.where(is_chosen), targets), store, [POINTS, NODES])
     return store.read(NODES).where(is_chosen)

@@ -128,16 +128,18 @@ def embedding_version_drift(
     new_version: int = NEW_VERSION,
 ) -> DataFrame:
     """Per object, how far embeddings and classes move from the pinned version to a newer one."""
-    site = ["root_id", *AXES]
-    model = Tables(spark, data_dir, settings).classifier()
+    older = Tables(spark, data_dir, settings)
+    newer = Tables(spark, data_dir, replace(settings, embedding_version=new_version))
+    model, site = older.classifier(), [*AXES, "root_id"]
 
-    def one_per_site(version: int, name: str) -> DataFrame:
-        tables = Tables(spark, data_dir, replace(settings, embedding_version=version))
-        first = top_k(tables.embedded_points().where(has_position()), site, ["point_id"], 1)
+    def one_per_site(points: DataFrame, name: str) -> DataFrame:
+        first = top_k(points.where(has_position()), site, ["point_id"], 1)
         return first.select(*site, F.col("embedding").alias(name))
 
-    old, new = one_per_site(settings.embedding_version, "old"), one_per_site(new_version, "new")
-    pairs = old.join(new.hint("merge"), site)
+    # Usually few objects were embedded again, and the others' embeddings need not be shuffled.
+    redone = newer.points().select("root_id").distinct()
+    old = one_per_site(lookup_join(older.embedded_points(), redone, ["root_id"]), "old")
+    pairs = old.join(one_per_site(newer.embedded_points(), "new").hint("merge"), site)
     for side in ("old", "new"):
         pairs = with_label(pairs, model, f"{side}_label", vector=side)
     return (

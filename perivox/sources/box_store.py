@@ -6,10 +6,9 @@ box's current rows are those of the newest run that lists it, which may be none
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
-from perivox.operators.ranking import top_k
 from perivox.operators.skew import lookup_join
 from perivox.sources.commits import Commit, CommitLog
 
@@ -50,20 +49,39 @@ class BoxStore:
 
     def ledger(self) -> DataFrame:
         """The newest ledger row of each finished box."""
-        return top_k(self.log.read(LEDGER), ["box_id"], [F.desc("commit")], 1)
+        return self._entries().where("is_current").drop("is_current")
 
     def read(self, output: str, reader: DataFrameReader | None = None) -> DataFrame:
-        """The current rows of an output, which is Parquet unless a `reader` says otherwise."""
-        rows = self.log.read(output, reader=reader)
-        if reader is not None:
-            rows = rows.withColumn("box_id", F.col("box_id").cast("bigint"))
-        columns = [f"`{name}`" for name in rows.columns if name != "commit"]
-        if len(self.log.names()) > 1:
-            current = self.ledger().select("box_id", "commit")
-            rows = lookup_join(rows, current, ["box_id", "commit"], "left_semi")
-        return rows.select(*columns)
+        """The current rows of an output, which is Parquet unless a `reader` says otherwise.
+
+        Runs that are wholly replaced are not read, and only a partly replaced one calls for a join.
+        """
+        runs = self.log.names(output)
+        if len(self.log.names()) <= 1:
+            return self._rows(output, runs, reader).drop("commit")
+        in_use = [run for run in self._tallies() if run.n_current and run.commit in runs]
+        if not in_use:
+            return self._rows(output, runs[-1:], reader).drop("commit").where("false")
+        rows = current = self._rows(output, sorted(run.commit for run in in_use), reader)
+        if any(run.n_replaced for run in in_use):
+            listed = self.ledger().select("box_id", "commit")
+            current = lookup_join(rows, listed, ["box_id", "commit"], "left_semi")
+        return current.select(*[f"`{name}`" for name in rows.columns if name != "commit"])
 
     def superseded_runs(self) -> list[str]:
         """The runs that no box uses any more, whose folders an administrator may delete."""
-        in_use = {row.commit for row in self.ledger().select("commit").distinct().collect()}
+        in_use = {run.commit for run in self._tallies() if run.n_current}
         return [name for name in self.log.names(LEDGER) if name not in in_use]
+
+    def _rows(self, output: str, runs: list[str], reader: DataFrameReader | None) -> DataFrame:
+        rows = self.log.read(output, runs, reader)
+        return rows.withColumn("box_id", F.col("box_id").cast("bigint"))
+
+    def _entries(self) -> DataFrame:
+        is_current = F.expr("row_number() OVER (PARTITION BY box_id ORDER BY commit DESC) = 1")
+        return self.log.read(LEDGER).withColumn("is_current", is_current)
+
+    def _tallies(self) -> list[Row]:
+        """For each run, how many of its boxes are current and how many have been replaced."""
+        counts = ["count_if(is_current) AS n_current", "count_if(NOT is_current) AS n_replaced"]
+        return self._entries().groupBy("commit").agg(*map(F.expr, counts)).collect()

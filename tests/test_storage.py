@@ -39,6 +39,10 @@ def test_a_run_replaces_its_own_boxes_even_with_nothing(spark, tmp_path):
     assert store.superseded_runs() == []
     run((1, 2), (1, "c"))
     assert store.superseded_runs() == [first]
+    assert contents(store.read("out")) == [(1, "c"), (2, "b")]
+    assert not any(first in file for file in store.read("out").inputFiles())
+    store.finish(store.begin(), spark.range(1, 4).toDF("box_id"), ["something else"])
+    assert contents(store.read("out")) == []
 
 
 def test_an_unfinished_run_is_invisible(spark, tmp_path):
