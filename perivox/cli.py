@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from perivox import plans, streaming
 from perivox.settings import Settings
+from perivox.sources.commits import NothingStored
 from perivox.sources.models import ModelError
 from perivox.sources.tables import SchemaError
 
@@ -62,7 +63,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"perivox {job.__name__}").getOrCreate()
     try:
         result = job(spark, **options)
-    except (ModelError, SchemaError, FileExistsError) as refusal:
+    except (ModelError, SchemaError, NothingStored, FileExistsError) as refusal:
         parser.exit(2, f"perivox: {refusal}\n")
     if save_to:
         result.write.parquet(save_to)

@@ -23,6 +23,13 @@ class Positions(NamedTuple):
     def take(self, rows: np.ndarray) -> "Positions":
         return Positions(*(None if values is None else values[rows] for values in self))
 
+    def first_of_equals(self, ids: np.ndarray, k: int) -> np.ndarray:
+        """In order of tree, the numbers of the `k` rows with least `ids` among any equal rows."""
+        keys = [values for values in (self.owner, *self.xyz.T, self.tree) if values is not None]
+        order = np.lexsort((ids, *keys))
+        differs = np.any([key[order[k:]] != key[order[:-k]] for key in keys], axis=0)
+        return np.concatenate([order[:k], order[k:][differs]])
+
 
 class Pairs(NamedTuple):
     """Row numbers of probes and members, and the squared distance between them."""

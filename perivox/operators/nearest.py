@@ -44,12 +44,15 @@ def nearest_join(
     brought = [name for name in targets.columns if name not in source_columns]
     tiling = plan_tiles(targets, [target_id], by, reach, sources, [source_id])
     if tiling.has_piles:
+        # Small piles are thinned inside their task. Large ones must not get there.
         targets = _without_surplus_copies(targets, target_id, [*by, *AXES], k, apart)
 
     def match(block: Block) -> Iterator[pa.Table]:
-        forest = KdForest(reach.positions(block.members, block.member_groups))
+        members = reach.positions(block.members, block.member_groups)
         probes = reach.positions(block.visitors, block.visitor_groups)
-        pairs = forest.nearest(probes, k, block.members[target_id].to_numpy())
+        ids = block.members[target_id].to_numpy()
+        candidates = members.first_of_equals(ids, k)
+        pairs = KdForest(members.take(candidates)).nearest(probes, k, ids[candidates])
         unmatched = np.flatnonzero(np.bincount(pairs.probe, minlength=len(probes.tree)) == 0)
         source_rows = np.concatenate([pairs.probe, unmatched])
         missing = np.arange(len(source_rows)) >= len(pairs.probe)
@@ -59,7 +62,7 @@ def nearest_join(
 
         columns = [
             *block.visitors.select(source_columns).take(source_rows).columns,
-            *block.members.select(brought).take(padded(pairs.member)).columns,
+            *block.members.select(brought).take(padded(candidates[pairs.member])).columns,
             padded(np.sqrt(pairs.squared)),
             padded(places_in_runs(pairs.probe).astype(np.int32) + 1),
         ]

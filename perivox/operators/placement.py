@@ -43,9 +43,9 @@ class BoxIndex:
 
     def __init__(self, boxes: DataFrame):
         self.boxes = boxes
-        ends = [*map(F.min, LOWER), *map(F.max, UPPER)]
-        sizes = boxes.groupBy(F.expr(_LEVEL)).agg(F.count("*"), *ends).collect() or [[0] * 8]
-        levels, counts, *ends = zip(*sizes)
+        extremes = [*map(F.min, LOWER), *map(F.max, UPPER)]
+        per_level = boxes.groupBy(F.expr(_LEVEL)).agg(F.count("*"), *extremes)
+        levels, counts, *ends = zip(*per_level.collect() or [[0] * len(per_level.columns)])
         self._envelope = list(zip(AXES, map(min, ends[:3]), map(max, ends[3:])))
 
         grids = _choose_grids(dict(sorted(zip(levels, counts))))
@@ -57,7 +57,8 @@ class BoxIndex:
 
     def nearby(self, rows: DataFrame) -> DataFrame:
         """The rows within the boxes' common envelope. This filter reaches the scan."""
-        ranges = [f"{a} >= {low}D AND {a} < {high}D" for a, low, high in self._envelope]
+        # Parquet filters rank -0 below 0, so the lower end has a margin.
+        ranges = [f"{a} >= {low - 0.5}D AND {a} < {high}D" for a, low, high in self._envelope]
         return rows.where(" AND ".join(ranges))
 
     def place(self, rows: DataFrame) -> DataFrame:
