@@ -98,8 +98,8 @@ class TargetIndex:
         self._index, self.targets = concurrently(
             boxes.sparkSession, lambda: BoxIndex(boxes), lambda: Lookup.measured(targets)
         )
-        self.is_broadcast = self._index.cells.is_small and self.targets.is_small
-        if not self.is_broadcast:
+        self._is_broadcast = self._index.cells.is_small and self.targets.is_small
+        if not self._is_broadcast:
             n_boxes = targets.groupBy("root_id").agg(F.count("*").alias("_n_boxes"))
             self._crowded = commonest(n_boxes.where(f"_n_boxes > {FEW_BOXES}"), "_n_boxes")
             pairs = Lookup.measured(boxes).join(targets.distinct(), ["box_id"])
@@ -111,7 +111,7 @@ class TargetIndex:
 
     def place(self, rows: DataFrame) -> DataFrame:
         """One row per such box and row: `box_id`, then the columns of `rows`."""
-        if self.is_broadcast:
+        if self._is_broadcast:
             found = self.targets.join(self._index.place(rows), ["box_id", "root_id"], "left_semi")
         else:
             probes = _probing(self._with_sides(self.nearby(rows)), "_sides").drop("_sides")

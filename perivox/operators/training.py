@@ -45,7 +45,7 @@ def fit_temperature(
     """The divisor of the model's scores with the least log loss, and the losses before and after.
 
     The loss has a single valley, so each pass tries a grid of temperatures and the next pass
-    looks only between the neighbours of the best one.
+    looks only between the neighbours of the best one. Four passes fix about six digits.
     """
     scored = with_class_scores(examples, model).select(
         "scores", F.array_max("scores").alias("top"), _class_number(model.labels).alias("truth")
@@ -59,7 +59,7 @@ def fit_temperature(
         )
     )
     loss = F.expr(f"avg(ln({' + '.join(f'exp({name} / t)' for name in names)}) - true_gap / t)")
-    for _ in range(3):
+    for _ in range(4):
         grid = np.geomspace(coldest, hottest, 65).tolist()
         tried = F.expr(f"explode(array({', '.join(f'{t}D' for t in {1.0, *grid})}))")
         losses = dict(gaps.withColumn("t", tried).groupBy("t").agg(loss).collect())

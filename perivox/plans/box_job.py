@@ -82,9 +82,8 @@ class BoxJob:
 
     @cached_property
     def nodes(self) -> DataFrame:
-        """The nodes of each box's targets that lie inside it."""
-        placed = self.index.place(self.tables.node_rows().distinct())
-        return placed if self.index.is_broadcast else materialise(placed)
+        """The placed nodes, computed once for the several steps that read them."""
+        return materialise(self.placed_nodes())
 
     def prepare(self) -> None:
         """Load the model and place the nodes, unless that is done already."""
@@ -103,7 +102,11 @@ class BoxJob:
             f"md5(to_json(struct(box_name, {bounds}, n_targets, roots))) AS fingerprint",
         )
 
-    def points(self) -> DataFrame:
+    def placed_nodes(self) -> DataFrame:
+        """The nodes of each box's targets that lie inside it."""
+        return self.index.place(self.tables.node_rows().distinct())
+
+    def placed_points(self) -> DataFrame:
         """The usable points of each box's targets that lie inside it."""
         return self.index.place(self.tables.embedded_points())
 

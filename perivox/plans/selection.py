@@ -14,9 +14,8 @@ from perivox.functions.geometry import (
 )
 from perivox.functions.numbers import total
 from perivox.operators.placement import BoxIndex, usable_boxes
-from perivox.operators.skew import lookup_join
+from perivox.operators.skew import Lookup
 from perivox.plans.box_job import ROOT_KEY, BoxJob, target_pairs
-from perivox.scratch import materialise
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.tables import Tables
 
@@ -40,32 +39,34 @@ def snap_bounds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def points_in_box(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The embeddings of each box's target objects that lie inside the box."""
-    return BoxJob.over(spark, data_dir, settings).points()
+    return BoxJob.over(spark, data_dir, settings).placed_points()
 
 
 def nodes_in_box(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The nodes of each box's target objects, marked where the object also has points there."""
     job = BoxJob.over(spark, data_dir, settings)
-    found = materialise(job.points().select(*ROOT_KEY, F.lit(True).alias("root_found")).distinct())
-    marked = lookup_join(job.nodes, found, ROOT_KEY, "left").fillna({"root_found": False})
-    return marked.select(*job.nodes.columns, "root_found")
+    found = job.placed_points().selectExpr(*ROOT_KEY, "true AS root_found").distinct()
+    nodes = job.placed_nodes()
+    marked = Lookup.computed(found).join(nodes, ROOT_KEY, "left").fillna({"root_found": False})
+    return marked.select(*nodes.columns, "root_found")
 
 
 def root_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The volume, nodes and points that each object with both nodes and points has in each box."""
     job = BoxJob.over(spark, data_dir, settings)
-    nodes = job.nodes.groupBy(*ROOT_KEY).agg(
+    nodes = job.placed_nodes().groupBy(*ROOT_KEY).agg(
         total("size_nm3").alias("approx_size_in_box"), F.count("*").alias("n_level2_ids")
     )
-    return nodes.join(job.points().groupBy(*ROOT_KEY).agg(F.count("*").alias("n_points")), ROOT_KEY)
+    points = job.placed_points().groupBy(*ROOT_KEY).agg(F.count("*").alias("n_points"))
+    return nodes.join(points, ROOT_KEY)
 
 
 def target_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many of each box's targets were found in it, and how many of those have no node."""
     job = BoxJob.over(spark, data_dir, settings)
-    with_nodes = job.nodes.select(*ROOT_KEY, F.lit(True).alias("has_nodes")).distinct()
+    with_nodes = job.placed_nodes().select(*ROOT_KEY, F.lit(True).alias("has_nodes")).distinct()
     found = (
-        job.points()
+        job.placed_points()
         .select(*ROOT_KEY)
         .distinct()
         .join(with_nodes, ROOT_KEY, "left")

@@ -62,18 +62,18 @@ def limit_targets(spark: SparkSession, data_dir: str, target_limit: int = 50) ->
 
 def found_roots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The target roots that have a usable point in each box."""
-    return BoxJob.over(spark, data_dir, settings).points().select(*ROOT_KEY).distinct()
+    return BoxJob.over(spark, data_dir, settings).placed_points().select(*ROOT_KEY).distinct()
 
 
 def found_nodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The nodes in each box that belong to a root found there."""
     job = BoxJob.over(spark, data_dir, settings)
-    return job.found_nodes(job.points())
+    return job.found_nodes(job.placed_points())
 
 
 def point_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The points in each box with one column per embedding value, for use in other tools."""
-    points = BoxJob.over(spark, data_dir, settings).points()
+    points = BoxJob.over(spark, data_dir, settings).placed_points()
     return points.select("*", *widened("embedding", settings.embedding_width)).drop("embedding")
 
 
@@ -104,7 +104,7 @@ def predict_label(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def box_predictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The posteriors and class of the points in each box, before any matching."""
     job = BoxJob.over(spark, data_dir, settings)
-    return with_predictions(job.points(), job.model).drop("embedding", *AXES)
+    return with_predictions(job.placed_points(), job.model).drop("embedding", *AXES)
 
 
 def kept_points(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
