@@ -22,14 +22,14 @@ from perivox.operators.tiles import TILE, WHOLE, Reach, Tiling, plan_tiles
 from perivox.scratch import materialise, materialise_measuring
 
 
-def count_contacts(rows: DataFrame, owner: str, radius: float, by: Sequence[str] = ()) -> DataFrame:
+def count_contacts(rows: DataFrame, owner: str, radius: float) -> DataFrame:
     """For each two owners, `n_contacts` and `min_distance_nm` of their rows within the radius.
 
     The smaller of the two owner ids is in `low` and the larger in `high`.
     """
-    site, reach = [*by, owner, *AXES], Reach(radius=radius, owner=owner)
+    site, reach = [owner, *AXES], Reach(radius=radius, owner=owner)
     sites = rows.groupBy(*site).count()
-    tiling = plan_tiles(sites, site, by, reach)
+    tiling = plan_tiles(sites, site, by=[], reach=reach)
 
     def touch(block: Block) -> Iterator[pa.Table]:
         members = reach.positions(block.members, block.member_groups)
@@ -44,7 +44,7 @@ def count_contacts(rows: DataFrame, owner: str, radius: float, by: Sequence[str]
 
     schema = ["low bigint", "high bigint", "n_sum bigint", "squared_min double"]
     return (
-        map_blocks(tiling.settle(sites), tiling.send(sites, site), [*by, TILE], touch, schema)
+        map_blocks(tiling.settle(sites), tiling.send(sites, site), [TILE], touch, schema)
         .groupBy("low", "high")
         .agg(
             F.sum("n_sum").alias("n_contacts"),
@@ -65,6 +65,7 @@ def with_patch(rows: DataFrame, row_id: str, by: Sequence[str], radius: float) -
         yield block.members.drop("patch_id").append_column("patch_id", pa.array(patch))
 
     def find_seams(block: Block) -> Iterator[pa.Table]:
+        """Pairs of pieces that turn out to be one patch once sites from other tiles are added."""
         groups = np.concatenate([block.member_groups, block.visitor_groups])
         both = reach.positions(pa.concat_tables([block.members, block.visitors]), groups)
         both = both.take(np.argsort(groups)[np.count_nonzero(groups < 0) :])
