@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from perivox.operators.skew import Lookup, size_in_bytes
-from perivox.scratch import materialise_measuring
+from perivox.scratch import Passes, materialise_measuring
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -13,10 +13,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     The least ids themselves are left out. This alternates the large-star and small-star steps of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
-    graph = Lookup.computed(links.distinct())
+    passes = Passes()
+    with passes.next():
+        graph = Lookup.computed(links.distinct())
     while not _are_stars(graph.table):
-        graph = _relinked(graph, "low", "coalesce(least, low) AS low", "high")
-        graph = _relinked(graph, "high", "least AS low", "if(low = least, high, low) AS high")
+        with passes.next():
+            graph = _relinked(graph, "low", "coalesce(least, low) AS low", "high")
+        with passes.next():
+            graph = _relinked(graph, "high", "least AS low", "if(low = least, high, low) AS high")
     return graph.table.selectExpr("high AS id", "low AS component")
 
 
@@ -45,11 +49,12 @@ def reachable_ends(links: DataFrame) -> DataFrame:
     paths = Lookup.measured(onward).join(links, ["stop"], "left").selectExpr(
         "start", "stop", "coalesce(is_end, true) AS is_end", "1 AS steps"
     )
-    n_ended_before = 0
+    n_ended_before, passes = 0, Passes()
     while True:
-        paths, (n_paths, n_ended, n_bytes) = materialise_measuring(
-            paths, "count(1)", "count_if(is_end)", size_in_bytes(paths)
-        )
+        with passes.next():
+            paths, (n_paths, n_ended, n_bytes) = materialise_measuring(
+                paths, "count(1)", "count_if(is_end)", size_in_bytes(paths)
+            )
         ended = paths.where("is_end")
         if n_ended in (n_paths, n_ended_before):
             return ended.drop("is_end")

@@ -5,7 +5,7 @@ A written table outlives lost executors, cuts the plan, and lets later steps rea
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -48,10 +48,14 @@ def scratch_path(spark: SparkSession) -> str:
 
 def materialise(frame: DataFrame) -> DataFrame:
     """Compute `frame` once and return it as a scratch table."""
-    path = scratch_path(frame.sparkSession)
-    # Building dictionaries costs more than it saves on a table that is read only a few times.
-    frame.write.option("parquet.enable.dictionary", False).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _written(frame, scratch_path(frame.sparkSession))
+
+
+def materialise_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialise` what `compute` returns, and free the tables that it made on the way."""
+    path = scratch_path(spark)
+    with scratch_scope():
+        return _written(compute(), path)
 
 
 def materialise_measuring(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
@@ -76,5 +80,33 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+class Passes:
+    """The scratch tables of a loop in which each pass reads only those of the pass before."""
+
+    def __init__(self) -> None:
+        self._previous: list[OwnFolder] = []
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Run one pass, and then free the tables of the one before."""
+        enclosing, made = _scoped_folders.get(), []
+        token = _scoped_folders.set(made)
+        try:
+            yield
+        finally:
+            _scoped_folders.reset(token)
+            if enclosing is not None:
+                enclosing.extend(made)
+        for folder in self._previous:
+            folder.remove()
+        self._previous = made
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
+    # Building dictionaries costs more than it saves on a table that is read only a few times.
+    frame.write.option("parquet.enable.dictionary", False).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def _fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/perivox-{purpose}-{uuid.uuid4().hex}"
