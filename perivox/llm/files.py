@@ -1,0 +1,58 @@
+"""Binary files that executors write and read in a folder they all share."""
+
+import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import groupby
+from typing import TypeVar
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
+
+from perivox.sources.filesystem import Location
+
+Item = TypeVar("Item")
+
+
+def empty_folder(spark: SparkSession, folder: str) -> str:
+    """Make the folder and return its URI. One that already holds something is refused."""
+    location = Location(spark, folder)
+    if location.has_children():
+        raise FileExistsError(f"{folder} is not empty")
+    location.make_folder()
+    return location.uri
+
+
+@contextmanager
+def new_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
+    """A stream to a file that gets its name only when complete, so a task may be lost or rerun."""
+    system, folder = _resolved(folder_uri)
+    hidden = f"{folder}/.{uuid.uuid4().hex}"
+    with system.open_output_stream(hidden, compression=None, buffer_size=1 << 20) as stream:
+        yield stream
+    system.move(hidden, f"{folder}/{name}")
+
+
+def open_file(uri: str) -> pa.NativeFile:
+    system, path = _resolved(uri)
+    return system.open_input_file(path)
+
+
+def in_parts(sized: Iterable[tuple[int, Item]], part_size: int) -> Iterator[Iterator[Item]]:
+    """Consecutive runs of the items, each ending with the one that takes it to `part_size`."""
+
+    def numbered() -> Iterator[tuple[int, Item]]:
+        number, filled = 0, 0
+        for size, item in sized:
+            yield number, item
+            filled += size
+            if filled >= part_size:
+                number, filled = number + 1, 0
+
+    for _, part in groupby(numbered(), lambda entry: entry[0]):
+        yield (item for _, item in part)
+
+
+def _resolved(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
