@@ -11,6 +11,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from perivox.llm.corpus import once
+
 N_BLOCKS, BLOCK_BITS = 4, 16
 
 # One block of a fingerprint, tagged with its number and the size of the window.
@@ -25,25 +27,24 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int) ->
     begin together share their counting, as each size goes on from the one before.
     """
     carried = [name for name in texts.columns if name != "words"]
-    longest = f"""transform(array(transform(words, word -> xxhash64(word))), hashes ->
-        transform(sequence(0, size(hashes), {stride}), at -> slice(hashes, at + 1, {max(sizes)})))"""
-    rows = texts.selectExpr(*carried, f"posexplode({longest}[0]) AS (step, hashes)")
-    carried = [*carried, "step", "hashes"]
+    rows = (
+        texts.select(*carried, once(F.transform("words", lambda it: F.xxhash64(it))).alias("hashes"))
+        # Generated code hands the array on by reference, so this does not copy it for each window.
+        .selectExpr("*", f"explode(sequence(0, size(hashes), {stride})) AS first")
+        .selectExpr(*carried, "first", f"slice(hashes, first + 1, {max(sizes)}) AS hashes")
+    )
+    carried = [*carried, "first", "hashes"]
     rows = rows.selectExpr(*carried, f"{_hash_at(0)} AS count0")
     counted, finished = 1, []
     for size in sorted(sizes):
         while counted < size:
             rows = rows.selectExpr(*carried, *finished, *_with_two_more(counted))
             counted += 2
-        # A generator ends the generated method here. One for all sizes is too long for the JIT.
-        rows = rows.selectExpr(f"inline(array(struct(*, {_majority(size)} AS majority{size})))")
+        rows = rows.selectExpr("*", f"{_majority(size)} AS majority{size}")
         finished.append(f"majority{size}")
     by_size = ", ".join(f"struct({size} AS size, majority{size} AS fingerprint)" for size in sizes)
-    return (
-        rows.selectExpr(*carried, f"inline(array({by_size}))")
-        .where("size <= size(hashes)")
-        .selectExpr(*carried[:-2], f"step * {stride} AS first", "size", "fingerprint")
-    )
+    windows = rows.selectExpr(*carried, f"inline(array({by_size}))")
+    return windows.where("size <= size(hashes)").drop("hashes")
 
 
 def entries_per_fingerprint(radius: int) -> int:
