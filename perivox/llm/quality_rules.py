@@ -22,10 +22,17 @@ from perivox.llm.decision_list import Rule, first_match, learn_rules
 WORD = r"[^\x20\x09-\x0D]+"
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
 
-# Each three-word window with its position, sorted so that equal windows are neighbours.
-_WINDOWS = """sort_array(transform(
+# Each three-word window as one number, with a hash in its upper half and its position in the lower.
+_HASHED = """sort_array(transform(
     slice(words, 1, greatest(size(words) - 2, 0)),
-    (word, at) -> struct(concat_ws(' ', word, words[at + 1], words[at + 2]) AS words, at AS at)))"""
+    (word, at) -> shiftleft(xxhash64(word, words[at + 1], words[at + 2]), 32) + at))"""
+# The windows that share their hash, spelt out and sorted, so that equal ones are neighbours.
+_WINDOWS = """sort_array(transform(
+    transform(
+        filter(hashed, (it, at) ->
+            it >> 32 = get(hashed, at - 1) >> 32 OR it >> 32 = get(hashed, at + 1) >> 32),
+        it -> int(it & 2147483647)),
+    at -> struct(concat_ws(' ', words[at], words[at + 1], words[at + 2]) AS words, at AS at)))"""
 
 COUNTS = {
     "n_words": "size(words)",
@@ -95,6 +102,7 @@ def _with_statistics(texts: DataFrame) -> DataFrame:
     return (
         texts.withColumn("lines", once(lines))
         .withColumn("words", once(F.regexp_extract_all("text", F.lit(WORD), 0)))
+        .withColumn("hashed", once(F.expr(_HASHED)))
         .withColumn("windows", once(F.expr(_WINDOWS)))
         .select(*carried, F.inline(F.array(F.struct(*counts))))
         .selectExpr("*", *ratios, f"{BASE_FAILED} AS base_failed")
