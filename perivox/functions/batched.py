@@ -2,21 +2,17 @@
 
 Spark feeds a Python worker until its socket is full, so a worker that answers batch by batch soon
 waits to write while its own receive buffer is full too. Some Linux kernels never recover from that
-state on loopback TCP, and the task hangs. Holding results back avoids it on any session.
+state on loopback TCP, and the task hangs. Holding back either the results or the input avoids it on
+any session. What a task holds is bounded by its partition: a file split, or a share of a shuffle
+that the caller sizes by its rows.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A task whose results outgrow this hands them over early, so its memory stays bounded.
-HELD_BYTES = 256 << 20
-
-Result = TypeVar("Result", pa.Array, pa.RecordBatch)
-
 
 def batch_udf(return_type: str) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
     """Turn a function of Arrow arrays into a function of columns."""
@@ -24,7 +20,7 @@ def batch_udf(return_type: str) -> Callable[[Callable[..., pa.Array]], Callable[
     def decorate(function: Callable[..., pa.Array]) -> Callable[..., Column]:
         def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             arguments = (batch if isinstance(batch, tuple) else (batch,) for batch in batches)
-            return held_back(function(*arrays) for arrays in arguments)
+            yield from [function(*arrays) for arrays in arguments]
 
         run.__name__ = function.__name__
         return F.arrow_udf(run, return_type)
@@ -37,15 +33,20 @@ def map_batches(
     function: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
     schema: str,
 ) -> DataFrame:
-    return rows.mapInArrow(lambda batches: held_back(function(batches)), schema)
-
-
-def held_back(results: Iterable[Result], limit: int = HELD_BYTES) -> Iterator[Result]:
-    held, n_bytes = [], 0
-    for result in results:
-        held.append(result)
-        n_bytes += result.get_total_buffer_size()
-        if n_bytes > limit:
-            yield from held
-            held, n_bytes = [], 0
-    yield from held
+    """Stream each partition through `function`, and hold back its results."""
+    return rows.mapInArrow(lambda batches: iter(list(function(batches))), schema)
+
+
+def map_entries(
+    entries: DataFrame, function: Callable[..., Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Call `function` with the fields of each row of a work list, and stream its results.
+
+    This is for small rows, such as file names, that each give results of any size.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entry in [entry for batch in batches for entry in batch.to_pylist()]:
+            yield from function(**entry)
+
+    return entries.mapInArrow(run, schema)

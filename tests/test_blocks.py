@@ -1,12 +1,13 @@
 """Every visitor meets all members of its group exactly once."""
 
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from perivox.functions.batched import held_back
+from perivox.functions.batched import map_batches, map_entries
 from perivox.operators.blocks import as_block, map_blocks
 
 COUNTS = ["id bigint", "n bigint"]
@@ -55,12 +56,13 @@ def test_groups_that_share_a_hash_stay_apart():
     assert visited == {"a": 0, "b": 1, "c": -1}
 
 
-def test_results_wait_for_the_end_of_the_input_unless_they_grow_too_large():
-    def first_result_after(limit):
-        inputs = iter(range(10))
-        next(held_back((pa.array([number]) for number in inputs), limit))
-        return 10 - len(list(inputs))
-
-    assert (first_result_after(10**6), first_result_after(20)) == (10, 3)
-    results = [pa.array([number]) for number in range(10)]
-    assert list(held_back(results, 20)) == results
+@pytest.mark.parametrize("is_streamed", [False, True])
+def test_a_python_step_reads_all_its_input_before_its_first_result(is_streamed):
+    inputs = (pa.record_batch({"number": [number]}) for number in range(10))
+    rows = SimpleNamespace(mapInArrow=lambda run, _schema: run(inputs))
+    if is_streamed:
+        results = map_entries(rows, lambda number: [number], "")
+    else:
+        results = map_batches(rows, lambda batches: batches, "")
+    next(results)
+    assert list(inputs) == [] and len(list(results)) == 9
