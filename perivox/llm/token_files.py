@@ -20,14 +20,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from perivox.functions.batched import map_batches
+from perivox.functions.batched import map_batches, map_entries
 from perivox.llm.corpus import id_and_text
 from perivox.llm.elias_fano import EliasFano
-from perivox.llm.files import empty_folder, in_parts, new_file, open_file
+from perivox.llm.parts import in_parts
 from perivox.llm.tokens import ID_TYPE, Encoder
 from perivox.scratch import materialise
 from perivox.sources.filesystem import Location
 from perivox.sources.small_tables import small_table
+from perivox.sources.task_files import empty_folder, new_file, open_file
 
 MAGIC = b"PVXTOK01"
 # Where the boundaries and the doc ids begin, the smallest doc id, the bytes per id, and `MAGIC`.
@@ -111,18 +112,19 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored `doc_id` with its `n_tokens` `ids`, and their `start` in the whole corpus."""
     uri = Location(spark, folder).uri
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            with open_file(f"{uri}/{entry['file_name']}") as stream:
-                file = TokenFile(stream)
-                bounds = file.boundaries.values().astype(np.int64)
-                if (len(file), bounds[-1]) != (entry["n_documents"], entry["n_tokens"]):
-                    raise ValueError(f"{entry['file_name']} does not match the manifest")
-                yield from _document_batches(file, bounds, entry["first_token"])
+    def read(
+        file_name: str, n_documents: int, n_tokens: int, first_token: int
+    ) -> Iterator[pa.RecordBatch]:
+        with open_file(uri, file_name) as stream:
+            file = TokenFile(stream)
+            bounds = file.boundaries.values().astype(np.int64)
+            if (len(file), bounds[-1]) != (n_documents, n_tokens):
+                raise ValueError(f"{file_name} does not match the manifest")
+            yield from _document_batches(file, bounds, first_token)
 
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/manifest")
     one_per_task = manifest.repartitionByRange(max(manifest.count(), 1), "first_token")
-    return map_batches(one_per_task, read, "doc_id long, start long, n_tokens long, ids binary")
+    return map_entries(one_per_task, read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _write_file(

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from perivox.functions.batched import map_batches
-from perivox.llm.files import empty_folder, in_parts, new_file, open_file
+from perivox.functions.batched import map_batches, map_entries
+from perivox.llm.parts import in_parts
 from perivox.llm.warc_records import (
     Archive,
     Frame,
@@ -28,6 +28,8 @@ from perivox.llm.warc_records import (
 )
 from perivox.operators.skew import Lookup
 from perivox.scratch import materialise
+from perivox.sources.filesystem import Location
+from perivox.sources.task_files import empty_folder, list_files, new_file, open_file
 
 RECORD_SCHEMA = (
     "file string, offset long, error string, record_type string, record_id string, date string, "
@@ -98,32 +100,29 @@ def read_archives(
     A task reads `split_bytes` of one file and finds its first frame by trial. If payloads may be
     such archives themselves, set that above the largest file, or their records could be listed too.
     """
-    schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
+    uri, schema = Location(spark, folder).uri, to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
 
     def frames(file: str, start: int) -> Iterator[Frame]:
-        with io.BufferedReader(open_file(file), 1 << 20) as stream:
+        with io.BufferedReader(open_file(uri, file), 1 << 20) as stream:
             try:
                 yield from Archive(stream, max_record_bytes).frames(start, start + split_bytes)
             except WarcError as error:
                 if start == 0:
                     yield Frame(0, None, str(error))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split in (split for batch in batches for split in batch.to_pylist()):
-            place = {"file": split["file"]}
-            rows = (place | {"offset": frame.offset} | _fields(frame) for frame in frames(**split))
-            for part in batched(rows, 500):
-                yield pa.RecordBatch.from_pylist(list(part), schema)
+    def read(file: str, start: int) -> Iterator[pa.RecordBatch]:
+        rows = ({"file": file, "offset": it.offset} | _fields(it) for it in frames(file, start))
+        for part in batched(rows, 500):
+            yield pa.RecordBatch.from_pylist(list(part), schema)
 
     splits = (
-        spark.read.format("binaryFile")
-        .load(folder, pathGlobFilter="*.warc.zst", recursiveFileLookup=True)
-        .where("length > 0")
-        .selectExpr("_metadata.file_path AS file", "length")
-        .selectExpr("file", f"explode(sequence(0L, length - 1, {split_bytes}L)) AS start")
+        list_files(spark, folder)
+        .where("endswith(file_path, '.warc.zst') AND n_bytes > 0")
+        .withColumnRenamed("file_path", "file")
+        .selectExpr("file", f"explode(sequence(0L, n_bytes - 1, {split_bytes}L)) AS start")
     )
     one_per_task = splits.repartitionByRange(max(splits.count(), 1), "file", "start")
-    return map_batches(one_per_task, read, RECORD_SCHEMA)
+    return map_entries(one_per_task, read, RECORD_SCHEMA)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
