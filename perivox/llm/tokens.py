@@ -1,8 +1,10 @@
 """Turn texts into token ids on executors, with a file of the `tokenizers` library."""
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,12 @@ from tokenizers import Tokenizer
 # Operators hand ids out in a binary column, as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
 # A Python worker remembers the ids of this many words, of at most this many bytes each.
-CACHED_WORDS, CACHED_WORD_BYTES = 1_000_000, 40
+CACHED_WORDS, CACHED_WORD_BYTES = 690_000, 40
+# Latin-1 letters and closing punctuation, and words that show how a tokenizer treats those.
+PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+TRIAL_WORDS = "Plain", "tokenisation,", "ÉTÉ?!", "straße.", "aquí", "ÀÖØÞàöøÿ;:"
+# Byte-level BPE spells a byte as its Latin-1 character, or from 256 on if that is not printable.
+BYTE_SPELLING = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -38,6 +45,8 @@ class Encoder:
         self.id_type = np.dtype("<u2") if is_narrow else ID_TYPE
         self._end = np.array([end_id], self.id_type).tobytes()
         self._by_word = by_word
+        short, full = (_KnownWords(tokenizer, self.id_type, cut) for cut in (True, False))
+        self._has_short_cut = all(short[it] == full[it] for it in map(str.encode, TRIAL_WORDS))
         self._shared = spark.sparkContext.broadcast({"definition": tokenizer.to_str()})
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
@@ -45,7 +54,8 @@ class Encoder:
         # A worker keeps a broadcast value between tasks, and with it the words it has learned.
         shared = self._shared.value
         if "known" not in shared:
-            shared["known"] = _KnownWords(Tokenizer.from_str(shared["definition"]), self.id_type)
+            tokenizer = Tokenizer.from_str(shared["definition"])
+            shared["known"] = _KnownWords(tokenizer, self.id_type, self._has_short_cut)
         ids_of = shared["known"].__getitem__
         for text in texts.cast(pa.large_binary()):
             parts = text.as_py().split() if self._by_word else [text.as_py()]
@@ -53,15 +63,30 @@ class Encoder:
 
 
 class _KnownWords(dict):
-    """The ids of pieces of text, computed when first asked for."""
+    """The ids of pieces of text, computed when first asked for.
 
-    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype):
+    Most of a tokenizer's time goes into normalising and splitting. The short cut is for one that
+    only puts a `PLAIN_WORD` in lower case and parts it from its punctuation, and asks its model.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype, has_short_cut: bool):
         self._tokenizer, self._type_code = tokenizer, id_type.char
+        self._model = tokenizer.model if has_short_cut else None
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = array(self._type_code, _ids(self._tokenizer, word.decode())).tobytes()
-        if len(self) == CACHED_WORDS:
+        plain = self._model and PLAIN_WORD.fullmatch(word.decode())
+        if not plain:
+            ids = array(self._type_code, _ids(self._tokenizer, word.decode())).tobytes()
+        elif (stem := plain[1].lower().encode()) != word:
+            ids = self[stem] + self[plain[2].encode()]
+        else:
+            spelt = plain[1] if word.isascii() else word.decode("latin-1").translate(BYTE_SPELLING)
+            ids = array(self._type_code, [it.id for it in self._model.tokenize(spelt)]).tobytes()
+        if len(self) >= CACHED_WORDS:
+            # Common words were met early.
+            earlier = list(islice(self.items(), CACHED_WORDS // 2))
             self.clear()
+            self.update(earlier)
         if len(word) <= CACHED_WORD_BYTES:
             self[word] = ids
         return ids

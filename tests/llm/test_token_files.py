@@ -41,6 +41,18 @@ def test_offsets_take_close_to_the_least_possible_space():
         EliasFano.of([2, 1])
 
 
+@pytest.fixture(scope="module")
+def encoder(spark):
+    return word_encoder(spark, 1)
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.text(st.characters(max_codepoint=0x17F) | st.sampled_from("Ss'.,! \u0301\u2003")))
+def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, text):
+    (ids,) = encoder.encode(pa.array([text]))
+    assert np.frombuffer(ids, encoder.id_type).tolist() == token_ids(text, 1)
+
+
 def test_awkward_rows_come_back_in_order(spark, tmp_path):
     write_token_files(awkward_documents(spark), str(tmp_path), word_encoder(spark, 1))
     in_order = sorted(AWKWARD_ROWS, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
