@@ -12,16 +12,22 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from perivox import plans, streaming
-from perivox.settings import Settings
+from perivox.settings import Settings, SettingsError
 from perivox.sources.commits import NothingStored
 from perivox.sources.models import ModelError
 from perivox.sources.tables import SchemaError
 
 _SETTINGS = inspect.signature(Settings).parameters
+_FOLDERS = {
+    "data_dir": "the folder that holds the input tables",
+    "store_dir": "the folder of a store that earlier runs filled",
+    "result_dir": "a folder of exported result files",
+}
+_REFUSALS = ModelError, SchemaError, SettingsError, NothingStored
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in `plans` and `streaming` that takes a session and an input folder."""
+    """Every public function in `plans` and `streaming` that takes a session and a folder."""
     modules = [
         import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
@@ -31,7 +37,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        if list(inspect.signature(function).parameters)[:2] in [["spark", it] for it in _FOLDERS]
         and not name.startswith("_")
     }
 
@@ -44,9 +50,10 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        _, folder, *parameters = inspect.signature(job).parameters.values()
+        command.add_argument(folder.name, help=_FOLDERS[folder.name])
         command.add_argument("--save", metavar="FOLDER", help="write the result as Parquet")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in parameters:
             for option in _SETTINGS.values() if parameter.annotation is Settings else [parameter]:
                 _add_option(command, option)
     return parser
@@ -56,14 +63,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     job, save_to = jobs()[options.pop("job")], options.pop("save")
-    if "settings" in inspect.signature(job).parameters:
-        options["settings"] = Settings(**{name: options.pop(name) for name in _SETTINGS})
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("perivox").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"perivox {job.__name__}").getOrCreate()
     try:
+        if "settings" in inspect.signature(job).parameters:
+            options["settings"] = Settings(**{name: options.pop(name) for name in _SETTINGS})
         result = job(spark, **options)
-    except (ModelError, SchemaError, NothingStored, FileExistsError) as refusal:
+    except (*_REFUSALS, FileExistsError, FileNotFoundError) as refusal:
         parser.exit(2, f"perivox: {refusal}\n")
     if save_to:
         result.write.parquet(save_to)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from perivox.functions.batched import map_batches
 
 BLOCK_ROWS = 65_536
+# A task holds its results until it has read its input, so it is given at most about this many.
+RESULTS_PER_TASK = 1_000_000
 
 
 class Block(NamedTuple):
@@ -42,12 +44,14 @@ def map_blocks(
     keys: Sequence[str],
     work: Callable[[Block], Iterable[pa.Table]],
     schema: Sequence[str],
+    n_results: float = 0,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Apply `work` to blocks that together hold every visitor once.
 
     Keys must not be null, and the caller bounds the members per key. A group whose visitors span
-    several blocks brings its members to each; without visitors, each member occurs once.
+    several blocks brings its members to each; without visitors, each member occurs once. A rough
+    `n_results` adds tasks where the session's number of shuffle partitions would be too few.
     """
     keys = list(keys)
     member_columns = members.columns
@@ -63,8 +67,10 @@ def map_blocks(
             for result in work(as_block(table, keys, member_columns, visitor_columns)):
                 yield from result.to_batches()
 
-    grouped = rows.repartition(*keys).sortWithinPartitions("_order")
-    return map_batches(grouped, run, ", ".join(schema))
+    n_tasks = int(n_results // RESULTS_PER_TASK)
+    has_enough = n_tasks <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = rows.repartition(*keys) if has_enough else rows.repartition(n_tasks, *keys)
+    return map_batches(grouped.sortWithinPartitions("_order"), run, ", ".join(schema))
 
 
 def as_block(

@@ -1,17 +1,23 @@
-"""k-means over embeddings: a bounded sample places the centres and full passes settle them."""
+"""k-means over all embeddings.
 
-from collections.abc import Callable
+Seeds are found as in Bahmani et al., "Scalable K-Means++" (2012): a few passes draw candidates from
+all points, favouring those far from any so far, and one more weighs each by the points nearest to
+it. Lloyd's passes then settle the centres.
+"""
+
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from perivox.functions.batched import batch_udf
-from perivox.functions.vectors import squared_distances, to_matrix
-from perivox.operators.statistics import group_sums, sample_embeddings, sum_over_batches
+from perivox.functions.batched import batch_udf, map_batches
+from perivox.functions.numbers import uniform
+from perivox.functions.vectors import from_matrix, squared_distances, to_matrix
+from perivox.operators.statistics import group_sums, sum_over_batches
 
-SAMPLE_SIZE = 20_000
+DRAWING_PASSES, CANDIDATES_PER_CLUSTER = 2, 32
 # The passes stop once no more than this share of the points would still change cluster.
 MOVING_SHARE = 0.015
 
@@ -31,13 +37,6 @@ def nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return np.concatenate([squared_distances(part, centres).argmin(axis=1) for part in parts])
 
 
-def settle_on_sample(sample: np.ndarray, centres: np.ndarray, n_steps: int) -> np.ndarray:
-    """Lloyd's steps on a sample. A centre without points stays where it is."""
-    for _ in range(n_steps):
-        centres = _means(group_sums(sample, nearest_centre(sample, centres), len(centres)), centres)
-    return centres
-
-
 def refine_groups(
     points: DataFrame,
     width: int,
@@ -59,13 +58,22 @@ def refine_groups(
         return Clustering(means, means, sizes, 0.0)
     cost_to_beat = sums[:, -1].sum() - sizes @ (means * means).sum(axis=1)
 
-    sample = sample_embeddings(points, ["point_id"], int(sizes.sum()), SAMPLE_SIZE, width, seed)
-    seeds = _spread_seeds(sample, means, n_clusters, seed)
-    if len(seeds) < n_clusters:
-        # Nearly all points are copies of a few, so the sample missed the ones that differ.
-        rare = points.select("embedding").distinct().limit(SAMPLE_SIZE).toArrow()
-        seeds = _spread_seeds(to_matrix(rare["embedding"], width), seeds, n_clusters, seed)
-    clustering = _settle(points, settle_on_sample(sample, seeds, n_steps=30))
+    candidates, n_drawn = means, CANDIDATES_PER_CLUSTER * n_clusters
+    for turn in range(DRAWING_PASSES):
+        drawn = _far_embeddings(points, candidates, n_drawn, seed + turn)
+        candidates = np.vstack([candidates, drawn])
+
+    def by_candidate(vectors: np.ndarray) -> np.ndarray:
+        return group_sums(vectors, nearest_centre(vectors, candidates), len(candidates))
+
+    cells = sum_over_batches(points, width, (len(candidates), width + 1), by_candidate)
+    cells = cells[cells[:, 0] > 0]
+    cell_means = cells[:, 1:] / cells[:, :1]
+    centres = seeds = _spread_seeds(cell_means, cells[:, 0], means, n_clusters, seed)
+    for _ in range(30):
+        merged = group_sums(cells, nearest_centre(cell_means, centres), len(centres))
+        centres = _means(merged[:, 1:], centres)
+    clustering = _settle(points, centres)
     # A start that includes the groups' own means takes more passes, but cannot end up worse.
     return clustering if clustering.cost <= cost_to_beat else _settle(points, seeds)
 
@@ -89,14 +97,39 @@ def with_nearest_centre(
     return points.withColumn("_nearest", assign("embedding")).select(*points.columns, "_nearest.*")
 
 
-def _spread_seeds(sample: np.ndarray, seeds: np.ndarray, n_seeds: int, seed: int) -> np.ndarray:
-    """Add sampled embeddings as seeds, preferring those far from any so far (k-means++)."""
+def _far_embeddings(points: DataFrame, known: np.ndarray, n_wanted: int, seed: int) -> np.ndarray:
+    """Distinct embeddings, drawn with chances that go by their squared distance from the `known`.
+
+    Each gets a random time that is shorter the farther it is, and the earliest win.
+    """
+    width = known.shape[1]
+
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times, winners = np.empty(0), np.empty((0, width))
+        for batch in batches:
+            vectors = to_matrix(batch["embedding"], width)
+            gaps = ((vectors - known[nearest_centre(vectors, known)]) ** 2).sum(axis=1)
+            own_times = -np.log1p(-batch["draw"].to_numpy()[gaps > 0]) / gaps[gaps > 0]
+            times, first = np.unique(np.concatenate([times, own_times]), return_index=True)
+            winners = np.vstack([winners, vectors[gaps > 0]])[first[:n_wanted]]
+            times = times[:n_wanted]
+        yield pa.record_batch({"time": times, "embedding": from_matrix(winners)})
+
+    drawn = points.select("embedding", uniform("seeds", seed, ["embedding"]).alias("draw"))
+    timed = map_batches(drawn, earliest, "time double, embedding array<double>").distinct()
+    return to_matrix(timed.orderBy("time").limit(n_wanted).toArrow()["embedding"], width)
+
+
+def _spread_seeds(
+    candidates: np.ndarray, weights: np.ndarray, seeds: np.ndarray, n_seeds: int, seed: int
+) -> np.ndarray:
+    """Add candidates as seeds, preferring heavy ones that are far from any so far (k-means++)."""
     random = np.random.default_rng(seed)
-    gaps = np.min([((sample - known) ** 2).sum(axis=1) for known in seeds], axis=0)
-    while len(seeds) < n_seeds and gaps.sum() > 0:
-        chosen = sample[random.choice(len(sample), p=gaps / gaps.sum())]
+    costs = weights * np.min([((candidates - known) ** 2).sum(axis=1) for known in seeds], axis=0)
+    while len(seeds) < n_seeds and costs.sum() > 0:
+        chosen = random.choice(candidates, p=costs / costs.sum())
         seeds = np.vstack([seeds, chosen])
-        gaps = np.minimum(gaps, ((sample - chosen) ** 2).sum(axis=1))
+        costs = np.minimum(costs, weights * ((candidates - chosen) ** 2).sum(axis=1))
     return seeds
 
 

@@ -62,6 +62,15 @@ def unusable_points(points: DataFrame, width: int) -> DataFrame:
     )
 
 
+def unplaced_points(points: DataFrame) -> DataFrame:
+    return failing(points, "point_id", point_bad_position=~has_position())
+
+
+def unscored_points(scored: DataFrame) -> DataFrame:
+    """The points that some box wanted and the model could not label."""
+    return failing(scored, "point_id", point_bad_embedding=F.isnull("pred_label")).distinct()
+
+
 def unusable_nodes(node_rows: DataFrame) -> DataFrame:
     return failing(node_rows, "level2_id", node_bad_position=~has_position()).distinct()
 

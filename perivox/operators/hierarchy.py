@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from perivox.functions.labels import label_counts, likeliest, mean_posteriors
 from perivox.functions.numbers import total, uniform
+from perivox.settings import DEFAULTS
 
-# Coarsest first. A node's segment at a level is in the column `<level>_id`.
-LEVELS = ("root", "level6", "level4")
+LEVELS = DEFAULTS.levels
 SEGMENT_KEY = ["box_id", "level", "node_id"]
 
 
@@ -26,18 +26,18 @@ def stack_levels(nodes: DataFrame, levels: Sequence[str] = LEVELS) -> DataFrame:
     return stacked.where("node_id IS NOT NULL")
 
 
-def level_order() -> Column:
-    """Sorts `level` from coarsest to finest."""
-    return F.array_position(F.lit(list(LEVELS)), F.col("level"))
+def level_order(levels: Sequence[str] = LEVELS) -> Column:
+    """Sorts `level` as in `levels`, by default from coarsest to finest."""
+    return F.array_position(F.lit(list(levels)), F.col("level"))
 
 
-def roll_up(nodes: DataFrame, labels: Sequence[str]) -> DataFrame:
+def roll_up(nodes: DataFrame, labels: Sequence[str], levels: Sequence[str] = LEVELS) -> DataFrame:
     """Totals, class counts and mean posteriors of each box's segments at every level.
 
     Every level is computed straight from the nodes, and each labelled node has equal weight.
     """
     return (
-        stack_levels(nodes)
+        stack_levels(nodes, levels)
         .groupBy(*SEGMENT_KEY)
         .agg(
             total("size_nm3", "double"),

@@ -1,6 +1,7 @@
 """The search step inside a task: k-d trees over many small groups at once, in NumPy."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -9,9 +10,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 # Distances computed in one NumPy step. It caps memory however dense the positions are.
 STEP_SIZE = 1 << 17
 
+# Given probes, nodes and the squared gaps between them, whether each node is worth a visit.
+Worth = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 class Positions(NamedTuple):
-    """Rows of `xyz`, each in one `tree`, or in none if that is negative.
+    """Rows of `xyz` in any dimension, each in one `tree`, or in none if that is negative.
 
     With `owner`, a search overlooks the members that have the same owner as its probe.
     """
@@ -104,13 +108,18 @@ class KdForest:
                 for _ in range(self._depth):
                     values[inner] = extreme(values[left], values[left + 1])
 
+    def maxima(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the largest of its members' values."""
+        edges = np.column_stack([self._start, self._start + self._size]).ravel()
+        return np.maximum.reduceat(np.pad(values[self._order], (0, 1)), edges)[::2]
+
     def home(self, probes: Positions) -> tuple[np.ndarray, np.ndarray]:
         """The probes that have a tree, and the one leaf on whose side of every cut each lies."""
         probe = np.flatnonzero(probes.tree >= 0)
         return probe, self._descend(probes, probe)[0]
 
     def leaves_near(
-        self, probes: Positions, radius: float, k: int = 0
+        self, probes: Positions, radius: float, k: int = 0, worth: Worth | None = None
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of probes, leaves, and squared distances to the members of those leaves.
 
@@ -129,7 +138,10 @@ class KdForest:
                 if len(probe) * self._width > 2 * STEP_SIZE:
                     pending += zip(np.array_split(probe, 2), np.array_split(node, 2))
                 elif len(probe):
-                    probe, node = self._worth_opening(probes, probe, node, limit, k)
+                    probe, node, gap = self._in_reach(probes, probe, node, limit, k)
+                    if worth is not None:
+                        is_worth = worth(probe, node, gap)
+                        probe, node = probe[is_worth], node[is_worth]
                     inner = self.left[node] >= 0
                     children = self.left[node[inner], None] + [0, 1]
                     pending.append((np.repeat(probe[inner], 2), children.ravel()))
@@ -137,9 +149,11 @@ class KdForest:
                     if len(probe):
                         yield probe, leaf, self._measure(probes, probe, leaf, limit, k)
 
-    def within(self, probes: Positions, radius: float, k: int = 0) -> Iterator[Pairs]:
+    def within(
+        self, probes: Positions, radius: float, k: int = 0, worth: Worth | None = None
+    ) -> Iterator[Pairs]:
         """Batches of the pairs within `radius`. With `k`, only a probe's k nearest are certain."""
-        for probe, leaf, squared in self.leaves_near(probes, radius, k):
+        for probe, leaf, squared in self.leaves_near(probes, radius, k, worth):
             row, slot = np.divmod(np.flatnonzero(squared >= 0), self._width)
             yield Pairs(probe[row], self._order[self._start[leaf[row]] + slot], squared[row, slot])
 
@@ -173,10 +187,10 @@ class KdForest:
             passed.append((who, left + ~goes_right, gap))
         return node, [np.concatenate(values) for values in zip(*passed)]
 
-    def _worth_opening(
+    def _in_reach(
         self, probes: Positions, probe: np.ndarray, node: np.ndarray, limit: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs whose node's box is within the probe's squared `limit`, which may shrink."""
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs, with their squared gap, that are within the probe's `limit`. It may shrink."""
         if probes.owner is not None:
             own = probes.owner[probe]
             has_others = (self._least_owner[node] != own) | (self._most_owner[node] != own)
@@ -187,8 +201,9 @@ class KdForest:
         if k == 1 or (k and probes.owner is None):
             far_corner = _squared_length(np.minimum(below, above).T)
             np.minimum.at(limit, probe, np.where(self._size[node] >= k, far_corner, np.inf))
-        near = _squared_length(np.maximum(np.maximum(below, above), 0).T) <= limit[probe]
-        return probe[near], node[near]
+        gap = _squared_length(np.maximum(np.maximum(below, above), 0).T)
+        near = gap <= limit[probe]
+        return probe[near], node[near], gap[near]
 
     def _measure(
         self, probes: Positions, probe: np.ndarray, leaf: np.ndarray, limit: np.ndarray, k: int
@@ -211,5 +226,4 @@ class KdForest:
 
 def _squared_length(gaps) -> np.ndarray:
     # Distances to members and to boxes add up in one order, so that they compare exactly.
-    x, y, z = gaps
-    return x * x + y * y + z * z
+    return reduce(np.add, (gap * gap for gap in gaps))

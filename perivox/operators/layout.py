@@ -1,72 +1,123 @@
-"""A 2-D map of embeddings that keeps neighbours together.
+"""A 2-D map of embeddings that keeps neighbours together, fitted to all of them.
 
-A few hundred landmarks are laid out with t-SNE (van der Maaten and Hinton, 2008). Every row is
-then placed among its nearest landmarks in one pass, so the cost is linear in the rows.
+Every distinct embedding is linked to its most alike others and starts at its first two principal
+components. Links then pull while the rest of the map pushes (McInnes et al., "UMAP", 2018). In each
+pass Spark cuts the map into tiles. A task moves its own tile's rows, given where their neighbours
+in other tiles are and how dense the whole map is.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from perivox.functions.batched import batch_udf
-from perivox.functions.vectors import squared_distances, to_matrix
-from perivox.operators.clustering import settle_on_sample
-from perivox.operators.statistics import sample_embeddings
+from perivox.functions.vectors import to_matrix
+from perivox.operators.similarity import similar_join
+from perivox.operators.skew import lookup_join
+from perivox.operators.statistics import moments
+from perivox.operators.tiles import TILE, Reach, plan_tiles
+from perivox.scratch import Passes, materialise, materialise_alone
 
-N_LANDMARKS = 500
-SAMPLE_SIZE = 20_000
-PERPLEXITY = 20.0
-ANCHORS = 4
+PLACE = ("map_x", "map_y")
+NEIGHBOURS, RECALL = 10, 0.6
+PASSES, STEPS_PER_PASS = 3, 70
+# In each step a row is pushed by this many random places of the map, each with this strength.
+PUSHES, PUSH = 5, 6.0
+# The map ends this far from its middle, so that its density fits a grid of bounded size.
+EXTENT, GRID_STEP = 32.0, 0.25
 
 
-def with_map_position(rows: DataFrame, row_id: list[str], width: int, seed: int) -> DataFrame:
+def with_map_position(rows: DataFrame, width: int, seed: int) -> DataFrame:
     """Add `map_x` and `map_y` to rows with a usable `embedding`. Equal embeddings coincide."""
-    sample = sample_embeddings(rows, row_id, rows.count(), SAMPLE_SIZE, width, seed)
-    first_seen = np.sort(np.unique(sample, axis=0, return_index=True)[1])
-    if len(first_seen) < 2:
-        return rows.selectExpr("*", "0D AS map_x", "0D AS map_y")
-    landmarks = settle_on_sample(sample, sample[first_seen[:N_LANDMARKS]], n_steps=5)
-    places = _lay_out(_affinities(landmarks), seed)
+    keyed = rows.withColumn("_site", F.xxhash64("embedding"))
+    sites = materialise(keyed.selectExpr("_site AS id", "embedding").dropDuplicates(["id"]))
+    links = materialise_alone(
+        rows.sparkSession, partial(similar_join, sites, sites, width, NEIGHBOURS, RECALL, seed=seed)
+    )
+    passes = Passes()
+    with passes.next():
+        places = materialise(_projected(sites, width))
+    for turn in range(PASSES):
+        with passes.next():
+            places = materialise(_moved(places, links, turn, seed))
+    placed = lookup_join(keyed, places.withColumnRenamed("id", "_site"), ["_site"])
+    return placed.select(*rows.columns, *PLACE)
+
+
+def _projected(sites: DataFrame, width: int) -> DataFrame:
+    count, mean, scatter = (values[0] for values in moments(sites, width))
+    variances, vectors = np.linalg.eigh(scatter / max(count, 1))
+    axes = np.resize(vectors.T[::-1], (2, width)) * 3 / (variances[-1] ** 0.5 or 1)
 
     @batch_udf("map_x double, map_y double")
     def place(embeddings: pa.Array) -> pa.Array:
-        squared = squared_distances(to_matrix(embeddings, width), landmarks)
-        anchors = squared.argsort(axis=1)[:, :ANCHORS]
-        gaps = np.take_along_axis(squared, anchors, axis=1) + np.finfo(float).tiny
-        # Distances in many dimensions differ little, so weights must fall steeply with them.
-        weights = (gaps[:, :1] / gaps) ** 8
-        position = np.einsum("ij,ijk->ki", weights, places[anchors]) / weights.sum(axis=1)
-        return pa.StructArray.from_arrays(list(position.copy()), ["map_x", "map_y"])
-
-    return rows.withColumn("_place", place("embedding")).select(*rows.columns, "_place.*")
-
-
-def _affinities(landmarks: np.ndarray) -> np.ndarray:
-    """Symmetric neighbour probabilities, with each landmark's bandwidth found by bisection."""
-    others = 1 - np.eye(len(landmarks))
-    squared = squared_distances(landmarks, landmarks)
-    excess = others * (squared - np.sort(squared, axis=1)[:, 1:2])
-    wanted = np.log(min(PERPLEXITY, len(landmarks) / 3))
-    log_precision = np.zeros((len(landmarks), 1))
-    for step in 64 / 2.0 ** np.arange(16):
-        odds = others * np.exp(-np.exp(log_precision) * np.maximum(excess, 0))
-        chances = odds / odds.sum(axis=1, keepdims=True)
-        entropy = -(chances * np.log(chances + 1e-300)).sum(axis=1, keepdims=True)
-        log_precision += np.where(entropy > wanted, step, -step)
-    return (chances + chances.T) / (2 * len(landmarks))
-
-
-def _lay_out(affinities: np.ndarray, seed: int, n_steps: int = 400) -> np.ndarray:
-    """Gradient descent with momentum, exaggerating the attraction for the first quarter."""
-    affinities = np.where(affinities > 1e-12, affinities, 0).astype(np.float32)
-    places = np.random.default_rng(seed).normal(0, 1e-2, (len(affinities), 2)).astype(np.float32)
-    velocity = np.zeros_like(places)
-    for step in range(n_steps):
-        exaggeration = 6 if step < n_steps // 4 else 1
-        closeness = 1 / (1 + squared_distances(places, places))
-        np.fill_diagonal(closeness, 0)
-        pull = (exaggeration * affinities - closeness / closeness.sum()) * closeness
-        gradient = pull.sum(axis=1, keepdims=True) * places - pull @ places
-        velocity = 0.8 * velocity - len(places) / exaggeration * gradient
-        places += velocity
-    return places.astype(np.float64)
+        position = axes @ (to_matrix(embeddings, width) - mean).T
+        return pa.StructArray.from_arrays(list(position.clip(-EXTENT, EXTENT)), PLACE)
+
+    return sites.withColumn("place", place("embedding")).select("id", "place.*")
+
+
+def _moved(places: DataFrame, links: DataFrame, turn: int, seed: int) -> DataFrame:
+    cells = places.groupBy(*[F.floor(F.col(axis) / GRID_STEP).alias(axis) for axis in PLACE])
+    density = cells.count().toArrow().sort_by([(axis, "ascending") for axis in PLACE])
+    corners, counts = GRID_STEP * _as_complex(density), density["count"].to_numpy()
+
+    def move(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("id")
+        ids, lists = tile["id"].to_numpy(), tile["neighbours"].combine_chunks()
+        ends = pa.Table.from_struct_array(lists.flatten())
+        starts, end_ids = lists.value_parent_indices().to_numpy(), ends["id"].to_numpy()
+        found = np.searchsorted(ids, end_ids) % len(ids)
+        stops = np.where(ids[found] == end_ids, found, len(ids) + np.arange(len(ends)))
+        at = np.concatenate([_as_complex(tile), _as_complex(ends)])
+
+        random = np.random.default_rng([seed % 2**32, turn])
+        crowd = random.choice(corners, 2 * PUSHES * len(ids) + 10_000, p=counts / counts.sum())
+        crowd += GRID_STEP * (random.random(len(crowd)) + 1j * random.random(len(crowd)))
+        own = _descend(at, len(ids), starts, stops, crowd, turn, random)
+        return pa.table([ids, own.real.astype(float), own.imag.astype(float)], ["id", *PLACE])
+
+    ends = lookup_join(links.selectExpr("id AS start", "neighbour_id AS id"), places, ["id"])
+    neighbours = ends.groupBy("start").agg(F.sort_array(F.collect_list(F.struct("id", *PLACE))))
+    tiled = plan_tiles(places, ["id"], [], Reach(axes=PLACE)).settle(places)
+    linked = tiled.join(neighbours.toDF("id", "neighbours").hint("merge"), "id", "left")
+    return linked.groupBy(TILE).applyInArrow(move, "id bigint, map_x double, map_y double")
+
+
+def _descend(
+    at: np.ndarray,
+    n_own: int,
+    starts: np.ndarray,
+    stops: np.ndarray,
+    crowd: np.ndarray,
+    turn: int,
+    random: np.random.Generator,
+) -> np.ndarray:
+    """One pass of gradient descent on the first `n_own` places, which are complex numbers."""
+    own, velocity = at[:n_own], np.zeros(n_own, at.dtype)
+    inertia = 1 + np.bincount(np.concatenate([starts, stops]), minlength=len(at))[:n_own]
+    for step in range(turn * STEPS_PER_PASS, (turn + 1) * STEPS_PER_PASS):
+        gaps, force = at[stops] - at[starts], np.zeros_like(at)
+        pulls = gaps * (1 / (1 + _squared(gaps)))
+        np.add.at(force, starts, pulls)
+        np.subtract.at(force, stops, pulls)
+        first = random.integers(len(crowd) - PUSHES * n_own)
+        gaps = own - crowd[first : first + PUSHES * n_own].reshape(PUSHES, -1)
+        squared = _squared(gaps)
+        pushes = (gaps * (PUSH / ((0.05 + squared) * (1 + squared)))).sum(axis=0)
+        rate = 1 - step / (PASSES * STEPS_PER_PASS)
+        velocity = 0.8 * velocity + rate * (force[:n_own] + pushes) / inertia
+        own += velocity
+    return own.real.clip(-EXTENT, EXTENT) + 1j * own.imag.clip(-EXTENT, EXTENT)
+
+
+def _squared(gaps: np.ndarray) -> np.ndarray:
+    return gaps.real**2 + gaps.imag**2
+
+
+def _as_complex(table: pa.Table) -> np.ndarray:
+    x, y = (table[axis].to_numpy() for axis in PLACE)
+    return (x + 1j * y).astype(np.complex64)

@@ -1,4 +1,4 @@
-"""The exact nearest-neighbour join on 3-D positions."""
+"""The exact nearest-neighbour join on positions in any number of dimensions."""
 
 from collections.abc import Iterator, Sequence
 
@@ -25,14 +25,14 @@ def nearest_join(
     by: Sequence[str] = (),
     k: int = 1,
     apart: str | None = None,
-    where: str = "true",
+    axes: Sequence[str] = AXES,
 ) -> DataFrame:
     """Join each source to its `k` nearest targets among those with equal `by` keys.
 
     There is no radius limit, and the smaller `target_id` wins a tie. With `apart`, a column of
-    both sides, targets that share the source's value of it are no candidates. Positions must be
-    finite, keys non-null, and ids unique within a group. `where` filters the sources; given here,
-    a costly filter is not computed for the sample that plans the join.
+    both sides, targets that share the source's value of it are no candidates. `axes` name the
+    columns of finite doubles that give both sides' positions. Keys must be non-null, and ids unique
+    within a group; only for `k` = 1 may a target's row be repeated.
 
     The result has the source's columns, the target's other columns, `distance_nm`, and
     `neighbour_no` from 1. A source without candidates keeps one row, in which these are null.
@@ -40,12 +40,12 @@ def nearest_join(
     The work is one shuffle by group. Hot groups are cut into tiles first, and then a second
     shuffle merges the answers of sources that visited several.
     """
-    reach, source_columns = Reach(k=k, owner=apart), sources.columns
+    reach, source_columns = Reach(k=k, owner=apart, axes=axes), sources.columns
     brought = [name for name in targets.columns if name not in source_columns]
     tiling = plan_tiles(targets, [target_id], by, reach, sources, [source_id])
     if tiling.has_piles:
         # Small piles are thinned inside their task. Large ones must not get there.
-        targets = _without_surplus_copies(targets, target_id, [*by, *AXES], k, apart)
+        targets = _without_surplus_copies(targets, target_id, [*by, *axes], k, apart)
 
     def match(block: Block) -> Iterator[pa.Table]:
         members = reach.positions(block.members, block.member_groups)
@@ -70,12 +70,13 @@ def nearest_join(
 
     matches = map_blocks(
         tiling.settle(targets),
-        tiling.send(sources.where(where), [source_id]),
+        tiling.send(sources, [source_id]),
         [*by, TILE],
         match,
         schema_of(sources, source_columns)
         + schema_of(targets, brought)
         + ["distance_nm double", "neighbour_no int"],
+        tiling.n_rows * k,
     )
     return keep_nearest(matches, source_id, target_id, by, k) if tiling.is_split else matches
 
@@ -87,7 +88,6 @@ def nearest_within(
     target_id: str,
     by: Sequence[str],
     radius: float,
-    where: str = "true",
 ) -> DataFrame:
     """Add to each source the `target_id` and `distance_nm` of its nearest target within `radius`.
 
@@ -103,7 +103,7 @@ def nearest_within(
     # Should two cells share a number, their sources merely see some more targets.
     number = F.hash(*cell)
     numbered = [rows.withColumn("_cell", number).drop(*cell) for rows in (in_cells, targets)]
-    matches = nearest_join(*numbered, source_id, target_id, [*by, "_cell"], where=where)
+    matches = nearest_join(*numbered, source_id, target_id, [*by, "_cell"])
     found = [f"if(distance_nm <= {radius}D, {c}, NULL) AS {c}" for c in (target_id, "distance_nm")]
     return matches.selectExpr(*sources.columns, *found)
 

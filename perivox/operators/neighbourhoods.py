@@ -19,7 +19,7 @@ from perivox.operators.kdforest import KdForest, Positions, places_in_runs
 from perivox.operators.ranking import top_k
 from perivox.operators.skew import Lookup, lookup_join
 from perivox.operators.tiles import TILE, WHOLE, Reach, Tiling, plan_tiles
-from perivox.scratch import materialise, materialise_measuring
+from perivox.scratch import Passes, materialise, materialise_measuring
 
 
 def count_contacts(rows: DataFrame, owner: str, radius: float) -> DataFrame:
@@ -35,7 +35,13 @@ def count_contacts(rows: DataFrame, owner: str, radius: float) -> DataFrame:
         members = reach.positions(block.members, block.member_groups)
         visitors = reach.positions(block.visitors, block.visitor_groups)
         n_held, n_visiting = block.members["count"].to_numpy(), block.visitors["count"].to_numpy()
-        for visitor, member, squared in KdForest(members).within(visitors, radius):
+        forest = KdForest(members)
+        highest = forest.maxima(members.owner)
+
+        def has_higher_owner(visitor: np.ndarray, node: np.ndarray, _gap: np.ndarray) -> np.ndarray:
+            return highest[node] > visitors.owner[visitor]
+
+        for visitor, member, squared in forest.within(visitors, radius, worth=has_higher_owner):
             low, high = visitors.owner[visitor], members.owner[member]
             columns = [low, high, n_visiting[visitor] * n_held[member], squared]
             pairs = pa.table(columns, ["low", "high", "n", "squared"]).filter(low < high)
@@ -43,8 +49,9 @@ def count_contacts(rows: DataFrame, owner: str, radius: float) -> DataFrame:
             yield by_owners.aggregate([("n", "sum"), ("squared", "min")])
 
     schema = ["low bigint", "high bigint", "n_sum bigint", "squared_min double"]
+    sides = tiling.settle(sites), tiling.send(sites, site)
     return (
-        map_blocks(tiling.settle(sites), tiling.send(sites, site), [TILE], touch, schema)
+        map_blocks(*sides, [TILE], touch, schema, tiling.n_rows)
         .groupBy("low", "high")
         .agg(
             F.sum("n_sum").alias("n_contacts"),
@@ -73,7 +80,7 @@ def with_patch(rows: DataFrame, row_id: str, by: Sequence[str], radius: float) -
         yield pa.table({"low": least, "high": both.owner}).filter(least < both.owner)
 
     schema = schema_of(settled, [*site, TILE, "patch_id"])
-    pieces = map_blocks(settled, None, [*by, TILE], connect, schema)
+    pieces = map_blocks(settled, None, [*by, TILE], connect, schema, tiling.n_rows)
     if tiling.is_split:
         pieces = materialise(pieces)
         tiled = pieces.where(F.col(TILE) != WHOLE)
@@ -111,20 +118,20 @@ def with_nearest_seed(
         fixed = block.members.select([*site, TILE]).columns
         yield pa.table([*fixed, *_relaxed(block, reach, count_links)], columns)
 
-    state = map_blocks(state, None, [*by, TILE], spread, schema)
+    state = map_blocks(state, None, [*by, TILE], spread, schema, tiling.n_rows)
     if tiling.is_split:
         state = materialise(state)
         finished, state = state.where(F.col(TILE) == WHOLE), state.where(F.col(TILE) != WHOLE)
-        while True:
-            # Changed sites offer their paths across tile borders, and only those tiles work again.
-            offers = materialise(_to_other_tiles(tiling, state.where("changed"), site))
-            resting = state.withColumn("changed", F.lit(False))
-            woken = resting.join(F.broadcast(offers.select(TILE).distinct()), TILE, "left_semi")
-            improved = map_blocks(woken, offers, [*by, TILE], spread, schema).where("changed")
-            best = top_k(resting.union(improved), site, ["path", "source"], 1)
-            state, (n_changed,) = materialise_measuring(best, "count_if(changed)")
-            if not n_changed:
-                break
+        passes, n_changed = Passes(), 1
+        while n_changed:
+            with passes.next():
+                # Changed sites offer their paths across borders, and only those tiles work again.
+                offers = materialise(_to_other_tiles(tiling, state.where("changed"), site))
+                resting = state.withColumn("changed", F.lit(False))
+                woken = lookup_join(resting, offers.select(TILE).distinct(), [TILE], "left_semi")
+                improved = map_blocks(woken, offers, [*by, TILE], spread, schema).where("changed")
+                best = top_k(resting.union(improved), site, ["path", "source"], 1)
+                state, (n_changed,) = materialise_measuring(best, "count_if(changed)")
         state = finished.union(state)
     reached = Lookup.computed(state.where("path < double('inf')").select(*site, "path", "source"))
     return reached.join(rows, site, "left").drop("_is_seed")
@@ -169,21 +176,40 @@ def _relaxed(block: Block, reach: Reach, count_links: bool) -> list[np.ndarray]:
     path, source, changed = (
         block.members[name].to_numpy().copy() for name in ("path", "source", "changed")
     )
-    # Seeds cannot improve. Giving them the senders' owner makes the search pass over them.
-    forest = KdForest(members._replace(owner=block.members["_is_seed"].to_numpy()))
+    forest = KdForest(members)
+
+    def worst_off() -> tuple[np.ndarray, np.ndarray]:
+        order = np.lexsort((source, path))
+        worst = order[forest.maxima(np.argsort(order))]
+        return path[worst], source[worst]
+
+    # No member under a node of the forest is worse off than this, so a sender that cannot beat it
+    # passes the node by. That keeps dense tissue from linking all its pairs.
+    (worst_path, worst_source), n_since_update = worst_off(), 0
 
     def offer(senders: Positions, sent_path: np.ndarray, sent_source: np.ndarray) -> np.ndarray:
-        senders, takers = senders._replace(owner=np.ones(len(sent_path), dtype=bool)), []
-        for sender, member, squared in forest.within(senders, reach.radius):
-            cost = sent_path[sender] + (1 if count_links else np.sqrt(squared))
-            origin = sent_source[sender]
-            is_tie_won = (cost == path[member]) & (origin < source[member])
-            better = np.flatnonzero((cost < path[member]) | is_tie_won)
+        nonlocal n_since_update
+        order, takers = np.lexsort((sent_source, sent_path)), []
+        senders, sent_path, sent_source = senders.take(order), sent_path[order], sent_source[order]
+
+        def offered(sender: np.ndarray, squared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return sent_path[sender] + (1 if count_links else np.sqrt(squared)), sent_source[sender]
+
+        def may_improve(sender: np.ndarray, node: np.ndarray, gap: np.ndarray) -> np.ndarray:
+            return _beats(*offered(sender, gap), worst_path[node], worst_source[node])
+
+        for sender, member, squared in forest.within(senders, reach.radius, worth=may_improve):
+            cost, origin = offered(sender, squared)
+            better = np.flatnonzero(_beats(cost, origin, path[member], source[member]))
             better = better[np.lexsort((origin[better], cost[better], member[better]))]
             best = better[places_in_runs(member[better]) == 0]
             taker = member[best]
             path[taker], source[taker], changed[taker] = cost[best], origin[best], True
             takers.append(taker)
+            n_since_update += len(member)
+            if n_since_update >= len(path):
+                worst_path[:], worst_source[:] = worst_off()
+                n_since_update = 0
         return np.unique(np.concatenate(takers))
 
     visitors = reach.positions(block.visitors, block.visitor_groups)
@@ -192,3 +218,9 @@ def _relaxed(block: Block, reach: Reach, count_links: bool) -> list[np.ndarray]:
     while len(fresh):
         fresh = offer(members.take(fresh), path[fresh], source[fresh])
     return [path, source, changed]
+
+
+def _beats(
+    cost: np.ndarray, origin: np.ndarray, path: np.ndarray, source: np.ndarray
+) -> np.ndarray:
+    return (cost < path) | ((cost == path) & (origin < source))

@@ -11,6 +11,12 @@ from perivox.operators.nearest import nearest_join, nearest_within
 from perivox.operators.skew import lookup_join
 
 NODE_COLUMNS = ["level2_id", "root_id", *AXES, "size_nm3", "area_nm2"]
+POINT_KEY = ["box_id", "point_id"]
+MATCH_COLUMNS = [*POINT_KEY, "root_id", *AXES, "embedding", "level2_id", "distance_to_level2"]
+
+
+def scored_columns(labels: Sequence[str]) -> list[str]:
+    return [*MATCH_COLUMNS, "pred_label", *posterior_columns(labels)]
 
 
 def match_to_nodes(points: DataFrame, nodes: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -28,12 +34,10 @@ def gather_evidence(
     """`node_evidence` per node and keys, straight from points with posteriors but without matches.
 
     Only kept points need their node, which makes the search cheaper than `match_to_nodes`. The
-    others form a row with a null `level2_id`, and points without posteriors are left out.
+    others form a row with a null `level2_id`.
     """
-    is_scored = f"{posterior_columns(labels)[0]} IS NOT NULL"
-    matches = nearest_within(
-        points, _sites(nodes, by), "point_id", "level2_id", by, max_distance_nm, where=is_scored
-    )
+    sites = _sites(nodes, by)
+    matches = nearest_within(points, sites, "point_id", "level2_id", by, max_distance_nm)
     return node_evidence(_as_matches(matches), ["level2_id", *by], labels, max_distance_nm)
 
 

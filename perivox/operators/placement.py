@@ -1,11 +1,13 @@
 """Range joins between positions and boxes, done as equi-joins on grid cells.
 
-Each box is filed under the few cells that it touches on a grid about as coarse as itself. A
-position then looks up one cell per grid in use, so a box that spans the whole volume costs hardly
-more index rows than a small one.
+Each box is filed under the few cells that it touches on a grid whose cells have about its size and
+shape. A position then looks up one cell per grid in use. So a box that spans the whole volume costs
+hardly more index rows than a small one, and long thin boxes that lie side by side do not pile up.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,16 +23,20 @@ from perivox.functions.geometry import (
     is_inside,
     snapped_bounds,
 )
-from perivox.operators.skew import Lookup, commonest, fixed_row_bytes
+from perivox.operators.skew import Lookup, fixed_row_bytes
 
-CELL = ["_side", "_cell_x", "_cell_y", "_cell_z"]
-# A root with at most this many boxes needs no grid: its positions are tested against each box.
+SIDES = [f"_side_{a}" for a in AXES]
+CELL = ["_grid", "_cell_x", "_cell_y", "_cell_z"]
+# So few boxes need no grid of their own: a position may as well be tested against each of them.
 FEW_BOXES = 16
+# Boxes are grouped by this many stretches of each axis, for the ranges that go to a scan.
+STRETCHES = 3
 
-# The least power of two that holds a box's longest edge. Cell sizes are such powers too.
-_LEVEL = "least(ceil(log2(greatest(x_max - x_min, y_max - y_min, z_max - z_min))), 1025)"
+# Per axis, the least power of two that holds a box's edge. Cell sides are such powers too.
+_LEVELS = [f"least(ceil(log2({a}_max - {a}_min)), 1025)" for a in AXES]
 # A grid takes boxes up to this many levels above its own.
 SPAN = 2
+_EXTREMES = [*(f"min({bound})" for bound in LOWER), *(f"max({bound})" for bound in UPPER)]
 
 
 def usable_boxes(boxes: DataFrame, voxel_nm: Sequence[float]) -> DataFrame:
@@ -43,46 +49,71 @@ class BoxIndex:
 
     def __init__(self, boxes: DataFrame):
         self.boxes = boxes
-        extremes = [*map(F.min, LOWER), *map(F.max, UPPER)]
-        per_level = boxes.groupBy(F.expr(_LEVEL)).agg(F.count("*"), *extremes)
-        levels, counts, *ends = zip(*per_level.collect() or [[0] * len(per_level.columns)])
-        self._envelope = list(zip(AXES, map(min, ends[:3]), map(max, ends[3:])))
-
-        grids = _choose_grids(dict(sorted(zip(levels, counts))))
-        self.sides = f"array({', '.join(f'pow(2, {grid})' for grid in grids)})"
-        own_grids = np.take(grids, np.searchsorted(grids, np.subtract(levels, SPAN)))
-        most_cells = np.dot(counts, (np.ceil(2.0 ** (levels - own_grids)) + 1) ** 3)
-        cells = _filed(boxes, self.sides)
+        per_shape = boxes.groupBy(*map(F.expr, _LEVELS)).agg(F.count("*"), *map(F.expr, _EXTREMES))
+        found = np.array(per_shape.collect() or [[0] * len(per_shape.columns)], float)
+        shapes, counts = found[:, :3].astype(int), found[:, 3]
+        self.n_boxes = int(counts.sum())
+        self._envelope = np.concatenate([found[:, 4:7].min(axis=0), found[:, 7:].max(axis=0)])
+
+        levels = _choose_grids(shapes, counts)
+        self.grids = _as_sql(levels)
+        own_levels = levels[(shapes[:, None] - SPAN <= levels).all(axis=2).argmax(axis=1)]
+        most_cells = counts @ (np.ceil(2.0 ** (shapes - own_levels)) + 1).prod(axis=1)
+        cells = _filed(boxes, self.grids)
         self.cells = Lookup(cells, int(most_cells) * fixed_row_bytes(cells))
 
-    def nearby(self, rows: DataFrame) -> DataFrame:
-        """The rows within the boxes' common envelope. This filter reaches the scan."""
-        # Parquet filters rank -0 below 0, so the lower end has a margin.
-        ranges = [f"{a} >= {low - 0.5}D AND {a} < {high}D" for a, low, high in self._envelope]
-        return rows.where(" AND ".join(ranges))
+    @cached_property
+    def ranges(self) -> str:
+        """A filter that reaches the scan: one range for each group of boxes that lie together."""
+        low, high = self._envelope[:3].tolist(), self._envelope[3:].tolist()
+        stretches = [
+            f"width_bucket({a}_min, {start}D, {end}D, {STRETCHES})"
+            for a, start, end in zip(AXES, low, high)
+        ]
+        groups = ["box_id"] if self.n_boxes <= STRETCHES**3 else stretches
+        envelopes = self.boxes.groupBy(*map(F.expr, groups)).agg(*map(F.expr, _EXTREMES))
+        ranges = [
+            # Parquet filters rank -0 below 0, so the lower end has a margin.
+            " AND ".join(
+                f"{a} >= {start - 0.5}D AND {a} < {end}D"
+                for a, start, end in zip(AXES, row[-6:-3], row[-3:])
+            )
+            for row in sorted(envelopes.collect(), key=lambda row: row[-6:])
+        ]
+        return " OR ".join(ranges) or "false"
 
     def place(self, rows: DataFrame) -> DataFrame:
         """One row per box and row inside it: `box_id`, then the columns of `rows`."""
-        found = self.cells.join(_probing(self.nearby(rows), self.sides), CELL)
+        found = self.cells.join(_probing(rows.where(self.ranges), self.grids), CELL)
         return found.where(is_inside()).selectExpr("box_id", *rows.columns)
 
     def overlaps(self) -> DataFrame:
         """Each pair of boxes that share volume, once. One box's columns start with `other_`."""
-        own_and_coarser = f"posexplode({_fitting(self.sides)}) AS (_coarser, _side)"
         # Few boxes can make many pairs, so they are spread out whatever their size on disk.
         n_tasks = self.boxes.sparkSession.sparkContext.defaultParallelism
-        spread = self.boxes.repartition(n_tasks, "box_id")
-        probes = _touched_cells(spread.selectExpr("*", own_and_coarser))
-        probes = probes.withColumnsRenamed({name: f"other_{name}" for name in self.boxes.columns})
+        # Boxes of two grids meet in cells that have the longer of their sides on each axis.
+        meetings = _touched_cells(
+            self.boxes.repartition(n_tasks, "box_id")
+            .selectExpr("*", f"{_finest_fit(self.grids)} AS own", f"explode({self.grids}) AS other")
+            .selectExpr(
+                *self.boxes.columns,
+                "other._grid - own._grid AS _step",
+                "least(own._grid, other._grid) * 65536 + greatest(own._grid, other._grid) AS _grid",
+                *[f"greatest(own.{side}, other.{side}) AS {side}" for side in SIDES],
+            )
+        )
+        filed = Lookup.measured(meetings.where("_step <= 0").drop("_step", *SIDES))
+        renames = {name: f"other_{name}" for name in self.boxes.columns}
+        probes = meetings.where("_step >= 0").withColumnsRenamed(renames)
         # Boxes on one grid find each other twice, and a pair can meet in several cells. It counts
         # in the cell that holds the lower corner of its intersection.
-        counts_here = ["(_coarser > 0 OR other_box_id < box_id)"]
+        counts_here = ["(_step > 0 OR other_box_id < box_id)"]
         for a in AXES:
             start = f"greatest({a}_min, other_{a}_min)"
             counts_here.append(f"{start} < least({a}_max, other_{a}_max)")
-            counts_here.append(f"floor({start} / _side) = _cell_{a}")
-        pairs = self.cells.join(probes, CELL).where(" AND ".join(counts_here))
-        return pairs.drop("_coarser", *CELL)
+            counts_here.append(f"floor({start} / _side_{a}) = _cell_{a}")
+        pairs = filed.join(probes, CELL).where(" AND ".join(counts_here))
+        return pairs.drop("_step", *CELL, *SIDES)
 
 
 class TargetIndex:
@@ -95,69 +126,92 @@ class TargetIndex:
 
     def __init__(self, boxes: DataFrame, targets: DataFrame):
         """`targets` has `box_id` and `root_id`, without nulls but possibly with repeats."""
-        self._index, self.targets = concurrently(
+        self.boxes, self.targets = concurrently(
             boxes.sparkSession, lambda: BoxIndex(boxes), lambda: Lookup.measured(targets)
         )
-        self._is_broadcast = self._index.cells.is_small and self.targets.is_small
+        bounds = Lookup(boxes, self.boxes.n_boxes * fixed_row_bytes(boxes))
+        if not self.targets.is_small:
+            # A worker with a few boxes needs only their part of a long list.
+            self.targets = Lookup.computed(bounds.join(targets, ["box_id"], "left_semi").distinct())
+        self._is_broadcast = self.boxes.cells.is_small and self.targets.is_small
         if not self._is_broadcast:
-            n_boxes = targets.groupBy("root_id").agg(F.count("*").alias("_n_boxes"))
-            self._crowded = commonest(n_boxes.where(f"_n_boxes > {FEW_BOXES}"), "_n_boxes")
-            pairs = Lookup.measured(boxes).join(targets.distinct(), ["box_id"])
-            filed = _filed(self._with_sides(pairs), "_sides")
-            self._cells = Lookup.computed(filed.drop("_sides"))
-
-    def nearby(self, rows: DataFrame) -> DataFrame:
-        return self._index.nearby(rows)
-
-    def place(self, rows: DataFrame) -> DataFrame:
-        """One row per such box and row: `box_id`, then the columns of `rows`."""
+            pairs = bounds.join(self.targets.table.distinct(), ["box_id"])
+            is_crowded = (F.count("*") > FEW_BOXES).alias("_is_crowded")
+            self._roots = Lookup.computed(pairs.groupBy("root_id").agg(is_crowded))
+            self._crowded = Lookup.measured(self._roots.table.where("_is_crowded"))
+            self._cells = Lookup.computed(_filed(self._with_grids(pairs), "_grids").drop("_grids"))
+
+    def place(
+        self, rows: DataFrame, shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """One row per such box and row: `box_id`, then the columns of `shrink(rows)`.
+
+        `shrink` is a costly step that makes rows smaller. It comes after every filter that needs no
+        shuffle, and before any shuffle.
+        """
         if self._is_broadcast:
-            found = self.targets.join(self._index.place(rows), ["box_id", "root_id"], "left_semi")
-        else:
-            probes = _probing(self._with_sides(self.nearby(rows)), "_sides").drop("_sides")
-            found = self._cells.join(probes, ["root_id", *CELL]).where(is_inside())
-        return found.selectExpr("box_id", *rows.columns)
-
-    def _with_sides(self, rows: DataFrame) -> DataFrame:
-        """Add the cell sizes for the row's root. One infinite cell stands for no grid."""
-        sides = f"if(_n_boxes IS NULL, array(double('inf')), {self._index.sides}) AS _sides"
-        return rows.join(self._crowded, "root_id", "left").selectExpr(*rows.columns, sides)
-
+            found = self.targets.join(self.boxes.place(rows), ["box_id", "root_id"], "left_semi")
+            return shrink(found.selectExpr("box_id", *rows.columns))
+        wanted = rows.where(self.boxes.ranges)
+        if self._roots.is_short_list:
+            roots = F.broadcast(self._roots.table)
+            wanted = wanted.join(roots, "root_id", "left_semi").select(*rows.columns)
+        wanted = shrink(wanted)
+        probes = _probing(self._with_grids(wanted), "_grids").drop("_grids")
+        found = self._cells.join(probes, ["root_id", *CELL]).where(is_inside())
+        return found.selectExpr("box_id", *wanted.columns)
+
+    def _with_grids(self, rows: DataFrame) -> DataFrame:
+        """Add the grids for the row's root. One infinite cell stands for no grid."""
+        grids = f"if(_is_crowded, {self.boxes.grids}, {_as_sql([[1025] * 3])}) AS _grids"
+        return self._crowded.join(rows, ["root_id"], "left").selectExpr(*rows.columns, grids)
+
+
+def _choose_grids(shapes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The levels of the grids, finest first, given the number of boxes with each three levels.
+
+    One cubic grid suits the median box, and the others follow it in strides. Each costs a look-up
+    per position, so boxes get a finer one only if they are many and much smaller along some axis.
+    """
+    longest = shapes.max(axis=1)
+    by_length = np.argsort(longest)
+    median = longest[by_length[np.searchsorted(np.cumsum(counts[by_length]), counts.sum() / 2)]]
+    strides = shapes - (shapes - median) % (SPAN + 1)
+    cubes = np.maximum(strides.max(axis=1, keepdims=True), median).repeat(3, axis=1)
+    fitted = np.where(shapes < cubes - SPAN, strides + SPAN + 1, cubes)
+    n_fitted = Counter()
+    for grid, count in zip(fitted, counts):
+        n_fitted[tuple(grid)] += count
+    is_worth_it = np.array([[n_fitted[tuple(grid)] > FEW_BOXES] for grid in fitted])
+    grids = np.unique(np.where(is_worth_it, fitted, cubes), axis=0)
+    return grids[np.argsort(grids.sum(axis=1), kind="stable")]
 
-def _choose_grids(n_boxes: dict[int, int]) -> list[int]:
-    """The levels of the grids, given the number of boxes at each ascending level.
 
-    One grid suits the median box, and the others follow it in strides. Each costs a look-up per
-    position, so smaller boxes get a finer one only if they are many and much smaller.
-    """
-    so_far = np.cumsum(list(n_boxes.values()))
-    median = list(n_boxes)[np.searchsorted(so_far, so_far[-1] / 2)]
-    return sorted(
-        {
-            level - (level - median) % (SPAN + 1)
-            for level, count in n_boxes.items()
-            if level >= median or (level < median - SPAN and count > FEW_BOXES)
-        }
-    )
+def _as_sql(levels: Sequence[Sequence[int]]) -> str:
+    """An array that has each grid's number `_grid` and its SIDES."""
+    sides = [", ".join(f"pow(2, {n}) AS {side}" for n, side in zip(grid, SIDES)) for grid in levels]
+    return f"array({', '.join(f'struct({n} AS _grid, {own})' for n, own in enumerate(sides))})"
 
 
-def _fitting(sides: str) -> str:
-    return f"filter({sides}, side -> side >= pow(2, {_LEVEL} - {SPAN}))"
+def _finest_fit(grids: str) -> str:
+    fits = [f"grid.{side} >= pow(2, {level} - {SPAN})" for side, level in zip(SIDES, _LEVELS)]
+    return f"filter({grids}, grid -> {' AND '.join(fits)})[0]"
 
 
-def _filed(boxes: DataFrame, sides: str) -> DataFrame:
-    """Each box in its cells on the finest of the ascending `sides` that fits it."""
-    return _touched_cells(boxes.selectExpr("*", f"{_fitting(sides)}[0] AS _side"))
+def _filed(boxes: DataFrame, grids: str) -> DataFrame:
+    """Each box in its cells on the finest of the grids that fits it."""
+    on_own_grid = boxes.selectExpr("*", f"inline(array({_finest_fit(grids)}))")
+    return _touched_cells(on_own_grid).drop(*SIDES)
 
 
 def _touched_cells(boxes: DataFrame) -> DataFrame:
     for a in AXES:
-        cells = f"explode(sequence(floor({a}_min / _side), floor({a}_max / _side))) AS _cell_{a}"
-        boxes = boxes.selectExpr("*", cells)
+        ends = f"floor({a}_min / _side_{a}), floor({a}_max / _side_{a})"
+        boxes = boxes.selectExpr("*", f"explode(sequence({ends})) AS _cell_{a}")
     return boxes
 
 
-def _probing(rows: DataFrame, sides: str) -> DataFrame:
+def _probing(rows: DataFrame, grids: str) -> DataFrame:
     """Each row in its one cell on each grid."""
-    cells = [f"floor({a} / _side) AS _cell_{a}" for a in AXES]
-    return rows.selectExpr("*", f"explode({sides}) AS _side").selectExpr("*", *cells)
+    cells = [f"floor({a} / _side_{a}) AS _cell_{a}" for a in AXES]
+    return rows.selectExpr("*", f"inline({grids})").selectExpr("*", *cells).drop(*SIDES)

@@ -9,10 +9,9 @@ from perivox.functions.labels import posterior_columns
 from perivox.functions.numbers import uniform
 from perivox.operators.hierarchy import SEGMENT_KEY, level_order
 from perivox.operators.ranking import top_k
+from perivox.settings import DEFAULTS
 
 LABEL_KEY = ["box_id", "label"]
-# The level at which segments are large enough to judge by eye and still local to a box.
-SAMPLE_LEVEL = "level6"
 
 
 def labelled_segments(summary: DataFrame, level: str | None = None) -> DataFrame:
@@ -21,15 +20,19 @@ def labelled_segments(summary: DataFrame, level: str | None = None) -> DataFrame
     return labelled.where(F.col("level") == level) if level else labelled
 
 
-def listed_segments(summary: DataFrame, list_size: int) -> DataFrame:
-    """The first segments of each box and label, coarsest then largest, with their `list_rank`."""
-    order = [level_order(), F.desc("size_nm3"), "node_id"]
+def listed_segments(
+    summary: DataFrame, list_size: int, levels: Sequence[str] = DEFAULTS.levels
+) -> DataFrame:
+    """The first segments of each box and label, by level then size, with their `list_rank`."""
+    order = [level_order(levels), F.desc("size_nm3"), "node_id"]
     return top_k(labelled_segments(summary), LABEL_KEY, order, list_size, "list_rank")
 
 
-def sampled_segments(summary: DataFrame, sample_size: int, seed: int) -> DataFrame:
+def sampled_segments(
+    summary: DataFrame, sample_size: int, seed: int, level: str = DEFAULTS.sample_level
+) -> DataFrame:
     """A uniform sample without replacement for each box and label, numbered by `draw_no`."""
-    population = labelled_segments(summary, SAMPLE_LEVEL).select(
+    population = labelled_segments(summary, level).select(
         *LABEL_KEY, "node_id", uniform("sample", seed, SEGMENT_KEY).alias("_draw")
     )
     return top_k(population, LABEL_KEY, ["_draw", "node_id"], sample_size, "draw_no").drop("_draw")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from perivox.functions.batched import batch_udf
 from perivox.functions.labels import likeliest, posterior_column, posterior_columns
-from perivox.functions.vectors import from_matrix, is_usable, to_matrix, usable_rows
+from perivox.functions.vectors import from_matrix, to_matrix, usable_rows
 from perivox.sources.models import Classifier
 
 
@@ -33,17 +33,6 @@ def with_predictions(points: DataFrame, model: Classifier, vector: str = "embedd
     return with_posteriors(points, model, vector).withColumn("pred_label", likeliest(model.labels))
 
 
-def attach_predictions(matches: DataFrame, points: DataFrame, model: Classifier) -> DataFrame:
-    """Give rows with a `point_id` that point's embedding and predictions, if it is usable.
-
-    Each point is scored once, where it is read. Only those of the new columns that the rest of the
-    plan uses are computed and shuffled.
-    """
-    usable = points.where(is_usable("embedding", model.width)).select("point_id", "embedding")
-    # Spark takes an array for a few bytes, and would broadcast embeddings on that estimate.
-    return matches.join(with_predictions(usable, model).hint("merge"), "point_id")
-
-
 def with_label(
     points: DataFrame, model: Classifier, name: str = "pred_label", vector: str = "embedding"
 ) -> DataFrame:

@@ -1,33 +1,35 @@
-"""Approximate nearest neighbours between embeddings, by an inverted-file join.
+"""Approximate nearest neighbours between embeddings, by a search down a tree of k-means cells.
 
-Targets are divided into cells around sampled centres, and a source is compared only with the
-targets of the cells nearest to it. How many cells that must be depends on the data, so it is
-measured: a few hundred sources are first answered exactly.
+Targets are divided into cells of about equal size, the cells' centres into larger cells, and so on
+until one cell holds them all. Each level is a table, fitted in Spark to all rows of the one below,
+so more targets mean more levels and never fuller cells. At each level a source goes on into a
+*beam* of its nearest cells. How wide that must be depends on the data, so it is measured.
 """
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perivox.functions.batched import batch_udf, map_batches
-from perivox.functions.vectors import squared_distances, to_matrix
+from perivox.functions.numbers import uniform
+from perivox.functions.vectors import mean_vector, squared_distances, to_matrix
 from perivox.operators.blocks import Block, map_blocks, schema_of
-from perivox.operators.clustering import settle_on_sample
 from perivox.operators.ranking import top_k
-from perivox.operators.statistics import sample_embeddings
-from perivox.scratch import materialise
+from perivox.operators.skew import Lookup, fixed_row_bytes
+from perivox.scratch import materialise, materialise_alone, materialise_measuring
 from perivox.settings import task_rows
 
-MAX_CELLS = 4_096
-SAMPLES_PER_CELL = 64
-TRIAL_SOURCES = 600
-# With fewer trial answers than this, the sources are so few that they can search every cell.
-MIN_TRIALS = 200
+# The mean number of rows in a cell, and the most that the one cell at the top of the tree holds.
+CELL_ROWS, TOP_ROWS = 128, 2_048
+# The beams that are tried together, as multiples of the narrowest.
+BEAM_STEPS = (1, 2, 3, 4, 6)
 # Distances computed in one NumPy step.
 STEP_SIZE = 1 << 20
+# A source is searched for once for each beam that it comes with.
+SEARCH = ["id", "beam"]
 
 
 def similar_join(
@@ -38,126 +40,116 @@ def similar_join(
     recall: float,
     slack: float = 1.0,
     seed: int = 0,
-    n_sources: int | None = None,
+    n_trials: int = 600,
 ) -> DataFrame:
     """For each source, `k` similar targets, or all if there are fewer, at their true `distance`.
 
     Both sides have `id` and a usable `embedding`. The result has `id`, `neighbour_no`,
     `neighbour_id`, `distance` and the target's further columns. About the share `recall` of its
-    rows are no farther than `slack` times the truly k-th nearest. If `sources` is `targets`, no row
-    is its own neighbour. A rough `n_sources` saves counting them.
+    rows are no farther than `slack` times the truly k-th nearest, as measured on `n_trials` random
+    sources against all targets. If `sources` is `targets`, no row is its own neighbour.
     """
     n_own = int(sources is targets)
-    n_targets = targets.count()
-    n_sources = n_targets if n_own else n_sources or sources.count()
-    centres = _cell_centres(targets, n_targets, width, seed)
-
     # Of many equal targets only the first few can be anyone's answer.
-    candidates = top_k(targets, ["embedding"], ["id"], k + n_own)
-    filed = materialise(candidates.withColumn("cell", _nearest_cells(centres, 1)[0]))
-    sizes = np.zeros(len(centres), np.int64)
-    for cell, size in filed.groupBy("cell").count().collect():
-        sizes[cell] = size
-
-    trials = sample_embeddings(sources, ["id"], n_sources, TRIAL_SOURCES, width, seed + 1)
-    cell_ranks = squared_distances(trials, centres).argsort(axis=1).argsort(axis=1)
-    needs = _cells_needed(filed, trials, cell_ranks, k, n_own, slack)
-    is_measured = len(needs) >= MIN_TRIALS
-    n_probes = int(np.quantile(needs, recall, method="higher")) if is_measured else len(centres)
-    visits = (cell_ranks < n_probes).sum(axis=0) * n_sources / max(len(trials), 1)
-
-    searched = F.explode(_nearest_cells(centres, n_probes, sizes, k + n_own))
-    probes = sources.select("id", "embedding", searched.alias("cell"))
-    pairs = _compare_in_cells(filed, probes, sizes, visits, width, k + n_own)
-    if n_own:
-        pairs = pairs.where("id <> neighbour_id")
-    ranked = top_k(pairs, ["id"], ["distance", "neighbour_id"], k, "neighbour_no")
-    return ranked.select("id", "neighbour_no", *pairs.columns[1:])
-
-
-def _cell_centres(targets: DataFrame, n_targets: int, width: int, seed: int) -> np.ndarray:
-    n_cells = int(np.clip(np.sqrt(n_targets) / 2, 1, MAX_CELLS))
-    sample = sample_embeddings(targets, ["id"], n_targets, SAMPLES_PER_CELL * n_cells, width, seed)
-    if not len(sample):
-        return np.zeros((1, width))
-    return settle_on_sample(sample, np.unique(sample[:n_cells], axis=0), n_steps=8)
-
-
-def _nearest_cells(
-    centres: np.ndarray, n_cells: int, sizes: np.ndarray | None = None, n_targets: int = 1
-) -> Column:
-    """An embedding's `n_cells` nearest cells, and further ones until they hold `n_targets`."""
-    sizes = np.ones(len(centres), np.int64) if sizes is None else sizes
-    in_use = np.flatnonzero(sizes) if sizes.any() else np.arange(1)
-    n_tried = min(max(n_cells, n_targets), len(in_use))
-
-    @batch_udf("array<int>")
-    def cells(embeddings: pa.Array) -> pa.Array:
-        found = _nearest_rows(to_matrix(embeddings, centres.shape[1]), centres[in_use], n_tried)
-        order = in_use[np.concatenate([best for _, best in found])]
-        held_before = np.cumsum(sizes[order], axis=1) - sizes[order]
-        wanted = (np.arange(n_tried) < n_cells) | (held_before < n_targets)
-        offsets = np.concatenate([[0], np.cumsum(wanted.sum(axis=1))])
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), order[wanted].astype(np.int32))
-
-    return cells("embedding")
-
-
-def _nearest_rows(rows: np.ndarray, others: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of row numbers, each with the numbers of its `k` nearest others, nearest first."""
-    for part in np.array_split(np.arange(len(rows)), 1 + len(rows) * len(others) // STEP_SIZE):
-        squared = squared_distances(rows[part], others)
-        if k == 1:
-            yield part, squared.argmin(axis=1, keepdims=True)
-        else:
-            best = squared.argpartition(k - 1, axis=1)[:, :k]
-            yield part, np.take_along_axis(best, np.take_along_axis(squared, best, 1).argsort(), 1)
+    tree = _tree(top_k(targets, ["embedding"], ["id"], k + n_own), width, seed)
+    sources = sources.select("id", "embedding")
+
+    def answers(rows: DataFrame, levels: list[DataFrame], beams: list[int]) -> DataFrame:
+        pairs = _search(rows, levels, beams, width, k + n_own)
+        return _best(pairs.where("id <> neighbour_id") if n_own else pairs, k)
+
+    def sufficient_beam() -> int:
+        trials = materialise(sources.orderBy(uniform("trials", seed, ["id"])).limit(n_trials))
+        exact = answers(trials, [_as_one_cell(tree[-1])], [1])
+        limits = materialise(exact.groupBy("id").agg((slack * F.max("distance")).alias("limit")))
+        is_good = (F.col("distance") <= F.col("limit")).cast("int")
+        for turn in count():
+            # No cell is empty, so this many cells always hold enough targets.
+            beams = [(k + n_own) * 8**turn * step for step in BEAM_STEPS]
+            found = answers(trials, tree, beams).join(limits, "id")
+            recalls = found.groupBy("beam").agg(F.avg(is_good)).collect()
+            if not recalls or max(share for _, share in recalls) >= recall:
+                return min((beam for beam, share in recalls if share >= recall), default=1)
+
+    found = answers(sources, tree, [sufficient_beam() if len(tree) > 1 else 1])
+    return found.select("id", "neighbour_no", *found.columns[len(SEARCH) : -1])
+
+
+def _tree(rows: DataFrame, width: int, seed: int) -> list[DataFrame]:
+    """The levels from the top down to `rows`. A row's `cell` is an id in the level above."""
+    rows, (n_rows,) = materialise_measuring(rows, "count(1)")
+    if n_rows <= TOP_ROWS:
+        return [_as_one_cell(rows)]
+
+    def filed(levels: list[DataFrame]) -> DataFrame:
+        nearest = _best(_search(rows.select("id", "embedding"), levels, [1], width, 1), 1)
+        return rows.join(nearest.selectExpr("id", "neighbour_id AS cell").hint("merge"), "id")
+
+    def centres() -> DataFrame:
+        """One of Lloyd's steps from random rows."""
+        starts = rows.where(uniform("centres", seed, ["id"]) < 1 / CELL_ROWS)
+        cells = filed(_tree(starts.select("id", "embedding"), width, seed + 1)).groupBy("cell")
+        return cells.agg(mean_vector("embedding", width)).toDF("id", "embedding")
+
+    above = _tree(materialise_alone(rows.sparkSession, centres), width, seed + 1)
+    levels = [materialise_alone(rows.sparkSession, lambda: filed(above))]
+    for level in reversed(above):
+        in_use = levels[0].selectExpr("cell AS id").distinct()
+        levels.insert(0, materialise(level.join(in_use, "id", "left_semi")))
+    return levels
+
+
+def _as_one_cell(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("cell", F.expr("0L"))
+
+
+def _search(
+    rows: DataFrame, levels: list[DataFrame], beams: list[int], width: int, k: int
+) -> DataFrame:
+    """For each row and beam, the `k` best of each cell that it reaches at the last level."""
+    probes = _as_one_cell(rows).withColumn("beam", F.explode(F.lit(beams)))
+    routes = probes
+    for level in levels[:-1]:
+        best = _best(_compare_in_cells(level, probes, routes, width, max(beams)), max(beams))
+        onward = best.where("neighbour_no <= beam").selectExpr(*SEARCH, "neighbour_id AS cell")
+        routes = materialise(onward)
+        # Spark takes an array for a few bytes, and would broadcast embeddings on that estimate.
+        probes = routes.join(rows.hint("merge"), "id")
+    return _compare_in_cells(levels[-1], probes, routes, width, k)
 
 
-def _best_pairs(rows: np.ndarray, others: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of (row, other, exact distance) for up to `k` others nearest to each row."""
-    for part, best in _nearest_rows(rows, others, min(k, len(others))):
-        for other in best.T.copy():
-            yield part, other, np.linalg.norm(rows[part] - others[other], axis=1)
-
-
-def _cells_needed(
-    filed: DataFrame, trials: np.ndarray, cell_ranks: np.ndarray, k: int, n_own: int, slack: float
-) -> list[int]:
-    """For each answer of each trial source, how many cells it takes to find a good enough one."""
-    depth = k + n_own + (32 if slack > 1 else 0)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors, cells = to_matrix(batch["embedding"], trials.shape[1]), batch["cell"]
-            for trial, row, distance in _best_pairs(trials, vectors, depth):
-                columns = {"trial": trial, "cell": cells.take(row), "distance": distance}
-                yield pa.record_batch(columns)
-
-    found = map_batches(filed, scan, "trial bigint, cell int, distance double")
-    needs = []
-    for trial, truth in top_k(found, ["trial"], ["distance"], depth).toPandas().groupby("trial"):
-        truth = truth.sort_values("distance").iloc[n_own:]
-        good = truth[truth.distance <= slack * truth.distance.head(k).max()]
-        needs += sorted(cell_ranks[trial, good.cell] + 1)[:k]
-    return needs
+def _best(pairs: DataFrame, k: int) -> DataFrame:
+    return top_k(pairs, SEARCH, ["distance", "neighbour_id"], k, "neighbour_no")
 
 
 def _compare_in_cells(
-    filed: DataFrame, probes: DataFrame, sizes: np.ndarray, visits: np.ndarray, width: int, k: int
+    filed: DataFrame, probes: DataFrame, routes: DataFrame, width: int, k: int
 ) -> DataFrame:
-    """Each probe's `k` best per cell. Full cells are cut into parts, and busy ones are copied."""
-    spark = filed.sparkSession
+    """Each probe's `k` best in its cell. Full cells are cut into parts, and busy ones are copied.
+
+    `routes` has the probes' cells too, and is cheaper to count.
+    """
     brought = [name for name in filed.columns if name not in probes.columns]
-    n_parts, n_copies = ((n // task_rows(spark) + 1).astype(np.int32) for n in (sizes, visits))
-    cells = {"cell": np.arange(len(sizes), dtype=np.int32), "part": n_parts, "copy": n_copies}
-    layout = F.broadcast(spark.createDataFrame(pa.table(cells)))
+    room = task_rows(filed.sparkSession)
+    both = filed.selectExpr("cell", "1 AS held").union(routes.selectExpr("cell", "0"))
+    is_special = "part > 1 OR copy > 1"
+    loads, (n_rows, n_special) = materialise_measuring(
+        both.groupBy("cell").agg(
+            F.expr("count(1) AS n_rows"),
+            F.expr(f"int(sum(held) DIV {room} + 1) AS part"),
+            F.expr(f"int(sum(1 - held) DIV {room} + 1) AS copy"),
+        ),
+        "ifnull(sum(n_rows), 0)",
+        f"count_if({is_special})",
+    )
+    special = loads.where(is_special).drop("n_rows")
+    layout = Lookup(special, n_special * fixed_row_bytes(special))
 
     def deal(rows: DataFrame, one_of: str, all_of: str) -> DataFrame:
         return (
-            rows.join(layout, "cell")
-            .withColumn(one_of, F.expr(f"pmod(hash(id), {one_of})"))
-            .withColumn(all_of, F.expr(f"explode(sequence(0, {all_of} - 1))"))
+            layout.join(rows, ["cell"], "left")
+            .withColumn(one_of, F.expr(f"pmod(hash(id), ifnull({one_of}, 1))"))
+            .withColumn(all_of, F.expr(f"explode(sequence(0, ifnull({all_of}, 1) - 1))"))
         )
 
     def compare(block: Block) -> Iterator[pa.Table]:
@@ -166,19 +158,30 @@ def _compare_in_cells(
         visitors = block.visitors.filter(is_served)
         for asking, held in zip(_runs(visitors, n_asking), _runs(block.members, n_held)):
             vectors = [to_matrix(side["embedding"], width) for side in (asking, held)]
-            for row, other, distance in _best_pairs(*vectors, k):
+            for row, other, distance in _best_pairs(*vectors, min(k, len(held))):
                 neighbour_id, *further = held.select(["id", *brought]).take(other).columns
-                columns = [asking["id"].take(row), neighbour_id, distance, *further]
-                yield pa.table(columns, ["id", "neighbour_id", "distance", *brought])
+                columns = [*asking.select(SEARCH).take(row).columns, neighbour_id, distance]
+                yield pa.table(columns + further, [*SEARCH, "neighbour_id", "distance", *brought])
 
+    schema = ["id bigint", "beam int", "neighbour_id bigint", "distance double"]
     return map_blocks(
         deal(filed, one_of="part", all_of="copy"),
         deal(probes, one_of="copy", all_of="part"),
         ["cell", "part", "copy"],
         compare,
-        ["id bigint", "neighbour_id bigint", "distance double", *schema_of(filed, brought)],
+        schema + schema_of(filed, brought),
+        n_rows * k,
     )
 
 
+def _best_pairs(rows: np.ndarray, others: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Batches of (row, other, exact distance) for the `k` others nearest to each row."""
+    n_steps = 1 + len(rows) * (len(others) + k * rows.shape[1]) // STEP_SIZE
+    for part in np.array_split(np.arange(len(rows)), n_steps):
+        best = squared_distances(rows[part], others).argpartition(k - 1, axis=1)[:, :k]
+        distances = np.linalg.norm(rows[part, None] - others[best], axis=2)
+        yield part.repeat(k), best.ravel(), distances.ravel()
+
+
 def _runs(table: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
     return (table.slice(stop - size, size) for stop, size in zip(np.cumsum(sizes), sizes))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from perivox.scratch import materialise_measuring
 from perivox.settings import broadcast_bytes, task_rows
 
-# Lists of hot keys are broadcast, so they end here. Any further keys are joined the plain way.
-MAX_HOT_KEYS = 100_000
+# A list of keys up to this size is broadcast, whatever the session allows for other tables.
+KEY_LIST_BYTES = 1 << 20
 SAMPLES_PER_COPY = 64
 
 
@@ -36,6 +36,10 @@ class Lookup:
     def is_small(self) -> bool:
         return self.n_bytes <= broadcast_bytes(self.table.sparkSession)
 
+    @property
+    def is_short_list(self) -> bool:
+        return self.is_small or self.n_bytes <= KEY_LIST_BYTES
+
     def renamed(self, *names: str) -> "Lookup":
         return Lookup(self.table.toDF(*names), self.n_bytes)
 
@@ -46,7 +50,16 @@ class Lookup:
         """
         if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        return salted_join(rows, self.table, list(keys), how)
+        return salted_join(rows, self.table, list(keys), how, task_rows(rows.sparkSession))
+
+    def join_as_hot_list(self, rows: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
+        """Left join `rows` to a list of their own keys that have over `hot_rows` rows each.
+
+        A list too long to broadcast is salted in turn, for the far fewer keys that are far hotter.
+        """
+        if self.is_short_list:
+            return rows.join(F.broadcast(self.table), list(keys), "left")
+        return salted_join(rows, self.table, list(keys), "left", SAMPLES_PER_COPY * hot_rows)
 
 
 def lookup_join(
@@ -65,7 +78,9 @@ def size_in_bytes(table: DataFrame) -> str:
     """A SQL aggregate: the memory that the table takes as the hashed side of a join."""
     terms = [f"{fixed_row_bytes(table)}L"]
     for name, kind in table.dtypes:
-        if kind == "string":
+        if kind.startswith("array<struct"):
+            terms.append(f"coalesce(octet_length(to_json({name})), 0)")
+        elif kind in ("string", "binary"):
             terms.append(f"coalesce(octet_length({name}), 0)")
         elif kind.startswith("array"):
             terms.append(f"8L * coalesce(array_size({name}), 0)")
@@ -81,22 +96,21 @@ def salt(rows: DataFrame, n_salts: Column) -> Column:
     return F.pmod(F.xxhash64(*exact), n_salts)
 
 
-def commonest(counts: DataFrame, count: str) -> DataFrame:
-    """The rows with the largest `count`, as a bounded broadcast that is the same in every use."""
-    top = counts.orderBy(F.desc(count)).limit(MAX_HOT_KEYS)
-    return F.broadcast(counts.sparkSession.createDataFrame(top.toArrow(), top.schema))
-
-
-def salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, rows_per_copy: int
+) -> DataFrame:
     """A shuffle join that deals a hot key's rows out to several copies of its table rows."""
-    rows_per_copy = task_rows(rows.sparkSession)
     rate = min(1.0, SAMPLES_PER_COPY / rows_per_copy)
-    needed = F.ceil(F.count("*") / (rows_per_copy * rate)).alias("_copies")
+    needed = F.ceil(F.count("*") / (rows_per_copy * rate)).alias("n_copies")
     estimates = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).agg(needed)
-    hot = commonest(estimates.where("_copies > 1"), "_copies")
+    copies_name = f"_copies_of_{rows_per_copy}"
+    hot = Lookup.computed(estimates.where("n_copies > 1")).renamed(*keys, copies_name)
+
+    def with_salt(side: DataFrame, value: Column) -> DataFrame:
+        marked = hot.join_as_hot_list(side, keys, rows_per_copy)
+        return marked.withColumn("_salt", value).drop(copies_name)
 
-    copies = F.coalesce("_copies", F.lit(1))
-    every_salt = F.explode(F.sequence(F.lit(0), copies - 1))
-    dealt = rows.join(hot, keys, "left").withColumn("_salt", salt(rows, copies)).drop("_copies")
-    copied = table.join(hot, keys, "left").withColumn("_salt", every_salt).drop("_copies")
+    copies = F.coalesce(copies_name, F.lit(1))
+    dealt = with_salt(rows, salt(rows, copies))
+    copied = with_salt(table, F.explode(F.sequence(F.lit(0), copies - 1)))
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -1,4 +1,4 @@
-"""Sums, means and covariances of embeddings, and bounded samples to start fits from."""
+"""Sums, means and covariances of embeddings."""
 
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -6,9 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from perivox.functions.numbers import uniform
 from perivox.functions.vectors import to_matrix
 
 
@@ -55,11 +53,13 @@ def moments(
     group_of: Callable[[np.ndarray], np.ndarray] = lambda vectors: np.zeros(len(vectors), int),
 ) -> Moments:
     """The moments of usable embeddings, grouped by a function of the embeddings themselves."""
-    # Summing around any rough centre keeps the digits that raw sums of squares would cancel.
-    some = to_matrix(rows.select("embedding").limit(1_000).toArrow()["embedding"], width)
-    origin = np.zeros((n_groups, width))
-    for group in np.unique(group_of(some)):
-        origin[group] = np.median(some[group_of(some) == group], axis=0)
+
+    def totals(vectors: np.ndarray) -> np.ndarray:
+        return group_sums(vectors, group_of(vectors), n_groups)
+
+    # Summing around the means of a first pass keeps the digits that raw squares would cancel.
+    sums = sum_over_batches(rows, width, (n_groups, width + 1), totals)
+    origin = sums[:, 1:] / np.maximum(sums[:, :1], 1)
 
     def products(vectors: np.ndarray) -> np.ndarray:
         groups = group_of(vectors)
@@ -71,12 +71,3 @@ def moments(
     count, first, second = sums[:, 0, 0], sums[:, 0, 1:], sums[:, 1:, 1:]
     offset = first / np.maximum(count, 1)[:, None]
     return Moments(count, origin + offset, second - first[:, :, None] * offset[:, None, :])
-
-
-def sample_embeddings(
-    rows: DataFrame, row_id: list[str], n_rows: int, size: int, width: int, seed: int
-) -> np.ndarray:
-    """About `size` of the `n_rows` embeddings, drawn uniformly and in a repeatable order."""
-    drawn = rows.select("embedding", uniform("embeddings", seed, row_id).alias("draw"))
-    sample = drawn.where(F.col("draw") * n_rows < size).limit(2 * size).toArrow()
-    return to_matrix(sample.sort_by("draw")["embedding"], width)

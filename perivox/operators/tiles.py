@@ -1,7 +1,8 @@
 """Cut hot groups of positions into tiles of bounded size, so that no task gets one whole.
 
 As with Spark's range partitioning, a bounded sample decides where the cuts fall. The sample
-affects only how evenly work is spread, never a result. Most groups are small and stay whole.
+affects only how evenly work is spread, never a result. Most groups are small and stay whole, and
+where they would fill the sample, Spark counts the groups and leaves them out of it.
 
 Two kinds of row meet in a tile. A *member* is searched for, and belongs to the tile that holds its
 position. A *visitor* searches, and goes to every tile that could hold an answer for it. A tile
@@ -20,6 +21,8 @@ from perivox.functions.batched import batch_udf
 from perivox.functions.geometry import AXES
 from perivox.functions.numbers import uniform
 from perivox.operators.kdforest import KdForest, Positions, ranges
+from perivox.operators.skew import Lookup, fixed_row_bytes
+from perivox.scratch import materialise_measuring, scratch_scope
 from perivox.settings import task_rows
 
 TILE = "_tile"
@@ -39,19 +42,21 @@ MAX_TILE_GROWTH = 8
 class Reach:
     """What a visitor looks for: its `k` nearest members, or all within `radius`.
 
-    With `owner`, members that share the visitor's value of that column do not count.
+    With `owner`, members that share the visitor's value of that column do not count. `axes` are
+    the columns that give a position, in any number of dimensions.
     """
 
     k: int = 0
     radius: float = float("inf")
     owner: str | None = None
+    axes: Sequence[str] = AXES
 
     @property
     def columns(self) -> list[str]:
-        return [*AXES, self.owner] if self.owner else list(AXES)
+        return [*self.axes, self.owner] if self.owner else list(self.axes)
 
     def positions(self, rows: pa.Table, tree: np.ndarray) -> Positions:
-        xyz = np.column_stack([rows[axis].to_numpy() for axis in AXES])
+        xyz = np.column_stack([rows[axis].to_numpy() for axis in self.axes])
         return Positions(tree, xyz, rows[self.owner].to_numpy() if self.owner else None)
 
 
@@ -90,10 +95,12 @@ class Tiling:
 
     by: Sequence[str] = ()
     # The keys of the hot groups, each with the number of its tree in the router.
-    trees: DataFrame | None = None
+    trees: Lookup | None = None
     router: _Router | None = None
     # Whether members pile up at single positions, which no cut can separate.
     has_piles: bool = False
+    # About how many rows the two sides have together.
+    n_rows: float = 0
 
     @property
     def is_split(self) -> bool:
@@ -121,7 +128,7 @@ class Tiling:
             return router.tiles(router.reach.positions(table, tree.fill_null(-1).to_numpy()), draws)
 
         if self.by:
-            known = rows.join(F.broadcast(self.trees), list(self.by), "left")
+            known = self.trees.join_as_hot_list(rows, self.by, task_rows(rows.sparkSession))
         else:
             known = rows.withColumn("_tree", F.lit(0))
         return (
@@ -136,12 +143,12 @@ class _Sample:
 
     def __init__(self, drawn: DataFrame, by: Sequence[str], reach: Reach):
         self.rate = min(1.0, SAMPLES_PER_TILE / task_rows(drawn.sparkSession))
-        while True:
-            chosen = drawn.where(f"_draw < {self.rate}D")
-            self.table = chosen.limit(MAX_SAMPLE_ROWS + 1).toArrow()
-            if len(self.table) <= MAX_SAMPLE_ROWS:
-                break
-            self.rate *= 0.9 * MAX_SAMPLE_ROWS / chosen.count()
+        drawn = drawn.where(f"_draw < {self.rate}D")
+        self.table = drawn.limit(MAX_SAMPLE_ROWS + 1).toArrow()
+        self.n_rows = len(self.table) / self.rate
+        if len(self.table) > MAX_SAMPLE_ROWS:
+            with scratch_scope():
+                self._keep_to_large_groups(drawn, by)
         group = np.zeros(len(self.table), np.int64)
         for key in by:
             codes = self.table[key].combine_chunks().dictionary_encode().indices.to_numpy()
@@ -149,6 +156,17 @@ class _Sample:
         self.rows = reach.positions(self.table, group)
         self.is_member = np.asarray(self.table["_is_member"], dtype=bool)
 
+    def _keep_to_large_groups(self, drawn: DataFrame, by: Sequence[str]) -> None:
+        """Sample only groups that may need tiles, and more thinly if that is still too much."""
+        drawn, (n_drawn,) = materialise_measuring(drawn, "count(1)")
+        self.n_rows = n_drawn / self.rate
+        if by:
+            is_large = F.col("count") > self.rate * task_rows(drawn.sparkSession)
+            large = Lookup.computed(drawn.groupBy(*by).count().where(is_large))
+            drawn = large.join(drawn, by, "left_semi")
+        self.rate *= min(1.0, MAX_SAMPLE_ROWS / max(drawn.count(), 1))
+        self.table = drawn.where(f"_draw < {self.rate}D").toArrow()
+
 
 def plan_tiles(
     members: DataFrame,
@@ -172,14 +190,16 @@ def plan_tiles(
     n_members, n_visitors = np.bincount(group, is_member), np.bincount(group, ~is_member)
     is_hot = (n_members > member_room) | (n_visitors > visitor_room)
     if not is_hot.any():
-        return Tiling(has_piles=has_piles)
+        return Tiling(has_piles=has_piles, n_rows=sample.n_rows)
 
     rows = sample.rows._replace(tree=np.where(is_hot, np.cumsum(is_hot) - 1, -1)[group])
     one_per_tree = np.unique(group, return_index=True)[1][is_hot]
     trees = sample.table.append_column("_tree", pa.array(rows.tree)).select([*by, "_tree"])
     forest = _tile_forest(sample, rows, one_per_tree, member_room)
     router = _Router(forest, reach, copies=np.ones(len(forest.left), np.int64))
-    tiling = Tiling(by, spark.createDataFrame(trees.take(one_per_tree)), router, has_piles)
+    hot_groups = spark.createDataFrame(trees.take(one_per_tree))
+    hot_groups = Lookup(hot_groups, len(one_per_tree) * fixed_row_bytes(hot_groups))
+    tiling = Tiling(by, hot_groups, router, has_piles, sample.n_rows)
     if tiling.is_split:
         forest.widen(*_true_extents(tiling, members))
 

@@ -6,7 +6,6 @@ and rolls the nodes up to coarser segments. `box_id` is part of every key, so bo
 never affect each other.
 """
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,37 +13,27 @@ from pyspark.sql import functions as F
 
 from perivox.concurrency import concurrently
 from perivox.functions.geometry import AXES, BOUNDS
-from perivox.functions.labels import posterior_columns
+from perivox.functions.vectors import is_usable
 from perivox.operators.hierarchy import label_segments, roll_up, with_ancestors
 from perivox.operators.node_labels import (
+    POINT_KEY,
     attach_labels,
     gather_evidence,
     match_to_nodes,
     node_evidence,
+    scored_columns,
 )
 from perivox.operators.placement import TargetIndex, usable_boxes
-from perivox.operators.scoring import attach_predictions, with_posteriors
+from perivox.operators.scoring import with_posteriors, with_predictions
 from perivox.operators.skew import Lookup
 from perivox.scratch import materialise
 from perivox.settings import DEFAULTS, Settings
+from perivox.sources.box_store import joined_by_box
 from perivox.sources.models import Classifier
 from perivox.sources.tables import Tables
 
 ROOT_KEY = ["box_id", "root_id"]
 NODE_KEY = ["level2_id", "box_id", "root_id"]
-MATCH_COLUMNS = [
-    "box_id",
-    "point_id",
-    "root_id",
-    *AXES,
-    "embedding",
-    "level2_id",
-    "distance_to_level2",
-]
-
-
-def scored_columns(labels: Sequence[str]) -> list[str]:
-    return [*MATCH_COLUMNS, "pred_label", *posterior_columns(labels)]
 
 
 def target_pairs(targets: DataFrame) -> DataFrame:
@@ -104,7 +93,7 @@ class BoxJob:
 
     def placed_nodes(self) -> DataFrame:
         """The nodes of each box's targets that lie inside it."""
-        return self.index.place(self.tables.node_rows().distinct())
+        return self.index.place(self.tables.node_rows()).distinct()
 
     def placed_points(self) -> DataFrame:
         """The usable points of each box's targets that lie inside it."""
@@ -119,23 +108,36 @@ class BoxJob:
         """Every usable, targeted point in each box with its match, for work without a model."""
         return self.match(self.tables.embedded_points())
 
-    def scored_points(self) -> DataFrame:
-        """Every usable, targeted point in each box, matched and scored, however far its node."""
+    def scored_points(self, keep_unusable: bool = False) -> DataFrame:
+        """Every usable, targeted point in each box, matched and scored, however far its node.
+
+        With `keep_unusable`, points whose embedding cannot be scored stay, with a null label.
+        """
         self.prepare()
-        return self.score(self.tables.points(), self.nodes)
+        return self.score(self.tables.points(), self.nodes, keep_unusable)
 
-    def score(self, points: DataFrame, nodes: DataFrame) -> DataFrame:
-        """The scored rows of some points, given all those of `self.nodes` that they could match."""
-        matches = self.match(points, nodes)
-        scored = attach_predictions(matches, self.index.nearby(points), self.model)
-        return scored.selectExpr(*scored_columns(self.labels))
+    def score(self, points: DataFrame, nodes: DataFrame, keep_unusable: bool = False) -> DataFrame:
+        """The scored rows of some points, given all those of `self.nodes` that they could match.
+
+        Matching moves only positions. Embeddings move once, and the rows end up laid out by box.
+        """
+        usable = points if keep_unusable else points.where(is_usable("embedding", self.model.width))
+        scored = with_predictions(self.index.place(usable), self.model)
+        positions = self.index.place(points.drop("embedding"))
+        matches = match_to_nodes(positions, nodes, ROOT_KEY).drop("root_id", *AXES)
+        keys = positions.select(*POINT_KEY)
+        joined = joined_by_box(scored, matches, keys, self.index.boxes.n_boxes)
+        return joined.where("root_id IS NOT NULL").selectExpr(*scored_columns(self.labels))
 
     def evidence(self) -> DataFrame:
         """Each node's kept points in each box, counted and averaged. Shuffles no embeddings."""
         self.prepare()
-        scored = with_posteriors(self.tables.points(), self.model).drop("embedding")
-        placed, threshold = self.index.place(scored), self.settings.max_distance_nm
-        return gather_evidence(placed, self.nodes, ROOT_KEY, self.labels, threshold)
+        scored = self.index.place(
+            self.tables.embedded_points(),
+            shrink=lambda wanted: with_posteriors(wanted, self.model).drop("embedding"),
+        )
+        threshold = self.settings.max_distance_nm
+        return gather_evidence(scored, self.nodes, ROOT_KEY, self.labels, threshold)
 
     def found_nodes(self, points: DataFrame) -> DataFrame:
         """The nodes whose root has a row in `points` for the same box."""
@@ -159,6 +161,7 @@ class BoxJob:
         return with_ancestors(nodes, self.tables.read("node_ancestors"))
 
     def label_summary(self, labelled: DataFrame | None = None) -> DataFrame:
-        """The labelled roots, level-6 segments and level-4 segments of each box."""
+        """The labelled segments of each box, at the levels in the settings."""
         nodes = self.with_ancestors(self.labelled_nodes() if labelled is None else labelled)
-        return label_segments(roll_up(nodes, self.labels), self.labels, self.settings.seed)
+        segments = roll_up(nodes, self.labels, self.settings.levels)
+        return label_segments(segments, self.labels, self.settings.seed)

@@ -55,9 +55,8 @@ def embedding_map(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     features = node_mean_embeddings(spark, data_dir, settings).selectExpr(
         "box_id", "level2_id", "root_id", "pred_label", "n_points", "mean_embedding AS embedding"
     )
-    return with_map_position(
-        materialise(features), ["box_id", "level2_id"], settings.embedding_width, settings.seed
-    ).drop("embedding")
+    placed = with_map_position(materialise(features), settings.embedding_width, settings.seed)
+    return placed.drop("embedding")
 
 
 def approx_similar_objects(

@@ -1,16 +1,18 @@
 """Load uploaded boxes, targets and points, merge them in, and redo the boxes that they affect."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perivox.concurrency import concurrently
-from perivox.functions.geometry import BOUNDS
+from perivox.functions.geometry import AXES, BOUNDS
+from perivox.operators.node_labels import is_kept
 from perivox.operators.ranking import top_k
 from perivox.operators.skew import lookup_join
-from perivox.plans.box_job import ROOT_KEY, BoxJob, target_pairs
-from perivox.plans.runs import ALL_OUTPUTS, NODES, store_boxes, unfinished_boxes
+from perivox.plans.box_job import NODE_KEY, ROOT_KEY, BoxJob, target_pairs
+from perivox.plans.runs import NODES, redo_boxes, store_boxes, unfinished_boxes
 from perivox.scratch import materialise, output_folder
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.box_store import BoxStore
@@ -141,8 +143,9 @@ def rerun_changed_boxes(
 ) -> DataFrame:
     """Merge the uploads, redo only the boxes that they change, and return all stored nodes.
 
-    A box has changed if its name, bounds or targets are no longer those of its stored run. An
-    empty store is first filled from the tables as they were before the uploads.
+    A box has changed if its name, bounds or targets are no longer those of its stored run. It keeps
+    its stored settings and outputs. An empty store is first filled from the tables as they were
+    before the uploads.
     """
     tables, folder = Tables(spark, data_dir, settings), output_folder(spark, out_dir)
     store = BoxStore(spark, folder)
@@ -153,13 +156,73 @@ def rerun_changed_boxes(
         lambda: materialise(upsert_boxes(spark, data_dir, folder).drop("action")),
         lambda: materialise(merge_targets(spark, data_dir, folder).select(*ROOT_KEY)),
     )
-    outputs = [name for name in ALL_OUTPUTS if name == NODES or store.log.names(name)]
-    affected = materialise(unfinished_boxes(BoxJob(tables, boxes, targets), store, outputs))
-    store_boxes(BoxJob(tables, affected, targets), store, outputs)
+    merged = replace(tables, instead={"box_targets": targets.withColumn("line_no", F.lit(0))})
+    affected = materialise(unfinished_boxes(BoxJob(merged, boxes), store, outputs=[]))
+    redo_boxes(merged, store, affected)
     marks = affected.selectExpr("box_id", "true AS rerun")
     return lookup_join(store.read(NODES), marks, ["box_id"], "left").fillna({"rerun": False})
 
 
+def merge_uploaded_points(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Merge uploaded points into a stored table, redo their boxes, and return all stored nodes.
+
+    An upload replaces the points of its root at its position. A stored point remembers its upload,
+    so the latest one wins in whatever order files are applied. `n_uploaded` counts a node's kept
+    points that are uploads. A missing table or store is first made from the input tables.
+    """
+    tables, folder = Tables(spark, data_dir, settings), output_folder(spark, out_dir)
+    store, table = BoxStore(spark, folder), KeyedTable(spark, f"{folder}/points", ["point_id"])
+    uploaded, rejected = _split_uploads(tables, embedding_upload(settings.embedding_width))
+    uploaded = uploaded.withColumn("version", F.lit(settings.embedding_version))
+    if not table.exists():
+        table.merge(tables.read("embedding_points").unionByName(uploaded.limit(0), True))
+    if store.is_empty():
+        store_boxes(BoxJob(tables), store, [NODES])
+
+    stored, site = table.read(), ["version", "root_id", *AXES]
+    latest = top_k(uploaded, site, [F.desc(name) for name in UPLOAD_ORDER], 1)
+    applied = stored.where("file_path IS NOT NULL").select(*site, F.struct(*UPLOAD_ORDER))
+    newer = latest.join(applied.toDF(*site, "applied"), site, "left").where(
+        F.isnull("applied") | (F.struct(*UPLOAD_ORDER) > F.col("applied"))
+    )
+    added = _with_new_point_ids(newer, stored).select(*stored.columns)
+    replaced = lookup_join(stored.drop("embedding"), added.select(*site), site, "left_semi")
+    replaced = materialise(replaced.select("point_id"))
+    points = lookup_join(stored, replaced, ["point_id"], "left_anti").unionByName(added)
+
+    # The boxes come first. After a stop between the two steps, the same uploads are still new.
+    job = BoxJob(replace(tables, instead={"embedding_points": points}))
+    touched = job.index.place(added.select(*site)).select("box_id").distinct()
+    redo_boxes(job.tables, store, job.boxes.join(touched, "box_id", "left_semi"))
+    table.merge(added, deletes=replaced, rejected=rejected)
+
+    matches = job.match(points.where("file_path IS NOT NULL").select("point_id", "root_id", *AXES))
+    kept = matches.where(is_kept(settings.max_distance_nm))
+    counts = kept.groupBy(*NODE_KEY).agg(F.count("*").alias("n_uploaded"))
+    nodes = store.read(NODES)
+    return nodes.join(counts, NODE_KEY, "left").selectExpr(
+        *nodes.columns, "ifnull(n_uploaded, 0) AS n_uploaded"
+    )
+
+
+def _with_new_point_ids(uploads: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add a `point_id` that no other point has: a hash, drawn again wherever it is taken."""
+    drawn = uploads.withColumn("point_id", F.xxhash64(*UPLOAD_ORDER))
+    while True:
+        drawn = materialise(drawn)
+        ids = drawn.select("point_id")
+        taken = lookup_join(stored.select("point_id"), ids, ["point_id"], "left_semi")
+        clashes = materialise(ids.union(taken).groupBy("point_id").count().where("count > 1"))
+        if clashes.isEmpty():
+            return drawn
+        again = F.when(F.isnull("count"), F.col("point_id")).otherwise(
+            F.xxhash64("point_id", *UPLOAD_ORDER)
+        )
+        drawn = drawn.join(clashes, "point_id", "left").withColumn("point_id", again).drop("count")
+
+
 def _split_uploads(tables: Tables, upload: Upload) -> tuple[DataFrame, DataFrame]:
     files = tables.inbox()
     parsed = materialise(parse_lines(files, upload))

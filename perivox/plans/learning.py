@@ -83,7 +83,6 @@ def approx_label_transfer(
         recall=0.97,
         slack=1.2,
         seed=settings.seed,
-        n_sources=tables.points().count() - examples.count(),
     )
     return similar.withColumnRenamed("id", "point_id").drop("neighbour_no")
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from perivox.functions.geometry import AXES
-from perivox.functions.labels import likeliest
+from perivox.functions.labels import likeliest, posterior_columns
 from perivox.functions.numbers import share_of, total
 from perivox.operators import nearest
 from perivox.operators.node_labels import is_kept, match_to_nodes, node_evidence
+from perivox.operators.placement import BoxIndex, usable_boxes
 from perivox.operators.ranking import exact_quantiles
 from perivox.plans.box_job import NODE_KEY, BoxJob
+from perivox.plans.volume import label_volume
 from perivox.scratch import materialise
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.tables import Tables
@@ -20,7 +22,7 @@ from perivox.sources.tables import Tables
 def nearest_join(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every point's nearest node of any object, to spot points that sit closer to another one."""
     tables = Tables(spark, data_dir, settings)
-    nodes = tables.located_nodes().selectExpr("level2_id", "root_id AS node_root_id", *AXES)
+    nodes = tables.located_node_rows().selectExpr("level2_id", "root_id AS node_root_id", *AXES)
     return nearest.nearest_join(tables.located_points(), nodes, "point_id", "level2_id").selectExpr(
         "point_id",
         "root_id",
@@ -36,7 +38,7 @@ def grouped_nearest_join(
 ) -> DataFrame:
     """Every point's nearest node of its own object, however large the object."""
     tables = Tables(spark, data_dir, settings)
-    matched = match_to_nodes(tables.located_points(), tables.located_nodes(), ["root_id"])
+    matched = match_to_nodes(tables.located_points(), tables.located_node_rows(), ["root_id"])
     return matched.select("point_id", "root_id", "level2_id", "distance_to_level2")
 
 
@@ -45,7 +47,8 @@ def k_nearest_nodes(
 ) -> DataFrame:
     """Each point's nearest few nodes of its own object, to judge how clear its match is."""
     tables = Tables(spark, data_dir, settings)
-    points, nodes = tables.located_points(), tables.located_nodes().drop("size_nm3", "area_nm2")
+    points = tables.located_points()
+    nodes = materialise(tables.located_nodes().drop("size_nm3", "area_nm2"))
     return (
         nearest.nearest_join(points, nodes, "point_id", "level2_id", ["root_id"], k)
         .where("level2_id IS NOT NULL")
@@ -53,6 +56,32 @@ def k_nearest_nodes(
     )
 
 
+def feature_nearest_join(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For each labelled node inside some box, the most alike node outside all boxes, as a control.
+
+    Nodes are compared by the logarithms of their size and area, and by their posteriors.
+    """
+    tables = Tables(spark, data_dir, settings)
+    model = tables.classifier()
+    features = ["log_size", "log_area", *posterior_columns(model.labels)]
+    boxes = BoxIndex(usable_boxes(tables.read("boxes"), settings.voxel_nm))
+    inside = boxes.place(tables.node_rows()).selectExpr("level2_id", "true AS is_inside").distinct()
+    nodes = materialise(
+        label_volume(tables, model)
+        .where("pred_label IS NOT NULL AND size_nm3 > 0 AND area_nm2 > 0")
+        .selectExpr("*", "ln(size_nm3) AS log_size", "ln(area_nm2) AS log_area")
+        .join(inside, "level2_id", "left")
+    )
+    sources = nodes.where("is_inside").select("level2_id", "root_id", "pred_label", *features)
+    controls = nodes.where("is_inside IS NULL").selectExpr(
+        "level2_id AS control_level2_id", "pred_label AS control_label", *features
+    )
+    pairs = nearest.nearest_join(sources, controls, "level2_id", "control_level2_id", axes=features)
+    return pairs.drop(*features, "neighbour_no").withColumnRenamed("distance_nm", "distance")
+
+
 def perivascular_distance(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -1,28 +1,24 @@
 """Entry points that run the box job and store its results.
 
 Each takes `out_dir`, the store's folder. Without one it writes to a new folder in the session's
-checkpoint folder. A run replaces everything stored for its boxes, so that a box's outputs always
-belong together.
+checkpoint folder. A run replaces the outputs that it makes for its boxes. Their other outputs stay,
+unless the box or the settings that they depend on have changed.
 """
 
-import json
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, replace
+import hashlib
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perivox.concurrency import concurrently
-from perivox.functions.geometry import BOUNDS
-from perivox.functions.labels import posterior_columns
 from perivox.operators import faults
-from perivox.operators.node_labels import NODE_COLUMNS
-from perivox.operators.scoring import with_predictions
-from perivox.plans.box_job import MATCH_COLUMNS, NODE_KEY, BoxJob, scored_columns
+from perivox.plans.box_job import BoxJob
 from perivox.scratch import materialise, output_folder, scratch_scope
 from perivox.settings import DEFAULTS, Settings
-from perivox.sources.box_store import BoxStore, by_box
+from perivox.sources.box_store import REASON, BoxStore, by_box
 from perivox.sources.commits import Commit
 from perivox.sources.request_queue import RequestQueue
 from perivox.sources.review_files import REVIEW, read_review, write_review
@@ -31,6 +27,12 @@ from perivox.sources.tables import Tables
 POINTS, NODES, SUMMARY = "scored_points", "labelled_nodes", "label_summary"
 ALL_OUTPUTS = (POINTS, NODES, SUMMARY, REVIEW)
 REJECTS = "rejects"
+# The settings that first matter to each output. All others matter from the points on.
+LATE_SETTINGS = {
+    NODES: ["max_distance_nm"],
+    SUMMARY: ["levels", "seed"],
+    REVIEW: ["list_size", "sample_size", "sample_level"],
+}
 JOB_INPUTS = (
     "boxes",
     "box_targets",
@@ -47,27 +49,93 @@ def store_boxes(
     outputs: Sequence[str] = ALL_OUTPUTS,
     rejects: Callable[[], DataFrame] | None = None,
 ) -> None:
-    """Replace all that the store holds for the job's boxes by the given outputs, in one commit.
+    """Replace the given outputs of the job's boxes, in one commit.
 
-    `rejects` gives the input rows to set aside with the run. The job is spent afterwards.
+    `rejects` gives input rows to set aside with the run. Points that could not be scored are added
+    to those. The job is spent afterwards.
     """
     if not set(outputs) <= set(ALL_OUTPUTS):
         raise ValueError(f"outputs must be among {ALL_OUTPUTS}, not {outputs}")
-    made_with = {"model_name": job.settings.model_name, "settings": _described(job.settings)}
+    spark = job.tables.spark
+
+    def write_outputs() -> None:
+        scored, unscored = None, []
+        if POINTS in outputs:
+            points = run.write(POINTS, with_reason(job.scored_points(keep_unusable=True)))
+            scored, unscored = points.where(F.isnull(REASON)), [faults.unscored_points(points)]
+        work = [lambda: _write_from_nodes_on(job, run, outputs, scored)]
+        if rejects is not None:
+            work.append(lambda: run.write(REJECTS, faults.combined(rejects(), *unscored)))
+        concurrently(spark, *work)
+
     with scratch_scope():
         # This refuses a bad model before anything is written.
         job.prepare()
         run = store.begin()
-        work = [lambda: materialise(job.definitions()), lambda: _write_outputs(job, run, outputs)]
-        if rejects is not None:
-            work.append(lambda: run.write(REJECTS, rejects()))
-        boxes = concurrently(job.tables.spark, *work)[0]
-        store.finish(run, boxes, outputs, **made_with)
+        boxes, _ = concurrently(spark, lambda: materialise(job.definitions()), write_outputs)
+        finish_run(store, run, boxes, outputs, job.settings)
+
+
+def with_reason(points: DataFrame) -> DataFrame:
+    """Mark the points without a label as set aside."""
+    return points.withColumn(REASON, F.expr("if(pred_label IS NULL, 'point_bad_embedding', NULL)"))
+
+
+def finish_run(
+    store: BoxStore, run: Commit, boxes: DataFrame, outputs: Sequence[str], settings: Settings
+) -> None:
+    made_with = {"model_name": settings.model_name, "settings": settings.to_json()}
+    store.finish(run, boxes, outputs, _bases(settings), **made_with)
+
+
+def by_settings(
+    entries: DataFrame, or_else: Settings | None = None
+) -> Iterator[tuple[Settings, list[str], DataFrame]]:
+    """Each combination of settings and outputs among some ledger entries, with those entries.
+
+    If there are none, `or_else` gives one combination all the same.
+    """
+    entries = materialise(entries.withColumn("names", F.sort_array("outputs.name")))
+    combinations = sorted(entries.select("settings", "names").distinct().collect())
+    for settings, names in combinations:
+        own = entries.where((entries.settings == settings) & (entries.names == F.lit(names)))
+        yield Settings.from_json(settings), names, own
+    if or_else and not combinations:
+        yield or_else, [], entries
+
+
+def redo_boxes(tables: Tables, store: BoxStore, boxes: DataFrame) -> None:
+    """Run boxes again with the settings and outputs that each was stored with, and with its nodes.
 
+    A box that the store lacks gets the settings of `tables`.
+    """
+    names = F.array_union(F.expr("ifnull(outputs.name, array())"), F.lit([NODES]))
+    stored = store.ledger().select("box_id", "settings", "outputs")
+    entries = boxes.join(stored, "box_id", "left").withColumns(
+        {
+            "settings": F.coalesce("settings", F.lit(tables.settings.to_json())),
+            "outputs": F.arrays_zip(names.alias("name")),
+        }
+    )
+    with scratch_scope():
+        for settings, outputs, own in by_settings(entries):
+            job = BoxJob(replace(tables, settings=settings), own.select(*boxes.columns))
+            store_boxes(job, store, outputs)
 
-def _write_outputs(job: BoxJob, run: Commit, outputs: Sequence[str]) -> None:
+
+def _bases(settings: Settings) -> dict[str, str]:
+    """For each output, a digest of the settings that it depends on."""
+    bases, later = {}, []
+    for output in reversed(ALL_OUTPUTS):
+        bases[output] = hashlib.sha256(settings.to_json(later).encode()).hexdigest()[:16]
+        later += LATE_SETTINGS.get(output, [])
+    return bases
+
+
+def _write_from_nodes_on(
+    job: BoxJob, run: Commit, outputs: Sequence[str], points: DataFrame | None
+) -> None:
     """Compute as far as the outputs need. Each step reads back whatever is stored before it."""
-    points = run.write(POINTS, by_box(job.scored_points())) if POINTS in outputs else None
     if set(outputs) <= {POINTS}:
         return
     nodes = job.labelled_nodes(points)
@@ -85,7 +153,7 @@ def store_in_waves(
 ) -> None:
     """Store boxes in up to `waves` commits, so that a stop loses only the wave in progress.
 
-    A wave is a slab of the volume, and reads only the input within its own boxes' envelope.
+    A wave is a slab of the volume, and reads only the input near its own boxes.
     """
     start = "nanvl(coalesce(x_min, 0), 0)"
     cuts = []
@@ -99,7 +167,7 @@ def store_in_waves(
 
 
 def unusable_input(tables: Tables, outputs: Sequence[str]) -> DataFrame:
-    """The boxes, targets and nodes that the job passes over, and the points if it stores any."""
+    """The boxes, targets and nodes that the job passes over, and any points without a position."""
     boxes = tables.read("boxes")
     found = [
         faults.unusable_boxes(boxes),
@@ -108,7 +176,7 @@ def unusable_input(tables: Tables, outputs: Sequence[str]) -> DataFrame:
         faults.unusable_nodes(tables.node_rows()),
     ]
     if POINTS in outputs:
-        found.append(faults.unusable_points(tables.points(), tables.settings.embedding_width))
+        found.append(faults.unplaced_points(tables.points()))
     return faults.combined(*found)
 
 
@@ -185,19 +253,19 @@ def resume_run(
 
 
 def unfinished_boxes(job: BoxJob, store: BoxStore, outputs: Sequence[str]) -> DataFrame:
-    """The boxes whose last run, if any, had other bounds, targets or settings, or fewer outputs."""
+    """The boxes that lack one of the outputs for their present bounds, targets and settings."""
     if store.is_empty():
         return job.boxes
-    finished = store.ledger().where(
-        (F.col("settings") == _described(job.settings))
-        & (F.size(F.array_except(F.lit(list(outputs)), "outputs")) == 0)
-    )
+    wanted = F.lit([_bases(job.settings)[output] for output in outputs]).cast("array<string>")
+    finished = store.ledger().where(F.size(F.array_except(wanted, "outputs.basis")) == 0)
     current = job.definitions().join(finished, ["box_id", "fingerprint"], "left_semi")
     return job.boxes.join(current, "box_id", "left_anti")
 
 
-def store_report(store: BoxStore, outputs: Sequence[str]) -> DataFrame:
-    """For each finished box, its ledger entry and the numbers of its rows in the stored files."""
+def store_report(
+    store: BoxStore, outputs: Sequence[str], further: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """For each finished box, the numbers of its stored rows and any `further` aggregate of them."""
     counts = {
         POINTS: {"n_scored": "*"},
         NODES: {"n_nodes": "*", "n_labelled": "pred_label"},
@@ -208,6 +276,8 @@ def store_report(store: BoxStore, outputs: Sequence[str]) -> DataFrame:
     def counted(output: str) -> DataFrame:
         rows = read_review(store) if output == REVIEW else store.read(output)
         aggregates = [F.count(column).alias(name) for name, column in counts[output].items()]
+        if further and output in further:
+            aggregates.append(further[output])
         return rows.groupBy("box_id").agg(*aggregates)
 
     report = store.ledger().select("box_id", "box_name", "finished_in", "n_targets")
@@ -237,70 +307,14 @@ def trial_run(
     return store.read(NODES).where(is_chosen)
 
 
-def enqueue_boxes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Queue one request for every box, for a worker to pick up, and return all that is queued."""
-    queue = RequestQueue(spark, output_folder(spark, out_dir))
-    queue.add(Tables(spark, data_dir).read("boxes"))
-    return queue.read().select("box_id", "request_id", "sent_at")
-
-
-class Rescoring(BoxJob):
-    """The box job over a store's own boxes, matches and nodes, so that only the scores are new."""
-
-    def __init__(self, tables: Tables, store: BoxStore):
-        is_complete = F.array_contains("outputs", POINTS) & F.array_contains("outputs", NODES)
-        self._finished = store.ledger().where(is_complete)
-        super().__init__(tables, self._finished.select("box_id", "box_name", *BOUNDS))
-        self._matches = store.read(POINTS).select(*MATCH_COLUMNS)
-        self.nodes = store.read(NODES).select("box_id", *NODE_COLUMNS)
-
-    def definitions(self) -> DataFrame:
-        return self._finished.select(*self.boxes.columns, "n_targets", "fingerprint")
-
-    def scored_points(self) -> DataFrame:
-        return with_predictions(self._matches, self.model).select(*scored_columns(self.labels))
-
-    def found_nodes(self, points: DataFrame) -> DataFrame:
-        return self.nodes
-
-
-def rescore_with_new_model(
+def enqueue_boxes(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    settings: Settings = DEFAULTS,
-    new_model: str = "revised",
+    box_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Relabel stored results with another model, reusing the matches, and show what changed.
-
-    An empty store is first filled with the model in the settings.
-    """
-    store = BoxStore(spark, output_folder(spark, out_dir))
-    if store.is_empty():
-        store_boxes(BoxJob.over(spark, data_dir, settings), store, [POINTS, NODES])
-    before = store.read(NODES).select(*NODE_KEY, F.col("pred_label").alias("previous_label"))
-    job = Rescoring(Tables(spark, data_dir, replace(settings, model_name=new_model)), store)
-    store_boxes(job, store, [output for output in ALL_OUTPUTS if store.log.names(output)])
-    return (
-        store.read(NODES)
-        .join(before, NODE_KEY)
-        .selectExpr(
-            "box_id",
-            "level2_id",
-            "root_id",
-            "n_points",
-            *posterior_columns(job.labels),
-            "pred_label",
-            "previous_label",
-            "NOT (pred_label <=> previous_label) AS changed",
-        )
-    )
-
-
-def _described(settings: Settings) -> str:
-    """The settings as JSON, the same whether lengths were given as whole numbers or not."""
-    lengths = {
-        "max_distance_nm": float(settings.max_distance_nm),
-        "voxel_nm": [float(size) for size in settings.voxel_nm],
-    }
-    return json.dumps(asdict(settings) | lengths)
+    """Queue one request for every box, or for the named ones, and return all that is queued."""
+    queue = RequestQueue(spark, output_folder(spark, out_dir))
+    boxes = Tables(spark, data_dir).read("boxes")
+    queue.add(boxes if box_ids is None else boxes.where(F.col("box_id").isin(*box_ids)))
+    return queue.read().select("box_id", "request_id", "sent_at")

@@ -17,7 +17,6 @@ from perivox.operators.hierarchy import SEGMENT_KEY, level_order, roll_up, stack
 from perivox.operators.ranking import top_k, with_running_totals
 from perivox.operators.review import (
     LABEL_KEY,
-    SAMPLE_LEVEL,
     describe_segments,
     labelled_segments,
     listed_segments,
@@ -57,7 +56,8 @@ def sort_by_size(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def top_per_label(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The segments that fit in a viewer's list per box and label, coarsest and largest first."""
-    return listed_segments(label_summary(spark, data_dir, settings), settings.list_size).select(
+    summary = label_summary(spark, data_dir, settings)
+    return listed_segments(summary, settings.list_size, settings.levels).select(
         *SEGMENT_KEY, "label", "list_rank", "size_nm3", "area_nm2", "n_points", "n_level2"
     )
 
@@ -67,10 +67,10 @@ def sample_per_label(
 ) -> DataFrame:
     """Level-6 segments drawn at random for each box and label, for checking the labels by eye."""
     summary = label_summary(spark, data_dir, settings).select(*SEGMENT_KEY, "label")
-    population = materialise(labelled_segments(summary, SAMPLE_LEVEL))
+    population = materialise(labelled_segments(summary, settings.sample_level))
     sizes = population.groupBy(*LABEL_KEY).agg(F.count("*").alias("n_population"))
     return (
-        sampled_segments(population, settings.sample_size, settings.seed)
+        sampled_segments(population, settings.sample_size, settings.seed, settings.sample_level)
         .join(sizes, LABEL_KEY)
         .select(*LABEL_KEY, "draw_no", "node_id", "n_population")
     )
@@ -81,7 +81,8 @@ def property_documents(
 ) -> DataFrame:
     """The JSON document of segment properties that a viewer loads for each box and label."""
     job = BoxJob.over(spark, data_dir, settings)
-    return describe_segments(listed_segments(job.label_summary(), settings.list_size), job.labels)
+    listed = listed_segments(job.label_summary(), settings.list_size, settings.levels)
+    return describe_segments(listed, job.labels)
 
 
 def uncertain_segments(
@@ -90,7 +91,7 @@ def uncertain_segments(
     """The level-6 segments in each box whose two likeliest classes are closest together."""
     job = BoxJob.over(spark, data_dir, settings)
     margins = (
-        labelled_segments(job.label_summary(), SAMPLE_LEVEL)
+        labelled_segments(job.label_summary(), settings.sample_level)
         .withColumn("classes", ranked_classes(job.labels))
         .selectExpr(
             "box_id",

@@ -2,8 +2,11 @@
 SELECT
     box_id,
     coalesce(current_root_id, t.root_id) AS root_id,
-    bool_or(current_root_id IS NULL) AS is_listed,
+    CASE
+        WHEN bool_or(t.root_id NOT IN (SELECT old_root_id FROM root_edits)) THEN 'current'
+        WHEN count(current_root_id) > 0 THEN 'added'
+        ELSE 'unresolved'
+    END AS status,
     count(current_root_id) AS n_replaced
 FROM target_pairs t LEFT JOIN resolve_root_lineage ON old_root_id = t.root_id
-WHERE current_root_id IS NOT NULL OR t.root_id NOT IN (SELECT old_root_id FROM root_edits)
-GROUP BY ALL
+GROUP BY 1, 2

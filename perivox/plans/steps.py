@@ -15,12 +15,12 @@ from perivox.operators import hierarchy
 from perivox.operators.hierarchy import SEGMENT_KEY
 from perivox.operators.node_labels import is_kept
 from perivox.operators.ranking import top_k
-from perivox.operators.review import LABEL_KEY, SAMPLE_LEVEL, labelled_segments
+from perivox.operators.review import LABEL_KEY, labelled_segments
 from perivox.operators.scoring import with_label, with_predictions
 from perivox.operators.skew import lookup_join
 from perivox.plans.box_job import NODE_KEY, ROOT_KEY, BoxJob, target_pairs
 from perivox.settings import DEFAULTS, Settings
-from perivox.sources.csv_files import result_file_name
+from perivox.sources.result_files import result_file_name
 from perivox.sources.tables import Tables
 
 
@@ -155,7 +155,7 @@ def ancestor_lookup(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def segment_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The nodes of the segments of all levels, in one table."""
-    stacked = hierarchy.stack_levels(ancestor_lookup(spark, data_dir, settings))
+    stacked = hierarchy.stack_levels(ancestor_lookup(spark, data_dir, settings), settings.levels)
     return stacked.select("level", "node_id", "level2_id")
 
 
@@ -164,7 +164,7 @@ def hierarchy_rollup(
 ) -> DataFrame:
     """The totals, class counts and mean posteriors of each box's segments, before labelling."""
     job = BoxJob.over(spark, data_dir, settings)
-    return hierarchy.roll_up(job.with_ancestors(job.labelled_nodes()), job.labels)
+    return hierarchy.roll_up(job.with_ancestors(job.labelled_nodes()), job.labels, settings.levels)
 
 
 def segment_measures(
@@ -194,7 +194,7 @@ def sample_population(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The level-6 segments from which each box and label's sample is drawn."""
-    segments = labelled_segments(segment_labels(spark, data_dir, settings), SAMPLE_LEVEL)
+    segments = labelled_segments(segment_labels(spark, data_dir, settings), settings.sample_level)
     return segments.select(*LABEL_KEY, "node_id")
 
 

@@ -5,18 +5,22 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perivox.concurrency import concurrently
 from perivox.functions.geometry import AXES, has_position
 from perivox.functions.numbers import total
 from perivox.functions.vectors import distance
+from perivox.operators import faults
 from perivox.operators.graphs import reachable_ends
 from perivox.operators.nearest import keep_nearest, nearest_join
-from perivox.operators.node_labels import NODE_COLUMNS
+from perivox.operators.node_labels import NODE_COLUMNS, is_kept
 from perivox.operators.ranking import top_k
 from perivox.operators.scoring import with_label
-from perivox.operators.skew import lookup_join
-from perivox.plans.box_job import BoxJob, target_pairs
+from perivox.operators.skew import Lookup, lookup_join
+from perivox.plans.box_job import NODE_KEY, BoxJob, target_pairs
+from perivox.plans.runs import NODES, POINTS, store_boxes
 from perivox.scratch import materialise, output_folder
 from perivox.settings import DEFAULTS, Settings
+from perivox.sources.box_store import BoxStore
 from perivox.sources.commits import CommitLog
 from perivox.sources.keyed_table import KeyedTable
 from perivox.sources.request_queue import RequestQueue
@@ -165,30 +169,72 @@ def resolve_root_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target list with each retired root replaced by the current roots that descend from it.
 
-    `n_replaced` counts the retired targets that a row stands in for, and `is_listed` says whether
-    the list already had it.
+    `n_replaced` counts the retired targets that a row stands in for. `status` is `current` if the
+    list already had the row, and `added` if not. A retired target from which no current root
+    descends stays, as `unresolved`.
     """
-    tables = Tables(spark, data_dir)
-    targets = target_pairs(tables.read("box_targets")).toDF("box_id", "old_root_id")
-    retired = tables.read("root_edits").select("old_root_id").distinct()
-    unchanged = lookup_join(targets, retired, ["old_root_id"], "left_anti")
-    replaced = lookup_join(targets, resolve_root_lineage(spark, data_dir), ["old_root_id"])
-    return (
-        unchanged.selectExpr("box_id", "old_root_id AS root_id", "true AS is_listed")
-        .union(replaced.selectExpr("box_id", "current_root_id", "false"))
-        .groupBy("box_id", "root_id")
-        .agg(
-            F.bool_or("is_listed").alias("is_listed"),
-            F.count_if(~F.col("is_listed")).alias("n_replaced"),
-        )
-    )
+    return _refreshed_targets(Tables(spark, data_dir), resolve_root_lineage(spark, data_dir))
 
 
 def rehome_stale_points(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each point with a retired root id, moved to the nearest node of that root's descendants."""
+    return _rehomed_points(Tables(spark, data_dir, settings), resolve_root_lineage(spark, data_dir))
+
+
+def reconciled_run(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store points and nodes with the edit log applied, so that retired ids label today's nodes.
+
+    Targets are those of `refresh_targets`, and points move as in `rehome_stale_points`. Those of
+    either that find no current root are set aside with the run. `n_rehomed` counts a node's kept
+    points that moved, and `previous_label` is what it would be called without the log.
+    """
     tables = Tables(spark, data_dir, settings)
+    store = BoxStore(spark, output_folder(spark, out_dir))
+    lineage = resolve_root_lineage(spark, data_dir)
+    targets, stale, before = concurrently(
+        spark,
+        lambda: materialise(_refreshed_targets(tables, lineage).withColumn("line_no", F.lit(0))),
+        lambda: materialise(_rehomed_points(tables, lineage).select("point_id", "current_root_id")),
+        lambda: materialise(BoxJob(tables).labelled_nodes().select(*NODE_KEY, "pred_label")),
+    )
+    moved = Lookup.measured(stale.dropna())
+    points = moved.join(tables.read("embedding_points"), ["point_id"], "left")
+    points = points.withColumn("root_id", F.coalesce("current_root_id", "root_id"))
+    lost = faults.combined(
+        faults.failing(targets, "root_id", target_unresolved=targets.status == "unresolved"),
+        faults.failing(stale, "point_id", point_unresolved=F.isnull("current_root_id")),
+    )
+    job = BoxJob(replace(tables, instead={"box_targets": targets, "embedding_points": points}))
+    store_boxes(job, store, [POINTS, NODES], rejects=lambda: lost)
+
+    kept = store.read(POINTS).where(is_kept(settings.max_distance_nm)).select("point_id", *NODE_KEY)
+    counts = moved.join(kept, ["point_id"], "left_semi").groupBy(*NODE_KEY).count()
+    nodes = store.read(NODES)
+    return (
+        nodes.join(counts, NODE_KEY, "left")
+        .join(before.withColumnRenamed("pred_label", "previous_label"), NODE_KEY, "left")
+        .selectExpr(*nodes.columns, "ifnull(count, 0) AS n_rehomed", "previous_label")
+    )
+
+
+def _refreshed_targets(tables: Tables, lineage: DataFrame) -> DataFrame:
+    targets = target_pairs(tables.read("box_targets")).toDF("box_id", "old_root_id")
+    retired = tables.read("root_edits").selectExpr("old_root_id", "true AS is_retired").distinct()
+    fates = Lookup.computed(retired.join(lineage, "old_root_id", "left"))
+    status = """CASE WHEN bool_or(is_retired IS NULL) THEN 'current'
+        WHEN count(current_root_id) > 0 THEN 'added' ELSE 'unresolved' END"""
+    return (
+        fates.join(targets, ["old_root_id"], "left")
+        .groupBy("box_id", F.coalesce("current_root_id", "old_root_id").alias("root_id"))
+        .agg(F.expr(status).alias("status"), F.count("current_root_id").alias("n_replaced"))
+    )
+
+
+def _rehomed_points(tables: Tables, lineage: DataFrame) -> DataFrame:
     retired = tables.read("root_edits").select("old_root_id").distinct()
     points = tables.located_points().withColumnRenamed("root_id", "old_root_id")
     points = materialise(lookup_join(points, retired, ["old_root_id"], "left_semi"))
@@ -199,8 +245,7 @@ def rehome_stale_points(
     n_points = points.groupBy("old_root_id").agg(F.count("*").alias("n_points"))
     n_nodes = nodes.groupBy("current_root_id").agg(F.count("*").alias("n_nodes"))
     meetings = materialise(
-        resolve_root_lineage(spark, data_dir)
-        .join(n_points, "old_root_id")
+        lineage.join(n_points, "old_root_id")
         .join(n_nodes, "current_root_id")
         .selectExpr("*", "if(n_points <= n_nodes, current_root_id, old_root_id) AS host_id")
     )

@@ -7,6 +7,7 @@ from perivox.concurrency import concurrently
 from perivox.functions.geometry import AXES, extent, has_position
 from perivox.functions.labels import NON_NEURONAL, likeliest, mean_posteriors
 from perivox.functions.numbers import total
+from perivox.functions.vectors import is_usable
 from perivox.operators.neighbourhoods import count_contacts, with_nearest_seed, with_patch
 from perivox.operators.node_labels import attach_labels, gather_evidence
 from perivox.operators.scoring import with_posteriors
@@ -25,7 +26,8 @@ def evidence_from(
     points: DataFrame, nodes: DataFrame, model: Classifier, settings: Settings
 ) -> DataFrame:
     """`n_points` and mean posteriors for each node that has kept points among `points`."""
-    scored = with_posteriors(points.where(has_position()), model).drop("embedding")
+    usable = points.where(has_position() & is_usable("embedding", model.width))
+    scored = with_posteriors(usable, model).drop("embedding")
     evidence = gather_evidence(scored, nodes, ["root_id"], model.labels, settings.max_distance_nm)
     return evidence.where("level2_id IS NOT NULL")
 

@@ -36,14 +36,18 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or _fresh_path(spark, "output")
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """A path to write to, kept until the enclosing `scratch_scope` or else the application ends."""
-    path = _fresh_path(spark, "scratch")
-    folder = OwnFolder(spark, path)
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder, kept until the enclosing `scratch_scope` or else the application ends."""
+    folder = OwnFolder(spark, _fresh_path(spark, "scratch"))
     scoped = _scoped_folders.get()
     if scoped is not None:
         scoped.append(folder)
-    return f"{path}/rows"
+    return folder
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """A path in a `scratch_folder` that does not exist yet, as Spark's writers want it."""
+    return f"{scratch_folder(spark).path}/rows"
 
 
 def materialise(frame: DataFrame) -> DataFrame:

@@ -1,11 +1,19 @@
 """What a run computes (`Settings`) and how its work is cut up (Spark configuration)."""
 
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
 TASK_ROWS = "spark.perivox.taskRows"
 BROADCAST_BYTES = "spark.perivox.broadcastBytes"
+# Coarsest first. A node's segment at a level is in the column `<level>_id`.
+HIERARCHY = ("root", "level6", "level4", "level2")
+
+
+class SettingsError(ValueError):
+    """Settings that do not fit each other or the tables."""
 
 
 @dataclass(frozen=True)
@@ -25,6 +33,28 @@ class Settings:
     list_size: int = 10_000
     sample_size: int = 200
     seed: int = 42
+    # The levels that nodes are rolled up to, in the order in which a viewer lists them, and the one
+    # at which segments are large enough to judge by eye and still local to a box.
+    levels: Sequence[str] = HIERARCHY[:3]
+    sample_level: str = "level6"
+
+    def __post_init__(self) -> None:
+        if len(set(self.levels) & set(HIERARCHY)) < len(self.levels):
+            raise SettingsError(f"levels must be different ones of {', '.join(HIERARCHY)}")
+        if self.sample_level not in self.levels:
+            raise SettingsError(f"the sample level {self.sample_level} is not among the levels")
+
+    def to_json(self, leaving_out: Sequence[str] = ()) -> str:
+        """The same whether lengths were given as whole numbers or not."""
+        values = asdict(self) | {
+            "max_distance_nm": float(self.max_distance_nm),
+            "voxel_nm": [float(size) for size in self.voxel_nm],
+        }
+        return json.dumps({name: values[name] for name in values if name not in leaving_out})
+
+    @classmethod
+    def from_json(cls, text: str) -> "Settings":
+        return cls(**json.loads(text))
 
 
 DEFAULTS = Settings()

@@ -1,18 +1,24 @@
 """The job's results, stored by box so that any set of boxes can be replaced at once.
 
-A run is one commit. It holds the outputs for its boxes and a ledger that lists those boxes. A
-box's current rows are those of the newest run that lists it, which may be none at all.
+A run is one commit. It holds some outputs for its boxes, and a ledger entry for each of those. A
+box's newest entry says which run holds each of its outputs now. That run may have no rows for it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from perivox.operators.skew import lookup_join
+from perivox.operators.ranking import top_k
+from perivox.operators.skew import Lookup, fixed_row_bytes, lookup_join
+from perivox.settings import task_rows
 from perivox.sources.commits import Commit, CommitLog
 
-LEDGER = "ledger"
+LEDGER, WHOLE_LEDGER = "ledger", "whole_ledger"
+# After this many runs, one also stores the newest entry of every box, so that reads start there.
+RUNS_PER_WHOLE_LEDGER = 16
+# An output may keep rows that it sets aside. They have a value in this column, and are not read.
+REASON = "reason"
 REGION_NM = 200_000
 
 
@@ -28,6 +34,27 @@ def by_box(rows: DataFrame) -> DataFrame:
     return balanced.drop("_region").sortWithinPartitions("box_id")
 
 
+def joined_by_box(wide: DataFrame, narrow: DataFrame, keys: DataFrame, n_boxes: int) -> DataFrame:
+    """A full join whose one shuffle also lays the rows out by box, so `wide` rows move only once.
+
+    Both sides have at most one row for each row of `keys`, which has `box_id` and an id. A box gets
+    as many parts as its rows need.
+    """
+    n_parts = F.ceil(F.count("*") / task_rows(keys.sparkSession)).alias("_n_parts")
+    large = keys.groupBy("box_id").agg(n_parts).where("_n_parts > 1")
+    both = wide.unionByName(narrow, allowMissingColumns=True)
+    values = [name for name in both.columns if name not in keys.columns]
+    return (
+        Lookup(large, n_boxes * fixed_row_bytes(large))
+        .join(both, ["box_id"], "left")
+        .withColumn("_part", F.pmod(F.xxhash64(*keys.columns), F.expr("ifnull(_n_parts, 1)")))
+        .repartition("box_id", "_part")
+        .groupBy(*keys.columns, "_part")
+        .agg(*[F.expr(f"any_value({name}, true) AS {name}") for name in values])
+        .drop("_part")
+    )
+
+
 class BoxStore:
     """A folder of runs."""
 
@@ -35,53 +62,95 @@ class BoxStore:
         self.log = CommitLog(spark, folder)
 
     def is_empty(self) -> bool:
-        return not self.log.names()
+        return not self.log.names(LEDGER)
 
     def begin(self) -> Commit:
         return self.log.begin()
 
-    def finish(self, run: Commit, boxes: DataFrame, outputs: Sequence[str], **notes: str) -> None:
-        """Make the run's rows the current ones of `boxes`, which enter the ledger with `notes`."""
-        facts = {**notes, "outputs": list(outputs), "finished_in": run.number}
-        entries = boxes.withColumns({name: F.lit(value) for name, value in facts.items()})
-        run.write(LEDGER, entries.withColumn("finished_at", F.current_timestamp()))
+    def finish(
+        self,
+        run: Commit,
+        boxes: DataFrame,
+        outputs: Sequence[str],
+        bases: Mapping[str, str] | None = None,
+        **notes: str,
+    ) -> None:
+        """Make the run's `outputs` the current ones of `boxes`, and enter those with `notes`.
+
+        `bases` tell, for any output, which settings it would be made with now. A box keeps its
+        other outputs if they were made with those and its `fingerprint` is still the same.
+        """
+        bases = bases or dict.fromkeys(outputs, "")
+        basis_of = F.map_from_arrays(F.lit(list(bases)), F.lit(list(bases.values())))
+        current = F.transform(
+            F.lit(list(outputs)),
+            lambda name: F.struct(
+                name.alias("name"), F.lit(run.name).alias("run"), basis_of[name].alias("basis")
+            ),
+        )
+        entries, earlier = boxes, None if self.is_empty() else self.ledger()
+        if earlier is not None:
+            same = ["box_id", "fingerprint"]
+            entries = boxes.join(earlier.select(*same, "outputs"), same, "left")
+            others = F.filter("outputs", lambda output: ~output["name"].isin(*outputs))
+            kept = F.filter(others, lambda output: output["basis"] == basis_of[output["name"]])
+            current = F.concat(F.coalesce(kept, F.array()), current)
+        facts = {**notes, "finished_in": run.number, "finished_at": F.current_timestamp()}
+        described = [F.lit(value).alias(name) for name, value in facts.items()]
+        entries = entries.select(*boxes.columns, current.alias("outputs"), *described)
+        entries = run.write(LEDGER, entries)
+        if earlier is not None and len(self._ledger_runs()[1]) >= RUNS_PER_WHOLE_LEDGER:
+            others = earlier.join(entries, "box_id", "left_anti")
+            run.write(WHOLE_LEDGER, entries.unionByName(others))
         run.publish()
 
     def ledger(self) -> DataFrame:
-        """The newest ledger row of each finished box."""
-        return self._entries().where("is_current").drop("is_current")
+        """The newest entry of each finished box. `outputs` has their `name`, `run` and `basis`."""
+        whole, later = self._ledger_runs()
+        if whole and not later:
+            return self.log.read(WHOLE_LEDGER, whole).drop("commit")
+        entries = self.log.read(LEDGER, later)
+        if whole:
+            entries = entries.unionByName(self.log.read(WHOLE_LEDGER, whole))
+        if len(whole + later) > 1:
+            entries = top_k(entries, ["box_id"], [F.desc("commit")], 1)
+        return entries.drop("commit")
+
+    def runs_of(self, output: str) -> DataFrame:
+        """Each `box_id` that has the output, with the `commit` that holds it."""
+        held = self.ledger().selectExpr("box_id", "inline(outputs)")
+        return held.where(F.col("name") == output).selectExpr("box_id", "run AS commit")
 
     def read(self, output: str, reader: DataFrameReader | None = None) -> DataFrame:
         """The current rows of an output, which is Parquet unless a `reader` says otherwise.
 
         Runs that are wholly replaced are not read, and only a partly replaced one calls for a join.
         """
-        runs = self.log.names(output)
-        if len(self.log.names()) <= 1:
+        finished = set(self.log.names(LEDGER))
+        runs = [name for name in self.log.names(output) if name in finished]
+        if len(finished) <= 1:
             return self._rows(output, runs, reader).drop("commit")
-        in_use = [run for run in self._tallies() if run.n_current and run.commit in runs]
-        if not in_use:
+        n_current = dict(self.runs_of(output).groupBy("commit").count().collect())
+        if not n_current:
             return self._rows(output, runs[-1:], reader).drop("commit").where("false")
-        rows = current = self._rows(output, sorted(run.commit for run in in_use), reader)
-        if any(run.n_replaced for run in in_use):
-            listed = self.ledger().select("box_id", "commit")
-            current = lookup_join(rows, listed, ["box_id", "commit"], "left_semi")
+        rows = current = self._rows(output, sorted(n_current), reader)
+        if sum(n_current.values()) < self.log.read(LEDGER, sorted(n_current)).count():
+            current = lookup_join(rows, self.runs_of(output), ["box_id", "commit"], "left_semi")
         return current.select(*[f"`{name}`" for name in rows.columns if name != "commit"])
 
     def superseded_runs(self) -> list[str]:
         """The runs that no box uses any more, whose folders an administrator may delete."""
-        in_use = {run.commit for run in self._tallies() if run.n_current}
+        used = self.ledger().select(F.explode("outputs.run")).distinct().collect()
+        in_use = {row[0] for row in used}.union(self._ledger_runs()[0])
         return [name for name in self.log.names(LEDGER) if name not in in_use]
 
     def _rows(self, output: str, runs: list[str], reader: DataFrameReader | None) -> DataFrame:
         rows = self.log.read(output, runs, reader)
+        if REASON in rows.columns:
+            rows = rows.where(F.isnull(REASON)).drop(REASON)
         return rows.withColumn("box_id", F.col("box_id").cast("bigint"))
 
-    def _entries(self) -> DataFrame:
-        is_current = F.expr("row_number() OVER (PARTITION BY box_id ORDER BY commit DESC) = 1")
-        return self.log.read(LEDGER).withColumn("is_current", is_current)
-
-    def _tallies(self) -> list[Row]:
-        """For each run, how many of its boxes are current and how many have been replaced."""
-        counts = ["count_if(is_current) AS n_current", "count_if(NOT is_current) AS n_replaced"]
-        return self._entries().groupBy("commit").agg(*map(F.expr, counts)).collect()
+    def _ledger_runs(self) -> tuple[list[str], list[str]]:
+        """The last run that stored the whole ledger, if any, and the runs after it."""
+        whole = self.log.names(WHOLE_LEDGER)[-1:]
+        return whole, [name for name in self.log.names(LEDGER) if [name] > whole]

@@ -9,6 +9,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
@@ -22,14 +23,23 @@ class NothingStored(LookupError):
     """No finished commit holds the table asked for."""
 
 
+class Batch(NamedTuple):
+    """A micro-batch: the id that its stream keeps across restarts, and its number there."""
+
+    stream: str
+    number: int
+
+
 class Commit:
     """Tables being written, which no reader sees before `publish`."""
 
-    def __init__(self, spark: SparkSession, folder: str, number: int):
+    def __init__(self, spark: SparkSession, folder: str, number: int, batch: Batch | None):
         self._spark, self._folder = spark, folder
         self.number = number
         # The suffix keeps this attempt apart from any earlier one that died under the same number.
         self.name = f"{number:09d}_{uuid.uuid4().hex[:12]}"
+        if batch:
+            self.name += f"_{batch.stream}_{batch.number}"
 
     def path(self, table: str) -> str:
         return f"{self._folder}/{table}/commit={self.name}"
@@ -58,13 +68,18 @@ class CommitLog:
         written = set(Location(self.spark, f"{self.folder}/{table}").children())
         return [name for name in published if f"commit={name}" in written]
 
-    def last_number(self) -> int:
-        """The number of the newest commit; 0 if there is none."""
+    def begin(self, batch: Batch | None = None) -> Commit:
+        """The next commit, marked as that of a stream's `batch` if it is one."""
         names = self.names()
-        return int(names[-1].split("_")[0]) if names else 0
-
-    def begin(self, number: int | None = None) -> Commit:
-        return Commit(self.spark, self.folder, number or self.last_number() + 1)
+        number = int(names[-1].split("_")[0]) + 1 if names else 1
+        return Commit(self.spark, self.folder, number, batch)
+
+    def holds(self, batch: Batch) -> bool:
+        """Whether the batch was committed before. A folder that another stream feeds is refused."""
+        marks = [parts[2:] for name in self.names() if len(parts := name.split("_")) > 2]
+        if any(stream != batch.stream for stream, _ in marks):
+            raise FileExistsError(f"{self.folder} holds the output of another stream")
+        return [batch.stream, str(batch.number)] in marks
 
     def read(
         self, table: str, names: Sequence[str] | None = None, reader: DataFrameReader | None = None

@@ -7,6 +7,7 @@ class Location:
     """A path on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -45,6 +46,12 @@ class OwnFolder(Location):
         self.make_folder()
         self._system.deleteOnExit(self._path)
 
+    def remove_file(self, name: str) -> None:
+        """Remove a file that this process wrote straight into the folder."""
+        if "/" in name:
+            raise ValueError(f"{name} is no plain file name")
+        self._system.delete(self._path.suffix(f"/{name}"), False)
+
     def remove(self) -> None:
         """Remove the folder now instead of when the application ends."""
         self._system.cancelDeleteOnExit(self._path)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from perivox.operators.ranking import top_k
 from perivox.scratch import materialise
-from perivox.sources.commits import CommitLog, NothingStored
+from perivox.sources.commits import Batch, CommitLog, NothingStored
 
 # After this many sets of changes the whole table is written anew, which keeps reads cheap.
 CHANGES_PER_SNAPSHOT = 16
@@ -42,7 +42,7 @@ class KeyedTable:
         self,
         upserts: DataFrame,
         deletes: DataFrame | None = None,
-        number: int | None = None,
+        batch: Batch | None = None,
         **side_tables: DataFrame,
     ) -> None:
         """Insert or update `upserts` and remove the keys in `deletes`, each key at most once.
@@ -54,7 +54,7 @@ class KeyedTable:
             removals = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         snapshots = self.log.names("snapshot")
-        commit = self.log.begin(number)
+        commit = self.log.begin(batch)
         if not snapshots:
             commit.write("snapshot", upserts)
         elif len(self._changes_since(snapshots[-1])) >= CHANGES_PER_SNAPSHOT:

@@ -3,58 +3,81 @@
 import itertools
 import uuid
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from perivox.functions.batched import map_batches
+from perivox.scratch import scratch_path, scratch_scope
 from perivox.sources.filesystem import Location
+from perivox.sources.task_files import empty_folder, new_file, open_file
 
 FAILURE_SCHEMA = "file_name string, error string"
+PART_SCHEMA = "file_name string, spool string, start bigint, size bigint"
 
 
-def write_named_files(pieces: DataFrame, folder: str, report_path: str) -> DataFrame:
-    """Write each `file_name` as its `header` followed by its rows' `text`, in no set order.
+def write_named_files(
+    pieces: DataFrame, folder: str, report_path: str, header: Column | None = None
+) -> DataFrame:
+    """Write each `file_name` as a `header`, which may depend on the name, and its rows' `text`.
 
-    Executors stream the ready-made text into hidden files and rename each once it is complete,
-    so a retried task leaves no partial file. The folder must hold nothing yet. A file that cannot
-    be written does not stop the others. Such files are listed with their `error` in a table at
-    `report_path`, which is returned.
+    The text is not shuffled, and comes in no set order. Each task writes its own rows to a spool
+    file in the shared folder, and the parts of each name are then copied together. A file appears,
+    or replaces one of its name, only once it is complete. One that cannot be written does not stop
+    the others. Such files are listed with their `error` in a table at `report_path`, which is
+    returned.
     """
-    location = Location(pieces.sparkSession, folder)
-    if location.has_children():
-        raise FileExistsError(f"{folder} is not empty")
+    spark = pieces.sparkSession
+    location = Location(spark, folder)
     location.make_folder()
-    uri = location.uri.replace("s3a://", "s3://", 1)
+    uri = location.uri
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(uri)
-        for (name, header), parts in itertools.groupby(_joined(batches), lambda part: part[:2]):
-            hidden = f"{base}/.{uuid.uuid4().hex}"
+    def spool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, parts = uuid.uuid4().hex, []
+        with new_file(spool_uri, own) as stream:
+            for name, text in _joined(batches):
+                start = stream.tell()
+                parts.append({"file_name": name, "spool": own, "start": start, "size": text.size})
+                stream.write(text)
+        if parts:
+            yield pa.RecordBatch.from_pylist(parts)
+
+    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (name, heading), parts in itertools.groupby(rows, itemgetter("file_name", "header")):
             try:
-                with system.open_output_stream(hidden, compression=None) as stream:
-                    stream.write(header.encode())
-                    for _, _, text in parts:
-                        stream.write(text)
-                system.move(hidden, f"{base}/{name}")
+                with new_file(uri, name) as stream:
+                    stream.write(heading.encode())
+                    for part in parts:
+                        with open_file(spool_uri, part["spool"]) as source:
+                            stream.write(source.read_at(part["size"], part["start"]))
             except OSError as error:
                 yield pa.record_batch({"file_name": [name], "error": [str(error)]})
 
-    in_order = pieces.select("file_name", "header", "text").repartition("file_name")
-    failures = in_order.sortWithinPartitions("file_name").mapInArrow(write, FAILURE_SCHEMA)
-    failures.write.parquet(report_path)
-    return pieces.sparkSession.read.schema(FAILURE_SCHEMA).parquet(report_path)
+    with scratch_scope():
+        spool_uri = empty_folder(spark, scratch_path(spark))
+        texts = pieces.selectExpr("file_name", "binary(text) AS text")
+        parts = (
+            map_batches(texts.sortWithinPartitions("file_name"), spool, PART_SCHEMA)
+            # These few rows stand for many bytes, so Spark must not merge their partitions.
+            .repartition(spark.sparkContext.defaultParallelism, "file_name")
+            .sortWithinPartitions("file_name", "spool", "start")
+            .withColumn("header", F.lit("") if header is None else header)
+        )
+        map_batches(parts, assemble, FAILURE_SCHEMA).write.parquet(report_path)
+    return spark.read.schema(FAILURE_SCHEMA).parquet(report_path)
 
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, pa.Buffer]]:
-    """The name, header and joined text of each run of rows that belong to one file."""
+def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """The name and joined text of each run of rows that belong to one file."""
     for batch in batches:
         runs = pc.run_end_encode(batch["file_name"])
         offsets = np.concatenate([[0], runs.run_ends]).astype(np.int32)
         texts = pa.ListArray.from_arrays(offsets, batch["text"])
-        joined = pc.binary_join(texts, pa.scalar("", batch["text"].type))
-        headers = batch["header"].take(offsets[:-1]).to_pylist()
-        for name, header, text in zip(runs.values.to_pylist(), headers, joined):
-            yield name, header, text.as_buffer()
+        joined = pc.binary_join(texts, pa.scalar(b"", batch["text"].type))
+        for name, text in zip(runs.values.to_pylist(), joined):
+            yield name, text.as_buffer()

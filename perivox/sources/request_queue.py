@@ -5,7 +5,7 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from perivox.sources.tables import SCHEMAS
+from perivox.sources.tables import SCHEMAS, arriving_files
 
 
 class RequestQueue:
@@ -28,5 +28,5 @@ class RequestQueue:
     def read(self) -> DataFrame:
         return self.spark.read.schema(SCHEMAS["box_requests"]).parquet(self.folder)
 
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(SCHEMAS["box_requests"]).parquet(self.folder)
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        return arriving_files(self.spark, "box_requests", self.folder, files_per_batch)

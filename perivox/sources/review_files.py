@@ -40,13 +40,13 @@ def write_review(
     that could not be written, which is also reported in the table `failed_documents`.
     """
     file_name = F.expr("concat(box_id, '_', regexp_replace(label, '[^0-9A-Za-z]', '_'), '.json')")
-    documents = describe_segments(listed_segments(summary, settings.list_size), labels).select(
-        file_name.alias("file_name"), F.lit("").alias("header"), F.col("document").alias("text")
-    )
+    listed = listed_segments(summary, settings.list_size, settings.levels)
+    described = describe_segments(listed, labels)
+    documents = described.select(file_name.alias("file_name"), F.col("document").alias("text"))
     failed = write_named_files(documents, run.path(DOCUMENTS), run.path(FAILED_DOCUMENTS))
 
     samples = (
-        sampled_segments(summary, settings.sample_size, settings.seed)
+        sampled_segments(summary, settings.sample_size, settings.seed, settings.sample_level)
         .groupBy(*LABEL_KEY)
         .agg(F.sort_array(F.collect_list("node_id")).alias("sample_ids"))
     )

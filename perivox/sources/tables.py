@@ -1,7 +1,7 @@
 """The input tables: their declared schemas, and reads pinned to a data version."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +56,16 @@ def at_version(table: DataFrame, version: int) -> DataFrame:
     return table.where(f"version = {int(version)}").drop("version")
 
 
+def arriving_files(
+    spark: SparkSession, table: str, path: str, files_per_batch: int | None
+) -> DataFrame:
+    """A stream of Parquet files in a table's layout. Those that a batch has no room for wait."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
 @dataclass(frozen=True)
 class Tables:
     """A folder that holds each input table as the Parquet file or folder `<name>.parquet`."""
@@ -63,30 +73,31 @@ class Tables:
     spark: SparkSession
     folder: str
     settings: Settings = DEFAULTS
+    # Rows to read in place of some of the folder's tables, by name.
+    instead: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
+        if name in self.instead:
+            return self.instead[name].select(*StructType.fromDDL(SCHEMAS[name]).names)
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a glob, the path may name a single file as well as a folder.
-        return reader.parquet(self.path(f"{{{name}}}"))
+        return arriving_files(self.spark, name, self.path(f"{{{name}}}"), files_per_batch)
 
     def check_schemas(self, names: Iterable[str]) -> None:
         """Refuse tables that a read with the declared schema would misread or fill with nulls."""
 
         def check(name: str) -> None:
             stored = dict(self.spark.read.parquet(self.path(name)).dtypes)
-            for field in StructType.fromDDL(SCHEMAS[name]):
-                declared, found = field.dataType.simpleString(), stored.get(field.name, "missing")
+            for column in StructType.fromDDL(SCHEMAS[name]):
+                declared, found = column.dataType.simpleString(), stored.get(column.name, "missing")
                 if found != declared:
-                    raise SchemaError(f"{name}.{field.name} should be {declared} but is {found}")
+                    raise SchemaError(f"{name}.{column.name} should be {declared} but is {found}")
 
         concurrently(self.spark, *[partial(check, name) for name in names])
 
@@ -110,9 +121,13 @@ class Tables:
         """Each node once."""
         return self.node_rows().dropDuplicates(["level2_id"])
 
+    def located_node_rows(self) -> DataFrame:
+        """The node rows that have a position, for work that repeats do not affect."""
+        return self.node_rows().where(has_position())
+
     def located_nodes(self) -> DataFrame:
         """Each node that has a position, once."""
-        return self.node_rows().where(has_position()).dropDuplicates(["level2_id"])
+        return self.located_node_rows().dropDuplicates(["level2_id"])
 
     def inbox(self) -> DataFrame:
         """The uploads: the table `inbox_files`, or without one the files in the folder `inbox`."""

@@ -4,13 +4,18 @@ Spark's CSV reader forgives too much for this purpose, such as stray quotes and
 and it does not number lines. So lines are split and checked with Spark's string functions.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perivox.functions.batched import map_entries
 from perivox.functions.geometry import AXES, BOUNDS
+from perivox.sources.filesystem import Location
+from perivox.sources.task_files import list_files, open_file
 
 LINE_END = r"\r?\n"
 # A bare or quoted field and its comma, directly after the field before it.
@@ -65,18 +70,23 @@ def all_uploads(embedding_width: int) -> list[Upload]:
 def read_inbox_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Real files in the layout of the `inbox_files` table, as plain text whatever their names.
 
-    `folder` holds one subfolder per kind of upload. Bytes that are not UTF-8 give null text.
+    Paths start below `folder`, and every file has a row. One that cannot be read, or that is not
+    UTF-8, has null text.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", True)
-        .load(folder)
-        .select(
-            F.substring_index("path", "/", -2).alias("file_path"),
-            F.col("modificationTime").alias("modified_at"),
-            F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
-        )
-    )
+    uri = Location(spark, folder).uri
+
+    def read(file_path: str, modified_at: datetime) -> Iterator[pa.RecordBatch]:
+        try:
+            with open_file(uri, file_path) as stream:
+                text = stream.read().decode()
+        except (OSError, UnicodeDecodeError):
+            text = None
+        times = pa.array([modified_at], pa.timestamp("us", "UTC"))
+        texts = pa.array([text], pa.string())
+        yield pa.record_batch({"file_path": [file_path], "modified_at": times, "file_text": texts})
+
+    files = list_files(spark, folder).drop("n_bytes")
+    return map_entries(files, read, "file_path string, modified_at timestamp, file_text string")
 
 
 def parse_lines(files: DataFrame, upload: Upload) -> DataFrame:

@@ -1,29 +1,41 @@
 """Running a stream through a batch function, with its progress kept beside its output."""
 
 from collections.abc import Callable
+from uuid import UUID
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from perivox.scratch import scratch_scope
+from perivox.scratch import output_folder, scratch_scope
+from perivox.sources.commits import Batch
+
+# The most input files in a micro-batch unless a caller says otherwise, and so the most work that a
+# stop can lose. Further files wait for the next batch.
+FILES_PER_BATCH = 1_000
+
+
+def stream_folder(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """A stream's own part of an output folder, which other jobs can thus share."""
+    return f"{output_folder(spark, out_dir)}/{name}"
 
 
 def run_stream(
     stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
+    handle: Callable[[DataFrame, Batch], None],
     folder: str,
     poll_seconds: int | None = None,
     output_mode: str = "append",
 ) -> None:
-    """Hand each micro-batch to `handle` with its number, counted from 1.
+    """Hand each micro-batch to `handle` with what tells it from all others.
 
     Without `poll_seconds` it handles what has arrived and returns; with it, it keeps polling. A
     batch counts as done only once `handle` returns. After a stop, the unfinished batch comes again
     with the same rows and number.
     """
 
-    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+    def handle_and_tidy(rows: DataFrame, number: int) -> None:
+        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope():
-            handle(batch, batch_id + 1)
+            handle(rows, Batch(UUID(stream_id).hex, number))
 
     writer = (
         stream.writeStream.foreachBatch(handle_and_tidy)

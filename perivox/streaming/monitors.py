@@ -11,25 +11,30 @@ from pyspark.sql import functions as F
 from perivox.operators.faults import with_is_known
 from perivox.operators.skew import Lookup
 from perivox.plans.box_job import ROOT_KEY, target_pairs
-from perivox.scratch import materialise, output_folder
+from perivox.scratch import materialise
+from perivox.sources.commits import Batch
 from perivox.sources.keyed_table import KeyedTable
 from perivox.sources.tables import Tables
-from perivox.streaming.batches import run_stream
+from perivox.streaming.batches import FILES_PER_BATCH, run_stream, stream_folder
 
 # A worker has this long for a request before the queue delivers it again.
 LEASE = "INTERVAL 3 HOURS"
 
 
 def stream_request_ledger(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    poll_seconds: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Requests and redeliveries per box, which show boxes that never finish within their lease."""
     tables = Tables(spark, data_dir)
-    ledger = KeyedTable(spark, output_folder(spark, out_dir), ["box_id"])
+    ledger = KeyedTable(spark, stream_folder(spark, out_dir, "request_ledger"), ["box_id"])
     # A stream allows one aggregation, and the ledger needs totals per box and per request. So a
     # delivery also stands for its request (no `received_at`), and counts for its box (no request).
     totals = (
-        tables.stream("box_requests")
+        tables.stream("box_requests", files_per_batch)
         .where("box_id IS NOT NULL")
         .withColumn("received_at", F.expr("explode(array(received_at, NULL))"))
         .dropDuplicates(["box_id", "request_id", "received_at"])
@@ -43,7 +48,7 @@ def stream_request_ledger(
         )
     )
 
-    def record(changed: DataFrame, _number: int) -> None:
+    def record(changed: DataFrame, _batch: Batch) -> None:
         entries = materialise(
             changed.withColumn("max_deliveries", F.expr("if(request_id IS NULL, 0, n_deliveries)"))
         )
@@ -63,10 +68,14 @@ def stream_request_ledger(
 
 
 def stream_request_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    poll_seconds: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Distinct requests, boxes and overdue requests for each UTC hour in which any were sent."""
-    hours = KeyedTable(spark, output_folder(spark, out_dir), ["hour_start"])
+    hours = KeyedTable(spark, stream_folder(spark, out_dir, "request_windows"), ["hour_start"])
     # A stream cannot count distinct values, but it can drop repeats and count what is left.
     counted = {
         "n_requests": "request_id",
@@ -76,7 +85,7 @@ def stream_request_windows(
     pairs = ", ".join(f"'{name}', {value}" for name, value in counted.items())
     totals = (
         Tables(spark, data_dir)
-        .stream("box_requests")
+        .stream("box_requests", files_per_batch)
         .select(
             F.window("sent_at", "1 hour").start.alias("hour_start"),
             F.expr(f"stack({len(counted)}, {pairs}) AS (counter, id)"),
@@ -87,7 +96,7 @@ def stream_request_windows(
         .agg(*[F.expr(f"count_if(counter = '{name}') AS {name}") for name in counted])
     )
 
-    def record(changed: DataFrame, _number: int) -> None:
+    def record(changed: DataFrame, _batch: Batch) -> None:
         hours.merge(changed)
 
     run_stream(totals, record, hours.log.folder, poll_seconds, "update")
@@ -95,13 +104,17 @@ def stream_request_windows(
 
 
 def stream_retired_targets(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, poll_seconds: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    poll_seconds: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The box targets whose root has been retired, with when and its direct successors."""
     tables = Tables(spark, data_dir)
-    flagged = KeyedTable(spark, output_folder(spark, out_dir), ROOT_KEY)
+    flagged = KeyedTable(spark, stream_folder(spark, out_dir, "retired_targets"), ROOT_KEY)
     retirements = (
-        tables.stream("root_edits")
+        tables.stream("root_edits", files_per_batch)
         .groupBy(F.col("old_root_id").alias("root_id"))
         .agg(
             F.min("edited_at").alias("retired_at"),
@@ -109,7 +122,7 @@ def stream_retired_targets(
         )
     )
 
-    def flag(changed: DataFrame, _number: int) -> None:
+    def flag(changed: DataFrame, _batch: Batch) -> None:
         hit = Lookup.computed(changed).join(target_pairs(tables.read("box_targets")), ["root_id"])
         flagged.merge(hit.select(*ROOT_KEY, "retired_at", "successors"))
 

@@ -10,13 +10,12 @@ from perivox.operators.node_labels import of_same_roots
 from perivox.plans.box_job import BoxJob
 from perivox.plans.runs import POINTS, REJECTS
 from perivox.plans.volume import evidence_from
-from perivox.scratch import materialise, output_folder, scratch_scope
+from perivox.scratch import materialise, scratch_scope
 from perivox.settings import DEFAULTS, Settings
-from perivox.sources.box_store import by_box
-from perivox.sources.commits import CommitLog
+from perivox.sources.commits import Batch, CommitLog
 from perivox.sources.keyed_table import KeyedTable
 from perivox.sources.tables import Tables, at_version
-from perivox.streaming.batches import run_stream
+from perivox.streaming.batches import FILES_PER_BATCH, run_stream, stream_folder
 
 
 def stream_scored_points(
@@ -25,22 +24,23 @@ def stream_scored_points(
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
     poll_seconds: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Add each arriving point's scored rows to a stored table, exactly once, and return it."""
     job = BoxJob.over(spark, data_dir, settings)
-    log = CommitLog(spark, output_folder(spark, out_dir))
+    log = CommitLog(spark, stream_folder(spark, out_dir, "stream_scored_points"))
 
-    def append(points: DataFrame, number: int) -> None:
-        if log.last_number() >= number:
+    def append(points: DataFrame, batch: Batch) -> None:
+        if log.holds(batch):
             return
-        commit = log.begin(number)
-        commit.write(POINTS, by_box(job.score(points, of_same_roots(job.nodes, points))))
+        commit = log.begin(batch)
+        commit.write(POINTS, job.score(points, of_same_roots(job.nodes, points)))
         commit.write(REJECTS, unusable_points(points, settings.embedding_width))
         commit.publish()
 
     with scratch_scope():
         job.prepare()
-        run_stream(_arriving_points(job.tables), append, log.folder, poll_seconds)
+        run_stream(_arriving_points(job.tables, files_per_batch), append, log.folder, poll_seconds)
     return log.read(POINTS).drop("commit")
 
 
@@ -50,35 +50,37 @@ def stream_node_labels(
     out_dir: str | None = None,
     settings: Settings = DEFAULTS,
     poll_seconds: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Keep each node's point count, mean posteriors and label current, and return that table.
 
-    The stored counts and means are the only state. A batch's commit carries its number, so a
+    The stored counts and means are the only state. A batch's commit is marked as such, so a
     batch that comes again after a stop is recognised and not added twice.
     """
     tables = Tables(spark, data_dir, settings)
     model = tables.classifier()
-    stored = KeyedTable(spark, output_folder(spark, out_dir), ["level2_id"])
+    stored = KeyedTable(spark, stream_folder(spark, out_dir, "stream_node_labels"), ["level2_id"])
     pooled_means = [
         F.expr(f"sum({name} * n_points) / sum(n_points) AS {name}")
         for name in posterior_columns(model.labels)
     ]
 
-    def add(points: DataFrame, number: int) -> None:
-        if stored.log.last_number() >= number:
+    def add(points: DataFrame, batch: Batch) -> None:
+        if stored.log.holds(batch):
             return
         evidence = evidence_from(points, of_same_roots(nodes, points), model, settings)
         if stored.exists():
             evidence = materialise(evidence)
             both = evidence.unionByName(stored.rows_for(evidence).drop("pred_label"))
             evidence = both.groupBy("level2_id", "root_id").agg(total("n_points"), *pooled_means)
-        stored.merge(evidence.withColumn("pred_label", likeliest(model.labels)), number=number)
+        stored.merge(evidence.withColumn("pred_label", likeliest(model.labels)), batch=batch)
 
     with scratch_scope():
         nodes = materialise(tables.located_nodes())
-        run_stream(_arriving_points(tables), add, stored.log.folder, poll_seconds)
+        run_stream(_arriving_points(tables, files_per_batch), add, stored.log.folder, poll_seconds)
     return stored.read()
 
 
-def _arriving_points(tables: Tables) -> DataFrame:
-    return at_version(tables.stream("embedding_points"), tables.settings.embedding_version)
+def _arriving_points(tables: Tables, files_per_batch: int) -> DataFrame:
+    points = tables.stream("embedding_points", files_per_batch)
+    return at_version(points, tables.settings.embedding_version)

@@ -10,9 +10,10 @@ from perivox.plans.runs import NODES, store_boxes
 from perivox.scratch import materialise, output_folder
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.box_store import BoxStore
+from perivox.sources.commits import Batch
 from perivox.sources.request_queue import RequestQueue
 from perivox.sources.tables import Tables
-from perivox.streaming.batches import run_stream
+from perivox.streaming.batches import FILES_PER_BATCH, run_stream
 
 
 def incremental_run(
@@ -22,6 +23,7 @@ def incremental_run(
     settings: Settings = DEFAULTS,
     queue_dir: str | None = None,
     poll_seconds: int | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Store all outputs of each requested box, and return the stored nodes.
 
@@ -30,7 +32,7 @@ def incremental_run(
     """
     folder = output_folder(spark, out_dir)
 
-    def process(batch: DataFrame, _number: int) -> None:
+    def process(batch: DataFrame, _batch: Batch) -> None:
         tables = Tables(batch.sparkSession, data_dir, settings)
         boxes, requests = tables.read("boxes"), materialise(batch.select("request_id", "box_id"))
         requested = materialise(boxes.join(requests.select("box_id").distinct(), "box_id"))
@@ -39,8 +41,8 @@ def incremental_run(
         store_boxes(BoxJob(tables, requested), store, rejects=rejects)
 
     if queue_dir is None:
-        stream = Tables(spark, data_dir).stream("box_requests")
+        stream = Tables(spark, data_dir).stream("box_requests", files_per_batch)
     else:
-        stream = RequestQueue(spark, queue_dir).stream()
+        stream = RequestQueue(spark, queue_dir).stream(files_per_batch)
     run_stream(stream, process, folder, poll_seconds)
     return BoxStore(spark, folder).read(NODES)
