@@ -7,8 +7,10 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from perivox.plans import steps
+from perivox.operators import scoring
+from perivox.plans import box_job, steps
 from perivox.plans.box_job import BoxJob
+from perivox.plans.volume import label_volume
 from perivox.settings import DEFAULTS
 from perivox.sources.tables import Tables
 from tests.compare import assert_same, expected, rows_of
@@ -138,3 +140,25 @@ def test_the_job_has_no_pairwise_join_and_no_row_wise_python(worked, capsys):
     worked.scored_points().explain()
     worked.label_summary().explain()
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython", capsys.readouterr().out)
+
+
+def test_each_plan_scores_its_points_in_one_place(worked, capsys):
+    for rows in (worked.evidence(), worked.scored_points(), label_volume(worked.tables)):
+        rows.explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython [posteriors(") == 1
+
+
+def test_only_targeted_points_of_two_distant_boxes_are_scored(
+    spark, each_layout, worked_dir, monkeypatch
+):
+    scored, score = set(), scoring.with_posteriors
+
+    def noting(points, *arguments):
+        scored.update(row.point_id for row in points.collect())
+        return score(points, *arguments)
+
+    for module in (scoring, box_job):
+        monkeypatch.setattr(module, "with_posteriors", noting)
+    job = BoxJob.over(spark, worked_dir, ONE_VALUE)
+    assert job.evidence().agg(F.sum("n_points")).first()[0] == 5
+    assert scored == {row.point_id for row in job.scored_points().collect()} == set(range(1, 8))

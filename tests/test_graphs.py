@@ -5,11 +5,16 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from perivox.operators.blocks import Block
 from perivox.operators.graphs import connected_components, reachable_ends
-from perivox.operators.neighbourhoods import with_patch
+from perivox.operators.kdforest import KdForest
+from perivox.operators.neighbourhoods import _relaxed, with_patch
+from perivox.operators.tiles import Reach
 from perivox.plans import volume
+from tests import datasets
 from tests.compare import expected, rows_of
 
 
@@ -94,3 +99,41 @@ def test_a_dense_cloud_becomes_one_patch_without_linking_all_pairs(spark):
     sites = spark.range(60_003).selectExpr("id", "0 AS root", *position)
     patches = with_patch(sites, "id", ["root"], 5_000.0).groupBy("patch_id").count()
     assert dict(patches.collect()) == {0: 60_000, 60_000: 3}
+
+
+def test_a_link_may_be_exactly_as_long_as_the_default_limit(spark, tmp_path):
+    soma = [9.0 * (label == "soma") for label in datasets.LABELS] + [0.0] * 58
+    places = [(0, 0), (3_000, 4_000), (3_000, 9_000), (3_000, 14_001)]
+    folder = datasets.write_tables(
+        tmp_path,
+        level2_nodes=[(n, 1078, 1, x, y, 0, 1, 1) for n, (x, y) in enumerate(places)],
+        embedding_points=[(1, 943, 1, 0, 0, 0, soma)],
+        **datasets.models(),
+    )
+    paths = volume.soma_path_distance(spark, folder).select("level2_id", "path_nm")
+    assert dict(paths.collect()) == {0: 0, 1: 5_000, 2: 10_000, 3: None}
+    hops = volume.spread_labels(spark, folder).select("level2_id", "n_hops")
+    assert dict(hops.collect()) == {1: 1, 2: 2, 3: None}
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+@pytest.mark.parametrize("seed_share", [0, 0.3])
+def test_spreading_in_a_dense_cloud_looks_at_few_of_its_pairs(monkeypatch, count_links, seed_share):
+    n_sites, n_measured, measure = 16_000, [], KdForest._measure
+
+    def counting(*arguments):
+        n_measured.append((squared := measure(*arguments)).size)
+        return squared
+
+    monkeypatch.setattr(KdForest, "_measure", counting)
+    xyz, ids = np.random.default_rng(2).uniform(0, 2_000, (3, n_sites)), np.arange(n_sites)
+    is_seed = ids <= seed_share * n_sites
+    state = {"path": np.where(is_seed, 0, np.inf), "source": ids * is_seed, "changed": is_seed}
+    sites, groups = pa.table(dict(zip("xyz", xyz)) | state), np.zeros(n_sites, int)
+    block = Block(sites, groups, sites[:0], groups[:0])
+    path, source, _ = _relaxed(block, Reach(radius=5_000.0), count_links)
+
+    gaps = np.linalg.norm(xyz[:, is_seed] - xyz[:, -1:], axis=0)
+    wanted = (1, 0) if count_links else (gaps.min(), gaps.argmin())
+    assert (path[-1], source[-1]) == pytest.approx(wanted)
+    assert sum(n_measured) < n_sites**2 / 8

@@ -3,10 +3,14 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from perivox.functions.vectors import squared_distances, to_matrix
+from perivox.functions.vectors import from_matrix, squared_distances, to_matrix
+from perivox.operators import similarity
+from perivox.operators.layout import with_map_position
 from perivox.plans import composition, embeddings, learning, predictions
+from perivox.scratch import materialise
 from perivox.settings import Settings
 from perivox.sources.commits import CommitLog
 from perivox.sources.tables import Tables
@@ -31,6 +35,13 @@ def examples(medium_dir):
     return table["point_id"].to_numpy(), vectors, table["hand_label"].to_numpy()
 
 
+@pytest.fixture
+def small_cells(monkeypatch):
+    """Give the similarity search several levels, even on few rows."""
+    monkeypatch.setattr(similarity, "CELL_ROWS", 6)
+    monkeypatch.setattr(similarity, "TOP_ROWS", 70)
+
+
 def log_posteriors(scores):
     scores = scores - scores.max(axis=1, keepdims=True)
     return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
@@ -74,6 +85,22 @@ def test_held_out_objects_are_classified_about_as_well_as_by_the_base_model(
     assert np.mean([row.pred_label == row.hand_label for row in rows]) >= base - 0.08
 
 
+def test_no_fold_learns_from_its_own_examples(spark, tmp_path):
+    # Each object has a class and a direction of its own, so only a leak could get it right.
+    roots = [n % 6 for n in range(60)]
+    folder = datasets.write_tables(
+        tmp_path,
+        embedding_points=[(n, 943, r, 0, 0, 0, 9 * np.eye(WIDTH)[r]) for n, r in enumerate(roots)],
+        point_labels=[(n, n, LABELS[r], None, datasets.START) for n, r in enumerate(roots)],
+        **datasets.models(),
+    )
+    rows = learning.cross_validate_classifier(spark, folder).collect()
+    for row in rows:
+        known = {other.hand_label for other in rows if other.fold != row.fold}
+        assert row.pred_label in known and row.confidence == pytest.approx(1 / len(known), abs=0.01)
+    assert len(rows) == 60
+
+
 def test_no_temperature_beats_the_fitted_one(spark, medium_dir, examples):
     fits = learning.calibrate_posteriors(spark, medium_dir).collect()
     assert [fit.model_name for fit in fits] == ["base", "revised"]
@@ -87,7 +114,9 @@ def test_no_temperature_beats_the_fitted_one(spark, medium_dir, examples):
         assert fit.loss_after <= min(others) + 1e-9
 
 
-def test_transferred_labels_come_from_a_near_example(spark, medium_dir, points, examples):
+def test_transferred_labels_come_from_a_near_example(
+    spark, small_cells, medium_dir, points, examples
+):
     found = learning.approx_label_transfer(spark, medium_dir).toArrow().sort_by("point_id")
     is_other = ~np.isin(points[0], examples[0])
     assert found["point_id"].to_pylist() == points[0][is_other].tolist()
@@ -98,7 +127,7 @@ def test_transferred_labels_come_from_a_near_example(spark, medium_dir, points,
     assert np.mean(found["distance"].to_numpy() <= 1.2 * distances.min(axis=1)) >= 0.9
 
 
-def test_most_similar_objects_are_true_neighbours(spark, each_layout, medium_dir):
+def test_most_similar_objects_are_true_neighbours(spark, small_cells, medium_dir):
     table = expected("embedded_points", medium_dir)
     roots, root_of = np.unique(table["root_id"], return_inverse=True)
     vectors = to_matrix(table["embedding"], WIDTH)
@@ -175,6 +204,18 @@ def test_the_map_keeps_neighbours_better_than_a_projection(spark, medium_dir):
     assert neighbours_kept(places) > 1.5 * neighbours_kept(projection)
 
 
+def test_a_rare_group_among_many_rows_keeps_its_own_place_on_the_map(spark):
+    random, n_rows, n_rare = np.random.default_rng(0), 200_000, 30
+    vectors = random.normal(size=(n_rows, 6)) * [3, 2, 1, 1, 0.2, 0.2]
+    # The group differs only in a direction that the principal components overlook.
+    vectors[:n_rare] = 0.2 * vectors[:n_rare] + [0, 0, 0, 0, 0, 8]
+    rows = spark.createDataFrame(pa.table({"id": range(n_rows), "embedding": from_matrix(vectors)}))
+    found = with_map_position(materialise(rows), 6, seed=0).toArrow().sort_by("id")
+    places = np.column_stack([found["map_x"], found["map_y"]])
+    nearest = squared_distances(places[:n_rare], places).argsort()[:, 1:11]
+    assert len(found) == n_rows and np.mean(nearest < n_rare) > 0.9
+
+
 def test_confidence_percentiles_are_right_to_half_a_percent(spark, medium_dir):
     confidences = defaultdict(list)
     for point in rows_of(expected("predict_posteriors", medium_dir)):

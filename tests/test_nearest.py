@@ -117,3 +117,15 @@ def test_a_radius_finds_targets_across_cell_borders(spark, radius):
             wanted[source] = (target, np.sqrt(squared))
     found = nearest_within(*frames, "s", "t", ["g"], radius).collect()
     assert sorted((row.s, (row.t, row.distance_nm)) for row in found) == list(wanted.items())
+
+
+@pytest.mark.parametrize("axes", [["size"], list("abcdefgh")])
+def test_any_named_columns_can_be_the_position(spark, each_layout, axes):
+    sources, targets = np.random.default_rng(1).integers(0, 9, (2, 300, len(axes))) * 1.0
+    sides = [
+        spark.createDataFrame(pa.table([np.arange(300), *rows.T], [name, *axes]))
+        for name, rows in (("s", sources), ("t", targets))
+    ]
+    nearest = np.linalg.norm(sources[:, None] - targets, axis=2).argmin(axis=1)
+    joined = nearest_join(*sides, "s", "t", axes=axes)
+    assert sorted(joined.select("s", "t").collect()) == list(enumerate(nearest))

@@ -5,13 +5,15 @@ import pyarrow as pa
 import pytest
 
 from perivox.functions.geometry import AXES, BOUNDS
-from perivox.operators.placement import BoxIndex, TargetIndex, usable_boxes
+from perivox.operators.placement import CELL, BoxIndex, TargetIndex, usable_boxes
 from perivox.operators.skew import fixed_row_bytes
 
 RANDOM = np.random.default_rng(9)
 # Whole-number corners and edges that are powers of two put many faces on cell borders.
 SIZES = 2.0 ** RANDOM.choice([0, 1, 6, 6, 6, 7, 12, 40], (240, 1))
-EDGES = SIZES * RANDOM.integers(1, 3, (240, 3))
+# Half of the boxes are long and thin, in any direction.
+STRETCH = np.where(RANDOM.integers(6, size=(240, 1)) == np.arange(3), 64, 1)
+EDGES = SIZES * STRETCH * RANDOM.integers(1, 3, (240, 3))
 LOW = RANDOM.integers(-40, 40, (240, 3)) * 4.0
 HIGH = LOW + EDGES
 SPOTS = np.vstack([LOW, HIGH, RANDOM.uniform(-200, 200, (500, 3))])
@@ -58,4 +60,12 @@ def test_each_overlap_is_found_once_and_touching_is_none(boxes):
 
 def test_the_index_is_no_larger_than_its_bound(boxes):
     cells = BoxIndex(boxes).cells
-    assert cells.table.count() * fixed_row_bytes(cells.table) <= cells.n_bytes < 10**6
+    assert cells.table.count() * fixed_row_bytes(cells.table) <= cells.n_bytes < 4 * 10**6
+
+
+def test_long_thin_boxes_side_by_side_do_not_share_cells(spark):
+    corners = ["0D AS x_min", "id % 140 * 800D AS y_min", "id DIV 140 * 800D AS z_min"]
+    ends = ["4e5 AS x_max", "y_min + 400 AS y_max", "z_min + 400 AS z_max"]
+    index = BoxIndex(spark.range(20_000).selectExpr("id AS box_id", *corners, *ends))
+    assert max(row["count"] for row in index.cells.table.groupBy(*CELL).count().collect()) <= 36
+    assert index.overlaps().isEmpty()

@@ -61,7 +61,11 @@ def test_unusable_input_is_set_aside_with_reasons(spark, awkward_dir, tmp_path):
     reasons = Counter(row.reason for row in rejects.collect())
     checks = rows_of(expected("validate_inputs", awkward_dir))
     assert reasons.pop("box_too_thin") == 1
-    assert len(reasons) == 7
+    placed = BoxJob.over(spark, awkward_dir).index.place(Tables(spark, awkward_dir).points())
+    scored = set(expected("scored_points", awkward_dir)["point_id"].to_pylist())
+    unscored = {point.point_id for point in placed.collect()} - scored
+    assert reasons.pop("point_bad_embedding") == len(unscored) > 0
+    assert len(reasons) == 6
     assert reasons.items() <= {(row["check_name"], row["n_failed"]) for row in checks}
 
 
@@ -95,12 +99,6 @@ def test_only_changed_boxes_are_run_again(spark, awkward_dir, tmp_path):
     assert emptied
 
 
-def test_rescoring_records_the_new_model(spark, small_dir, tmp_path):
-    runs.rescore_with_new_model(spark, small_dir, str(tmp_path), new_model="layered")
-    ledger = BoxStore(spark, str(tmp_path)).ledger()
-    assert {row.model_name for row in ledger.collect()} == {"layered"}
-
-
 def test_a_second_export_replaces_the_first(spark, awkward_dir, tmp_path):
     tables = datasets.awkward_tables()
     tables["box_targets"] = [target for target in tables["box_targets"] if target[2] in (2, 3)]

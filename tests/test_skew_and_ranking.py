@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from perivox.operators import skew
 from perivox.operators.ranking import exact_quantiles, top_k, with_running_totals
 from perivox.operators.skew import Lookup, lookup_join
 from tests.compare import assert_same
@@ -35,6 +36,17 @@ def test_salted_join_spreads_the_hot_key(spark, crowded, uncoalesced, rows):
     assert max(per_task) < 1.5 * 9_000 / 8
 
 
+def test_hot_keys_are_all_salted_even_if_their_list_cannot_be_broadcast(
+    spark, crowded, uncoalesced, rows, monkeypatch
+):
+    monkeypatch.setattr(skew, "KEY_LIST_BYTES", 100)
+    rows = rows.withColumn("key", F.col("key") % 40)
+    joined = lookup_join(rows, spark.range(35).toDF("key"), ["key"])
+    assert_same(joined, rows.where("key < 35").select(*joined.columns))
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert min(row["count"] for row in tasks.collect()) > 1
+
+
 def test_long_texts_count_towards_the_size_of_a_lookup(spark):
     table = spark.range(10).selectExpr("id", "repeat('x', 100000) AS name")
     assert Lookup.measured(table).n_bytes == Lookup.computed(table).n_bytes > 10**6

@@ -5,14 +5,16 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from perivox import scratch
-from perivox.sources import keyed_table
+from perivox.sources import box_store, keyed_table
 from perivox.sources.box_store import BoxStore
 from perivox.sources.commits import NothingStored
-from perivox.sources.csv_files import csv_reader, read_result_files, write_csv, write_result_files
+from perivox.sources.csv_files import csv_reader, write_csv
 from perivox.sources.keyed_table import KeyedTable
 from perivox.sources.named_files import write_named_files
+from perivox.sources.result_files import read_result_files, write_result_files
 
 
 def pairs(spark, *rows):
@@ -24,25 +26,44 @@ def contents(frame):
     return sorted(map(tuple, frame.collect()))
 
 
-def test_a_run_replaces_its_own_boxes_even_with_nothing(spark, tmp_path):
-    store = BoxStore(spark, str(tmp_path))
+def run(store, box_ids, *rows, output="out", fingerprint="same", basis=""):
+    spark, commit = store.log.spark, store.begin()
+    commit.write(output, pairs(spark, *rows))
+    boxes = spark.range(*box_ids).selectExpr("id AS box_id", f"'{fingerprint}' AS fingerprint")
+    store.finish(commit, boxes, [output], {"out": basis, "other": ""})
+    return commit.name
 
-    def run(box_ids, *rows):
-        commit = store.begin()
-        commit.write("out", pairs(spark, *rows))
-        store.finish(commit, spark.range(*box_ids).toDF("box_id"), ["out"])
-        return commit.name
 
-    first = run((1, 4), (1, "a"), (2, "a"), (3, "a"))
-    run((2, 4), (2, "b"))
+def test_a_run_replaces_its_own_boxes_even_with_nothing(spark, tmp_path):
+    store = BoxStore(spark, str(tmp_path))
+    first = run(store, (1, 4), (1, "a"), (2, "a"), (3, "a"))
+    run(store, (2, 4), (2, "b"))
     assert contents(store.read("out")) == [(1, "a"), (2, "b")]
     assert store.superseded_runs() == []
-    run((1, 2), (1, "c"))
+    run(store, (1, 2), (1, "c"))
     assert store.superseded_runs() == [first]
     assert contents(store.read("out")) == [(1, "c"), (2, "b")]
     assert not any(first in file for file in store.read("out").inputFiles())
-    store.finish(store.begin(), spark.range(1, 4).toDF("box_id"), ["something else"])
-    assert contents(store.read("out")) == []
+
+
+def test_other_outputs_are_retired_only_if_the_box_or_their_settings_change(spark, tmp_path):
+    store = BoxStore(spark, str(tmp_path))
+    run(store, (1, 4), (1, "a"), (2, "a"), (3, "a"))
+    run(store, (1, 2), (1, "b"), output="other")
+    run(store, (2, 3), (2, "b"), output="other", fingerprint="moved")
+    run(store, (3, 4), (3, "b"), output="other", basis="another model")
+    assert contents(store.read("out")) == [(1, "a")]
+    assert contents(store.read("other")) == [(1, "b"), (2, "b"), (3, "b")]
+    assert store.superseded_runs() == []
+
+
+def test_the_ledger_is_read_from_its_last_whole_copy_on(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(box_store, "RUNS_PER_WHOLE_LEDGER", 2)
+    store = BoxStore(spark, str(tmp_path))
+    names = [run(store, (step % 5, step % 5 + 1), (step % 5, step)) for step in range(7)]
+    assert contents(store.read("out")) == list(enumerate("56234"))
+    assert [name for name in names if name in str(store.ledger().inputFiles())] == names[-2:]
+    assert store.superseded_runs() == names[:2]
 
 
 def test_an_unfinished_run_is_invisible(spark, tmp_path):
@@ -76,15 +97,13 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
 
 
 def test_one_unwritable_file_does_not_stop_the_others(spark, tmp_path):
-    rows = [("a.txt", "x"), ("no/such/folder.txt", "y"), ("b.txt", "é"), ("a.txt", "x")]
-    pieces = spark.createDataFrame(rows, ["file_name", "text"]).selectExpr("*", "'>' AS header")
+    names = ["a.txt", "x" * 300, "sub/b.txt", "../out.txt", "a.txt"]
+    pieces = spark.createDataFrame(zip(names, "xyézx"), ["file_name", "text"]).repartition(5)
     folder = tmp_path / "with space"
-    failed = write_named_files(pieces, str(folder), str(tmp_path / "report"))
-    assert [row.file_name for row in failed.collect()] == ["no/such/folder.txt"]
-    written = {path.name: path.read_text(encoding="utf-8") for path in folder.glob("[!.]*")}
+    failed = write_named_files(pieces, str(folder), str(tmp_path / "report"), header=F.lit(">"))
+    assert {row.file_name for row in failed.collect()} == {"x" * 300, "../out.txt"}
+    written = {path.name: path.read_text(encoding="utf-8") for path in tmp_path.rglob("*.txt")}
     assert written == {"a.txt": ">xx", "b.txt": ">é"}
-    with pytest.raises(FileExistsError):
-        write_named_files(pieces, str(folder), str(tmp_path / "second report"))
 
 
 def test_result_files_are_chosen_by_a_part_of_their_name(spark, tmp_path):
@@ -103,10 +122,22 @@ def test_csv_keeps_ids_values_and_odd_text(spark, tmp_path):
     assert {path.read_bytes()[:2] for path in tmp_path.glob("out/*.csv.gz")} == {b"\x1f\x8b"}
 
 
-def test_a_scope_frees_only_its_own_scratch_tables(spark):
-    def file_of(table):
-        return Path(urlparse(table.inputFiles()[0]).path)
+def file_of(table):
+    return Path(urlparse(table.inputFiles()[0]).path)
+
 
+def test_a_loop_keeps_only_the_table_of_its_last_pass(spark):
+    passes, table, files = scratch.Passes(), spark.range(3), []
+    with scratch.scratch_scope():
+        for _ in range(3):
+            with passes.next():
+                table = scratch.materialise(table)
+            files.append(file_of(table))
+        assert [file.exists() for file in files] == [False, False, True] and table.count() == 3
+    assert not files[-1].exists()
+
+
+def test_a_scope_frees_only_its_own_scratch_tables(spark):
     outer = file_of(scratch.materialise(spark.range(3)))
     with scratch.scratch_scope():
         inner = file_of(scratch.materialise(spark.range(3)))
