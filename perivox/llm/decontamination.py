@@ -106,8 +106,8 @@ def _leaks(rows: DataFrame, benchmark: DataFrame, search: Search) -> Lookup:
         .withColumn("found", once(F.expr(_shingles(search.shingle_words))))
         .drop("words")
     )
-    held = "zip_with(shingles, weights, (it, weight) -> if(array_contains(found, it), weight, 0L))"
-    similarity = F.expr(f"aggregate({held}, 0L, (sum, weight) -> sum + weight) / total_weight")
+    held = "filter(shingles, it -> array_contains(found, it.shingle))"
+    similarity = F.expr(f"aggregate({held}, 0L, (sum, it) -> sum + it.weight) / total_weight")
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("earliness"))).alias("best")
     leak = F.expr("struct(item_id, best.similarity AS similarity, -best.earliness AS first_word)")
     return Lookup.computed(
@@ -147,17 +147,15 @@ def _candidates(texts: DataFrame, items: DataFrame, stride: int, search: Search)
 
 
 def _weighted_shingles(items: DataFrame, n_items: int, shingle_words: int) -> Lookup:
-    """Each item's distinct `shingles` and their `weights`, whole numbers so that sums are exact."""
+    """Each item's distinct `shingles`, each with a whole `weight`, so that sums are exact."""
     owned = items.selectExpr("item", "item_id", f"explode({_shingles(shingle_words)}) AS shingle")
     weight = F.round(1000 * F.log1p(n_items / F.count("*"))).cast("long")
     weights = Lookup.computed(owned.groupBy("shingle").agg(weight.alias("weight")))
     return Lookup.computed(
         weights.join(owned, ["shingle"])
         .groupBy("item", "item_id")
-        .agg(F.collect_list(F.struct("shingle", "weight")).alias("all"), F.sum("weight").alias("sum"))
-        .selectExpr(
-            "item", "item_id", "all.shingle AS shingles", "all.weight AS weights", "sum total_weight"
-        )
+        .agg(F.collect_list(F.struct("shingle", "weight")), F.sum("weight"))
+        .toDF("item", "item_id", "shingles", "total_weight")
     )
 
 

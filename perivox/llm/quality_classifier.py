@@ -67,7 +67,7 @@ def fit_quality_model(
     """Learn word vectors from all `docs`, and the network from at most `sample_size` labelled ones.
 
     `labels` gives a `label` of 1 (good) or 0 for some values of `doc_id`. Null, unknown and
-    contradicting labels are ignored, and repeated ones count once. Without any, all texts score 0.5.
+    contradicting labels are ignored, and repeated ones count once. Without any, all scores are 0.5.
     """
     vectors = learn_word_vectors(docs)
 

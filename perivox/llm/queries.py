@@ -60,7 +60,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 4096 tokens."""
     encoder = word_encoder(spark, PACKED_END_ID, tokenizer_dir)
     return piece_checksums(pack_documents(read_table(spark, data_dir, "documents"), encoder))

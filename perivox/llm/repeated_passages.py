@@ -79,7 +79,7 @@ def remove_repeated_passages(
     ranked = id_and_text(docs).where("doc_id IS NOT NULL")
     listed = materialise(map_batches(ranked, list_digests, "doc_id long, digests array<long>"))
     found = listed.select("doc_id", F.explode("digests").alias("digest"))
-    owners = found.groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+    owners = found.groupBy("digest").agg(F.expr("min(doc_id) owner"), F.expr("max(doc_id) last"))
     shared = Lookup.computed(owners.where("owner < last").drop("last"))
     taken = (
         shared.join(found, ["digest"])

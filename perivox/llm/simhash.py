@@ -28,7 +28,7 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int) ->
     """
     carried = [name for name in texts.columns if name != "words"]
     rows = (
-        texts.select(*carried, once(F.transform("words", lambda it: F.xxhash64(it))).alias("hashes"))
+        texts.select(*carried, once(F.expr("transform(words, it -> xxhash64(it))")).alias("hashes"))
         # Generated code hands the array on by reference, so this does not copy it for each window.
         .selectExpr("*", f"explode(sequence(0, size(hashes), {stride})) AS first")
         .selectExpr(*carried, "first", f"slice(hashes, first + 1, {max(sizes)}) AS hashes")
@@ -56,9 +56,9 @@ def hamming_join(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFram
     """All pairs of equal `size` whose `fingerprint`s differ in at most `radius` bits.
 
     Such a pair differs in at most `radius // 4` bits of one of its four blocks. Every value that
-    near to a block of `indexed` is a key of the join, so none is missed (Norouzi et al., "Fast Search
-    in Hamming Space with Multi-Index Hashing", 2012). A pair may come up to four times, and has the
-    other columns of both sides. `indexed` is broadcast, so the caller must bound it.
+    near to a block of `indexed` is a key of the join, so none is missed (Norouzi et al., "Fast
+    Search in Hamming Space with Multi-Index Hashing", 2012). A pair may come up to four times, and
+    has the other columns of both sides. `indexed` is broadcast, so the caller must bound it.
     """
     errors = F.explode(F.lit(_block_errors(radius)))
     index = (

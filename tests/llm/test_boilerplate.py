@@ -12,7 +12,8 @@ from tests.llm.texts import AWKWARD_ROWS, by_id, documents, with_clashing_column
 
 
 def test_a_line_goes_only_where_it_exceeds_the_ratio_of_its_site(spark, each_layout):
-    big = ["menu\nhalf\n\nown\n menu\r", "half\nmenu\n\nx\nx\nx\nx", "menu\nhalf\n", "menu", None, ""]
+    big = ["menu\nhalf\n\nown\n menu\r", "half\nmenu\n\nx\nx\nx\nx", "menu\nhalf\n", "menu"]
+    big += [None, ""]
     rows = [(i, text, None, "big") for i, text in enumerate(big)]
     rows += [(10 + i, "menu", None, site) for i, site in enumerate(["small"] * 2 + [None] * 3)]
     cleaned = by_id(remove_boilerplate(documents(spark, rows), "source", 0.5, count_as="n"))
@@ -55,7 +56,7 @@ def test_pages_match_brute_force(spark, medium_dir):
     columns = "page_id", host_of(F.col("url")), F.split(visible_text(F.col("html")), "\n")
     pages = read_table(spark, medium_dir, "pages").select(*columns).collect()
     n_pages = Counter(host for _, host, _ in pages)
-    n_with = Counter((host, line) for _, host, lines in pages for line in set(map(str.strip, lines)))
+    n_with = Counter((host, line) for _, host, text in pages for line in set(map(str.strip, text)))
 
     def stays(host, line):
         count = n_with[host, line.strip()]

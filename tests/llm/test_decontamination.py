@@ -29,7 +29,8 @@ def benchmark_of(spark, rows):
 
 
 def test_fingerprints_are_the_majority_of_each_bit(spark):
-    sizes, texts = (1, 3, 9, 13, 55), small_table(spark, [[prose(0, 70).split()]], "words array<string>")
+    sizes = (1, 3, 9, 13, 55)
+    texts = small_table(spark, [[prose(0, 70).split()]], "words array<string>")
     hashes = texts.selectExpr("transform(words, word -> xxhash64(word))").first()[0]
 
     def simhash(window):
@@ -39,7 +40,9 @@ def test_fingerprints_are_the_majority_of_each_bit(spark):
     found = window_fingerprints(texts, sizes, stride=3)
     assert not runs_python(found)
     assert {(at, size): value & ALL_BITS for at, size, value in found.collect()} == {
-        (at, size): simhash(hashes[at : at + size]) for size in sizes for at in range(0, 71 - size, 3)
+        (at, size): simhash(hashes[at : at + size])
+        for size in sizes
+        for at in range(0, 71 - size, 3)
     }
 
 
@@ -90,8 +93,10 @@ def test_candidates_are_verified_on_weighted_shingles(spark, each_layout):
     ]
     # Few index rows at once, so that it takes several passes.
     search = Search(index_rows=15_000)
-    found = by_id(flag_contamination(documents(spark, enumerate(texts)), benchmark_of(spark, items), search))
-    assert [found[i].similarity for i in range(6)] == pytest.approx([1, 111 / 116, 106 / 116, 0, 0, 0])
+    docs = documents(spark, enumerate(texts))
+    found = by_id(flag_contamination(docs, benchmark_of(spark, items), search))
+    wanted = [1, 111 / 116, 106 / 116, 0, 0, 0]
+    assert [found[i].similarity for i in range(6)] == pytest.approx(wanted)
     assert [found[i].contaminated for i in range(6)] == [True] * 3 + [False] * 3
 
 

@@ -67,7 +67,8 @@ def test_every_id_of_awkward_rows_is_in_exactly_one_piece(spark):
         for place, token in enumerate(np.frombuffer(piece.ids, ID_TYPE).tolist(), piece.start)
     )
     encoded = [(doc_id, token_ids(text, 2)) for doc_id, text in AWKWARD_ROWS]
-    assert placed == Counter((i, len(ids), *entry) for i, ids in encoded for entry in enumerate(ids))
+    wanted = ((doc_id, len(ids), *entry) for doc_id, ids in encoded for entry in enumerate(ids))
+    assert placed == Counter(wanted)
     assert set(sequence_lengths(pieces)[1:]) == {500}
     assert pack_documents(documents(spark, []), word_encoder(spark, 2)).isEmpty()
 

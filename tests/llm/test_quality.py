@@ -44,7 +44,8 @@ def test_words_with_the_same_neighbours_get_alike_vectors(spark):
 
 def test_the_classifier_tells_unlabelled_texts_apart_and_takes_awkward_rows(spark):
     docs, labels = labelled_corpus(spark, 400)
-    model = fit_quality_model(with_clashing_columns(docs), labels.union(labels_of(spark, ODD_LABELS)))
+    labels = labels.union(labels_of(spark, ODD_LABELS))
+    model = fit_quality_model(with_clashing_columns(docs), labels)
     scores = score_quality(docs.where("doc_id >= 200"), model).collect()
     assert all((score > 0.5) == (doc_id % 4 > 0) for doc_id, score in scores)
 
@@ -131,5 +132,6 @@ def test_verdicts_match_the_sql_and_the_labels(spark, medium_dir):
     assert_same(verdicts, stated("base_statistics", medium_dir), ignoring=["kept", "rule"])
     labels = by_id(read_table(spark, medium_dir, "labels"))
     passed = [row for row in verdicts.to_pylist() if not row["base_failed"]]
-    right = [row["kept"] == labels[row["doc_id"]].quality for row in passed if row["doc_id"] in labels]
+    known = [row for row in passed if row["doc_id"] in labels]
+    right = [row["kept"] == labels[row["doc_id"]].quality for row in known]
     assert np.mean(right) >= 0.99

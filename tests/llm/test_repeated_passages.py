@@ -1,7 +1,5 @@
 import random
 
-import pytest
-
 from perivox.llm.corpus import read_table
 from perivox.llm.queries import texts_without_repeats
 from perivox.llm.repeated_passages import remove_repeated_passages
@@ -34,7 +32,7 @@ def test_passages_inside_lines_go_and_short_sayings_stay(spark):
     for case in range(60):
         passage, saying = prose(case, 50).replace(" ", "\n", case % 3), prose(100 + case, 27)
         for doc_id in (2 * case, 2 * case + 1):
-            own = [f"w{doc_id}p{part} {prose(1000 * part + doc_id, 30)} e{doc_id}" for part in (1, 2, 3)]
+            own = [f"w{doc_id} {prose(1000 * part + doc_id, 30)} e{doc_id}" for part in (1, 2, 3)]
             rows.append((doc_id, f"{own[0]} {passage} {own[1]} {saying} {own[2]}", passage))
     cleaned = by_id(remove_repeated_passages(documents(spark, [row[:2] for row in rows])))
     assert all(cleaned[doc_id].text == text for doc_id, text, _ in rows[::2])
@@ -46,7 +44,8 @@ def test_passages_inside_lines_go_and_short_sayings_stay(spark):
 
 def test_a_repeat_at_the_end_of_the_same_long_text_goes(spark):
     once = f"{prose(0, 60)}\n{prose(1, 50_000)}\n"
-    assert remove_repeated_passages(documents(spark, [(1, once + prose(0, 60))])).first().text == once
+    docs = documents(spark, [(1, once + prose(0, 60))])
+    assert remove_repeated_passages(docs).first().text == once
 
 
 def test_awkward_rows_stay_as_they_are(spark):

@@ -105,7 +105,8 @@ def test_equal_payloads_revisit_the_largest_id_unless_they_are_small(spark, tmp_
     rows = [(3, "u", "long"), (9, "u", "long"), (None, "u", "long"), (1, "u", "é"), (2, "u", "é")]
     write_archives(pages_of(spark, rows), str(tmp_path), min_revisit_bytes=3)
     records = resolve_revisits(read_archives(spark, str(tmp_path)))
-    assert set(records.select("page_id", "record_type", "refers_to", "payload_bytes").collect()) == {
+    found = records.select("page_id", "record_type", "refers_to", "payload_bytes")
+    assert set(found.collect()) == {
         (9, "response", None, 4),
         (3, "revisit", 9, 4),
         (None, "revisit", 9, 4),
