@@ -5,7 +5,8 @@ Spark then joins up the tiles of hot groups. Rows that share a position are merg
 first, so that copies do not link to each other pair by pair.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from perivox.operators.kdforest import KdForest, Positions, places_in_runs
 from perivox.operators.ranking import top_k
 from perivox.operators.skew import Lookup, lookup_join
 from perivox.operators.tiles import TILE, WHOLE, Reach, Tiling, plan_tiles
-from perivox.scratch import Passes, materialise, materialise_measuring
+from perivox.scratch import ScratchTable, materialise
 
 
 def count_contacts(rows: DataFrame, owner: str, radius: float) -> DataFrame:
@@ -121,22 +122,48 @@ def with_nearest_seed(
     state = map_blocks(state, None, [*by, TILE], spread, schema, tiling.n_rows)
     if tiling.is_split:
         state = materialise(state)
-        finished, state = state.where(F.col(TILE) == WHOLE), state.where(F.col(TILE) != WHOLE)
-        passes, n_changed = Passes(), 1
-        while n_changed:
-            with passes.next():
-                # Changed sites offer their paths across borders, and only those tiles work again.
-                offers = materialise(_to_other_tiles(tiling, state.where("changed"), site))
-                resting = state.withColumn("changed", F.lit(False))
-                woken = lookup_join(resting, offers.select(TILE).distinct(), [TILE], "left_semi")
-                improved = map_blocks(woken, offers, [*by, TILE], spread, schema).where("changed")
-                best = top_k(resting.union(improved), site, ["path", "source"], 1)
-                state, (n_changed,) = materialise_measuring(best, "count_if(changed)")
-        state = finished.union(state)
+        finished, tiled = state.where(F.col(TILE) == WHOLE), state.where(F.col(TILE) != WHOLE)
+        state = finished.union(_across_tiles(tiling, tiled, site, spread))
     reached = Lookup.computed(state.where("path < double('inf')").select(*site, "path", "source"))
     return reached.join(rows, site, "left").drop("_is_seed")
 
 
+def _across_tiles(
+    tiling: Tiling, start: DataFrame, site: list[str], spread: Callable[[Block], Iterator[pa.Table]]
+) -> DataFrame:
+    """Let changed sites offer their paths across tile borders, until none is taken any more.
+
+    Only the tiles that get an offer work again, and only the sites that improve are written. Tables
+    of improvements are merged whenever two are of like size, so they stay few.
+    """
+    keys, schema = [*tiling.by, TILE], schema_of(start, start.columns)
+    improvements: list[ScratchTable] = []
+
+    def stacked(tables: list[ScratchTable], *others: DataFrame) -> DataFrame:
+        return reduce(DataFrame.union, [*others, *(table.rows for table in tables)])
+
+    def best_of(rows: DataFrame) -> DataFrame:
+        return top_k(rows, site, ["path", "source"], 1).withColumn("changed", F.lit(False))
+
+    def improved_by(changed: DataFrame) -> DataFrame:
+        offers = materialise(_to_other_tiles(tiling, changed, site))
+        wakes = offers.select(TILE).distinct()
+        woken = best_of(lookup_join(stacked(improvements, start), wakes, [TILE], "left_semi"))
+        return map_blocks(woken, offers, keys, spread, schema).where("changed")
+
+    latest = ScratchTable(start.sparkSession, partial(improved_by, start.where("changed")))
+    while latest.n_rows:
+        while len(improvements) > 1 and improvements[-2].n_rows < 2 * improvements[-1].n_rows:
+            pair = [improvements.pop(), improvements.pop()]
+            improvements.append(ScratchTable(start.sparkSession, partial(best_of, stacked(pair))))
+            for table in pair:
+                table.free()
+        improvements.append(latest)
+        latest = ScratchTable(start.sparkSession, partial(improved_by, latest.rows))
+    latest.free()
+    return best_of(stacked(improvements, start))
+
+
 def _to_other_tiles(tiling: Tiling, settled: DataFrame, site: list[str]) -> DataFrame:
     """Each site once for every tile within its reach, apart from its own."""
     sent = tiling.send(settled.withColumnRenamed(TILE, "_home"), site)

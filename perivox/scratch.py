@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +58,7 @@ def materialise(frame: DataFrame) -> DataFrame:
 
 def materialise_alone(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """`materialise` what `compute` returns, and free the tables that it made on the way."""
-    path = scratch_path(spark)
-    with scratch_scope():
-        return _written(compute(), path)
+    return ScratchTable(spark, compute).rows
 
 
 def materialise_measuring(frame: DataFrame, *aggregates: str) -> tuple[DataFrame, list]:
@@ -84,6 +83,22 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+class ScratchTable:
+    """The `rows` that `compute` returns, stored without the tables that it made on the way."""
+
+    def __init__(self, spark: SparkSession, compute: Callable[[], DataFrame]):
+        self._folder = scratch_folder(spark)
+        with scratch_scope():
+            self.rows = _written(compute(), f"{self._folder.path}/rows")
+
+    @cached_property
+    def n_rows(self) -> int:
+        return self.rows.count()
+
+    def free(self) -> None:
+        self._folder.remove()
+
+
 class Passes:
     """The scratch tables of a loop in which each pass reads only those of the pass before."""
 
