@@ -26,9 +26,12 @@ _FOLDERS = {
 _REFUSALS = ModelError, SchemaError, SettingsError, NothingStored
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function in `plans` and `streaming` that takes a session and a folder."""
-    modules = [
+def jobs(modules: Sequence[types.ModuleType] = ()) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the modules that takes a session and a folder.
+
+    Without any, those are all the modules in `plans` and `streaming`.
+    """
+    modules = modules or [
         import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
@@ -42,11 +45,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[types.ModuleType] = ()) -> argparse.ArgumentParser:
     """A command per job, with an option for each of the job's parameters and settings."""
     parser = argparse.ArgumentParser(prog="perivox", description=__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted(jobs(modules).items()):
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
@@ -59,10 +62,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(argv: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = ()) -> None:
+    parser = build_parser(modules)
     options = vars(parser.parse_args(argv))
-    job, save_to = jobs()[options.pop("job")], options.pop("save")
+    job, save_to = jobs(modules)[options.pop("job")], options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("perivox").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"perivox {job.__name__}").getOrCreate()
