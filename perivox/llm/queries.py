@@ -29,6 +29,7 @@ GOOD_FROM_SCORE = 0.3
 
 
 def quality_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `label` of each document that has one: 1 if it is good, and 0 if it is poor."""
     return read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
 
 

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from perivox.functions.batched import map_batches, map_entries
 from perivox.llm.corpus import id_and_text
@@ -77,8 +78,8 @@ def write_token_files(
     """Write all documents in ascending order of `doc_id`, in files of about `file_tokens` ids.
 
     A null or empty text is just the end id, and a long one is never split between files. Every row
-    is written: null ids come first, and rows with one id are in order of text. No rows give an
-    empty manifest. The folder must hold nothing yet.
+    is written: null ids come first, and rows with one id are in order of their texts' CRC-32. No
+    rows give an empty manifest. The folder must hold nothing yet.
     """
     spark = docs.sparkSession
     uri, id_bytes = empty_folder(spark, folder), encoder.id_type.itemsize
@@ -98,7 +99,8 @@ def write_token_files(
             yield pa.RecordBatch.from_pylist([entry | {"first_token": n_before, "task": task}])
             n_before += n_tokens
 
-    in_order = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = ["doc_id", F.crc32("text")]
+    in_order = id_and_text(docs).repartitionByRange(*order).sortWithinPartitions(*order, "text")
     files = materialise(map_batches(in_order, write, f"{MANIFEST_SCHEMA}, task long"))
     # Tasks have counted from 0. One total per task is enough to shift them into place.
     totals = dict(sorted(files.groupBy("task").sum("n_tokens").collect()))

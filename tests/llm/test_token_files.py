@@ -8,9 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from perivox import cli
+from perivox.llm import queries
 from perivox.llm.corpus import read_table
 from perivox.llm.elias_fano import EliasFano
-from perivox.llm.queries import stored_tokens, word_encoder
+from perivox.llm.queries import word_encoder
 from perivox.llm.token_files import TokenFile, read_token_files, write_token_files
 from perivox.llm.tokens import ID_TYPE, Encoder, tokenizer_file
 from tests.llm.texts import AWKWARD_ROWS, awkward_documents, documents, prose, token_ids
@@ -55,7 +57,8 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(encoder, text):
 
 def test_awkward_rows_come_back_in_order(spark, tmp_path):
     write_token_files(awkward_documents(spark), str(tmp_path), word_encoder(spark, 1))
-    in_order = sorted(AWKWARD_ROWS, key=lambda row: (row[0] is not None, row[0], row[1] or ""))
+    by_text = sorted(AWKWARD_ROWS, key=lambda row: zlib.crc32((row[1] or "").encode()))
+    in_order = sorted(by_text, key=lambda row: (row[0] is not None, row[0]))
     assert read_back(spark, tmp_path) == [(i, token_ids(text, 1)) for i, text in in_order]
 
 
@@ -92,10 +95,12 @@ def test_no_rows_give_no_files_and_a_used_folder_is_refused(spark, tmp_path):
         write_token_files(documents(spark, []), str(tmp_path), word_encoder(spark, 1))
 
 
-def test_the_checksums_are_those_of_the_tokenizer(spark, small_dir):
+def test_the_checksums_are_those_of_the_tokenizer(spark, small_dir, tmp_path):
     wanted, start = [], 0
     for doc in sorted(read_table(spark, small_dir, "documents").collect()):
         ids = np.array(token_ids(doc.text, 1), ID_TYPE)
         wanted.append((doc.doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)
-    assert sorted(stored_tokens(spark, small_dir).collect()) == wanted
+    options = ["--out-dir", f"{tmp_path}/tokens", "--save", f"{tmp_path}/result"]
+    cli.main(["stored_tokens", small_dir, *options], [queries])
+    assert sorted(spark.read.parquet(f"{tmp_path}/result").collect()) == wanted
