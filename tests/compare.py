@@ -2,20 +2,19 @@
 
 import math
 from collections.abc import Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from perivox.plain_sql import statement
-from perivox.sources.tables import SCHEMAS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = f"{data_dir}/{table}.parquet"
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     return connection.sql(sql).to_arrow_table()
 
 
