@@ -5,7 +5,6 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from functools import cache
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +14,7 @@ from perivox.llm.plain_sql import statement
 from perivox.llm.queries import TOKENIZER
 from perivox.llm.tokens import tokenizer_file
 from perivox.sources.small_tables import small_table
+from tests.compare import run_sql
 
 SYLLABLES = {
     "north": "th an er on in st ly ble ing wh ed re".split(),
@@ -111,11 +111,7 @@ def token_ids(text: str | None, end_id: int, name: str = TOKENIZER) -> list[int]
 
 
 def stated(name: str, data_dir: str) -> pa.Table:
-    connection = duckdb.connect()
-    for table in ("documents", "pages"):
-        if table in statement(name):
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-    return connection.sql(statement(name)).to_arrow_table()
+    return run_sql(statement(name), data_dir)
 
 
 def runs_python(result: DataFrame) -> bool:
