@@ -68,7 +68,7 @@ def unplaced_points(points: DataFrame) -> DataFrame:
 
 def unscored_points(scored: DataFrame) -> DataFrame:
     """The points that some box wanted and the model could not label."""
-    return failing(scored, "point_id", point_bad_embedding=F.isnull("pred_label")).distinct()
+    return failing(scored, "point_id", point_bad_embedding=F.isnull("pred_label"))
 
 
 def unusable_nodes(node_rows: DataFrame) -> DataFrame:

@@ -26,13 +26,15 @@ def nearest_join(
     k: int = 1,
     apart: str | None = None,
     axes: Sequence[str] = AXES,
+    plan_by: DataFrame | None = None,
 ) -> DataFrame:
     """Join each source to its `k` nearest targets among those with equal `by` keys.
 
     There is no radius limit, and the smaller `target_id` wins a tie. With `apart`, a column of
     both sides, targets that share the source's value of it are no candidates. `axes` name the
     columns of finite doubles that give both sides' positions. Keys must be non-null, and ids unique
-    within a group; only for `k` = 1 may a target's row be repeated.
+    within a group; only for `k` = 1 may a target's row be repeated. If the sources are costly to
+    read, give `plan_by` about the same positions, for the sample that plans the join.
 
     The result has the source's columns, the target's other columns, `distance_nm`, and
     `neighbour_no` from 1. A source without candidates keeps one row, in which these are null.
@@ -42,7 +44,8 @@ def nearest_join(
     """
     reach, source_columns = Reach(k=k, owner=apart, axes=axes), sources.columns
     brought = [name for name in targets.columns if name not in source_columns]
-    tiling = plan_tiles(targets, [target_id], by, reach, sources, [source_id])
+    sampled = sources if plan_by is None else plan_by
+    tiling = plan_tiles(targets, [target_id], by, reach, sampled, [source_id])
     if tiling.has_piles:
         # Small piles are thinned inside their task. Large ones must not get there.
         targets = _without_surplus_copies(targets, target_id, [*by, *axes], k, apart)
@@ -88,6 +91,7 @@ def nearest_within(
     target_id: str,
     by: Sequence[str],
     radius: float,
+    plan_by: DataFrame | None = None,
 ) -> DataFrame:
     """Add to each source the `target_id` and `distance_nm` of its nearest target within `radius`.
 
@@ -96,14 +100,19 @@ def nearest_within(
     """
     side, reach = f"{max(CELL_RADII * radius, 1.0)}D", f"{radius * (1 + 1e-6)}D"
     cell = [f"_cell_{a}" for a in AXES]
-    in_cells = sources.selectExpr("*", *[f"floor({a} / {side}) AS _cell_{a}" for a in AXES])
     for a in AXES:
         ends = f"floor(({a} - {reach}) / {side}), floor(({a} + {reach}) / {side})"
         targets = targets.selectExpr("*", f"explode(sequence({ends})) AS _cell_{a}")
     # Should two cells share a number, their sources merely see some more targets.
-    number = F.hash(*cell)
-    numbered = [rows.withColumn("_cell", number).drop(*cell) for rows in (in_cells, targets)]
-    matches = nearest_join(*numbered, source_id, target_id, [*by, "_cell"])
+    own_cell = F.hash(*[F.expr(f"floor({a} / {side})") for a in AXES])
+    matches = nearest_join(
+        sources.withColumn("_cell", own_cell),
+        targets.withColumn("_cell", F.hash(*cell)).drop(*cell),
+        source_id,
+        target_id,
+        [*by, "_cell"],
+        plan_by=None if plan_by is None else plan_by.withColumn("_cell", own_cell),
+    )
     found = [f"if(distance_nm <= {radius}D, {c}, NULL) AS {c}" for c in (target_id, "distance_nm")]
     return matches.selectExpr(*sources.columns, *found)
 

@@ -30,14 +30,15 @@ def gather_evidence(
     by: Sequence[str],
     labels: Sequence[str],
     max_distance_nm: float,
+    plan_by: DataFrame,
 ) -> DataFrame:
     """`node_evidence` per node and keys, straight from points with posteriors but without matches.
 
     Only kept points need their node, which makes the search cheaper than `match_to_nodes`. The
-    others form a row with a null `level2_id`.
+    others form a row with a null `level2_id`. `plan_by` has the points without their embeddings.
     """
     sites = _sites(nodes, by)
-    matches = nearest_within(points, sites, "point_id", "level2_id", by, max_distance_nm)
+    matches = nearest_within(points, sites, "point_id", "level2_id", by, max_distance_nm, plan_by)
     return node_evidence(_as_matches(matches), ["level2_id", *by], labels, max_distance_nm)
 
 

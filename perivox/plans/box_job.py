@@ -136,8 +136,9 @@ class BoxJob:
             self.tables.embedded_points(),
             shrink=lambda wanted: with_posteriors(wanted, self.model).drop("embedding"),
         )
+        positions = self.index.place(self.tables.points().drop("embedding"))
         threshold = self.settings.max_distance_nm
-        return gather_evidence(scored, self.nodes, ROOT_KEY, self.labels, threshold)
+        return gather_evidence(scored, self.nodes, ROOT_KEY, self.labels, threshold, positions)
 
     def found_nodes(self, points: DataFrame) -> DataFrame:
         """The nodes whose root has a row in `points` for the same box."""

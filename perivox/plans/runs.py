@@ -51,28 +51,18 @@ def store_boxes(
 ) -> None:
     """Replace the given outputs of the job's boxes, in one commit.
 
-    `rejects` gives input rows to set aside with the run. Points that could not be scored are added
-    to those. The job is spent afterwards.
+    `rejects` gives the input rows to set aside with the run. The job is spent afterwards.
     """
     if not set(outputs) <= set(ALL_OUTPUTS):
         raise ValueError(f"outputs must be among {ALL_OUTPUTS}, not {outputs}")
-    spark = job.tables.spark
-
-    def write_outputs() -> None:
-        scored, unscored = None, []
-        if POINTS in outputs:
-            points = run.write(POINTS, with_reason(job.scored_points(keep_unusable=True)))
-            scored, unscored = points.where(F.isnull(REASON)), [faults.unscored_points(points)]
-        work = [lambda: _write_from_nodes_on(job, run, outputs, scored)]
-        if rejects is not None:
-            work.append(lambda: run.write(REJECTS, faults.combined(rejects(), *unscored)))
-        concurrently(spark, *work)
-
     with scratch_scope():
         # This refuses a bad model before anything is written.
         job.prepare()
         run = store.begin()
-        boxes, _ = concurrently(spark, lambda: materialise(job.definitions()), write_outputs)
+        work = [lambda: materialise(job.definitions()), lambda: _write_outputs(job, run, outputs)]
+        if rejects is not None:
+            work.append(lambda: run.write(REJECTS, rejects()))
+        boxes = concurrently(job.tables.spark, *work)[0]
         finish_run(store, run, boxes, outputs, job.settings)
 
 
@@ -132,10 +122,13 @@ def _bases(settings: Settings) -> dict[str, str]:
     return bases
 
 
-def _write_from_nodes_on(
-    job: BoxJob, run: Commit, outputs: Sequence[str], points: DataFrame | None
-) -> None:
+def _write_outputs(job: BoxJob, run: Commit, outputs: Sequence[str]) -> None:
     """Compute as far as the outputs need. Each step reads back whatever is stored before it."""
+    points = None
+    if POINTS in outputs:
+        # Points that cannot be scored are set aside in the same files, which saves a second scan.
+        checked = run.write(POINTS, with_reason(job.scored_points(keep_unusable=True)))
+        points = checked.where(F.isnull(REASON))
     if set(outputs) <= {POINTS}:
         return
     nodes = job.labelled_nodes(points)
@@ -180,6 +173,15 @@ def unusable_input(tables: Tables, outputs: Sequence[str]) -> DataFrame:
     return faults.combined(*found)
 
 
+def stored_rejects(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The input rows that the runs of a store have set aside, each with its reason."""
+    log = BoxStore(spark, store_dir).log
+    found = [log.read(REJECTS).drop("commit")]
+    if log.names(POINTS):
+        found.append(faults.unscored_points(log.read(POINTS)))
+    return faults.combined(*found).distinct()
+
+
 def run_all_boxes(
     tables: Tables, out_dir: str | None, outputs: Sequence[str], waves: int = 1
 ) -> BoxStore:

@@ -26,9 +26,10 @@ def evidence_from(
     points: DataFrame, nodes: DataFrame, model: Classifier, settings: Settings
 ) -> DataFrame:
     """`n_points` and mean posteriors for each node that has kept points among `points`."""
-    usable = points.where(has_position() & is_usable("embedding", model.width))
+    located, threshold = points.where(has_position()), settings.max_distance_nm
+    usable = located.where(is_usable("embedding", model.width))
     scored = with_posteriors(usable, model).drop("embedding")
-    evidence = gather_evidence(scored, nodes, ["root_id"], model.labels, settings.max_distance_nm)
+    evidence = gather_evidence(scored, nodes, ["root_id"], model.labels, threshold, located)
     return evidence.where("level2_id IS NOT NULL")
 
 

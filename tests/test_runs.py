@@ -57,7 +57,7 @@ def test_a_stopped_run_resumes_without_redoing_or_doubling_boxes(
 
 def test_unusable_input_is_set_aside_with_reasons(spark, awkward_dir, tmp_path):
     runs.scored_points(spark, awkward_dir, str(tmp_path))
-    rejects = CommitLog(spark, str(tmp_path)).read(runs.REJECTS)
+    rejects = runs.stored_rejects(spark, str(tmp_path))
     reasons = Counter(row.reason for row in rejects.collect())
     checks = rows_of(expected("validate_inputs", awkward_dir))
     assert reasons.pop("box_too_thin") == 1
