@@ -29,7 +29,7 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int) ->
     carried = [name for name in texts.columns if name != "words"]
     rows = (
         texts.select(*carried, once(F.expr("transform(words, it -> xxhash64(it))")).alias("hashes"))
-        # Generated code hands the array on by reference, so this does not copy it for each window.
+        # In generated code these rows share the array, so it is not copied for each window.
         .selectExpr("*", f"explode(sequence(0, size(hashes), {stride})) AS first")
         .selectExpr(*carried, "first", f"slice(hashes, first + 1, {max(sizes)}) AS hashes")
     )

@@ -9,7 +9,7 @@ BLOCKS = (
     "article|aside|blockquote|br|dd|div|dt|footer|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|"
     "table|title|tr|ul"
 )
-# The commonest character references. The ampersand comes last, so nothing is decoded twice.
+# The commonest HTML entities. The ampersand comes last, so nothing is decoded twice.
 ENTITIES = {
     "&nbsp;": " ",
     "&copy;": "©",
