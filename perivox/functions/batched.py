@@ -13,6 +13,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A batch of wide rows is buffered several times outside the heap, in the JVM and in Python. A
+# session that leaves its size to Spark gets this smaller one.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+
 
 def batch_udf(return_type: str) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
     """Turn a function of Arrow arrays into a function of columns."""
@@ -34,6 +38,8 @@ def map_batches(
     schema: str,
 ) -> DataFrame:
     """Stream each partition through `function`, and hold back its results."""
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     return rows.mapInArrow(lambda batches: iter(list(function(batches))), schema)
 
 
