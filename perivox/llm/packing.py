@@ -6,19 +6,19 @@ neighbours, which fill its window (Zhao et al., "Analysing the Impact of Sequenc
 Language Model Pre-Training", 2024). The terms are the token ids themselves.
 """
 
-import math
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from perivox.functions.batched import map_batches
+from perivox.functions.batched import batch_udf, map_batches
 from perivox.llm.corpus import id_and_text
 from perivox.llm.tokens import ID_TYPE, Encoder
-from perivox.scratch import materialise_measuring
+from perivox.operators.ranking import with_running_totals
+from perivox.scratch import materialise, scratch_scope
 
 PIECE_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -27,8 +27,10 @@ PIECE_SCHEMA = (
 # The usual BM25 settings for the saturation of term counts and the weight of document length.
 K1, B = 1.2, 0.75
 QUERY_TERMS = 32
-ROUTE_TERMS = 3
-SHARDS_PER_TASK = 8
+SHARDS_PER_TASK = 4
+# A route is a few terms of so many bits, followed by bits of the id's hash. Those let copies and
+# other crowds with the same terms be split over tasks.
+ROUTE_TERMS, TERM_BITS, ID_BITS = 3, 13, 24
 
 
 class Bm25Index:
@@ -73,22 +75,25 @@ def pack_documents(
     """Cut all documents into pieces and lay those out in sequences of at most `window` tokens.
 
     A piece holds the `length` `ids` from `start` on of the `doc_tokens` that `doc_id` has, and lies
-    at `offset` in `sequence_id`. Every id is in exactly one piece. Only the last sequence of each
-    task is not full. Tasks are cut by sampling, so store the result before using it twice.
+    at `offset` in `sequence_id`. Every id is in exactly one piece. Sequences are numbered from 0,
+    and all but the last are full. The result does not depend on how the input is partitioned.
 
     A null or empty text is just the end id, and a long one runs on over several sequences. Equal
     scores go to the earlier document of the shard. Every row is packed, also if its id is null or
     repeated. No rows give no pieces.
     """
-    encoded, (n_bytes,) = materialise_measuring(
-        _encoded(id_and_text(docs), encoder), "coalesce(sum(length(ids)), 0)"
-    )
-    id_type = encoder.id_type
-    shard_bytes = shard_tokens * id_type.itemsize
+    encoded, id_type = materialise(_encoded(id_and_text(docs), encoder)), encoder.id_type
+    first_routes, first_tokens = _task_starts(encoded, shard_tokens * SHARDS_PER_TASK)
+
+    @batch_udf("int")
+    def task_of(routes: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(first_routes, routes, "right") - 1, pa.int32())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_sequence, n_placed = TaskContext.get().partitionId() << 32, 0
-        for doc_ids, documents in _shards(batches, id_type, shard_tokens):
+        if (first := next(batches, None)) is None:
+            return
+        n_placed = int(first_tokens[first["task"][0].as_py()])
+        for doc_ids, documents in _shards(chain([first], batches), id_type, shard_tokens):
             pieces = list(fill_windows(documents, window, n_placed % window))
             owners, starts, lengths = np.array(pieces).T
             sequences, offsets = np.divmod(n_placed + np.cumsum(lengths) - lengths, window)
@@ -100,15 +105,13 @@ def pack_documents(
                     "start": starts,
                     "length": lengths,
                     "doc_tokens": [len(documents[owner]) for owner in owners],
-                    "sequence_id": first_sequence + sequences,
+                    "sequence_id": sequences,
                     "offset": offsets,
                     "ids": pa.array([part.tobytes() for part in ids], pa.binary()),
                 }
             )
 
-    # The id is part of the range, so copies and other crowds with one route are split over tasks.
-    n_tasks = max(math.ceil(n_bytes / (shard_bytes * SHARDS_PER_TASK)), 1)
-    routed = encoded.repartitionByRange(n_tasks, "route", "doc_id")
+    routed = encoded.withColumn("task", task_of("route")).repartitionById(len(first_routes), "task")
     return map_batches(routed.sortWithinPartitions("route", "doc_id", "ids"), pack, PIECE_SCHEMA)
 
 
@@ -151,16 +154,17 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
 
 
 def _encoded(texts: DataFrame, encoder: Encoder) -> DataFrame:
-    """Each document's `ids`, and as its `route` a few terms drawn by weighted min-hashing."""
+    """Each document's `n_tokens` `ids`, and a `route` of terms drawn by weighted min-hashing."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         clocks = np.random.default_rng(0).exponential(size=(ROUTE_TERMS, 1 << 16))
+        weights = 1 << ID_BITS + TERM_BITS * np.arange(ROUTE_TERMS)
 
         def route(ids: bytes) -> int:
             terms = np.frombuffer(ids, encoder.id_type).astype(np.int32) & 0xFFFF
             terms, counts = np.unique(terms, return_counts=True)
             drawn = terms[(clocks.take(terms, axis=1) / np.log1p(counts)).argmin(axis=1)]
-            return int.from_bytes(drawn.astype(">u2").tobytes())
+            return drawn % (1 << TERM_BITS) @ weights
 
         for batch in batches:
             ids = list(encoder.encode(batch["text"]))
@@ -169,7 +173,27 @@ def _encoded(texts: DataFrame, encoder: Encoder) -> DataFrame:
                 {"doc_id": batch["doc_id"], "route": routes, "ids": pa.array(ids, pa.binary())}
             )
 
-    return map_batches(texts, encode, "doc_id long, route long, ids binary")
+    return map_batches(texts, encode, "doc_id long, route long, ids binary").selectExpr(
+        "doc_id",
+        f"route + pmod(xxhash64(doc_id), {1 << ID_BITS}) AS route",
+        f"length(ids) DIV {encoder.id_type.itemsize} AS n_tokens",
+        "ids",
+    )
+
+
+def _task_starts(encoded: DataFrame, task_tokens: int) -> tuple[np.ndarray, np.ndarray]:
+    """Cut the routes into stretches of equal tokens: each one's first, and the tokens before it."""
+    with scratch_scope():
+        sizes = encoded.groupBy("route").agg(F.sum("n_tokens").alias("n_tokens"))
+        starts = (
+            with_running_totals(sizes, [], ["route"], "n_tokens")
+            .withColumn("before", F.expr("running_total - n_tokens"))
+            .groupBy(F.expr(f"before DIV {task_tokens}"))
+            .agg(F.min("route"), F.min("before"))
+            .collect()
+        )
+    _, routes, tokens_before = np.array(sorted(starts) or [(0, 0, 0)]).T.copy()
+    return routes, tokens_before
 
 
 def _shards(

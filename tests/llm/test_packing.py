@@ -5,7 +5,15 @@ import numpy as np
 import pytest
 
 from perivox.llm.corpus import read_table
-from perivox.llm.packing import K1, B, Bm25Index, assemble_sequences, fill_windows, pack_documents
+from perivox.llm.packing import (
+    K1,
+    SHARDS_PER_TASK,
+    B,
+    Bm25Index,
+    assemble_sequences,
+    fill_windows,
+    pack_documents,
+)
 from perivox.llm.queries import packed_pieces, word_encoder
 from perivox.llm.tokens import ID_TYPE
 from perivox.sources.small_tables import small_table
@@ -50,12 +58,15 @@ def test_a_seed_is_followed_by_its_neighbours_and_ties_go_to_the_earlier():
 def test_sequences_keep_to_one_topic_over_shards_and_tasks(spark):
     topics = list(SYLLABLES)
     docs = documents(spark, [(i, prose(i, 20, topics[i % 3])) for i in range(1500)])
-    pieces = pack_documents(docs, word_encoder(spark, 2), window=256, shard_tokens=4000).collect()
+    pieces, again = (
+        sorted(pack_documents(rows, word_encoder(spark, 2), 256, shard_tokens=4000).collect())
+        for rows in (docs, docs.repartition(7))
+    )
     mixes = defaultdict(set)
     for piece in pieces:
         mixes[piece.sequence_id].add(piece.doc_id % 3)
-    n_tasks = len({sequence_id >> 32 for sequence_id in mixes})
-    assert n_tasks > 1 and set(sequence_lengths(pieces)[n_tasks:]) == {256}
+    assert pieces == again and sorted(mixes) == list(range(len(mixes)))
+    assert set(sequence_lengths(pieces)[1:]) == {256} and 256 * len(mixes) > 8000 * SHARDS_PER_TASK
     assert np.mean([len(mix) == 1 for mix in mixes.values()]) > 0.9
 
 
