@@ -7,7 +7,8 @@ are dealt into cells of bounded size, and a cell answers with at most one link p
 1. Every candidate meets the first member, or pivot, of each of its buckets. That joins up a group
    of copies in linear work, however large it is.
 2. A bucket stays open if it still holds members of different groups that have not met. All of those
-   are then made to meet, so no link within a bucket is lost.
+   are then made to meet, so no link within a bucket is lost. If they are many, as when a passage is
+   very common, sets that cannot have any link are first taken out, and step 1 is repeated.
 """
 
 import itertools
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
-from perivox.functions.batched import map_batches
+from perivox.functions.batched import batch_udf, map_batches
 from perivox.llm.corpus import id_and_text, keyed, restored
 from perivox.llm.shingle_sets import MinMaxHasher, first_of_group, shingle_set
 from perivox.operators.graphs import connected_components
@@ -29,8 +30,8 @@ from perivox.scratch import materialise, materialise_alone, materialise_measurin
 
 # A set weighs its shingles plus this much, so that a cell's members are bounded as well.
 SET_WEIGHT = 500
-# Step 1 is tried again with new pivots if step 2 would send a set to more cells than this.
-AFFORDABLE_CELLS = 8
+# Step 1 is repeated if step 2 would send a set to more cells than this.
+AFFORDABLE_CELLS = 16
 
 
 def near_duplicate_groups(
@@ -139,10 +140,10 @@ def _shingles_of(members: DataFrame, texts: DataFrame, shingle_words: int) -> Da
     return map_batches(candidates, shingle, "id long, shingles binary")
 
 
-def _in_buckets_where(members: DataFrame, condition: str) -> DataFrame:
-    """The members of the buckets for which a SQL aggregate holds, each with its `pivot`."""
+def _in_buckets_where(members: DataFrame, condition: str, *facts: str) -> DataFrame:
+    """The members of the buckets for which a SQL aggregate holds, with `pivot` and `facts`."""
     buckets = members.groupBy("bucket").agg(
-        F.min("id").alias("pivot"), F.expr(condition).alias("holds")
+        F.min("id").alias("pivot"), F.expr(condition).alias("holds"), *map(F.expr, facts)
     )
     pivots = Lookup.computed(buckets.where("holds").drop("holds"))
     return materialise(pivots.join(members, ["bucket"]))
@@ -170,13 +171,39 @@ def _components(members: DataFrame, shingles: DataFrame, percent: int, weight: i
         members = _in_buckets_where(
             Lookup.computed(facts).join(others, ["id"]),
             "min(component) < max(component) AND min(cell) < max(cell)",
+            "min(anchor) AS venue",
         )
-        if members.isEmpty():
+        n_open = members.agg(F.approx_count_distinct("id")).first()[0]
+        if not n_open:
             return components
-        cells, cells_per_set = _all_meetings(members, weight)
+        cells, n_dealt = _all_meetings(members, weight)
+        cells_per_set = n_dealt / n_open
         if not AFFORDABLE_CELLS < cells_per_set < cells_before / 2:
             return merged(cells, components)
         cells_before = cells_per_set
+        linkable = _linkable(members, shingles, percent).join(members, ["id"], "left_semi")
+        members = _in_buckets_where(linkable.drop("pivot"), "count(1) > 1")
+
+
+def _linkable(members: DataFrame, shingles: DataFrame, percent: int) -> Lookup:
+    """The ids of the members that share at least `percent` of their shingles with any others."""
+
+    @batch_udf("array<long>")
+    def unpacked(sets: pa.Array) -> pa.Array:
+        return pa.array([np.frombuffer(it.as_py(), np.int64) for it in sets], pa.list_(pa.int64()))
+
+    sets = lookup_join(shingles, members.select("id").distinct(), ["id"], "left_semi")
+    sets = sets.selectExpr("*", "xxhash64(id, shingles) AS set", "length(shingles) DIV 8 AS size")
+    n_private = (
+        sets.select("set", F.explode(unpacked("shingles")).alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("set").alias("set"), F.count("*").alias("n_sets"))
+        .where("n_sets = 1")
+        .groupBy("set")
+        .count()
+    )
+    is_linkable = f"100 * (size - ifnull(count, 0)) >= {percent} * size"
+    return Lookup.computed(sets.join(n_private, "set", "left").where(is_linkable).select("id"))
 
 
 def _joining(links: DataFrame, known: DataFrame) -> DataFrame:
@@ -202,18 +229,19 @@ def _homes(members: DataFrame, weight: int, attempt: int) -> DataFrame:
     return dealt.select("id", "pivots", "anchor", F.xxhash64("anchor", own_slice).alias("cell"))
 
 
-def _all_meetings(members: DataFrame, weight: int) -> tuple[DataFrame, float]:
-    """Cells in which all sets of a bucket meet, and how many of them a set is in on average.
+def _all_meetings(members: DataFrame, weight: int) -> tuple[DataFrame, int]:
+    """Cells in which all sets of a bucket meet, and the sum of their sizes.
 
     Sets play in teams. Those of a group that fills a cell by itself are one team, which need not
-    meet itself; the rest are teamed by anchor. Two teams meet once however many buckets they share,
-    slice against slice, and only with the members that are in those buckets.
+    meet itself; the rest are one team for all buckets with the same `venue`, which overlap. Two
+    teams meet once however many buckets they share, slice against slice, and only with the members
+    that are in those buckets.
     """
     shares = members.groupBy("bucket", "component").agg((F.sum("weight") > weight).alias("joined"))
     teamed = (
         Lookup.computed(shares.where("joined"))
         .join(members, ["bucket", "component"], "left")
-        .withColumn("team", F.expr("if(joined, xxhash64(component, 1), xxhash64(anchor, 0))"))
+        .withColumn("team", F.expr("if(joined, xxhash64(component, 1), xxhash64(venue, 0))"))
     )
     rivals = Lookup.computed(teamed.selectExpr("bucket", "team AS rival").distinct())
     players = materialise(
@@ -222,18 +250,18 @@ def _all_meetings(members: DataFrame, weight: int) -> tuple[DataFrame, float]:
         .select("id", "weight", "team", "rival")
         .distinct()
     )
-    sides = players.groupBy("team", "rival").agg(F.ceil(F.sum("weight") / weight).alias("n_own"))
-    matches, (cells_per_set,) = materialise_measuring(
-        sides.join(sides.toDF("rival", "team", "n_other"), ["team", "rival"]),
-        "sum(n_own * n_other) / sum(n_own)",
+    sides = players.groupBy("team", "rival").agg(
+        F.count("*").alias("n_players"), F.ceil(F.sum("weight") / weight).alias("n_own")
     )
+    both = sides.join(sides.toDF("rival", "team", "n_rivals", "n_other"), ["team", "rival"])
+    matches, (n_dealt,) = materialise_measuring(both, "sum(n_players * n_other)")
     cells = (
         lookup_join(players, matches, ["team", "rival"])
         .selectExpr("*", "explode(sequence(0L, n_other - 1)) AS other")
         .selectExpr("id", "xxhash64(team, pmod(xxhash64(id), n_own)) a", "xxhash64(rival, other) b")
         .selectExpr("xxhash64(least(a, b), greatest(a, b)) AS cell", "id")
     )
-    return cells, cells_per_set
+    return cells, n_dealt
 
 
 def _links(cells: DataFrame, percent: int) -> DataFrame:

@@ -69,14 +69,28 @@ def test_families_around_the_threshold_match_brute_force(spark, each_layout):
     assert components(groups) == wanted and 10 < len(set(wanted.values())) < 120
 
 
-def test_a_huge_group_of_near_copies_costs_linear_work(spark, monkeypatch):
-    dealt, link = [], near_duplicates._links
+@pytest.fixture
+def dealt(monkeypatch):
+    """The number of sets in each cell that has been compared."""
+    sizes, link = [], near_duplicates._links
 
     def counting(cells, percent):
-        dealt.extend(row["count"] for row in cells.groupBy("cell").count().collect())
+        sizes.extend(row["count"] for row in cells.groupBy("cell").count().collect())
         return link(cells, percent)
 
     monkeypatch.setattr(near_duplicates, "_links", counting)
+    return sizes
+
+
+def test_a_passage_that_fills_many_buckets_costs_linear_work(spark, dealt):
+    texts = [f"{prose(0, 200)} {prose(i, 45)}" for i in range(1, 2001)]
+    texts += [edited(text, [220]) for text in texts[:50]]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), 85, cell_weight=50_000)
+    assert components(groups) == {i: i % 2000 for i in range(len(texts))}
+    assert sum(dealt) < 4 * len(texts)
+
+
+def test_a_huge_group_of_near_copies_costs_linear_work(spark, dealt):
     base = prose(0, 150)
     rows = [(i, edited(base, [i % 150], mark=i)) for i in range(3000)]
     groups = near_duplicate_groups(documents(spark, rows), cell_weight=65_000)
