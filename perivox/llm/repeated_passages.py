@@ -12,6 +12,7 @@ except for at most 11 words at each end.
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 from typing import Literal, NamedTuple
 
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from perivox.functions.batched import map_batches
 from perivox.llm.corpus import id_and_text
 from perivox.llm.hashing import run_hashes, word_hashes
-from perivox.operators.skew import Lookup
+from perivox.operators.skew import salted_join
 from perivox.scratch import materialise
+from perivox.settings import task_rows
 
 Unit = Literal["paragraph", "line", "phrase"]
 
@@ -80,15 +82,16 @@ def remove_repeated_passages(
     listed = materialise(map_batches(ranked, list_digests, "doc_id long, digests array<long>"))
     found = listed.select("doc_id", F.explode("digests").alias("digest"))
     owners = found.groupBy("digest").agg(F.expr("min(doc_id) owner"), F.expr("max(doc_id) last"))
-    shared = Lookup.computed(owners.where("owner < last").drop("last"))
+    # Both sides of both joins grow with the corpus, so neither is ever broadcast.
+    join = partial(salted_join, rows_per_copy=task_rows(docs.sparkSession))
     taken = (
-        shared.join(found, ["digest"])
+        join(found, owners.where("owner < last").drop("last"), ["digest"], "inner")
         .where("doc_id > owner")
         .groupBy("doc_id")
         .agg(F.collect_set("digest").alias("taken"))
     )
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    marked = Lookup.computed(taken).join(texts, ["doc_id"], "left")
+    marked = join(texts, materialise(taken), ["doc_id"], "left")
     marked = marked.withColumn("taken", F.expr("ifnull(taken, array())"))
     schema = "doc_id long, text string, removed array<struct<start: long, end: long>>"
     return map_batches(marked, cut, schema).selectExpr(
