@@ -5,9 +5,9 @@ shape. A position then looks up one cell per grid in use. So a box that spans th
 hardly more index rows than a small one, and long thin boxes that lie side by side do not pile up.
 """
 
+import math
 from collections import Counter
 from collections.abc import Callable, Sequence
-from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -53,7 +53,8 @@ class BoxIndex:
         found = np.array(per_shape.collect() or [[0] * len(per_shape.columns)], float)
         shapes, counts = found[:, :3].astype(int), found[:, 3]
         self.n_boxes = int(counts.sum())
-        self._envelope = np.concatenate([found[:, 4:7].min(axis=0), found[:, 7:].max(axis=0)])
+        low, high = found[:, 4:7].min(axis=0).tolist(), found[:, 7:].max(axis=0).tolist()
+        self.ranges = self._ranges(low, high)
 
         levels = _choose_grids(shapes, counts)
         self.grids = _as_sql(levels)
@@ -62,23 +63,25 @@ class BoxIndex:
         cells = _filed(boxes, self.grids)
         self.cells = Lookup(cells, int(most_cells) * fixed_row_bytes(cells))
 
-    @cached_property
-    def ranges(self) -> str:
+    def _ranges(self, low: list[float], high: list[float]) -> str:
         """A filter that reaches the scan: one range for each group of boxes that lie together."""
-        low, high = self._envelope[:3].tolist(), self._envelope[3:].tolist()
         stretches = [
             f"width_bucket({a}_min, {start}D, {end}D, {STRETCHES})"
             for a, start, end in zip(AXES, low, high)
         ]
         groups = ["box_id"] if self.n_boxes <= STRETCHES**3 else stretches
-        envelopes = self.boxes.groupBy(*map(F.expr, groups)).agg(*map(F.expr, _EXTREMES))
+        found = self.boxes.groupBy(*map(F.expr, groups)).agg(*map(F.expr, _EXTREMES)).collect()
+        envelopes = sorted(row[-6:] for row in found)
+        # Many ranges cost every scanned row something, so they must rule out most of the space.
+        if sum(map(_volume, envelopes)) > _volume(low + high) / 4:
+            envelopes = [low + high]
         ranges = [
             # Parquet filters rank -0 below 0, so the lower end has a margin.
             " AND ".join(
                 f"{a} >= {start - 0.5}D AND {a} < {end}D"
-                for a, start, end in zip(AXES, row[-6:-3], row[-3:])
+                for a, start, end in zip(AXES, bounds[:3], bounds[3:])
             )
-            for row in sorted(envelopes.collect(), key=lambda row: row[-6:])
+            for bounds in envelopes
         ]
         return " OR ".join(ranges) or "false"
 
@@ -167,6 +170,10 @@ class TargetIndex:
         return self._crowded.join(rows, ["root_id"], "left").selectExpr(*rows.columns, grids)
 
 
+def _volume(bounds: Sequence[float]) -> float:
+    return math.prod(end - start for start, end in zip(bounds[:3], bounds[3:]))
+
+
 def _choose_grids(shapes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The levels of the grids, finest first, given the number of boxes with each three levels.
 

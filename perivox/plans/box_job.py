@@ -113,21 +113,28 @@ class BoxJob:
 
         With `keep_unusable`, points whose embedding cannot be scored stay, with a null label.
         """
-        self.prepare()
-        return self.score(self.tables.points(), self.nodes, keep_unusable)
+        return self.score(self.tables.points(), keep_unusable=keep_unusable)
 
-    def score(self, points: DataFrame, nodes: DataFrame, keep_unusable: bool = False) -> DataFrame:
-        """The scored rows of some points, given all those of `self.nodes` that they could match.
+    def score(
+        self, points: DataFrame, nodes: DataFrame | None = None, keep_unusable: bool = False
+    ) -> DataFrame:
+        """The scored rows of some points, given at least those `nodes` that they could match.
 
         Matching moves only positions. Embeddings move once, and the rows end up laid out by box.
         """
-        usable = points if keep_unusable else points.where(is_usable("embedding", self.model.width))
-        scored = with_predictions(self.index.place(usable), self.model)
-        positions = self.index.place(points.drop("embedding"))
-        matches = match_to_nodes(positions, nodes, ROOT_KEY).drop("root_id", *AXES)
-        keys = positions.select(*POINT_KEY)
-        joined = joined_by_box(scored, matches, keys, self.index.boxes.n_boxes)
-        return joined.where("root_id IS NOT NULL").selectExpr(*scored_columns(self.labels))
+        spark = self.tables.spark
+        index, model = concurrently(spark, lambda: self.index, lambda: self.model)
+        positions, all_nodes = concurrently(
+            spark, lambda: materialise(index.place(points.drop("embedding"))), lambda: self.nodes
+        )
+        matches = match_to_nodes(positions, all_nodes if nodes is None else nodes, ROOT_KEY)
+        usable = points if keep_unusable else points.where(is_usable("embedding", model.width))
+        return joined_by_box(
+            with_predictions(index.place(usable), model),
+            matches.drop("root_id", *AXES),
+            positions.select(*POINT_KEY),
+            index.boxes.n_boxes,
+        ).selectExpr(*scored_columns(self.labels))
 
     def evidence(self) -> DataFrame:
         """Each node's kept points in each box, counted and averaged. Shuffles no embeddings."""

@@ -35,24 +35,22 @@ def by_box(rows: DataFrame) -> DataFrame:
 
 
 def joined_by_box(wide: DataFrame, narrow: DataFrame, keys: DataFrame, n_boxes: int) -> DataFrame:
-    """A full join whose one shuffle also lays the rows out by box, so `wide` rows move only once.
+    """A join whose shuffle also lays the rows out by box, so that `wide` rows move only once.
 
     Both sides have at most one row for each row of `keys`, which has `box_id` and an id. A box gets
     as many parts as its rows need.
     """
+    n_tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_parts = F.ceil(F.count("*") / task_rows(keys.sparkSession)).alias("_n_parts")
     large = keys.groupBy("box_id").agg(n_parts).where("_n_parts > 1")
-    both = wide.unionByName(narrow, allowMissingColumns=True)
-    values = [name for name in both.columns if name not in keys.columns]
-    return (
-        Lookup(large, n_boxes * fixed_row_bytes(large))
-        .join(both, ["box_id"], "left")
-        .withColumn("_part", F.pmod(F.xxhash64(*keys.columns), F.expr("ifnull(_n_parts, 1)")))
-        .repartition("box_id", "_part")
-        .groupBy(*keys.columns, "_part")
-        .agg(*[F.expr(f"any_value({name}, true) AS {name}") for name in values])
-        .drop("_part")
-    )
+    part = f"pmod(xxhash64({', '.join(keys.columns)}), ifnull(_n_parts, 1))"
+
+    def dealt(rows: DataFrame) -> DataFrame:
+        marked = Lookup(large, n_boxes * fixed_row_bytes(large)).join(rows, ["box_id"], "left")
+        task = f"int(pmod(hash(box_id) + {part}, {n_tasks})) AS _task"
+        return marked.selectExpr(*rows.columns, task).repartitionById(n_tasks, "_task")
+
+    return dealt(wide).join(dealt(narrow).hint("merge"), [*keys.columns, "_task"]).drop("_task")
 
 
 class BoxStore:

@@ -162,3 +162,9 @@ def test_only_targeted_points_of_two_distant_boxes_are_scored(
     job = BoxJob.over(spark, worked_dir, ONE_VALUE)
     assert job.evidence().agg(F.sum("n_points")).first()[0] == 5
     assert scored == {row.point_id for row in job.scored_points().collect()} == set(range(1, 8))
+
+
+def test_the_join_that_brings_in_embeddings_needs_no_further_shuffle(worked, capsys):
+    worked.scored_points().explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("embedding" in columns for columns in shuffled) == 1
