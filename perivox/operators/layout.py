@@ -50,12 +50,15 @@ def with_map_position(rows: DataFrame, width: int, seed: int) -> DataFrame:
 def _projected(sites: DataFrame, width: int) -> DataFrame:
     count, mean, scatter = (values[0] for values in moments(sites, width))
     variances, vectors = np.linalg.eigh(scatter / max(count, 1))
-    axes = np.resize(vectors.T[::-1], (2, width)) * 3 / (variances[-1] ** 0.5 or 1)
+    axes, scale = np.resize(vectors.T[::-1], (2, width)), 3 / (variances[-1] ** 0.5 or 1)
 
     @batch_udf("map_x double, map_y double")
     def place(embeddings: pa.Array) -> pa.Array:
-        position = axes @ (to_matrix(embeddings, width) - mean).T
-        return pa.StructArray.from_arrays(list(position.clip(-EXTENT, EXTENT)), PLACE)
+        centred = to_matrix(embeddings, width) - mean
+        position = axes @ centred.T
+        # A group far off the plane would start among strangers, too few to push its way out.
+        position[1] += np.linalg.norm(centred - position.T @ axes, axis=1)
+        return pa.StructArray.from_arrays(list((scale * position).clip(-EXTENT, EXTENT)), PLACE)
 
     return sites.withColumn("place", place("embedding")).select("id", "place.*")
 
