@@ -3,15 +3,17 @@
 import math
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
+from perivox.plain_sql import statement
 from perivox.plans import composition, ingest, revisions, runs, versions
 from perivox.settings import DEFAULTS
 from perivox.sources.box_store import BoxStore
 from perivox.sources.keyed_table import KeyedTable
-from perivox.sources.tables import Tables
+from perivox.sources.tables import SCHEMAS, Tables
 from tests import datasets
-from tests.compare import assert_same, expected
+from tests.compare import assert_same, expected, run_sql
 from tests.datasets import hours, write_tables
 
 ONE_VALUE = replace(DEFAULTS, embedding_width=1)
@@ -107,6 +109,43 @@ def test_retired_ids_label_the_nodes_of_their_descendants(spark, tmp_path):
     assert {row[:2] for row in rejects} == {("target_unresolved", 8), ("point_unresolved", 5)}
 
 
+def labelled_afresh(data_dir, folder, **changed):
+    """The labelled nodes by plain SQL, with some tables replaced by the results of statements."""
+    folder.mkdir()
+    for name in SCHEMAS:
+        rows = run_sql(changed.get(name, f"FROM {name}"), data_dir)
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return expected("labelled_nodes", str(folder))
+
+
+def test_merged_uploads_give_what_a_fresh_run_gives(spark, medium_dir, tmp_path):
+    merged = f"""WITH latest AS (
+            SELECT -row_number() OVER () AS point_id, 943 AS version, root_id, x, y, z, embedding
+            FROM ({statement("load_embedding_files")}) JOIN inbox_files USING (file_path)
+            QUALIFY row_number() OVER (PARTITION BY root_id, x, y, z
+                ORDER BY modified_at DESC, file_path DESC, line_no DESC) = 1)
+        FROM embedding_points ANTI JOIN latest USING (version, root_id, x, y, z)
+        UNION ALL FROM latest"""
+    nodes = ingest.merge_uploaded_points(spark, medium_dir).toArrow()
+    afresh = labelled_afresh(medium_dir, tmp_path / "merged", embedding_points=merged)
+    assert_same(nodes, afresh, ignoring=["n_uploaded"])
+    assert any(nodes["n_uploaded"].to_pylist())
+
+
+def test_a_reconciled_run_gives_what_a_fresh_run_gives(spark, medium_dir, tmp_path):
+    afresh = labelled_afresh(
+        medium_dir,
+        tmp_path / "edited",
+        box_targets=f"SELECT 0 AS line_no, root_id, box_id FROM ({statement('refresh_targets')})",
+        embedding_points=f"""SELECT p.* REPLACE (coalesce(current_root_id, root_id) AS root_id)
+            FROM embedding_points p
+            LEFT JOIN ({statement("rehome_stale_points")}) USING (point_id)""",
+    )
+    nodes = versions.reconciled_run(spark, medium_dir).toArrow()
+    assert_same(nodes, afresh, ignoring=["n_rehomed", "previous_label"])
+    assert any(nodes["n_rehomed"].to_pylist())
+
+
 def test_rescoring_relabels_from_the_stored_matches(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
