@@ -49,12 +49,16 @@ class BoxIndex:
 
     def __init__(self, boxes: DataFrame):
         self.boxes = boxes
-        per_shape = boxes.groupBy(*map(F.expr, _LEVELS)).agg(F.count("*"), *map(F.expr, _EXTREMES))
+        volume = f"sum({' * '.join(f'({a}_max - {a}_min)' for a in AXES)})"
+        facts = map(F.expr, ["count(1)", *_EXTREMES, volume])
+        per_shape = boxes.groupBy(*map(F.expr, _LEVELS)).agg(*facts)
         found = np.array(per_shape.collect() or [[0] * len(per_shape.columns)], float)
         shapes, counts = found[:, :3].astype(int), found[:, 3]
         self.n_boxes = int(counts.sum())
-        low, high = found[:, 4:7].min(axis=0).tolist(), found[:, 7:].max(axis=0).tolist()
-        self.ranges = self._ranges(low, high)
+        envelope = found[:, 4:7].min(axis=0).tolist() + found[:, 7:10].max(axis=0).tolist()
+        # Several ranges cost every scanned row something, so they must rule out most of the space.
+        is_sparse = found[:, 10].sum() < _volume(envelope) / 4
+        self.ranges = _within_any(self._group_envelopes(envelope) if is_sparse else [envelope])
 
         levels = _choose_grids(shapes, counts)
         self.grids = _as_sql(levels)
@@ -63,27 +67,15 @@ class BoxIndex:
         cells = _filed(boxes, self.grids)
         self.cells = Lookup(cells, int(most_cells) * fixed_row_bytes(cells))
 
-    def _ranges(self, low: list[float], high: list[float]) -> str:
-        """A filter that reaches the scan: one range for each group of boxes that lie together."""
+    def _group_envelopes(self, envelope: list[float]) -> list[Sequence[float]]:
+        """The bounds of each group of boxes that lie together, or of each box if they are few."""
         stretches = [
             f"width_bucket({a}_min, {start}D, {end}D, {STRETCHES})"
-            for a, start, end in zip(AXES, low, high)
+            for a, start, end in zip(AXES, envelope[:3], envelope[3:])
         ]
         groups = ["box_id"] if self.n_boxes <= STRETCHES**3 else stretches
         found = self.boxes.groupBy(*map(F.expr, groups)).agg(*map(F.expr, _EXTREMES)).collect()
-        envelopes = sorted(row[-6:] for row in found)
-        # Many ranges cost every scanned row something, so they must rule out most of the space.
-        if sum(map(_volume, envelopes)) > _volume(low + high) / 4:
-            envelopes = [low + high]
-        ranges = [
-            # Parquet filters rank -0 below 0, so the lower end has a margin.
-            " AND ".join(
-                f"{a} >= {start - 0.5}D AND {a} < {end}D"
-                for a, start, end in zip(AXES, bounds[:3], bounds[3:])
-            )
-            for bounds in envelopes
-        ]
-        return " OR ".join(ranges) or "false"
+        return sorted(row[-6:] for row in found)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """One row per box and row inside it: `box_id`, then the columns of `rows`."""
@@ -170,6 +162,17 @@ class TargetIndex:
         return self._crowded.join(rows, ["root_id"], "left").selectExpr(*rows.columns, grids)
 
 
+def _within_any(envelopes: Sequence[Sequence[float]]) -> str:
+    """A filter that reaches the scan. Parquet ranks -0 below 0, so lower ends have a margin."""
+    return " OR ".join(
+        " AND ".join(
+            f"{a} >= {start - 0.5}D AND {a} < {end}D"
+            for a, start, end in zip(AXES, bounds[:3], bounds[3:])
+        )
+        for bounds in envelopes
+    )
+
+
 def _volume(bounds: Sequence[float]) -> float:
     return math.prod(end - start for start, end in zip(bounds[:3], bounds[3:]))
 

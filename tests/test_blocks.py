@@ -57,9 +57,9 @@ def test_groups_that_share_a_hash_stay_apart():
 
 
 @pytest.mark.parametrize("is_streamed", [False, True])
-def test_a_python_step_reads_all_its_input_before_its_first_result(is_streamed):
+def test_a_python_step_reads_all_its_input_before_its_first_result(spark, is_streamed):
     inputs = (pa.record_batch({"number": [number]}) for number in range(10))
-    rows = SimpleNamespace(mapInArrow=lambda run, _schema: run(inputs))
+    rows = SimpleNamespace(sparkSession=spark, mapInArrow=lambda run, _schema: run(inputs))
     if is_streamed:
         results = map_entries(rows, lambda number: [number], "")
     else:
