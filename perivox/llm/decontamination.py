@@ -5,8 +5,8 @@ looked up in an index of the items' own windows. Each hit says where the item wo
 there are then compared with it exactly, shingle by weighted shingle.
 
 Sizes come from a short ladder, and a document's windows begin only every few words. An item is
-indexed at the largest size that leaves room for this, and at every offset, so wherever a copy of it
-lies, it holds a whole window of the document that the index has.
+indexed at the largest size that leaves room for this and one more word, and at every offset. So
+wherever a copy of it lies, it holds a whole window of the document that the index has.
 """
 
 import math
@@ -124,7 +124,7 @@ def _leaks(rows: DataFrame, benchmark: DataFrame, search: Search) -> Lookup:
 
 def _candidates(texts: DataFrame, items: DataFrame, stride: int, search: Search) -> DataFrame:
     """The word `at` which an `item` of `n_words` may begin in a text, going by fingerprints."""
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + stride - 1 <= items.n_words)
+    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + stride <= items.n_words)
     items = items.select("item", "n_words", "words", F.array_max(fitting).alias("own_size"))
     counts = items.groupBy("own_size").agg(F.expr("sum(n_words - own_size + 1)"))
     n_windows = dict(counts.collect()) or {1: 0}

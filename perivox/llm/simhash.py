@@ -15,6 +15,10 @@ from perivox.llm.corpus import once
 
 N_BLOCKS, BLOCK_BITS = 4, 16
 
+# Short words are so common that a few would outvote the rest, so they count with the next word.
+_HASHES = """transform(words, (word, at) ->
+    if(octet_length(word) > 3, xxhash64(word), xxhash64(word, get(words, at + 1))))"""
+
 # One block of a fingerprint, tagged with its number and the size of the window.
 _BLOCK_KEY = f"""shiftleft(bigint(size * {N_BLOCKS} + block), {BLOCK_BITS})
     | (shiftright(fingerprint, block * {BLOCK_BITS}) & {(1 << BLOCK_BITS) - 1})"""
@@ -24,11 +28,12 @@ def window_fingerprints(texts: DataFrame, sizes: Sequence[int], stride: int) ->
     """Replace `words` by the `first` word, `size` and `fingerprint` of each of their windows.
 
     Windows of all the given odd `sizes` begin at every `stride`-th word, counted from 0. Those that
-    begin together share their counting, as each size goes on from the one before.
+    begin together share their counting, as each size goes on from the one before. A fingerprint
+    may depend on the word after its window.
     """
     carried = [name for name in texts.columns if name != "words"]
     rows = (
-        texts.select(*carried, once(F.expr("transform(words, it -> xxhash64(it))")).alias("hashes"))
+        texts.select(*carried, once(F.expr(_HASHES)).alias("hashes"))
         # In generated code these rows share the array, so it is not copied for each window.
         .selectExpr("*", f"explode(sequence(0, size(hashes), {stride})) AS first")
         .selectExpr(*carried, "first", f"slice(hashes, first + 1, {max(sizes)}) AS hashes")

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from perivox.llm.corpus import read_table
 from perivox.llm.decontamination import Search, flag_contamination, without_contamination
@@ -30,8 +31,10 @@ def benchmark_of(spark, rows):
 
 def test_fingerprints_are_the_majority_of_each_bit(spark):
     sizes = (1, 3, 9, 13, 55)
-    texts = small_table(spark, [[prose(0, 70).split()]], "words array<string>")
-    hashes = texts.selectExpr("transform(words, word -> xxhash64(word))").first()[0]
+    words = [word if at % 5 else "the" for at, word in enumerate(prose(0, 70).split())]
+    texts = small_table(spark, [[words]], "words array<string>")
+    features = [words[at : at + 1 + (at % 5 == 0)] for at in range(70)]
+    hashes = texts.select(*[F.xxhash64(F.lit(feature)) for feature in features]).first()
 
     def simhash(window):
         votes = [sum(value >> bit & 1 for value in window) for bit in range(64)]
@@ -69,13 +72,14 @@ def test_the_join_finds_exactly_the_fingerprints_within_the_radius(spark, radius
 @pytest.mark.parametrize("shortest", [5, 12])
 def test_items_of_every_length_are_found_at_every_alignment(spark, shortest):
     lengths = [*range(shortest, 62), 300]
-    items = [(n, prose(n, n)) for n in lengths]
+    items = [(n, f"{prose(n, n - 2)} of it") for n in lengths]
     rows = [
         (10 * n + lead, f"{prose(5000 + n, lead)} {text} {prose(6000 + n, n % 2 * 20)}")
         for n, text in items
         for lead in range(5)
     ]
-    found = by_id(flag_contamination(documents(spark, rows), benchmark_of(spark, items)))
+    docs, benchmark = documents(spark, rows), benchmark_of(spark, items)
+    found = by_id(flag_contamination(docs, benchmark, Search(radius=0)))
     assert all(found[i].leaks == [(i // 10, 1.0, i % 10)] for i, _ in rows)
 
 
