@@ -7,6 +7,10 @@ there are then compared with it exactly, shingle by weighted shingle.
 Sizes come from a short ladder, and a document's windows begin only every few words. An item is
 indexed at the largest size that leaves room for this and one more word, and at every offset. So
 wherever a copy of it lies, it holds a whole window of the document that the index has.
+
+One changed word can move the fingerprint of so few words beyond the radius. But a copy that passes
+the comparison has few edits, and so a long run of words without any. Windows that fit into that run
+are indexed too, and need no radius.
 """
 
 import math
@@ -50,7 +54,8 @@ def flag_contamination(
     `benchmark` has an `item_id` and a `text`. `leaks` lists each item found, in order of id, with
     its best `similarity` and as `first_word` where that window begins; of equal windows, the first.
     Words are runs of letters and digits, whatever their case. A copy that is equal in those is
-    always found, and an edited one if one of its windows is within the radius.
+    always found. So is one with words replaced or its ends cut off, if it keeps enough shingles
+    both by weight and by number. Others are found if one of their windows is within the radius.
 
     The whole text counts, however long. Null and empty texts are clean. An item with fewer words
     than a shingle, or none, matches nothing, and a repeated item counts once. Documents and items
@@ -124,28 +129,45 @@ def _leaks(rows: DataFrame, benchmark: DataFrame, search: Search) -> Lookup:
 
 def _candidates(texts: DataFrame, items: DataFrame, stride: int, search: Search) -> DataFrame:
     """The word `at` which an `item` of `n_words` may begin in a text, going by fingerprints."""
-    fitting = F.filter(F.lit(list(WINDOW_SIZES)), lambda size: size + stride <= items.n_words)
-    items = items.select("item", "n_words", "words", F.array_max(fitting).alias("own_size"))
-    counts = items.groupBy("own_size").agg(F.expr("sum(n_words - own_size + 1)"))
-    n_windows = dict(counts.collect()) or {1: 0}
-    sizes = sorted(n_windows)
+
+    def size_within(n_words: str) -> str:
+        return f"array_max(filter(array{WINDOW_SIZES}, size -> size + {stride} <= {n_words}))"
+
+    whole, intact = size_within("n_words"), size_within(_least_intact_run(search))
+    items = items.selectExpr(
+        "item", "n_words", "words", f"explode(array_distinct(array({whole}, {intact}))) AS own_size"
+    ).selectExpr("*", f"own_size < {whole} AS is_part")
+    entries = f"(n_words - own_size + 1) * if(is_part, 1, {entries_per_fingerprint(search.radius)})"
+    counts = items.dropna(subset="own_size").groupBy("own_size").agg(F.sum(F.expr(entries)))
+    n_entries = dict(counts.collect()) or {1: 0}
+    sizes = sorted(n_entries)
     indexed = materialise(
         window_fingerprints(items, sizes, stride=1)
         .where("size = own_size")
-        .selectExpr("item", "n_words", "first AS offset", "size", "fingerprint")
+        .selectExpr("item", "n_words", "is_part", "first AS offset", "size", "fingerprint")
     )
     probes = window_fingerprints(texts.selectExpr(*ROW_KEY, f"{WORDS} AS words"), sizes, stride)
 
-    n_entries = sum(n_windows.values()) * entries_per_fingerprint(search.radius)
-    n_passes = max(math.ceil(n_entries / search.index_rows), 1)
+    n_passes = max(math.ceil(sum(n_entries.values()) / search.index_rows), 1)
     hits = []
     for turn in range(n_passes):
         part = indexed.where(f"pmod(xxhash64(item, offset), {n_passes}) = {turn}")
-        pairs = hamming_join(probes, part, search.radius)
+        pairs = hamming_join(probes, part, search.radius, only_equal="is_part")
         hits.append(materialise(pairs.selectExpr(*ROW_KEY, "item", "n_words", "first - offset at")))
     return reduce(lambda so_far, more: so_far.union(more), hits)
 
 
+def _least_intact_run(search: Search) -> str:
+    """SQL for how many of an item's `n_words` any close enough copy has in a row.
+
+    Each break between two runs costs as many shingles as a shingle has words.
+    """
+    n_shingles = f"(n_words - {search.shingle_words - 1})"
+    n_kept = f"ceil({search.similarity} * {n_shingles})"
+    n_runs = f"(1 + ({n_shingles} - {n_kept}) DIV {search.shingle_words})"
+    return f"ceil({n_kept} / {n_runs}) + {search.shingle_words - 1}"
+
+
 def _weighted_shingles(items: DataFrame, n_items: int, shingle_words: int) -> Lookup:
     """Each item's distinct `shingles`, each with a whole `weight`, so that sums are exact."""
     owned = items.selectExpr("item", "item_id", f"explode({_shingles(shingle_words)}) AS shingle")

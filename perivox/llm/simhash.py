@@ -57,30 +57,35 @@ def entries_per_fingerprint(radius: int) -> int:
     return N_BLOCKS * len(_block_errors(radius))
 
 
-def hamming_join(probes: DataFrame, indexed: DataFrame, radius: int) -> DataFrame:
+def hamming_join(
+    probes: DataFrame, indexed: DataFrame, radius: int, only_equal: str = "false"
+) -> DataFrame:
     """All pairs of equal `size` whose `fingerprint`s differ in at most `radius` bits.
 
     Such a pair differs in at most `radius // 4` bits of one of its four blocks. Every value that
     near to a block of `indexed` is a key of the join, so none is missed (Norouzi et al., "Fast
     Search in Hamming Space with Multi-Index Hashing", 2012). A pair may come up to four times, and
-    has the other columns of both sides. `indexed` is broadcast, so the caller must bound it.
+    has the other columns of both sides. `indexed` is broadcast, so the caller must bound it. Its
+    rows that meet the SQL condition `only_equal` have a radius of 0, and take a single key.
     """
     errors = F.explode(F.lit(_block_errors(radius)))
     index = (
         _by_block(indexed)
         .withColumn("error", errors)
+        .where(f"NOT ({only_equal}) OR (block = 0 AND error = 0)")
+        .withColumn("radius", F.expr(f"if({only_equal}, 0, {radius})"))
         .withColumn("key", F.expr("key ^ error"))
         .withColumnRenamed("fingerprint", "sought")
-        .drop("error")
+        .drop("size", "block", "error")
     )
-    pairs = _by_block(probes).join(F.broadcast(index), "key")
-    near = pairs.where(f"bit_count(fingerprint ^ sought) <= {radius}")
-    return near.drop("key", "fingerprint", "sought")
+    pairs = _by_block(probes).drop("size", "block").join(F.broadcast(index), "key")
+    near = pairs.where("bit_count(fingerprint ^ sought) <= radius")
+    return near.drop("key", "fingerprint", "sought", "radius")
 
 
 def _by_block(fingerprints: DataFrame) -> DataFrame:
     blocks = fingerprints.withColumn("block", F.explode(F.lit(list(range(N_BLOCKS)))))
-    return blocks.withColumn("key", F.expr(_BLOCK_KEY)).drop("size", "block")
+    return blocks.withColumn("key", F.expr(_BLOCK_KEY))
 
 
 def _block_errors(radius: int) -> list[int]:

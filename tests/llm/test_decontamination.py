@@ -83,6 +83,26 @@ def test_items_of_every_length_are_found_at_every_alignment(spark, shortest):
     assert all(found[i].leaks == [(i // 10, 1.0, i % 10)] for i, _ in rows)
 
 
+def test_edited_copies_are_those_that_brute_force_finds(spark):
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+
+    draw, items = random.Random(0), [(n, prose(n, n)) for n in range(16, 130)]
+    rows, wanted = [], {}
+    for n, item in items:
+        for doc_id in range(10 * n, 10 * n + 10):
+            copy = edited(item, draw.sample(range(n), draw.randint(1, 1 + n // 25)))
+            rows.append((doc_id, f"{prose(5000 + n, doc_id % 7)} {copy} {prose(6000 + n, 9)}"))
+            share = len(shingles(copy) & shingles(item)) / len(shingles(item))
+            if share >= 0.8:
+                wanted[doc_id] = pytest.approx(share)
+    found = flag_contamination(documents(spark, rows), benchmark_of(spark, items))
+    found = dict(found.where("contaminated").select("doc_id", "similarity").collect())
+    assert len(found) == len(wanted) and found == wanted
+    assert len(rows) / 2 < len(wanted) < len(rows)
+
+
 def test_candidates_are_verified_on_weighted_shingles(spark, each_layout):
     item, template = prose(1, 120), prose(2, 100)
     items = [(0, item), *[(10 + i, f"{template} {prose(10 + i, 12)}") for i in range(8)]]
