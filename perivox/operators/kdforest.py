@@ -1,5 +1,6 @@
 """The search step inside a task: k-d trees over many small groups at once, in NumPy."""
 
+import io
 from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -93,6 +94,16 @@ class KdForest:
         self._xyz = np.pad(xyz[order].T, [(0, 0), (0, self._width)]).copy()
         self._owner = np.pad(owner[order], (0, self._width))
 
+    def to_bytes(self) -> bytes:
+        np.savez(stored := io.BytesIO(), **vars(self))
+        return stored.getvalue()
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "KdForest":
+        forest, arrays = cls.__new__(cls), np.load(io.BytesIO(stored))
+        vars(forest).update({name: it if it.ndim else it.item() for name, it in arrays.items()})
+        return forest
+
     def widen(self, leaf: np.ndarray, least: Positions, most: Positions) -> None:
         """Stretch leaves, and the nodes above them, over further rows that they stand for."""
         inner = np.flatnonzero(self.left >= 0)

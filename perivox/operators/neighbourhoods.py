@@ -147,8 +147,8 @@ def _across_tiles(
 
     def improved_by(changed: DataFrame) -> DataFrame:
         offers = materialise(_to_other_tiles(tiling, changed, site))
-        wakes = offers.select(TILE).distinct()
-        woken = best_of(lookup_join(stacked(improvements, start), wakes, [TILE], "left_semi"))
+        wakes = offers.select(*keys).distinct()
+        woken = best_of(lookup_join(stacked(improvements, start), wakes, keys, "left_semi"))
         return map_blocks(woken, offers, keys, spread, schema).where("changed")
 
     latest = ScratchTable(start.sparkSession, partial(improved_by, start.where("changed")))

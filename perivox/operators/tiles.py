@@ -1,37 +1,43 @@
 """Cut hot groups of positions into tiles of bounded size, so that no task gets one whole.
 
-As with Spark's range partitioning, a bounded sample decides where the cuts fall. The sample
-affects only how evenly work is spread, never a result. Most groups are small and stay whole, and
-where they would fill the sample, Spark counts the groups and leaves them out of it.
+As with Spark's range partitioning, a sample decides where the cuts fall. The sample affects only
+how evenly work is spread, never a result. Most groups are small and stay whole, and where they
+would fill the sample, Spark counts the groups and leaves them out of it. If it is still too large
+to broadcast, a part of it gives coarse tiles. Tasks cut those further from the whole sample and
+keep their cuts in a table, so tiles are no larger however many rows there are.
 
 Two kinds of row meet in a tile. A *member* is searched for, and belongs to the tile that holds its
 position. A *visitor* searches, and goes to every tile that could hold an answer for it. A tile
 with too many visitors is copied, and its visitors are dealt out among the copies.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from perivox.functions.batched import batch_udf
 from perivox.functions.geometry import AXES
 from perivox.functions.numbers import uniform
+from perivox.operators.blocks import Block, map_blocks, schema_of
 from perivox.operators.kdforest import KdForest, Positions, ranges
 from perivox.operators.skew import Lookup, fixed_row_bytes
-from perivox.scratch import materialise_measuring, scratch_scope
+from perivox.scratch import materialise, materialise_measuring, scratch_scope
 from perivox.settings import task_rows
 
 TILE = "_tile"
 # The value of TILE for the rows of a group that is left whole.
 WHOLE = -1
 
-MAX_SAMPLE_ROWS = 4_000_000
+# The most sampled rows that are collected and broadcast as trees.
+BROADCAST_SAMPLE_ROWS = 1_000_000
 SAMPLES_PER_TILE = 64
 MIN_SAMPLES_PER_TILE = 16
+SAMPLES_PER_PILE = 3
 VISITORS_PER_MEMBER = 4
 # Larger tiles have less border. They grow beyond `task_rows` while every core still gets several.
 TILES_PER_CORE = 8
@@ -55,8 +61,10 @@ class Reach:
     def columns(self) -> list[str]:
         return [*self.axes, self.owner] if self.owner else list(self.axes)
 
-    def positions(self, rows: pa.Table, tree: np.ndarray) -> Positions:
+    def positions(self, rows: pa.Table, tree: np.ndarray | None = None) -> Positions:
+        """The rows in the given trees, or else all in tree 0."""
         xyz = np.column_stack([rows[axis].to_numpy() for axis in self.axes])
+        tree = np.zeros(len(rows), np.int64) if tree is None else tree
         return Positions(tree, xyz, rows[self.owner].to_numpy() if self.owner else None)
 
 
@@ -68,6 +76,26 @@ class _Router:
     reach: Reach
     copies: np.ndarray
 
+    @classmethod
+    def over(cls, members: Positions, reach: Reach, leaf_size: float) -> "_Router":
+        forest = KdForest(members, int(leaf_size))
+        return cls(forest, reach, np.ones(len(forest.left), np.int64))
+
+    @classmethod
+    def stored(cls, forest: pa.Scalar, copies: pa.Scalar, reach: Reach) -> "_Router":
+        return cls(KdForest.from_bytes(forest.as_py()), reach, copies.values.to_numpy())
+
+    def with_copies_for(self, visitors: Positions, room: float) -> "_Router":
+        """With so many copies of each tile that none gets more than `room` of these visitors."""
+        load = np.bincount(self.visits(visitors)[1], minlength=len(self.copies)) / room
+        return replace(self, copies=np.ceil(load).clip(1).astype(np.int64))
+
+    def widen(self, extents: pa.Table) -> None:
+        """Stretch leaves over the `_extents` of all their members, which makes routing exact."""
+        leaf = np.searchsorted(np.cumsum(self.copies), extents[TILE].to_numpy(), "right")
+        least, most = (pa.Table.from_struct_array(extents[side]) for side in ("least", "most"))
+        self.forest.widen(leaf, self.reach.positions(least), self.reach.positions(most))
+
     def visits(self, visitors: Positions) -> tuple[np.ndarray, np.ndarray]:
         """Each visitor's row with each leaf that it must visit."""
         batches = self.forest.leaves_near(visitors, self.reach.radius, self.reach.k)
@@ -89,9 +117,77 @@ class _Router:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), tile.astype(np.int32))
 
 
+@dataclass(frozen=True)
+class _Subdivision:
+    """A table of `routers`, one for each `_coarse` tile or whole group that is too large.
+
+    A tile's number has that of the coarse tile, plus one, in its upper half.
+    """
+
+    routers: DataFrame
+    keys: list[str]
+    reach: Reach
+    # The rows of a coarse tile are dealt out to this many copies of its router.
+    n_parts: int
+    n_rows: float
+
+    def route(self, rows: DataFrame, visitor_ids: Sequence[str] | None) -> DataFrame:
+        """Move members, or visitors with those ids, on from the coarse tiles that they are in."""
+        reach, carried = self.reach, rows.drop(TILE).columns
+
+        def tiled(moved: pa.Table, tile: np.ndarray) -> pa.Table:
+            return moved.select(carried).append_column(TILE, pa.array(tile))
+
+        def assign(block: Block) -> Iterator[pa.Table]:
+            groups, coarse = block.visitor_groups, block.visitors["_coarse"].to_numpy()
+            first_tile = coarse + 1 << 32
+            only_tile = np.where(coarse == WHOLE, WHOLE, first_tile)
+            yield tiled(block.visitors, only_tile).filter(groups < 0)
+            for group in np.unique(groups[groups >= 0]):
+                forest, copies = (block.members[name][group] for name in ("_forest", "_copies"))
+                own = block.visitors.filter(groups == group)
+                draws = own["_draw"].to_numpy() if visitor_ids else None
+                tiles = _Router.stored(forest, copies, reach).tiles(reach.positions(own), draws)
+                numbers = first_tile[groups == group][0] + tiles.values.to_numpy().astype(np.int64)
+                yield tiled(own.take(tiles.value_parent_indices()), numbers)
+
+        ids = visitor_ids or reach.columns
+        dealt = rows.select(
+            *carried,
+            F.col(TILE).cast("long").alias("_coarse"),
+            (uniform("part", 0, ids) * self.n_parts).cast("int").alias("_part"),
+            uniform("copy", 1, ids).alias("_draw"),
+        )
+        copied = self.routers.selectExpr("*", f"explode(sequence(0, {self.n_parts - 1})) AS _part")
+        schema = [*schema_of(rows, carried), f"{TILE} bigint"]
+        return map_blocks(copied, dealt, [*self.keys, "_part"], assign, schema, self.n_rows)
+
+    def widened(self, members: DataFrame) -> "_Subdivision":
+        """With every leaf stretched over all its `members`, which are in their coarse tiles."""
+        reach, by = self.reach, self.keys[:-1]
+
+        @batch_udf("binary")
+        def widened(forests: pa.Array, copies: pa.Array, extents: pa.Array) -> pa.Array:
+            results = forests.to_pylist()
+            for place in np.flatnonzero(extents.is_valid()):
+                router = _Router.stored(forests[place], copies[place], reach)
+                router.widen(pa.Table.from_struct_array(extents[place].values))
+                results[place] = router.forest.to_bytes()
+            return pa.array(results, pa.binary())
+
+        extents = (
+            _extents(self.route(members, None), by, reach)
+            .groupBy(*by, (F.shiftright(TILE, 32) - 1).alias("_coarse"))
+            .agg(F.expr(f"collect_list(struct({TILE} % {1 << 32} AS {TILE}, least, most)) extents"))
+        )
+        routers = self.routers.join(extents, self.keys, "left")
+        routers = routers.withColumn("_forest", widened("_forest", "_copies", "extents"))
+        return replace(self, routers=materialise(routers.drop("extents")))
+
+
 @dataclass(frozen=True)
 class Tiling:
-    """Assigns TILE to the members and visitors of groups."""
+    """Assigns TILE to the members and visitors of groups. Tiles of one group differ in number."""
 
     by: Sequence[str] = ()
     # The keys of the hot groups, each with the number of its tree in the router.
@@ -101,21 +197,27 @@ class Tiling:
     has_piles: bool = False
     # About how many rows the two sides have together.
     n_rows: float = 0
+    subdivision: _Subdivision | None = None
 
     @property
     def is_split(self) -> bool:
-        """Whether some group's members lie in several tiles, so that answers need merging."""
-        return self.router is not None and bool((self.router.forest.left >= 0).any())
+        """Whether some group's members may lie in several tiles, so that answers need merging."""
+        has_cuts = self.router is not None and bool((self.router.forest.left >= 0).any())
+        return has_cuts or self.subdivision is not None
 
     def settle(self, members: DataFrame) -> DataFrame:
         """Each member with its tile, once for every copy of that tile."""
-        return self._route(members)
+        return self._route(members, None)
 
     def send(self, visitors: DataFrame, ids: Sequence[str]) -> DataFrame:
         """Each visitor once for its home tile and for every other tile within its reach."""
-        return self._route(visitors, uniform("copy", 0, ids))
+        return self._route(visitors, ids)
+
+    def _route(self, rows: DataFrame, visitor_ids: Sequence[str] | None) -> DataFrame:
+        routed = self._route_by_broadcast(rows, visitor_ids)
+        return self.subdivision.route(routed, visitor_ids) if self.subdivision else routed
 
-    def _route(self, rows: DataFrame, *draw: Column) -> DataFrame:
+    def _route_by_broadcast(self, rows: DataFrame, visitor_ids: Sequence[str] | None) -> DataFrame:
         router = self.router
         if router is None:
             return rows.withColumn(TILE, F.lit(WHOLE))
@@ -131,6 +233,7 @@ class Tiling:
             known = self.trees.join_as_hot_list(rows, self.by, task_rows(rows.sparkSession))
         else:
             known = rows.withColumn("_tree", F.lit(0))
+        draw = [uniform("copy", 0, visitor_ids)] if visitor_ids else []
         return (
             known.withColumn("_tiles", tiles("_tree", *names, *draw))
             .selectExpr(*rows.columns, f"explode_outer(_tiles) AS {TILE}")
@@ -139,14 +242,17 @@ class Tiling:
 
 
 class _Sample:
-    """Rows of both sides, drawn at one `rate`. `rows.tree` numbers their groups."""
+    """Rows of both sides, drawn at one `rate`. `rows.tree` numbers their groups.
+
+    That is the `full_rate`, which tiles of the wanted size need, unless it gives too many rows.
+    """
 
     def __init__(self, drawn: DataFrame, by: Sequence[str], reach: Reach):
-        self.rate = min(1.0, SAMPLES_PER_TILE / task_rows(drawn.sparkSession))
+        self.rate = self.full_rate = min(1.0, SAMPLES_PER_TILE / task_rows(drawn.sparkSession))
         drawn = drawn.where(f"_draw < {self.rate}D")
-        self.table = drawn.limit(MAX_SAMPLE_ROWS + 1).toArrow()
+        self.table = drawn.limit(BROADCAST_SAMPLE_ROWS + 1).toArrow()
         self.n_rows = len(self.table) / self.rate
-        if len(self.table) > MAX_SAMPLE_ROWS:
+        if len(self.table) > BROADCAST_SAMPLE_ROWS:
             with scratch_scope():
                 self._keep_to_large_groups(drawn, by)
         group = np.zeros(len(self.table), np.int64)
@@ -164,7 +270,7 @@ class _Sample:
             is_large = F.col("count") > self.rate * task_rows(drawn.sparkSession)
             large = Lookup.computed(drawn.groupBy(*by).count().where(is_large))
             drawn = large.join(drawn, by, "left_semi")
-        self.rate *= min(1.0, MAX_SAMPLE_ROWS / max(drawn.count(), 1))
+        self.rate *= min(1.0, BROADCAST_SAMPLE_ROWS / max(drawn.count(), 1))
         self.table = drawn.where(f"_draw < {self.rate}D").toArrow()
 
 
@@ -177,57 +283,105 @@ def plan_tiles(
     visitor_ids: Sequence[str] = (),
 ) -> Tiling:
     """Sample both sides by their ids and lay out tiles. Positions must be finite."""
-    spark, columns = members.sparkSession, [*by, *reach.columns]
+    columns = [*by, *reach.columns]
     drawn = _drawn(members, member_ids, columns, is_member=True)
     if visitors is not None:
         drawn = drawn.union(_drawn(visitors, visitor_ids, columns, is_member=False))
-    sample = _Sample(drawn, by, reach)
-    group, is_member = sample.rows.tree, sample.is_member
-    has_piles = len(_one_per_position(sample.rows, is_member, at_least=3)) > 0
+    sample, members = _Sample(drawn, by, reach), members.select(*columns)
+    tile_rows = _members_per_tile(members.sparkSession, sample)
+    room = max(tile_rows * sample.rate, MIN_SAMPLES_PER_TILE)
+    tiling = _cut_by_broadcast(members, sample, by, reach, room)
+    n_parts = math.ceil(room / (tile_rows * sample.rate))
+    if sample.rate == sample.full_rate or n_parts == 1:
+        return tiling
+    room = max(tile_rows * sample.full_rate, MIN_SAMPLES_PER_TILE)
+    drawn = drawn.where(f"_draw < {sample.full_rate}D")
+    sites, has_piles = _sampled_sites(drawn.where("_is_member"), by, reach)
+    routers = _cut_in_tasks(tiling, sites, drawn.where("NOT _is_member"), reach, room)
+    subdivision = _Subdivision(routers, [*by, "_coarse"], reach, n_parts, sample.n_rows)
+    subdivision = subdivision.widened(tiling.settle(members.distinct() if has_piles else members))
+    return replace(tiling, has_piles=has_piles, subdivision=subdivision)
+
+
+def _drawn(rows: DataFrame, ids: Sequence[str], columns: list[str], is_member: bool) -> DataFrame:
+    drawn = rows.withColumn("_draw", uniform("tiling", 0, ids))
+    return drawn.selectExpr(*columns, f"{is_member} AS _is_member", "_draw")
 
-    member_room = _sampled_members_per_tile(spark, sample)
-    visitor_room = member_room * VISITORS_PER_MEMBER
-    n_members, n_visitors = np.bincount(group, is_member), np.bincount(group, ~is_member)
-    is_hot = (n_members > member_room) | (n_visitors > visitor_room)
+
+def _members_per_tile(spark: SparkSession, sample: _Sample) -> float:
+    n_tiles = spark.sparkContext.defaultParallelism * TILES_PER_CORE
+    fair_share = sample.is_member.sum() / sample.rate / n_tiles
+    return np.clip(fair_share, task_rows(spark), MAX_TILE_GROWTH * task_rows(spark))
+
+
+def _cut_by_broadcast(
+    members: DataFrame, sample: _Sample, by: Sequence[str], reach: Reach, room: float
+) -> Tiling:
+    """Tiles with `room` for so many of the collected sample's members. Routing needs no shuffle."""
+    group, is_member = sample.rows.tree, sample.is_member
+    has_piles = len(_one_per_position(sample.rows, is_member, SAMPLES_PER_PILE)) > 0
+    is_hot = _are_hot(group, is_member, room)
     if not is_hot.any():
-        return Tiling(has_piles=has_piles, n_rows=sample.n_rows)
+        return Tiling(by, has_piles=has_piles, n_rows=sample.n_rows)
 
     rows = sample.rows._replace(tree=np.where(is_hot, np.cumsum(is_hot) - 1, -1)[group])
     one_per_tree = np.unique(group, return_index=True)[1][is_hot]
     trees = sample.table.append_column("_tree", pa.array(rows.tree)).select([*by, "_tree"])
-    forest = _tile_forest(sample, rows, one_per_tree, member_room)
-    router = _Router(forest, reach, copies=np.ones(len(forest.left), np.int64))
-    hot_groups = spark.createDataFrame(trees.take(one_per_tree))
+    # The trees are built from just enough of the sample.
+    leaf_size = min(room, SAMPLES_PER_TILE)
+    is_drawn = sample.table["_draw"].to_numpy() < sample.rate * leaf_size / room
+    sites = _tree_sites(rows, is_member & is_drawn & (rows.tree >= 0), one_per_tree)
+    router = _Router.over(sites, reach, leaf_size)
+    hot_groups = members.sparkSession.createDataFrame(trees.take(one_per_tree))
     hot_groups = Lookup(hot_groups, len(one_per_tree) * fixed_row_bytes(hot_groups))
     tiling = Tiling(by, hot_groups, router, has_piles, sample.n_rows)
     if tiling.is_split:
-        forest.widen(*_true_extents(tiling, members))
+        router.widen(_extents(tiling.settle(members), [], reach).toArrow())
+    router = router.with_copies_for(rows.take(~is_member), room * VISITORS_PER_MEMBER)
+    return replace(tiling, router=router)
 
-    _, visited = router.visits(rows.take(~is_member))
-    load = np.bincount(visited, minlength=len(forest.left)) / visitor_room
-    return replace(tiling, router=replace(router, copies=np.ceil(load).clip(1).astype(np.int64)))
 
+def _sampled_sites(members: DataFrame, by: Sequence[str], reach: Reach) -> tuple[DataFrame, bool]:
+    """One of the sampled members at each position, and whether they pile up anywhere."""
+    sites = members.groupBy(*by, *reach.axes).agg(
+        F.min(F.struct(*members.columns)).alias("_first"), F.count("*").alias("_n")
+    )
+    sites, (most,) = materialise_measuring(sites, "ifnull(max(_n), 0)")
+    return sites.select("_first.*"), most >= SAMPLES_PER_PILE
 
-def _drawn(rows: DataFrame, ids: Sequence[str], columns: list[str], is_member: bool) -> DataFrame:
-    drawn = rows.withColumn("_draw", uniform("tiling", 0, ids))
-    return drawn.selectExpr(*columns, f"{is_member} AS _is_member", "_draw")
 
+def _cut_in_tasks(
+    coarse: Tiling, sites: DataFrame, visitors: DataFrame, reach: Reach, room: float
+) -> DataFrame:
+    """A router for each coarse tile or whole group that has no `room` for its sampled rows."""
+    keys = [*coarse.by, "_coarse"]
+    sample = coarse.settle(sites).unionByName(coarse.send(visitors, ["_draw"]))
+    sample = sample.withColumn("_coarse", F.col(TILE).cast("long"))
 
-def _sampled_members_per_tile(spark: SparkSession, sample: _Sample) -> float:
-    n_tiles = spark.sparkContext.defaultParallelism * TILES_PER_CORE
-    fair_share = sample.is_member.sum() / sample.rate / n_tiles
-    tile_rows = np.clip(fair_share, task_rows(spark), MAX_TILE_GROWTH * task_rows(spark))
-    return max(tile_rows * sample.rate, MIN_SAMPLES_PER_TILE)
+    def cut(block: Block) -> Iterator[pa.Table]:
+        groups, is_member = block.member_groups, np.asarray(block.members["_is_member"], bool)
+        for group in np.flatnonzero(_are_hot(groups, is_member, room)):
+            own, is_held = block.members.filter(groups == group), is_member[groups == group]
+            rows = reach.positions(own)
+            router = _Router.over(_tree_sites(rows, is_held, np.array([0])), reach, room)
+            router = router.with_copies_for(rows.take(~is_held), room * VISITORS_PER_MEMBER)
+            columns = [*own.select(keys)[:1].columns, [router.forest.to_bytes()], [router.copies]]
+            yield pa.table(columns, [*keys, "_forest", "_copies"])
 
+    schema = [*schema_of(sample, keys), "_forest binary", "_copies array<bigint>"]
+    return materialise(map_blocks(sample, None, keys, cut, schema))
 
-def _tile_forest(sample: _Sample, rows: Positions, spare_rows: np.ndarray, room: float) -> KdForest:
-    """Trees whose leaves stand for at most `room` sampled members, from just enough of them."""
-    leaf_size = min(room, SAMPLES_PER_TILE)
-    is_drawn = sample.table["_draw"].to_numpy() < sample.rate * leaf_size / room
-    is_used = sample.is_member & is_drawn & (rows.tree >= 0)
-    # A group that is hot only in visitors still needs its one leaf, which any of its rows gives.
+
+def _are_hot(groups: np.ndarray, is_member: np.ndarray, room: float) -> np.ndarray:
+    n_members, n_visitors = np.bincount(groups, is_member), np.bincount(groups, ~is_member)
+    return (n_members > room) | (n_visitors > room * VISITORS_PER_MEMBER)
+
+
+def _tree_sites(rows: Positions, is_used: np.ndarray, spare_rows: np.ndarray) -> Positions:
+    """The distinct positions in use. A tree without any gets its one leaf from a spare row."""
+    is_used = is_used.copy()
     is_used[spare_rows[~np.isin(rows.tree[spare_rows], rows.tree[is_used])]] = True
-    return KdForest(rows.take(_one_per_position(rows, is_used)), int(leaf_size))
+    return rows.take(_one_per_position(rows, is_used))
 
 
 def _one_per_position(rows: Positions, is_chosen: np.ndarray, at_least: int = 1) -> np.ndarray:
@@ -238,17 +392,8 @@ def _one_per_position(rows: Positions, is_chosen: np.ndarray, at_least: int = 1)
     return chosen[first[counts >= at_least]]
 
 
-def _true_extents(tiling: Tiling, members: DataFrame) -> tuple[np.ndarray, Positions, Positions]:
-    """The least and greatest values among all members of each tile, which make routing exact."""
-    reach = tiling.router.reach
-    extents = (
-        tiling.settle(members.select(*tiling.by, *reach.columns))
-        .groupBy(TILE)
-        .agg(*map(F.min, reach.columns), *map(F.max, reach.columns))
-        .where(F.col(TILE) != WHOLE)
-        .toArrow()
-    )
-    leaf, n_columns = extents[TILE].to_numpy(), len(reach.columns)
-    least = pa.table(extents.columns[1:-n_columns], reach.columns)
-    most = pa.table(extents.columns[-n_columns:], reach.columns)
-    return leaf, reach.positions(least, leaf), reach.positions(most, leaf)
+def _extents(settled: DataFrame, by: Sequence[str], reach: Reach) -> DataFrame:
+    """The `least` and the greatest, or `most`, values among all members of each tile."""
+    least = F.struct(*[F.min(name).alias(name) for name in reach.columns]).alias("least")
+    most = F.struct(*[F.max(name).alias(name) for name in reach.columns]).alias("most")
+    return settled.groupBy(*by, TILE).agg(least, most).where(F.col(TILE) != WHOLE)

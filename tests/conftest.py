@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from perivox.operators import tiles
 from perivox.settings import BROADCAST_BYTES, TASK_ROWS
 from tests import datasets
 
@@ -36,6 +37,12 @@ def crowded(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def subdivided(crowded, monkeypatch):
+    """As if the sample were too large to broadcast as well, so that tasks must cut the tiles."""
+    monkeypatch.setattr(tiles, "BROADCAST_SAMPLE_ROWS", 100)
+
+
 @pytest.fixture(params=["plain", "crowded"])
 def each_layout(request, spark):
     """Run a test once as it is and once crowded."""

@@ -97,6 +97,14 @@ def test_a_path_crosses_many_tiles_and_leaves_few_tables(spark):
     assert reached.where("path = x").count() == 1_500 and n_tables() - n_before <= 6
 
 
+def test_patches_are_joined_across_tiles_that_tasks_cut(spark, subdivided):
+    # Two roots lie along the same line, each in stretches of 100 nodes with gaps between them.
+    place = ["(id DIV 2 + id DIV 200) * 3000D AS x", "0D AS y", "0D AS z"]
+    sites = spark.range(600).selectExpr("id", "id % 2 AS root", *place)
+    patches = with_patch(sites, "id", ["root"], 5_000.0).select("id", "patch_id")
+    assert sorted(patches.collect()) == [(id_, id_ // 200 * 200 + id_ % 2) for id_ in range(600)]
+
+
 def test_long_chains_in_any_order_become_components(spark):
     chains = np.random.default_rng(5).permutation(600).reshape(3, 200).tolist()
     links = [sorted(link) for chain in chains for link in zip(chain, chain[1:])]

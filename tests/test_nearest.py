@@ -62,8 +62,20 @@ def frame(spark, rows, id_name):
     return spark.createDataFrame(pa.table(columns | dict(zip("xyz", rows.xyz.T))))
 
 
-@pytest.mark.parametrize("by, k, apart", [(["g"], 1, None), (["g"], 3, "owner"), ([], 1, "owner")])
+SEARCHES = [(["g"], 1, None), (["g"], 3, "owner"), ([], 1, "owner")]
+
+
+@pytest.mark.parametrize("by, k, apart", SEARCHES)
 def test_join_equals_brute_force(spark, each_layout, by, k, apart):
+    assert_join_equals_brute_force(spark, by, k, apart)
+
+
+@pytest.mark.parametrize("by, k, apart", SEARCHES)
+def test_join_equals_brute_force_in_tiles_that_tasks_cut(spark, subdivided, by, k, apart):
+    assert_join_equals_brute_force(spark, by, k, apart)
+
+
+def assert_join_equals_brute_force(spark, by, k, apart):
     random = np.random.default_rng(3)
     sources, targets = skewed(random, 700), skewed(random, 400)
     frames = frame(spark, sources, "s"), frame(spark, targets, "t")
@@ -83,9 +95,9 @@ def test_join_equals_brute_force(spark, each_layout, by, k, apart):
     assert got == {source: rows or [(None, None, None)] for source, rows in wanted.items()}
 
 
-@pytest.mark.parametrize("sample_limit", [tiles.MAX_SAMPLE_ROWS, 4_000])
+@pytest.mark.parametrize("sample_limit", [tiles.BROADCAST_SAMPLE_ROWS, 4_000, 200, 20])
 def test_no_tile_gets_much_of_a_hot_group_or_a_hot_position(spark, monkeypatch, sample_limit):
-    monkeypatch.setattr(tiles, "MAX_SAMPLE_ROWS", sample_limit)
+    monkeypatch.setattr(tiles, "BROADCAST_SAMPLE_ROWS", sample_limit)
     random = np.random.default_rng(4)
     visitors = frame(spark, skewed(random, 90_000), "s")
     members = frame(spark, skewed(random, 30_000), "t").dropDuplicates(["g", "x", "y", "z"])
@@ -95,6 +107,7 @@ def test_no_tile_gets_much_of_a_hot_group_or_a_hot_position(spark, monkeypatch,
     finally:
         spark.conf.unset(TASK_ROWS)
 
+    assert (tiling.subdivision is not None) == (sample_limit <= 200)
     held = dict(tiling.settle(members).groupBy(TILE).count().collect())
     visits = dict(tiling.send(visitors, ["s"]).groupBy(TILE).count().collect())
     assert held.pop(WHOLE) == members.where("g > 0").count()
