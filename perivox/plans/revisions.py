@@ -1,4 +1,4 @@
-"""Revise what a store holds: chosen boxes, another model, or other levels of review."""
+"""Revise what a store holds: chosen boxes, another model, other levels, or fewer files."""
 
 import logging
 from collections.abc import Sequence
@@ -23,15 +23,17 @@ from perivox.plans.runs import (
     POINTS,
     SUMMARY,
     by_settings,
+    finish_run,
     run_all_boxes,
     store_boxes,
     store_report,
+    with_reason,
 )
-from perivox.scratch import materialise, output_folder
+from perivox.scratch import materialise, output_folder, scratch_scope
 from perivox.settings import DEFAULTS, Settings
-from perivox.sources.box_store import BoxStore
+from perivox.sources.box_store import BoxStore, by_box
 from perivox.sources.commits import NothingStored
-from perivox.sources.review_files import REVIEW
+from perivox.sources.review_files import REVIEW, write_review
 from perivox.sources.small_tables import small_table
 from perivox.sources.tables import Tables
 
@@ -152,6 +154,35 @@ def widen_poor_matches(
     return _run_chosen(wider, store, chosen)
 
 
+def compact_store(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Gather the small runs that a worker leaves into one, and list each `run` no longer in use.
+
+    Boxes with other settings or outputs get a run of their own. Rows are copied, not computed
+    again, and review files are written anew from the stored summaries. Nothing is deleted, and
+    rejects stay with the runs that met them. Stop the worker first: a store takes one writer.
+    """
+    store = BoxStore(spark, out_dir)
+    with scratch_scope():
+        for settings, outputs, entries in by_settings(store.ledger()):
+            if entries.select(F.explode("outputs.run")).distinct().count() > 1:
+                job = StoredJob(Tables(spark, data_dir, settings), store, entries)
+                _copy_to_one_run(job, store, outputs)
+    return small_table(spark, [[run] for run in store.superseded_runs()], "run string")
+
+
+def _copy_to_one_run(job: StoredJob, store: BoxStore, outputs: Sequence[str]) -> None:
+    run, copied = store.begin(), {}
+    for output in (POINTS, NODES, SUMMARY):
+        if output in outputs:
+            rows = by_box(job.stored(output))
+            copied[output] = run.write(output, with_reason(rows) if output == POINTS else rows)
+    written = list(copied)
+    if REVIEW in outputs and SUMMARY in outputs:
+        write_review(run, copied[SUMMARY], job.boxes, job.labels, job.settings)
+        written.append(REVIEW)
+    finish_run(store, run, job.definitions(), written, job.settings)
+
+
 def _store_with(tables: Tables, out_dir: str | None, outputs: Sequence[str]) -> BoxStore:
     """A store in which every box has the outputs. An empty one is filled, and any other checked."""
     store = BoxStore(tables.spark, output_folder(tables.spark, out_dir))

@@ -44,6 +44,19 @@ def test_outputs_of_separate_runs_stay_side_by_side(spark, small_dir, store):
     assert_same(read_review(store), expected("review_package", small_dir), open_columns)
 
 
+def test_compacting_keeps_every_row_and_frees_the_earlier_runs(spark, small_dir, store):
+    runs.review_package(spark, small_dir, store.log.folder)
+    earlier, review = store.log.names(), read_review(store).toArrow()
+    tables = {output: store.read(output).toArrow() for output in (POINTS, NODES, SUMMARY)}
+    for _ in range(2):
+        freed = revisions.compact_store(spark, small_dir, store.log.folder)
+        assert sorted(row.run for row in freed.collect()) == earlier == store.log.names()[:-1]
+    for output, rows in tables.items():
+        assert_same(store.read(output), rows)
+    assert_same(read_review(store).drop("document"), review.drop_columns("document"))
+    assert all(store.log.names()[-1] in row.document for row in read_review(store).collect())
+
+
 def test_rescoring_starts_from_separately_stored_points_and_nodes(spark, small_dir, store):
     rescored = revisions.rescore_with_new_model(spark, small_dir, store.log.folder).toArrow()
     assert_same(rescored, expected("rescore_with_new_model", small_dir))
