@@ -9,9 +9,10 @@ import typing
 from collections.abc import Callable, Sequence
 from importlib import import_module
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from perivox import plans, streaming
+from perivox.session import job_session
 from perivox.settings import Settings, SettingsError
 from perivox.sources.commits import NothingStored
 from perivox.sources.models import ModelError
@@ -68,7 +69,7 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[types.ModuleType]
     job, save_to = jobs(modules)[options.pop("job")], options.pop("save")
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("perivox").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"perivox {job.__name__}").getOrCreate()
+    spark = job_session(job.__name__).getOrCreate()
     try:
         if "settings" in inspect.signature(job).parameters:
             options["settings"] = Settings(**{name: options.pop(name) for name in _SETTINGS})

@@ -6,6 +6,7 @@ unless the box or the settings that they depend on have changed.
 """
 
 import hashlib
+import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
@@ -24,6 +25,8 @@ from perivox.sources.request_queue import RequestQueue
 from perivox.sources.review_files import REVIEW, read_review, write_review
 from perivox.sources.tables import Tables
 
+logger = logging.getLogger(__name__)
+
 POINTS, NODES, SUMMARY = "scored_points", "labelled_nodes", "label_summary"
 ALL_OUTPUTS = (POINTS, NODES, SUMMARY, REVIEW)
 REJECTS = "rejects"
@@ -55,9 +58,9 @@ def store_boxes(
     """
     if not set(outputs) <= set(ALL_OUTPUTS):
         raise ValueError(f"outputs must be among {ALL_OUTPUTS}, not {outputs}")
+    # Loading the model refuses a bad one before anything is written.
+    logger.info("making %s with model %s", ", ".join(outputs), job.model.name)
     with scratch_scope():
-        # This refuses a bad model before anything is written.
-        job.prepare()
         run = store.begin()
         work = [lambda: materialise(job.definitions()), lambda: _write_outputs(job, run, outputs)]
         if rejects is not None:

@@ -2,9 +2,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from perivox.operators import tiles
+from perivox.session import job_session
 from perivox.settings import BROADCAST_BYTES, TASK_ROWS
 from tests import datasets
 
@@ -12,12 +12,12 @@ from tests import datasets
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        job_session("tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # Half an hour off UTC, so that anything which depends on the session's zone shows.
         .config("spark.sql.session.timeZone", "Asia/Kolkata")
         .getOrCreate()
