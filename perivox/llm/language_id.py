@@ -21,6 +21,8 @@ from perivox.llm.tallies import tally
 UNDETERMINED = "und"
 NGRAM_LENGTHS = (1, 2, 3, 4)
 FEATURE_BITS = 18
+# A longer text is counted stretch by stretch, which bounds the temporary arrays.
+CHARACTERS_AT_ONCE = 1 << 18
 # Long texts are too easy to learn from alone, so each also gives excerpts of these many words.
 EXCERPT_WORDS = (1, 2, 4, 12)
 EPOCHS = 2
@@ -126,10 +128,20 @@ def follow_regularised_leader(
 
 def _ngram_counts(text: str) -> Vector:
     spaced = f" {' '.join(text.lower().split())} "
-    characters = np.frombuffer(spaced.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    hashes = np.concatenate([run_hashes(characters, length) for length in NGRAM_LENGTHS])
-    features = (hashes * GOLDEN >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
-    return np.unique(features, return_counts=True)
+    if len(spaced) <= CHARACTERS_AT_ONCE:
+        return np.unique(_ngram_features(spaced, 0), return_counts=True)
+    counts = np.zeros(1 << FEATURE_BITS, np.int64)
+    for first in range(0, len(spaced), CHARACTERS_AT_ONCE):
+        counts += np.bincount(_ngram_features(spaced, first), minlength=len(counts))
+    return np.flatnonzero(counts).astype(np.int32), counts[counts > 0]
+
+
+def _ngram_features(text: str, first: int) -> np.ndarray:
+    """The feature of each n-gram that begins among the `CHARACTERS_AT_ONCE` from `first` on."""
+    stretch = text[first : first + CHARACTERS_AT_ONCE + max(NGRAM_LENGTHS)]
+    characters = np.frombuffer(stretch.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    hashes = np.concatenate([run_hashes(characters, n)[:CHARACTERS_AT_ONCE] for n in NGRAM_LENGTHS])
+    return (hashes * GOLDEN >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
 
 
 def _tf_idf(text: str, idf: np.ndarray) -> Vector:

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from perivox.llm import language_id
 from perivox.llm.calibration import fit_temperature, softmax
 from perivox.llm.corpus import bounded_sample, is_held_out, read_table
 from perivox.llm.language_id import (
@@ -87,3 +88,11 @@ def test_held_out_documents_are_right_and_teach_nothing(spark, medium_dir, tmp_p
     accuracy = np.mean([row.lang_pred == truth[row.doc_id].lang for row in held_out])
     assert accuracy >= 0.98 and "wrong" not in {row.lang_pred for row in held_out}
     assert np.mean([row.score for row in held_out]) == pytest.approx(accuracy, abs=0.02)
+
+
+def test_counting_a_long_text_in_stretches_changes_no_count(monkeypatch):
+    text = prose(0, 500, "south")
+    whole = language_id._ngram_counts(text)
+    monkeypatch.setattr(language_id, "CHARACTERS_AT_ONCE", 97)
+    for found, wanted in zip(language_id._ngram_counts(text), whole):
+        assert found.dtype == wanted.dtype and found.tolist() == wanted.tolist()
