@@ -87,7 +87,8 @@ def near_duplicate_groups(
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows that `near_duplicate_groups` keeps with these options, unchanged.
 
-    Of rows that are equal in id and text, one stays. Rows without an id all stay.
+    Of rows that are equal in id and text, the one whose columns sort first as JSON stays. Rows
+    without an id all stay.
     """
     verdicts = (
         near_duplicate_groups(docs, **options)
@@ -100,8 +101,10 @@ def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     kept = special.join(rows, ["doc_id"], "left_anti")
     repeated = Lookup.measured(special.table.where("kept"))
     if repeated.n_bytes:
-        repeats = repeated.join(rows, ["doc_id"], "left_semi")
-        kept = kept.unionByName(repeats.dropDuplicates(["doc_id", "text_key"]))
+        repeats = repeated.join(rows, ["doc_id"], "left_semi").groupBy("doc_id", "text_key")
+        row = F.struct(*rows.columns)
+        firsts = repeats.agg(F.min_by(row, F.to_json(row)).alias("first"))
+        kept = kept.unionByName(firsts.select("first.*"))
     return restored(kept, docs)
 
 

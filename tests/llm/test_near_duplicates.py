@@ -112,3 +112,9 @@ def test_awkward_rows(spark):
 
 def test_groups_match_the_sql(spark, medium_dir):
     assert_same(duplicate_groups(spark, medium_dir), stated("duplicate_groups", medium_dir))
+
+
+def test_the_same_one_of_rows_equal_in_id_and_text_stays_in_any_order(spark):
+    rows = [(1, prose(1, 60), lang) for lang in "abc"] + [(2, prose(2, 60), lang) for lang in "cba"]
+    kept = without_near_duplicates(documents(spark, rows)).select("doc_id", "lang")
+    assert sorted(kept.collect()) == [(1, "a"), (2, "a")]
