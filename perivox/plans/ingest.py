@@ -220,7 +220,8 @@ def _with_new_point_ids(uploads: DataFrame, stored: DataFrame) -> DataFrame:
         again = F.when(F.isnull("count"), F.col("point_id")).otherwise(
             F.xxhash64("point_id", *UPLOAD_ORDER)
         )
-        drawn = drawn.join(clashes, "point_id", "left").withColumn("point_id", again).drop("count")
+        marked = drawn.join(clashes, "point_id", "left")
+        drawn = marked.withColumn("point_id", again).select(*drawn.columns)
 
 
 def _split_uploads(tables: Tables, upload: Upload) -> tuple[DataFrame, DataFrame]:
