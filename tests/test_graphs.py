@@ -14,9 +14,7 @@ from perivox.operators.kdforest import KdForest
 from perivox.operators.neighbourhoods import _relaxed, with_nearest_seed, with_patch
 from perivox.operators.tiles import Reach
 from perivox.plans import volume
-from perivox.scratch import shared_folder
 from perivox.settings import TASK_ROWS
-from perivox.sources.filesystem import Location
 from tests import datasets
 from tests.compare import expected, rows_of
 
@@ -82,19 +80,18 @@ def test_paths_from_the_soma(spark, each_layout, awkward_dir, nodes):
     ]
 
 
-def test_a_path_crosses_many_tiles_and_leaves_few_tables(spark):
-    def n_tables():
-        return len(Location(spark, shared_folder(spark)).children())
-
+def test_a_path_crosses_many_tiles_and_leaves_few_tables(spark, tmp_path, monkeypatch):
+    # Other applications may be writing to the session's own folder.
+    monkeypatch.setattr("perivox.scratch.shared_folder", lambda _: str(tmp_path))
     place = ["id * 3000D AS x", "0D AS y", "0D AS z"]
     chain = spark.range(1_500).selectExpr("id", "0 AS root", *place)
-    seeded, n_before = chain.selectExpr("*", "if(id = 0, id, NULL) AS seed"), n_tables()
+    seeded = chain.selectExpr("*", "if(id = 0, id, NULL) AS seed")
     spark.conf.set(TASK_ROWS, 200)
     try:
         reached = with_nearest_seed(seeded, "seed", ["root"], 5_000.0)
     finally:
         spark.conf.unset(TASK_ROWS)
-    assert reached.where("path = x").count() == 1_500 and n_tables() - n_before <= 6
+    assert reached.where("path = x").count() == 1_500 and 0 < len(list(tmp_path.iterdir())) <= 6
 
 
 def test_patches_are_joined_across_tiles_that_tasks_cut(spark, subdivided):
