@@ -20,6 +20,7 @@ from perivox.operators.skew import lookup_join
 from perivox.operators.statistics import moments
 from perivox.operators.tiles import TILE, Reach, plan_tiles
 from perivox.scratch import Passes, materialise, materialise_alone
+from perivox.settings import task_rows
 
 PLACE = ("map_x", "map_y")
 NEIGHBOURS, RECALL = 10, 0.6
@@ -34,19 +35,27 @@ def with_map_position(rows: DataFrame, width: int, seed: int) -> DataFrame:
     """Add `map_x` and `map_y` to rows with a usable `embedding`. Equal embeddings coincide."""
     keyed = rows.withColumn("_site", F.xxhash64("embedding"))
     sites = materialise(keyed.selectExpr("_site AS id", "embedding").dropDuplicates(["id"]))
-    links = materialise_alone(
-        rows.sparkSession, partial(similar_join, sites, sites, width, NEIGHBOURS, RECALL, seed=seed)
-    )
     passes = Passes()
     with passes.next():
-        places = materialise(_projected(sites, width))
+        places = materialise_alone(rows.sparkSession, partial(_linked, sites, width, seed))
     for turn in range(PASSES):
         with passes.next():
-            places = materialise(_moved(places, links, turn, seed))
+            moved = _moved(places, turn, seed)
+            places = materialise(moved if turn + 1 < PASSES else moved.drop("neighbours"))
     placed = lookup_join(keyed, places.withColumnRenamed("id", "_site"), ["_site"])
     return placed.select(*rows.columns, *PLACE)
 
 
+def _linked(sites: DataFrame, width: int, seed: int) -> DataFrame:
+    """Each site's `id` and starting place, with the ids of its `neighbours`."""
+    # Single precision is enough to tell which rows are alike, and halves what the search moves.
+    compared = sites.selectExpr("id", "CAST(embedding AS array<float>) AS embedding")
+    pairs = similar_join(compared, compared, width, NEIGHBOURS, RECALL, seed=seed)
+    neighbours = F.sort_array(F.collect_list("neighbour_id")).alias("neighbours")
+    links = pairs.groupBy("id").agg(neighbours)
+    return _projected(sites, width).join(links.hint("merge"), "id", "left")
+
+
 def _projected(sites: DataFrame, width: int) -> DataFrame:
     count, mean, scatter = (values[0] for values in moments(sites, width))
     variances, vectors = np.linalg.eigh(scatter / max(count, 1))
@@ -63,31 +72,37 @@ def _projected(sites: DataFrame, width: int) -> DataFrame:
     return sites.withColumn("place", place("embedding")).select("id", "place.*")
 
 
-def _moved(places: DataFrame, links: DataFrame, turn: int, seed: int) -> DataFrame:
+def _moved(places: DataFrame, turn: int, seed: int) -> DataFrame:
     cells = places.groupBy(*[F.floor(F.col(axis) / GRID_STEP).alias(axis) for axis in PLACE])
     density = cells.count().toArrow().sort_by([(axis, "ascending") for axis in PLACE])
     corners, counts = GRID_STEP * _as_complex(density), density["count"].to_numpy()
 
-    def move(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("id")
+    def move(tile: pa.Table, ends: pa.Table) -> pa.Table:
+        tile, ends = tile.sort_by("id"), ends.sort_by("end")
         ids, lists = tile["id"].to_numpy(), tile["neighbours"].combine_chunks()
-        ends = pa.Table.from_struct_array(lists.flatten())
-        starts, end_ids = lists.value_parent_indices().to_numpy(), ends["id"].to_numpy()
+        starts, end_ids = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy()
         found = np.searchsorted(ids, end_ids) % len(ids)
-        stops = np.where(ids[found] == end_ids, found, len(ids) + np.arange(len(ends)))
+        elsewhere = len(ids) + np.searchsorted(ends["end"].to_numpy(), end_ids)
+        stops = np.where(ids[found] == end_ids, found, elsewhere)
         at = np.concatenate([_as_complex(tile), _as_complex(ends)])
 
         random = np.random.default_rng([seed % 2**32, turn])
         crowd = random.choice(corners, 2 * PUSHES * len(ids) + 10_000, p=counts / counts.sum())
         crowd += GRID_STEP * (random.random(len(crowd)) + 1j * random.random(len(crowd)))
         own = _descend(at, len(ids), starts, stops, crowd, turn, random)
-        return pa.table([ids, own.real.astype(float), own.imag.astype(float)], ["id", *PLACE])
+        columns = [ids, own.real.astype(float), own.imag.astype(float), lists]
+        return pa.table(columns, ["id", *PLACE, "neighbours"])
 
-    ends = lookup_join(links.selectExpr("id AS start", "neighbour_id AS id"), places, ["id"])
-    neighbours = ends.groupBy("start").agg(F.sort_array(F.collect_list(F.struct("id", *PLACE))))
     tiled = plan_tiles(places, ["id"], [], Reach(axes=PLACE)).settle(places)
-    linked = tiled.join(neighbours.toDF("id", "neighbours").hint("merge"), "id", "left")
-    return linked.groupBy(TILE).applyInArrow(move, "id bigint, map_x double, map_y double")
+    # A tile is told once where a neighbour is, however many of its rows link to that one.
+    wanted = tiled.selectExpr(f"{TILE} AS asker", "explode(neighbours) AS end").distinct()
+    known = places.select("id", *PLACE).toDF("end", *PLACE)
+    ends = wanted.join(known.hint("merge"), "end")
+    # Moving a row costs far more than reading it, so Spark must not merge these partitions.
+    n_tasks = int(counts.sum()) // task_rows(places.sparkSession) + 1
+    own = tiled.repartition(n_tasks, TILE).groupBy(TILE)
+    both = own.cogroup(ends.repartition(n_tasks, "asker").groupBy("asker"))
+    return both.applyInArrow(move, places.schema)
 
 
 def _descend(

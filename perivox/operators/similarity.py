@@ -1,35 +1,49 @@
-"""Approximate nearest neighbours between embeddings, by a search down a tree of k-means cells.
+"""Approximate nearest neighbours between embeddings, by a search of the nearest k-means cells.
 
-Targets are divided into cells of about equal size, the cells' centres into larger cells, and so on
-until one cell holds them all. Each level is a table, fitted in Spark to all rows of the one below,
-so more targets mean more levels and never fuller cells. At each level a source goes on into a
-*beam* of its nearest cells. How wide that must be depends on the data, so it is measured.
+Targets are divided into cells, fitted in Spark to all of them, and cells that lie together form a
+*shard* that one task can hold. A source is compared with the targets in a *beam* of its nearest
+cells. It travels once to each shard that has any of those, so a wider beam costs arithmetic but
+little more shuffle. How wide it must be depends on the data, so it is measured.
 """
 
-from collections.abc import Iterator
-from itertools import count
+import math
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from perivox.functions.batched import batch_udf, map_batches
 from perivox.functions.numbers import uniform
 from perivox.functions.vectors import mean_vector, squared_distances, to_matrix
-from perivox.operators.blocks import Block, map_blocks, schema_of
+from perivox.operators.blocks import schema_of
 from perivox.operators.ranking import top_k
-from perivox.operators.skew import Lookup, fixed_row_bytes
-from perivox.scratch import materialise, materialise_alone, materialise_measuring
+from perivox.operators.skew import Lookup
+from perivox.scratch import materialise
 from perivox.settings import task_rows
 
-# The mean number of rows in a cell, and the most that the one cell at the top of the tree holds.
+# The least mean number of rows in a cell, and the most rows that are left as one cell.
 CELL_ROWS, TOP_ROWS = 128, 2_048
-# The beams that are tried together, as multiples of the narrowest.
-BEAM_STEPS = (1, 2, 3, 4, 6)
-# Distances computed in one NumPy step.
-STEP_SIZE = 1 << 20
-# A source is searched for once for each beam that it comes with.
-SEARCH = ["id", "beam"]
+# The targets that a task holds and the sources that it answers, as multiples of `task_rows`.
+TARGETS_PER_TASK, SOURCES_PER_TASK = 8, 16
+# Distances computed in one NumPy step, and sources answered together.
+STEP_SIZE, STEP_ROWS = 1 << 20, 16_384
+
+
+class _Cells(NamedTuple):
+    """The cells that hold targets, in order of shard."""
+
+    numbers: np.ndarray
+    centres: np.ndarray
+    sizes: np.ndarray
+    shards: np.ndarray
+
+    def reached(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places of each vector's cells in order, and whether each is its first in a shard."""
+        places = np.sort(_nearest(vectors, self.centres, beam)[0], axis=1)
+        return places, np.diff(self.shards[places], axis=1, prepend=-1) > 0
 
 
 def similar_join(
@@ -44,144 +58,281 @@ def similar_join(
 ) -> DataFrame:
     """For each source, `k` similar targets, or all if there are fewer, at their true `distance`.
 
-    Both sides have `id` and a usable `embedding`. The result has `id`, `neighbour_no`,
-    `neighbour_id`, `distance` and the target's further columns. About the share `recall` of its
-    rows are no farther than `slack` times the truly k-th nearest, as measured on `n_trials` random
-    sources against all targets. If `sources` is `targets`, no row is its own neighbour.
+    Both sides have `id` and a usable `embedding`, and are read several times. The result has `id`,
+    `neighbour_no`, `neighbour_id`, `distance` and the target's further columns. About the share
+    `recall` of its rows are no farther than `slack` times the truly k-th nearest, as measured on
+    some `n_trials` random sources against all targets. If `sources` is `targets`, no row is its own
+    neighbour.
     """
     n_own = int(sources is targets)
-    # Of many equal targets only the first few can be anyone's answer.
-    tree = _tree(top_k(targets, ["embedding"], ["id"], k + n_own), width, seed)
+    filed, cells = _filed(_without_surplus_copies(targets, k + n_own), width, seed)
     sources = sources.select("id", "embedding")
-
-    def answers(rows: DataFrame, levels: list[DataFrame], beams: list[int]) -> DataFrame:
-        pairs = _search(rows, levels, beams, width, k + n_own)
-        return _best(pairs.where("id <> neighbour_id") if n_own else pairs, k)
-
-    def sufficient_beam() -> int:
-        trials = materialise(sources.orderBy(uniform("trials", seed, ["id"])).limit(n_trials))
-        exact = answers(trials, [_as_one_cell(tree[-1])], [1])
-        limits = materialise(exact.groupBy("id").agg((slack * F.max("distance")).alias("limit")))
-        is_good = (F.col("distance") <= F.col("limit")).cast("int")
-        for turn in count():
-            # No cell is empty, so this many cells always hold enough targets.
-            beams = [(k + n_own) * 8**turn * step for step in BEAM_STEPS]
-            found = answers(trials, tree, beams).join(limits, "id")
-            recalls = found.groupBy("beam").agg(F.avg(is_good)).collect()
-            if not recalls or max(share for _, share in recalls) >= recall:
-                return min((beam for beam, share in recalls if share >= recall), default=1)
-
-    found = answers(sources, tree, [sufficient_beam() if len(tree) > 1 else 1])
-    return found.select("id", "neighbour_no", *found.columns[len(SEARCH) : -1])
-
-
-def _tree(rows: DataFrame, width: int, seed: int) -> list[DataFrame]:
-    """The levels from the top down to `rows`. A row's `cell` is an id in the level above."""
-    rows, (n_rows,) = materialise_measuring(rows, "count(1)")
-    if n_rows <= TOP_ROWS:
-        return [_as_one_cell(rows)]
-
-    def filed(levels: list[DataFrame]) -> DataFrame:
-        nearest = _best(_search(rows.select("id", "embedding"), levels, [1], width, 1), 1)
-        return rows.join(nearest.selectExpr("id", "neighbour_id AS cell").hint("merge"), "id")
-
-    def centres() -> DataFrame:
-        """One of Lloyd's steps from random rows."""
-        starts = rows.where(uniform("centres", seed, ["id"]) < 1 / CELL_ROWS)
-        cells = filed(_tree(starts.select("id", "embedding"), width, seed + 1)).groupBy("cell")
-        return cells.agg(mean_vector("embedding", width)).toDF("id", "embedding")
-
-    above = _tree(materialise_alone(rows.sparkSession, centres), width, seed + 1)
-    levels = [materialise_alone(rows.sparkSession, lambda: filed(above))]
-    for level in reversed(above):
-        in_use = levels[0].selectExpr("cell AS id").distinct()
-        levels.insert(0, materialise(level.join(in_use, "id", "left_semi")))
-    return levels
-
-
-def _as_one_cell(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("cell", F.expr("0L"))
+    trial_rate = min(1.0, n_trials / max(sources.count(), 1))
+    trials = sources.where(uniform("trials", seed, ["id"]) < trial_rate).toArrow()
+    vectors = to_matrix(trials["embedding"], width)
+
+    # No cell is empty, so this many cells always hold enough targets.
+    beam = k + n_own
+    if len(trials) and beam < len(cells.numbers):
+        own_ids = trials["id"].to_numpy() if n_own else None
+        needed = _beams_needed(filed, cells, vectors, own_ids, k, slack)
+        beam = max(beam, int(np.quantile(needed, recall, method="higher")))
+
+    places, is_first = cells.reached(vectors, beam)
+    visits = np.bincount(places[is_first], minlength=len(cells.numbers)) / trial_rate
+    routed = sources.withColumn("cells", F.explode(_cells_by_shard(cells, beam)))
+    pairs = _search(routed, filed, _tasks(filed.sparkSession, cells, visits), width, k + n_own)
+    others = pairs.where("id <> neighbour_id") if n_own else pairs
+    found = top_k(others, ["id"], ["distance", "neighbour_id"], k, "neighbour_no")
+    return found.select("id", "neighbour_no", *pairs.columns[1:])
+
+
+def _without_surplus_copies(targets: DataFrame, k: int) -> DataFrame:
+    """Of many equal targets only the first `k` can be anyone's answer. The rest do not move."""
+    keyed = targets.withColumn("_site", F.xxhash64("embedding"))
+    piles = Lookup.computed(keyed.groupBy("_site").count().where(f"count > {k}").select("_site"))
+    if not piles.n_bytes:
+        return targets
+    first = materialise(top_k(piles.join(keyed, ["_site"], "left_semi"), ["embedding"], ["id"], k))
+    return piles.join(keyed, ["_site"], "left_anti").unionByName(first).drop("_site")
+
+
+def _filed(targets: DataFrame, width: int, seed: int) -> tuple[DataFrame, _Cells]:
+    """The targets, each with its `cell`, and those cells."""
+    centres = _centres(targets, width, seed)
+    filed = materialise(targets.withColumn("cell", _own_cell(centres)))
+    numbers, sizes = np.array(sorted(filed.groupBy("cell").count().collect()) or [(0, 0)]).T
+    room = TARGETS_PER_TASK * task_rows(targets.sparkSession)
+    groups = list(_neighbourhoods(centres[numbers], sizes, room))
+    order, shards = np.concatenate(groups), np.arange(len(groups)).repeat(list(map(len, groups)))
+    return filed, _Cells(numbers[order], centres[numbers[order]], sizes[order], shards)
+
+
+def _centres(rows: DataFrame, width: int, seed: int) -> np.ndarray:
+    """One of Lloyd's steps from random rows.
+
+    Their number grows with the root of the rows', which balances choosing cells and searching them.
+    """
+    n_rows = rows.count()
+    if n_rows > TOP_ROWS:
+        rate = min(1 / CELL_ROWS, 2 / math.sqrt(n_rows))
+        starts = rows.where(uniform("centres", seed, ["id"]) < rate).toArrow().sort_by("id")
+        if len(starts):
+            cell = _own_cell(to_matrix(starts["embedding"], width))
+            cells = rows.withColumn("cell", cell).groupBy("cell")
+            means = cells.agg(mean_vector("embedding", width).alias("mean"))
+            return to_matrix(means.toArrow().sort_by("cell")["mean"], width)
+    return np.zeros((1, width))
+
+
+def _neighbourhoods(centres: np.ndarray, sizes: np.ndarray, room: int) -> Iterator[np.ndarray]:
+    """Groups of cells, halved by 2-means until each is one cell or has at most `room` rows."""
+    pending = [np.arange(len(sizes))]
+    while pending:
+        group = pending.pop()
+        if len(group) == 1 or sizes[group].sum() <= room:
+            yield group
+            continue
+        centred = centres[group] - centres[group].mean(axis=0)
+        along = centred @ np.linalg.eigh(centred.T @ centred)[1][:, -1]
+        is_upper = along.argsort().argsort() >= len(group) // 2
+        for _ in range(10):
+            means = np.array([centred[side].mean(axis=0) for side in (~is_upper, is_upper)])
+            is_nearer = squared_distances(centred, means).argmin(axis=1) == 1
+            if 0 < is_nearer.sum() < len(group):
+                is_upper = is_nearer
+        pending += [group[is_upper], group[~is_upper]]
+
+
+def _own_cell(centres: np.ndarray) -> Column:
+    @batch_udf("bigint")
+    def cell(embeddings: pa.Array) -> pa.Array:
+        return pa.array(_nearest(to_matrix(embeddings, centres.shape[1]), centres, 1)[0].ravel())
+
+    return cell("embedding")
+
+
+def _cells_by_shard(cells: _Cells, beam: int) -> Column:
+    """A source's nearest cells, as one list for each shard."""
+
+    @batch_udf("array<array<int>>")
+    def reached(embeddings: pa.Array) -> pa.Array:
+        places, is_first = cells.reached(to_matrix(embeddings, cells.centres.shape[1]), beam)
+        inner = np.append(np.flatnonzero(is_first), is_first.size).astype(np.int32)
+        outer = np.append(0, is_first.sum(axis=1).cumsum()).astype(np.int32)
+        lists = pa.ListArray.from_arrays(inner, cells.numbers[places].ravel().astype(np.int32))
+        return pa.ListArray.from_arrays(outer, lists)
+
+    return reached("embedding")
+
+
+def _beams_needed(
+    filed: DataFrame,
+    cells: _Cells,
+    trials: np.ndarray,
+    own_ids: np.ndarray | None,
+    k: int,
+    slack: float,
+) -> np.ndarray:
+    """For each answer of each trial, the narrowest beam that makes it a good one."""
+
+    def squared(targets: pa.RecordBatch) -> np.ndarray:
+        found = squared_distances(trials, to_matrix(targets["embedding"], trials.shape[1]))
+        if own_ids is not None:
+            found[own_ids[:, None] == np.asarray(targets["id"])] = np.inf
+        return found
+
+    exact, limits = _least(filed, squared, len(trials), k), np.zeros(len(trials))
+    np.maximum.at(limits, exact["trial"].to_numpy(), exact["value"].to_numpy())
+    # The margin is for rounding, which may differ between the two passes.
+    limits = slack**2 * limits + 1e-12 * (limits + (trials**2).sum(axis=1))
+    beams = np.zeros((len(trials), cells.numbers.max() + 1), np.int32)
+    beams[:, cells.numbers] = squared_distances(trials, cells.centres).argsort().argsort() + 1
+
+    def beam_if_good(targets: pa.RecordBatch) -> np.ndarray:
+        is_good = squared(targets) <= limits[:, None]
+        return np.where(is_good, beams.take(targets["cell"].to_numpy(), axis=1), np.inf)
+
+    return _least(filed, beam_if_good, len(trials), k)["value"].to_numpy()
+
+
+def _least(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], n_trials: int, k: int
+) -> pa.Table:
+    """Each `trial` with the `k` least finite values that `measure` gives it over all rows."""
+    step = max(STEP_SIZE // n_trials, 1)
+
+    def in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = np.full((n_trials, k), np.inf)
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                both = np.hstack([least, measure(batch.slice(start, step))])
+                least = np.partition(both, k)[:, :k]
+        yield pa.record_batch({"trial": np.arange(n_trials).repeat(k), "value": least.ravel()})
+
+    values = map_batches(rows, in_partition, "trial bigint, value double")
+    return top_k(values.where(F.col("value") < np.inf), ["trial"], ["value"], k).toArrow()
+
+
+def _tasks(spark: SparkSession, cells: _Cells, visits: np.ndarray) -> DataFrame:
+    """Each cell's tasks, given its `visits`. Full shards are cut up, and busy ones copied."""
+    unit = task_rows(spark)
+    held, asked = np.bincount(cells.shards, cells.sizes), np.bincount(cells.shards, visits)
+    # The trials may miss a shard that is busy all the same.
+    asked = np.maximum(asked, asked.sum() * held / max(held.sum(), 1))
+    fair_share = asked.sum() / spark.sparkContext.defaultParallelism
+    parts = np.ceil(held / (TARGETS_PER_TASK * unit)).clip(1)
+    copies = np.ceil(asked / np.clip(fair_share, unit, SOURCES_PER_TASK * unit)).clip(1)
+    layout = {"_parts": parts, "_copies": copies, "_end": np.cumsum(parts * copies)}
+    columns = {name: values[cells.shards].astype(np.int32) for name, values in layout.items()}
+    return spark.createDataFrame(pa.table({"cell": cells.numbers, **columns}))
 
 
 def _search(
-    rows: DataFrame, levels: list[DataFrame], beams: list[int], width: int, k: int
-) -> DataFrame:
-    """For each row and beam, the `k` best of each cell that it reaches at the last level."""
-    probes = _as_one_cell(rows).withColumn("beam", F.explode(F.lit(beams)))
-    routes = probes
-    for level in levels[:-1]:
-        best = _best(_compare_in_cells(level, probes, routes, width, max(beams)), max(beams))
-        onward = best.where("neighbour_no <= beam").selectExpr(*SEARCH, "neighbour_id AS cell")
-        routes = materialise(onward)
-        # Spark takes an array for a few bytes, and would broadcast embeddings on that estimate.
-        probes = routes.join(rows.hint("merge"), "id")
-    return _compare_in_cells(levels[-1], probes, routes, width, k)
-
-
-def _best(pairs: DataFrame, k: int) -> DataFrame:
-    return top_k(pairs, SEARCH, ["distance", "neighbour_id"], k, "neighbour_no")
-
-
-def _compare_in_cells(
-    filed: DataFrame, probes: DataFrame, routes: DataFrame, width: int, k: int
+    sources: DataFrame, filed: DataFrame, tasks: DataFrame, width: int, k: int
 ) -> DataFrame:
-    """Each probe's `k` best in its cell. Full cells are cut into parts, and busy ones are copied.
-
-    `routes` has the probes' cells too, and is cheaper to count.
-    """
-    brought = [name for name in filed.columns if name not in probes.columns]
-    room = task_rows(filed.sparkSession)
-    both = filed.selectExpr("cell", "1 AS held").union(routes.selectExpr("cell", "0"))
-    is_special = "part > 1 OR copy > 1"
-    loads, (n_rows, n_special) = materialise_measuring(
-        both.groupBy("cell").agg(
-            F.expr("count(1) AS n_rows"),
-            F.expr(f"int(sum(held) DIV {room} + 1) AS part"),
-            F.expr(f"int(sum(1 - held) DIV {room} + 1) AS copy"),
-        ),
-        "ifnull(sum(n_rows), 0)",
-        f"count_if({is_special})",
-    )
-    special = loads.where(is_special).drop("n_rows")
-    layout = Lookup(special, n_special * fixed_row_bytes(special))
+    """For each source row, the `k` best targets of its `cells` in each part of their shard."""
+    brought = [name for name in filed.columns if name not in ("id", "embedding", "cell")]
 
     def deal(rows: DataFrame, one_of: str, all_of: str) -> DataFrame:
         return (
-            layout.join(rows, ["cell"], "left")
-            .withColumn(one_of, F.expr(f"pmod(hash(id), ifnull({one_of}, 1))"))
-            .withColumn(all_of, F.expr(f"explode(sequence(0, ifnull({all_of}, 1) - 1))"))
+            rows.join(F.broadcast(tasks), "cell")
+            .withColumn(f"{one_of}_no", F.expr(f"pmod(hash(id), {one_of})"))
+            .withColumn(f"{all_of}_no", F.expr(f"explode(sequence(0, {all_of} - 1))"))
+            .selectExpr(*rows.columns, "_end - 1 - _parts_no * _copies - _copies_no AS _task")
         )
 
-    def compare(block: Block) -> Iterator[pa.Table]:
-        is_served, n_held = block.visitor_groups >= 0, np.bincount(block.member_groups)
-        n_asking = np.bincount(block.visitor_groups[is_served], minlength=len(n_held))
-        visitors = block.visitors.filter(is_served)
-        for asking, held in zip(_runs(visitors, n_asking), _runs(block.members, n_held)):
-            vectors = [to_matrix(side["embedding"], width) for side in (asking, held)]
-            for row, other, distance in _best_pairs(*vectors, min(k, len(held))):
-                neighbour_id, *further = held.select(["id", *brought]).take(other).columns
-                columns = [*asking.select(SEARCH).take(row).columns, neighbour_id, distance]
-                yield pa.table(columns + further, [*SEARCH, "neighbour_id", "distance", *brought])
-
-    schema = ["id bigint", "beam int", "neighbour_id bigint", "distance double"]
-    return map_blocks(
-        deal(filed, one_of="part", all_of="copy"),
-        deal(probes, one_of="copy", all_of="part"),
-        ["cell", "part", "copy"],
-        compare,
-        schema + schema_of(filed, brought),
-        n_rows * k,
-    )
-
-
-def _best_pairs(rows: np.ndarray, others: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Batches of (row, other, exact distance) for the `k` others nearest to each row."""
-    n_steps = 1 + len(rows) * (len(others) + k * rows.shape[1]) // STEP_SIZE
-    for part in np.array_split(np.arange(len(rows)), n_steps):
-        best = squared_distances(rows[part], others).argpartition(k - 1, axis=1)[:, :k]
-        distances = np.linalg.norm(rows[part, None] - others[best], axis=2)
-        yield part.repeat(k), best.ravel(), distances.ravel()
-
-
-def _runs(table: pa.Table, sizes: np.ndarray) -> Iterator[pa.Table]:
-    return (table.slice(stop - size, size) for stop, size in zip(np.cumsum(sizes), sizes))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, shard = [], None
+        for table in _in_steps(batches):
+            if n_held := table["cells"].null_count:
+                held.append(table[:n_held])
+            if n_held < len(table):
+                if held:
+                    held, shard = [], _Shard(pa.concat_tables(held), width, brought)
+                if shard:
+                    yield from shard.answers(table[n_held:], k).to_batches()
+
+    asking = deal(sources.withColumn("cell", F.expr("cells[0]")), one_of="_copies", all_of="_parts")
+    both = deal(filed, one_of="_parts", all_of="_copies").unionByName(asking, True)
+    dealt = both.repartitionById(max(tasks.toArrow()["_end"].to_pylist()), "_task")
+    targets_first = F.expr(f"if(cells IS NULL, cell, cell + {1 << 32})")
+    schema = ["id bigint", "neighbour_id bigint", "distance double", *schema_of(filed, brought)]
+    return map_batches(dealt.sortWithinPartitions(targets_first, "id"), compare, ", ".join(schema))
+
+
+class _Shard:
+    """The targets that one task holds, in order of cell."""
+
+    def __init__(self, targets: pa.Table, width: int, brought: list[str]):
+        self._vectors = to_matrix(targets["embedding"], width)
+        self._cells = targets["cell"].to_numpy()
+        self._facts = targets.select(["id", *brought]).combine_chunks()
+
+    def answers(self, sources: pa.Table, k: int) -> pa.Table:
+        """Each source with the `k` nearest targets of its `cells`, at their exact distance."""
+        vectors = to_matrix(sources["embedding"], self._vectors.shape[1])
+        lists = sources["cells"].combine_chunks()
+        cells = lists.flatten().to_numpy()
+        askers = np.arange(len(lists)).repeat(lists.value_lengths().to_numpy())[cells.argsort()]
+        cells, counts = np.unique(cells, return_counts=True)
+        best, scores = np.full((len(vectors), k), -1), np.full((len(vectors), k), np.inf)
+        for cell, rows in zip(cells, np.split(askers, counts.cumsum())):
+            start, stop = np.searchsorted(self._cells, [cell, cell + 1])
+            if start < stop:
+                found, new_scores = _nearest(vectors[rows], self._vectors[start:stop], k)
+                both = np.hstack([scores[rows], new_scores])
+                kept = both.argsort(axis=1, kind="stable")[:, :k]
+                best[rows] = np.take_along_axis(np.hstack([best[rows], start + found]), kept, 1)
+                scores[rows] = np.take_along_axis(both, kept, 1)
+        distances = [np.linalg.norm(vectors - self._vectors[others], axis=1) for others in best.T]
+        row, place = np.nonzero(best >= 0)
+        ids, *further = self._facts.take(best[row, place]).columns
+        columns = [sources["id"].take(row), ids, np.array(distances)[place, row], *further]
+        return pa.table(columns, ["id", "neighbour_id", "distance", *self._facts.column_names[1:]])
+
+
+def _nearest(rows: np.ndarray, others: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's up to `k` nearest others in no order, and scores that rise with their distance."""
+    k, half_squares = min(k, len(others)), np.einsum("ij,ij->i", others, others) / 2
+    best, least = np.empty((len(rows), k), np.int64), np.empty((len(rows), k))
+    step = max(STEP_SIZE // len(others), 1)
+    buffer = np.empty((min(step, len(rows)), len(others)))
+    for start in range(0, len(rows), step):
+        part = slice(start, start + step)
+        scores = np.matmul(rows[part], others.T, out=buffer[: len(rows) - start])
+        np.subtract(half_squares, scores, out=scores)
+        best[part] = _least_columns(scores, k)
+        least[part] = np.take_along_axis(scores, best[part], 1)
+    return best, least
+
+
+def _least_columns(scores: np.ndarray, k: int) -> np.ndarray:
+    """The columns of each row's `k` least scores.
+
+    Minima cost far less than selecting, and the `k` groups with the least minima hold all of those.
+    """
+    n_rows, n_columns = scores.shape
+    size = math.isqrt(n_columns // k)
+    if k == 1:
+        return scores.argmin(axis=1)[:, None]
+    if size < 3:
+        return scores.argpartition(k - 1)[:, :k]
+    n_groups = n_columns // size
+    minima = scores[:, : size * n_groups].reshape(n_rows, size, n_groups).min(axis=1)
+    members = minima.argpartition(k - 1)[:, :k, None] + n_groups * np.arange(size)
+    ungrouped = np.tile(np.arange(size * n_groups, n_columns), (n_rows, 1))
+    columns = np.hstack([members.reshape(n_rows, -1), ungrouped])
+    kept = np.take_along_axis(scores, columns, 1).argpartition(k - 1)[:, :k]
+    return np.take_along_axis(columns, kept, 1)
+
+
+def _in_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= STEP_ROWS:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
