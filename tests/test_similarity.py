@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from perivox.functions.vectors import from_matrix
+from perivox.functions.vectors import from_matrix, squared_distances
 from perivox.operators.layout import with_map_position
+from perivox.operators.similarity import similar_join
 from perivox.scratch import materialise
 
 VECTORS = np.random.default_rng(3).normal(size=(3_000, 12))
@@ -35,3 +36,11 @@ def test_the_map_does_not_copy_embeddings_for_each_neighbour(spark, n_embeddings
     found = with_map_position(table_of(spark, VECTORS), 12, seed=0).toArrow()
     assert len(found) == len(VECTORS) and np.isfinite([found["map_x"], found["map_y"]]).all()
     assert max(n_embeddings) == 2 * len(VECTORS)
+
+
+def test_a_high_recall_moves_no_more_embeddings(spark, n_embeddings):
+    asking = np.random.default_rng(4).normal(size=(4_000, 12))
+    found = similar_join(table_of(spark, asking), table_of(spark, VECTORS), 12, k=1, recall=0.97)
+    chosen = found.toArrow().sort_by("id")["neighbour_id"].to_numpy()
+    assert np.mean(chosen == squared_distances(asking, VECTORS).argmin(axis=1)) > 0.94
+    assert max(n_embeddings) == len(asking) + len(VECTORS)
