@@ -44,3 +44,18 @@ def test_a_high_recall_moves_no_more_embeddings(spark, n_embeddings):
     chosen = found.toArrow().sort_by("id")["neighbour_id"].to_numpy()
     assert np.mean(chosen == squared_distances(asking, VECTORS).argmin(axis=1)) > 0.94
     assert max(n_embeddings) == len(asking) + len(VECTORS)
+
+
+def test_answers_from_several_shards_are_merged(spark, n_embeddings, monkeypatch):
+    monkeypatch.setattr("perivox.operators.similarity.task_rows", lambda spark: 200)
+    vectors = np.vstack([VECTORS, VECTORS[:1].repeat(200, axis=0)])
+    rows = table_of(spark, vectors)
+    found = similar_join(rows, rows, 12, k=5, recall=0.93).toArrow()
+    found = found.sort_by([("id", "ascending"), ("neighbour_no", "ascending")])
+    ids, _, chosen, distances = (column.to_numpy().reshape(-1, 5) for column in found.columns)
+    exact = np.sqrt(squared_distances(vectors, vectors)) + np.diag(np.full(len(vectors), np.inf))
+    assert (ids == np.arange(len(vectors))[:, None]).all()
+    assert all(len(set(row)) == 5 for row in chosen)
+    assert np.allclose(distances, np.take_along_axis(exact, chosen, 1), atol=1e-6)
+    assert np.mean(distances <= np.sort(exact)[:, 4:5] + 1e-6) >= 0.9
+    assert max(n_embeddings) < 6 * len(vectors)
