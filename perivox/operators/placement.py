@@ -31,6 +31,8 @@ CELL = ["_grid", "_cell_x", "_cell_y", "_cell_z"]
 FEW_BOXES = 16
 # Boxes are grouped by this many stretches of each axis, for the ranges that go to a scan.
 STRETCHES = 3
+# A region is this many levels above the median box, so that most boxes lie in one or two.
+REGION_LEVELS = 2
 
 # Per axis, the least power of two that holds a box's edge. Cell sides are such powers too.
 _LEVELS = [f"least(ceil(log2({a}_max - {a}_min)), 1025)" for a in AXES]
@@ -59,6 +61,10 @@ class BoxIndex:
         # Several ranges cost every scanned row something, so they must rule out most of the space.
         is_sparse = found[:, 10].sum() < _volume(envelope) / 4
         self.ranges = _within_any(self._group_envelopes(envelope) if is_sparse else [envelope])
+        side = f"pow(2, {_median_level(shapes, counts) + REGION_LEVELS})"
+        steps = [f"floor(({a} - {start}D) / {side})" for a, start in zip(AXES, envelope)]
+        # In SQL, a number that positions share with those a few boxes around them.
+        self.region = f"hash({', '.join(steps)})"
 
         levels = _choose_grids(shapes, counts)
         self.grids = _as_sql(levels)
@@ -128,13 +134,16 @@ class TargetIndex:
         if not self.targets.is_small:
             # A worker with a few boxes needs only their part of a long list.
             self.targets = Lookup.computed(bounds.join(targets, ["box_id"], "left_semi").distinct())
-        self._is_broadcast = self.boxes.cells.is_small and self.targets.is_small
-        if not self._is_broadcast:
+        self.is_broadcast = self.boxes.cells.is_small and self.targets.is_small
+        if not self.is_broadcast:
             pairs = bounds.join(self.targets.table.distinct(), ["box_id"])
             is_crowded = (F.count("*") > FEW_BOXES).alias("_is_crowded")
             self._roots = Lookup.computed(pairs.groupBy("root_id").agg(is_crowded))
             self._crowded = Lookup.measured(self._roots.table.where("_is_crowded"))
-            self._cells = Lookup.computed(_filed(self._with_grids(pairs), "_grids").drop("_grids"))
+            cells = _filed(self._with_grids(pairs), "_grids").drop("_grids")
+            # Bounds that can be broadcast need not travel with every target of their box.
+            self._cells = Lookup.computed(cells.drop(*BOUNDS) if bounds.is_small else cells)
+            self._bounds = bounds
 
     def place(
         self, rows: DataFrame, shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -144,17 +153,23 @@ class TargetIndex:
         `shrink` is a costly step that makes rows smaller. It comes after every filter that needs no
         shuffle, and before any shuffle.
         """
-        if self._is_broadcast:
+        if self.is_broadcast:
             found = self.targets.join(self.boxes.place(rows), ["box_id", "root_id"], "left_semi")
             return shrink(found.selectExpr("box_id", *rows.columns))
-        wanted = rows.where(self.boxes.ranges)
-        if self._roots.is_short_list:
-            roots = F.broadcast(self._roots.table)
-            wanted = wanted.join(roots, "root_id", "left_semi").select(*rows.columns)
-        wanted = shrink(wanted)
+        wanted = shrink(self.candidates(rows))
         probes = _probing(self._with_grids(wanted), "_grids").drop("_grids")
-        found = self._cells.join(probes, ["root_id", *CELL]).where(is_inside())
-        return found.selectExpr("box_id", *wanted.columns)
+        found = self._cells.join(probes, ["root_id", *CELL])
+        if self._bounds.is_small:
+            found = self._bounds.join(found, ["box_id"])
+        return found.where(is_inside()).selectExpr("box_id", *wanted.columns)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The rows, less some that no box wants. It takes no shuffle."""
+        near = rows.where(self.boxes.ranges)
+        if self.is_broadcast or not self._roots.is_short_list:
+            return near
+        roots = F.broadcast(self._roots.table)
+        return near.join(roots, "root_id", "left_semi").select(*rows.columns)
 
     def _with_grids(self, rows: DataFrame) -> DataFrame:
         """Add the grids for the row's root. One infinite cell stands for no grid."""
@@ -177,15 +192,20 @@ def _volume(bounds: Sequence[float]) -> float:
     return math.prod(end - start for start, end in zip(bounds[:3], bounds[3:]))
 
 
+def _median_level(shapes: np.ndarray, counts: np.ndarray) -> int:
+    """The level of the median box's longest edge."""
+    longest = shapes.max(axis=1)
+    by_length = np.argsort(longest)
+    return longest[by_length[np.searchsorted(np.cumsum(counts[by_length]), counts.sum() / 2)]]
+
+
 def _choose_grids(shapes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The levels of the grids, finest first, given the number of boxes with each three levels.
 
     One cubic grid suits the median box, and the others follow it in strides. Each costs a look-up
     per position, so boxes get a finer one only if they are many and much smaller along some axis.
     """
-    longest = shapes.max(axis=1)
-    by_length = np.argsort(longest)
-    median = longest[by_length[np.searchsorted(np.cumsum(counts[by_length]), counts.sum() / 2)]]
+    median = _median_level(shapes, counts)
     strides = shapes - (shapes - median) % (SPAN + 1)
     cubes = np.maximum(strides.max(axis=1, keepdims=True), median).repeat(3, axis=1)
     fitted = np.where(shapes < cubes - SPAN, strides + SPAN + 1, cubes)

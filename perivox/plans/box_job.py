@@ -16,7 +16,6 @@ from perivox.functions.geometry import AXES, BOUNDS
 from perivox.functions.vectors import is_usable
 from perivox.operators.hierarchy import label_segments, roll_up, with_ancestors
 from perivox.operators.node_labels import (
-    POINT_KEY,
     attach_labels,
     gather_evidence,
     match_to_nodes,
@@ -127,14 +126,18 @@ class BoxJob:
         positions, all_nodes = concurrently(
             spark, lambda: materialise(index.place(points.drop("embedding"))), lambda: self.nodes
         )
-        matches = match_to_nodes(positions, all_nodes if nodes is None else nodes, ROOT_KEY)
         usable = points if keep_unusable else points.where(is_usable("embedding", model.width))
-        return joined_by_box(
-            with_predictions(index.place(usable), model),
-            matches.drop("root_id", *AXES),
-            positions.select(*POINT_KEY),
-            index.boxes.n_boxes,
-        ).selectExpr(*scored_columns(self.labels))
+        if index.is_broadcast:
+            group, usable = "box_id", index.place(usable)
+        else:
+            # Placing embeddings would take a shuffle of its own, but a position tells its region.
+            group, region = "_region", F.expr(index.boxes.region)
+            usable = index.candidates(usable).withColumn(group, region)
+            positions = positions.withColumn(group, region)
+        matches = match_to_nodes(positions, all_nodes if nodes is None else nodes, ROOT_KEY)
+        keys = positions.select(group, "point_id")
+        matched = joined_by_box(usable, matches.drop("root_id", *AXES), keys)
+        return with_predictions(matched, model).selectExpr(*scored_columns(self.labels))
 
     def evidence(self) -> DataFrame:
         """Each node's kept points in each box, counted and averaged. Shuffles no embeddings."""

@@ -4,6 +4,7 @@ A run is one commit. It holds some outputs for its boxes, and a ledger entry for
 box's newest entry says which run holds each of its outputs now. That run may have no rows for it.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from perivox.operators.ranking import top_k
 from perivox.operators.skew import Lookup, fixed_row_bytes, lookup_join
+from perivox.scratch import materialise_measuring
 from perivox.settings import task_rows
 from perivox.sources.commits import Commit, CommitLog
 
@@ -20,6 +22,8 @@ RUNS_PER_WHOLE_LEDGER = 16
 # An output may keep rows that it sets aside. They have a value in this column, and are not read.
 REASON = "reason"
 REGION_NM = 200_000
+# The wide rows that one task sorts, as a multiple of `task_rows`.
+SORTED_PER_TASK = 10
 
 
 def by_box(rows: DataFrame) -> DataFrame:
@@ -34,23 +38,33 @@ def by_box(rows: DataFrame) -> DataFrame:
     return balanced.drop("_region").sortWithinPartitions("box_id")
 
 
-def joined_by_box(wide: DataFrame, narrow: DataFrame, keys: DataFrame, n_boxes: int) -> DataFrame:
+def joined_by_box(wide: DataFrame, narrow: DataFrame, keys: DataFrame) -> DataFrame:
     """A join whose shuffle also lays the rows out by box, so that `wide` rows move only once.
 
-    Both sides have at most one row for each row of `keys`, which has `box_id` and an id. A box gets
-    as many parts as its rows need.
+    `keys` has a row for each of `narrow`, with two columns that both sides have: a group, which is
+    `box_id` or a region that holds few boxes, and an id that `wide` has once in a group. There are
+    as many tasks, and a group gets as many parts, as it takes for each task to sort in memory.
     """
-    n_tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_parts = F.ceil(F.count("*") / task_rows(keys.sparkSession)).alias("_n_parts")
-    large = keys.groupBy("box_id").agg(n_parts).where("_n_parts > 1")
-    part = f"pmod(xxhash64({', '.join(keys.columns)}), ifnull(_n_parts, 1))"
+    spark, (group, row_id) = keys.sparkSession, keys.columns
+    sizes, (n_groups, n_rows) = materialise_measuring(
+        keys.groupBy(group).count(), "count(1)", "ifnull(sum(count), 0)"
+    )
+    room = SORTED_PER_TASK * task_rows(spark)
+    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / room))
+    part_rows = max(task_rows(spark), n_rows // n_tasks // 2)
+    parts = sizes.selectExpr(group, f"ceil(count / {part_rows}) AS _n_parts")
+    if (groups := Lookup(parts, n_groups * fixed_row_bytes(parts))).is_small:
+        wide = groups.join(wide, [group], "left_semi")
+    large = Lookup(parts.where("_n_parts > 1"), n_rows // part_rows * fixed_row_bytes(parts))
+    part = f"pmod(xxhash64({row_id}), ifnull(_n_parts, 1))"
 
     def dealt(rows: DataFrame) -> DataFrame:
-        marked = Lookup(large, n_boxes * fixed_row_bytes(large)).join(rows, ["box_id"], "left")
-        task = f"int(pmod(hash(box_id) + {part}, {n_tasks})) AS _task"
+        marked = large.join_as_hot_list(rows, [group], part_rows)
+        task = f"int(pmod(hash({group}) + {part}, {n_tasks})) AS _task"
         return marked.selectExpr(*rows.columns, task).repartitionById(n_tasks, "_task")
 
-    return dealt(wide).join(dealt(narrow).hint("merge"), [*keys.columns, "_task"]).drop("_task")
+    joined = dealt(wide).join(dealt(narrow).hint("shuffle_hash"), [row_id, group, "_task"])
+    return joined.drop("_task").sortWithinPartitions("box_id", row_id)
 
 
 class BoxStore:

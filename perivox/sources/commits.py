@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from perivox.concurrency import concurrently
 from perivox.sources.filesystem import Location
+from perivox.sources.parquet_files import compact_writer
 
 logger = logging.getLogger(__name__)
 
@@ -46,11 +47,7 @@ class Commit:
 
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write `rows` as Parquet and return them as stored."""
-        # Fractions hardly ever repeat, so building dictionaries for them is wasted work.
-        paths = {"double": "{}", "array<float>": "{}.list.element"}
-        plain = [paths[kind].format(name) for name, kind in rows.dtypes if kind in paths]
-        options = {f"parquet.enable.dictionary#{column}": False for column in plain}
-        rows.write.options(**options).partitionBy(*partition_by).parquet(self.path(table))
+        compact_writer(rows).partitionBy(*partition_by).parquet(self.path(table))
         return self._spark.read.schema(rows.schema).parquet(self.path(table))
 
     def publish(self) -> None:

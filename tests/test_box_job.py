@@ -168,3 +168,12 @@ def test_the_join_that_brings_in_embeddings_needs_no_further_shuffle(worked, cap
     worked.scored_points().explain("formatted")
     shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
     assert sum("embedding" in columns for columns in shuffled) == 1
+
+
+def test_embeddings_move_once_and_unscored_however_many_targets_there_are(
+    spark, each_layout, worked_dir, capsys
+):
+    BoxJob.over(spark, worked_dir, ONE_VALUE).scored_points().explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("embedding" in columns for columns in shuffled) == 1
+    assert not any("posterior" in columns for columns in shuffled)

@@ -4,13 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from perivox import scratch
 from perivox.sources import box_store, keyed_table
 from perivox.sources.box_store import BoxStore
-from perivox.sources.commits import NothingStored
+from perivox.sources.commits import CommitLog, NothingStored
 from perivox.sources.csv_files import csv_reader, write_csv
 from perivox.sources.keyed_table import KeyedTable
 from perivox.sources.named_files import write_named_files
@@ -151,3 +152,13 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={scratch.CHECKPOINT_DIR: "hdfs:///shared"})
     assert scratch.shared_folder(named) == "hdfs:///shared"
+
+
+def test_stored_embeddings_are_compressed_and_keep_their_values(spark, tmp_path):
+    values = "transform(sequence(1, 64), place -> float(hash(id, place) % 100 / 7)) AS embedding"
+    rows = spark.range(2_000, numPartitions=1).selectExpr("id", values)
+    (stored,) = CommitLog(spark, str(tmp_path)).store(points=rows)
+    assert stored.collect() == rows.collect()
+    (file,) = tmp_path.glob("points/*/*.parquet")
+    column = pq.read_metadata(file).row_group(0).column(1)
+    assert column.compression == "ZSTD" and column.total_compressed_size < 1.2 * 2_000 * 64
