@@ -3,10 +3,11 @@
 Spark feeds a Python worker until its socket is full, so a worker that answers batch by batch soon
 waits to write while its own receive buffer is full too. Some Linux kernels never recover from that
 state on loopback TCP, and the task hangs. Holding back either the results or the input avoids it on
-any session. What a task holds is bounded by its partition: a file split, or a share of a shuffle
-that the caller sizes by its rows.
+any session. Results beyond a fixed size wait in a temporary file, so a worker's memory does not
+grow with its partition.
 """
 
+import tempfile
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from pyspark.sql import functions as F
 # A batch of wide rows is buffered several times outside the heap, in the JVM and in Python. A
 # session that leaves its size to Spark gets this smaller one.
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
+# The results that a task keeps in memory.
+HELD_BYTES = 16 << 20
 
 
 def batch_udf(return_type: str) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
@@ -24,7 +27,8 @@ def batch_udf(return_type: str) -> Callable[[Callable[..., pa.Array]], Callable[
     def decorate(function: Callable[..., pa.Array]) -> Callable[..., Column]:
         def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             arguments = (batch if isinstance(batch, tuple) else (batch,) for batch in batches)
-            yield from [function(*arrays) for arrays in arguments]
+            results = (pa.record_batch([function(*arrays)], ["value"]) for arrays in arguments)
+            yield from (batch["value"] for batch in _held_back(results))
 
         run.__name__ = function.__name__
         return F.arrow_udf(run, return_type)
@@ -40,7 +44,7 @@ def map_batches(
     """Stream each partition through `function`, and hold back its results."""
     if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
         rows.sparkSession.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    return rows.mapInArrow(lambda batches: iter(list(function(batches))), schema)
+    return rows.mapInArrow(lambda batches: _held_back(function(batches)), schema)
 
 
 def map_entries(
@@ -56,3 +60,20 @@ def map_entries(
             yield from function(**entry)
 
     return entries.mapInArrow(run, schema)
+
+
+def _held_back(results: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches, of which the first comes only once the last has been computed."""
+    results, kept, n_bytes = iter(results), [], 0
+    while n_bytes < HELD_BYTES:
+        if (batch := next(results, None)) is None:
+            yield from kept
+            return
+        kept.append(batch)
+        n_bytes += batch.get_total_buffer_size()
+    with tempfile.TemporaryFile() as file:
+        written = [(batch.schema, file.write(batch.serialize())) for batch in results]
+        yield from kept
+        file.seek(0)
+        for schema, size in written:
+            yield pa.ipc.read_record_batch(pa.py_buffer(file.read(size)), schema)

@@ -66,3 +66,19 @@ def test_a_python_step_reads_all_its_input_before_its_first_result(spark, is_str
         results = map_batches(rows, lambda batches: batches, "")
     next(results)
     assert list(inputs) == [] and len(list(results)) == 9
+
+
+def test_results_that_wait_for_the_end_of_the_input_take_bounded_memory(spark):
+    n_batches, n_rows = 96, 1 << 16
+
+    def produce(batches):
+        list(batches)
+        before = pa.total_allocated_bytes()
+        for number in range(n_batches):
+            held = pa.repeat(pa.total_allocated_bytes() - before, n_rows)
+            yield pa.record_batch({"number": pa.repeat(number, n_rows), "held": held})
+
+    rows = map_batches(spark.range(1, numPartitions=1), produce, "number bigint, held bigint")
+    rows = rows.selectExpr("*", f"monotonically_increasing_id() DIV {n_rows} AS place")
+    n_in_order, most_held = rows.selectExpr("count_if(number = place)", "max(held)").first()
+    assert n_in_order == n_batches * n_rows and most_held < 32 << 20
