@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from perivox.functions.labels import posterior_columns
 from perivox.functions.numbers import uniform
 from perivox.operators.hierarchy import SEGMENT_KEY, level_order
 from perivox.operators.ranking import top_k
+from perivox.operators.skew import Lookup
 from perivox.settings import DEFAULTS
 
 LABEL_KEY = ["box_id", "label"]
@@ -24,8 +25,28 @@ def listed_segments(
     summary: DataFrame, list_size: int, levels: Sequence[str] = DEFAULTS.levels
 ) -> DataFrame:
     """The first segments of each box and label, by level then size, with their `list_rank`."""
-    order = [level_order(levels), F.desc("size_nm3"), "node_id"]
-    return top_k(labelled_segments(summary), LABEL_KEY, order, list_size, "list_rank")
+    return top_k(labelled_segments(summary), LABEL_KEY, _list_order(levels), list_size, "list_rank")
+
+
+def without_unlisted(summary: DataFrame, list_size: int, levels: Sequence[str]) -> DataFrame:
+    """The rows of a stored summary that `listed_segments` would keep, not yet ranked.
+
+    Only the segments of overfull lists are compared, and only their ids and sizes are shuffled.
+    """
+    segments = labelled_segments(summary)
+    overfull = Lookup.computed(segments.groupBy(*LABEL_KEY).count().where(f"count > {list_size}"))
+    if not overfull.n_bytes:
+        return segments
+    rivals = overfull.join(segments, LABEL_KEY, "left_semi")
+    first = listed_segments(rivals.select(*SEGMENT_KEY, "label", "size_nm3"), list_size, levels)
+    kept = Lookup.computed(first.select(*SEGMENT_KEY)).join(rivals, SEGMENT_KEY, "left_semi")
+    return overfull.join(segments, LABEL_KEY, "left_anti").unionByName(kept)
+
+
+def with_list_rank(listed: DataFrame, levels: Sequence[str]) -> DataFrame:
+    """Add `list_rank` to lists that are already cut to their size, in one shuffle."""
+    in_list = Window.partitionBy(*LABEL_KEY).orderBy(*_list_order(levels))
+    return listed.withColumn("list_rank", F.row_number().over(in_list))
 
 
 def sampled_segments(
@@ -64,5 +85,9 @@ def describe_segments(listed: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
+def _list_order(levels: Sequence[str]) -> list[Column | str]:
+    return [level_order(levels), F.desc("size_nm3"), "node_id"]
+
+
 def _in_order(value: Column, rank: str) -> Column:
     return F.sort_array(F.collect_list(F.struct(rank, value.alias("value"))))["value"]

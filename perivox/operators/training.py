@@ -20,7 +20,7 @@ def hand_labelled(points: DataFrame, annotations: DataFrame, labels: Sequence[st
     order = [F.desc("labelled_at"), F.desc("annotation_id")]
     latest = top_k(annotations, ["point_id"], order, 1).where(F.col("label").isin(*labels))
     known = Lookup.computed(latest.selectExpr("point_id", "label AS hand_label"))
-    return known.join(points, ["point_id"])
+    return known.join_sparsely(points, ["point_id"])
 
 
 def fit_classifier(

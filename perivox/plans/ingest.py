@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from perivox.concurrency import concurrently
 from perivox.functions.geometry import AXES, BOUNDS
-from perivox.operators.node_labels import is_kept
+from perivox.operators.node_labels import is_kept, of_same_roots
 from perivox.operators.ranking import top_k
-from perivox.operators.skew import lookup_join
+from perivox.operators.skew import Lookup, lookup_join
 from perivox.plans.box_job import NODE_KEY, ROOT_KEY, BoxJob, target_pairs
 from perivox.plans.runs import NODES, redo_boxes, store_boxes, unfinished_boxes
 from perivox.scratch import materialise, output_folder
@@ -188,17 +188,21 @@ def merge_uploaded_points(
         F.isnull("applied") | (F.struct(*UPLOAD_ORDER) > F.col("applied"))
     )
     added = _with_new_point_ids(newer, stored).select(*stored.columns)
-    replaced = lookup_join(stored.drop("embedding"), added.select(*site), site, "left_semi")
-    replaced = materialise(replaced.select("point_id"))
-    points = lookup_join(stored, replaced, ["point_id"], "left_anti").unionByName(added)
+    sites = Lookup.measured(added.select(*site))
+    replaced = Lookup.computed(sites.join_sparsely(stored, site, "left_semi").select("point_id"))
+    points = replaced.join_sparsely(stored, ["point_id"], "left_anti").unionByName(added)
+    uploads = points.where("file_path IS NOT NULL").select("point_id", "root_id", *AXES)
 
     # The boxes come first. After a stop between the two steps, the same uploads are still new.
     job = BoxJob(replace(tables, instead={"embedding_points": points}))
     touched = job.index.place(added.select(*site)).select("box_id").distinct()
-    redo_boxes(job.tables, store, job.boxes.join(touched, "box_id", "left_semi"))
-    table.merge(added, deletes=replaced, rejected=rejected)
+    # Earlier uploads count too, since a box may have been run from the input tables after them.
+    changed = materialise(job.index.place(uploads).select(*ROOT_KEY).distinct())
+    redo_boxes(job.tables, store, job.boxes.join(touched, "box_id", "left_semi"), changed)
+    table.merge(added, deletes=replaced.table, rejected=rejected)
 
-    matches = job.match(points.where("file_path IS NOT NULL").select("point_id", "root_id", *AXES))
+    candidates = materialise(job.index.place(of_same_roots(tables.node_rows(), changed)))
+    matches = job.match(uploads, candidates)
     kept = matches.where(is_kept(settings.max_distance_nm))
     counts = kept.groupBy(*NODE_KEY).agg(F.count("*").alias("n_uploaded"))
     nodes = store.read(NODES)

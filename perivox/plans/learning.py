@@ -14,7 +14,7 @@ from perivox.functions.vectors import mean_vector
 from perivox.operators.clustering import with_nearest_centre
 from perivox.operators.scoring import with_label, with_predictions
 from perivox.operators.similarity import similar_join
-from perivox.operators.skew import lookup_join
+from perivox.operators.skew import Lookup
 from perivox.operators.training import fit_classifier, fit_temperature, hand_labelled
 from perivox.scratch import materialise, materialise_measuring, output_folder
 from perivox.settings import DEFAULTS, Settings
@@ -74,7 +74,7 @@ def approx_label_transfer(
     tables = Tables(spark, data_dir, settings)
     examples = materialise(examples_in(tables).withColumnRenamed("point_id", "id"))
     points = tables.embedded_points().selectExpr("point_id AS id", "embedding")
-    others = lookup_join(points, examples.select("id"), ["id"], "left_anti")
+    others = Lookup.measured(examples.select("id")).join_sparsely(points, ["id"], "left_anti")
     similar = similar_join(
         others,
         examples.drop("root_id"),

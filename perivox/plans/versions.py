@@ -195,14 +195,18 @@ def reconciled_run(
     tables = Tables(spark, data_dir, settings)
     store = BoxStore(spark, output_folder(spark, out_dir))
     lineage = resolve_root_lineage(spark, data_dir)
+    # Only these roots can gain points or boxes. Any other that stays a target keeps its labels.
+    heirs = Lookup.computed(lineage.selectExpr("current_root_id AS root_id").distinct())
+    listed = heirs.join(tables.read("box_targets"), ["root_id"], "left_semi")
+    unedited = BoxJob(tables, targets=materialise(listed))
     targets, stale, before = concurrently(
         spark,
         lambda: materialise(_refreshed_targets(tables, lineage).withColumn("line_no", F.lit(0))),
         lambda: materialise(_rehomed_points(tables, lineage).select("point_id", "current_root_id")),
-        lambda: materialise(BoxJob(tables).labelled_nodes().select(*NODE_KEY, "pred_label")),
+        lambda: materialise(unedited.labelled_nodes().select(*NODE_KEY, "pred_label")),
     )
     moved = Lookup.measured(stale.dropna())
-    points = moved.join(tables.read("embedding_points"), ["point_id"], "left")
+    points = moved.join_sparsely(tables.read("embedding_points"), ["point_id"], "left")
     points = points.withColumn("root_id", F.coalesce("current_root_id", "root_id"))
     lost = faults.combined(
         faults.failing(targets, "root_id", target_unresolved=targets.status == "unresolved"),
@@ -212,12 +216,15 @@ def reconciled_run(
     store_boxes(job, store, [POINTS, NODES], rejects=lambda: lost)
 
     kept = store.read(POINTS).where(is_kept(settings.max_distance_nm)).select("point_id", *NODE_KEY)
-    counts = moved.join(kept, ["point_id"], "left_semi").groupBy(*NODE_KEY).count()
+    counts = moved.join_sparsely(kept, ["point_id"], "left_semi").groupBy(*NODE_KEY).count()
     nodes = store.read(NODES)
+    others = heirs.join_sparsely(nodes, ["root_id"], "left_anti")
     return (
-        nodes.join(counts, NODE_KEY, "left")
+        heirs.join_sparsely(nodes, ["root_id"], "left_semi")
+        .join(counts, NODE_KEY, "left")
         .join(before.withColumnRenamed("pred_label", "previous_label"), NODE_KEY, "left")
         .selectExpr(*nodes.columns, "ifnull(count, 0) AS n_rehomed", "previous_label")
+        .union(others.selectExpr(*nodes.columns, "0L", "pred_label AS previous_label"))
     )
 
 
@@ -235,9 +242,9 @@ def _refreshed_targets(tables: Tables, lineage: DataFrame) -> DataFrame:
 
 
 def _rehomed_points(tables: Tables, lineage: DataFrame) -> DataFrame:
-    retired = tables.read("root_edits").select("old_root_id").distinct()
+    retired = Lookup.measured(tables.read("root_edits").select("old_root_id").distinct())
     points = tables.located_points().withColumnRenamed("root_id", "old_root_id")
-    points = materialise(lookup_join(points, retired, ["old_root_id"], "left_semi"))
+    points = materialise(retired.join_sparsely(points, ["old_root_id"], "left_semi"))
     nodes = tables.located_nodes().selectExpr("root_id AS current_root_id", "level2_id", *AXES)
 
     # A root can have very many ancestors or very many descendants. So for each pair of roots,

@@ -177,3 +177,20 @@ def test_embeddings_move_once_and_unscored_however_many_targets_there_are(
     shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
     assert sum("embedding" in columns for columns in shuffled) == 1
     assert not any("posterior" in columns for columns in shuffled)
+
+
+def test_embeddings_that_no_box_wants_are_not_shuffled(spark, awkward_dir, monkeypatch):
+    moved, join = set(), box_job.joined_by_box
+
+    def noting(wide, *arguments):
+        moved.update(row.point_id for row in wide.select("point_id").collect())
+        return join(wide, *arguments)
+
+    monkeypatch.setattr(box_job, "joined_by_box", noting)
+    monkeypatch.setattr("perivox.operators.skew.broadcast_bytes", lambda spark: 0)
+    tables, among_all = Tables(spark, awkward_dir), expected("scored_points", awkward_dir)
+    wanted = among_all.filter(among_all["box_id"].to_numpy() > 0)
+    wanted = wanted.filter(wanted["box_id"].to_numpy() < 5)
+    job = BoxJob(tables, tables.read("boxes").where("box_id BETWEEN 1 AND 4"))
+    assert_same(job.scored_points(), wanted)
+    assert len(moved) <= 1.05 * len(wanted["point_id"].unique())

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from perivox.functions.vectors import from_matrix, squared_distances, to_matrix
-from perivox.operators import similarity
+from perivox.operators import similarity, skew
 from perivox.operators.layout import with_map_position
 from perivox.plans import composition, embeddings, learning, predictions
 from perivox.scratch import materialise
@@ -271,3 +271,20 @@ def test_without_examples(spark, tmp_path):
     assert learning.nearest_class_mean(spark, folder).collect() == [(1, None, None)]
     assert learning.approx_label_transfer(spark, folder).isEmpty()
     assert learning.calibrate_posteriors(spark, folder).isEmpty()
+
+
+def test_telling_examples_from_other_points_moves_few_embeddings(
+    spark, medium_dir, points, examples, monkeypatch
+):
+    moved, join = [], skew.salted_join
+
+    def counting(rows, *arguments):
+        if "embedding" in rows.columns:
+            moved.append(rows.count())
+        return join(rows, *arguments)
+
+    monkeypatch.setattr(skew, "broadcast_bytes", lambda spark: 0)
+    monkeypatch.setattr(skew, "salted_join", counting)
+    found = learning.approx_label_transfer(spark, medium_dir).toArrow()
+    assert sorted(found["point_id"].to_pylist()) == np.setdiff1d(points[0], examples[0]).tolist()
+    assert 0 < max(moved) < 1.5 * len(examples[0])

@@ -1,6 +1,7 @@
 """Samples, property documents and review records."""
 
 import json
+import re
 from collections import defaultdict
 from dataclasses import replace
 
@@ -11,10 +12,11 @@ from perivox.functions.labels import posterior_columns
 from perivox.operators.review import sampled_segments
 from perivox.plans import runs, segments
 from perivox.settings import DEFAULTS
+from perivox.sources import review_files
 from perivox.sources.box_store import BoxStore
 from perivox.sources.review_files import FAILED_DOCUMENTS, REVIEW, read_review, write_review
 from perivox.sources.tables import Tables
-from tests.compare import expected, rows_of
+from tests.compare import assert_same, expected, rows_of
 from tests.datasets import LABELS
 
 TIGHT = replace(DEFAULTS, list_size=6, sample_size=3)
@@ -100,3 +102,24 @@ def test_an_unwritable_document_is_reported_and_the_rest_published(
     documents = {row.label[:4]: row.document for row in read_review(store).collect()}
     assert documents.pop("glia") is None
     assert len(documents) == 5 and all((tmp_path / path).exists() for path in documents.values())
+
+
+def test_documents_shuffle_their_segments_once(spark, awkward_dir, tmp_path, monkeypatch, capsys):
+    described, describe = [], review_files.describe_segments
+
+    def noting(listed, labels):
+        described.append(listed)
+        return describe(listed, labels)
+
+    monkeypatch.setattr(review_files, "describe_segments", noting)
+    run = BoxStore(spark, str(tmp_path)).begin()
+    summary = spark.createDataFrame(expected("label_summary", awkward_dir))
+    summary = run.write(runs.SUMMARY, summary.withColumn("random", F.lit(0.5)))
+    write_review(run, summary, Tables(spark, awkward_dir).read("boxes"), LABELS, TIGHT)
+    describe(described[0], LABELS).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("posterior" in columns for columns in shuffled) == 1
+    columns = ["box_id", "label", "level", "node_id", "list_rank"]
+    wanted = expected("top_per_label", awkward_dir).select(columns)
+    is_listed = wanted["list_rank"].to_numpy() <= TIGHT.list_size
+    assert_same(described[0].select(*columns), wanted.filter(is_listed))

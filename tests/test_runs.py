@@ -1,5 +1,6 @@
 """Stored runs: repeating, resuming, rescoring and refusing."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -11,7 +12,7 @@ from perivox.plans.box_job import BoxJob
 from perivox.plans.runs import NODES, POINTS
 from perivox.settings import DEFAULTS
 from perivox.sources.box_store import BoxStore
-from perivox.sources.commits import CommitLog
+from perivox.sources.commits import Commit, CommitLog
 from perivox.sources.models import ModelError
 from perivox.sources.tables import SchemaError, Tables
 from tests import datasets
@@ -144,3 +145,23 @@ def test_a_missing_or_mistyped_column_is_refused(spark, tmp_path, names):
     pq.write_table(table.rename_columns(names) if names else as_double, path)
     with pytest.raises(SchemaError, match="box_targets.root_id"):
         quality.validate_inputs(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("room, n_spread", [(20_000, 0), (50, 1)])
+def test_only_large_boxes_are_shuffled_by_segment(
+    spark, awkward_dir, tmp_path, monkeypatch, capsys, room, n_spread
+):
+    write, store = Commit.write, BoxStore(spark, str(tmp_path))
+
+    def explaining(run, table, rows):
+        if table == runs.SUMMARY:
+            rows.explain()
+        return write(run, table, rows)
+
+    monkeypatch.setattr(Commit, "write", explaining)
+    monkeypatch.setattr("perivox.sources.box_store.task_rows", lambda spark: room)
+    runs.store_boxes(BoxJob.over(spark, awkward_dir), store, [NODES, runs.SUMMARY])
+    plan = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)
+    assert (keys.count("box_id"), keys.count("box_id, level, node_id")) == (1, n_spread)
+    assert_same(store.read(runs.SUMMARY), expected("label_summary", awkward_dir), ["random"])

@@ -80,3 +80,19 @@ def test_quantiles_are_exact(uncoalesced, rows):
     assert {row.key: list(row[1:]) for row in found} == {
         key: pytest.approx(np.quantile(values, list(quantiles.values()))) for key, values in groups
     }
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_join_equals_a_plain_one(spark, crowded, rows, how):
+    rows = rows.withColumn("zero", F.lit(-0.0))
+    key = "int(if(id = 7, NULL, id % 20 * 40)) AS key"
+    table = spark.range(30).selectExpr(key, "0D AS zero", "id AS fact")
+    joined = Lookup.measured(table).join_sparsely(rows, ["key", "zero"], how)
+    assert_same(joined, rows.join(table, ["key", "zero"], how))
+
+
+def test_an_overfull_filter_loses_no_match(spark, crowded, rows, monkeypatch):
+    monkeypatch.setattr(skew, "KEY_LIST_BYTES", 100)
+    likely, absent = skew.sift(rows, spark.range(0, 9_000, 50), 180)
+    assert likely.where("id % 50 = 0").count() == 180
+    assert likely.count() + absent.count() == 9_000

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from perivox.plain_sql import statement
-from perivox.plans import composition, ingest, revisions, runs, versions
+from perivox.plans import box_job, composition, ingest, revisions, runs, versions
 from perivox.settings import DEFAULTS
 from perivox.sources.box_store import BoxStore
 from perivox.sources.keyed_table import KeyedTable
@@ -207,3 +207,59 @@ def test_an_inbox_folder_gives_what_the_table_of_its_files_gives(spark, tmp_path
     assert dict(Tables(spark, real_dir).inbox().drop("modified_at").collect()) == files
     for job in (ingest.load_target_files, ingest.inbox_load_report):
         assert_same(job(spark, real_dir), expected(job.__name__, table_dir))
+
+
+@pytest.fixture
+def averaged_roots(monkeypatch):
+    """The roots scored by each run that labels nodes without storing their points."""
+    found, score = [], box_job.with_posteriors
+
+    def noting(points, *arguments):
+        found.append({row.root_id for row in points.collect()})
+        return score(points, *arguments)
+
+    monkeypatch.setattr(box_job, "with_posteriors", noting)
+    return found
+
+
+@pytest.mark.parametrize(
+    "edits, roots, heir",
+    [([(0, 1, 3, "merge", hours(0))], {3}, ("glia", 1, "axon")), ([], set(), ("axon", 0, "axon"))],
+)
+def test_only_edited_roots_are_labelled_twice(spark, tmp_path, averaged_roots, edits, roots, heir):
+    data_dir = write_tables(
+        tmp_path,
+        boxes=BOXES,
+        box_targets=targets((0, 3), (0, 8)),
+        embedding_points=[point(1, 1, 100, -5.0), point(2, 3, 0, 1.0), point(3, 8, 30_000, -1.0)],
+        level2_nodes=[node(31, 3, 0), node(81, 8, 30_000)],
+        classifiers=MODELS,
+        root_edits=edits,
+    )
+    nodes = versions.reconciled_run(spark, data_dir, settings=ONE_VALUE)
+    labels = summary(nodes, "pred_label", "n_rehomed", "previous_label")
+    assert labels == {31: heir, 81: ("glia", 0, "glia")}
+    assert averaged_roots == [roots]
+
+
+def test_uploads_relabel_only_their_roots_and_redefined_boxes(spark, tmp_path, averaged_roots):
+    spots = {1: 0, 2: 20_000, 3: 80_000, 4: 81_000}
+    data_dir = write_tables(
+        tmp_path,
+        boxes=BOXES,
+        box_targets=targets((0, 1), (0, 2), (1, 3)),
+        embedding_points=[point(root, root, x, 1.0) for root, x in spots.items()],
+        level2_nodes=[node(10 * root, root, x) for root, x in spots.items()],
+        classifiers=MODELS,
+        inbox_files=[("embeddings/a.csv", hours(1), "root_id,x,y,z,0\n1,0,0,0,-9\n3,80100,0,0,-9")],
+    )
+    runs.labelled_nodes(spark, data_dir, f"{tmp_path}/out", ONE_VALUE)
+    datasets.add_rows(data_dir, "box_targets", [(99, 4, 1)])
+    nodes = ingest.merge_uploaded_points(spark, data_dir, f"{tmp_path}/out", ONE_VALUE)
+    assert summary(nodes, "n_points", "pred_label", "n_uploaded") == {
+        10: (1, "glia", 1),
+        20: (1, "axon", 0),
+        30: (2, "glia", 1),
+        40: (1, "axon", 0),
+    }
+    assert nodes.count() == 4 and averaged_roots == [{1, 2, 3}, {1, 3, 4}]
