@@ -2,8 +2,8 @@
 
 Targets are divided into cells, fitted in Spark to all of them, and cells that lie together form a
 *shard* that one task can hold. A source is compared with the targets in a *beam* of its nearest
-cells. It travels once to each shard that has any of those, so a wider beam costs arithmetic but
-little more shuffle. How wide it must be depends on the data, so it is measured.
+cells. It travels once to each shard that has one of the very nearest, so a wider beam costs
+arithmetic but no more shuffle. What it takes to find enough depends on the data, so it is measured.
 """
 
 import math
@@ -30,6 +30,15 @@ CELL_ROWS, TOP_ROWS = 128, 2_048
 TARGETS_PER_TASK, SOURCES_PER_TASK = 8, 16
 # Distances computed in one NumPy step, and sources answered together.
 STEP_SIZE, STEP_ROWS = 1 << 20, 16_384
+# Sending a source to one more shard counts as much as comparing it with this many targets.
+VISIT_COST = 10_000
+
+
+class _Beam(NamedTuple):
+    """A source's `width` nearest cells, as far as they share a shard with the `lead` nearest."""
+
+    width: int
+    lead: int
 
 
 class _Cells(NamedTuple):
@@ -40,10 +49,20 @@ class _Cells(NamedTuple):
     sizes: np.ndarray
     shards: np.ndarray
 
-    def reached(self, vectors: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """The places of each vector's cells in order, and whether each is its first in a shard."""
-        places = np.sort(_nearest(vectors, self.centres, beam)[0], axis=1)
-        return places, np.diff(self.shards[places], axis=1, prepend=-1) > 0
+    def reached(self, vectors: np.ndarray, beam: _Beam) -> tuple[np.ndarray, ...]:
+        """Each vector's row with its cells' places, and whether each is its first in a shard."""
+        places, scores = _nearest(vectors, self.centres, beam.width)
+        places = np.take_along_axis(places, scores.argsort(), 1)
+        places = np.sort(np.where(self.are_visited(places, beam.lead), places, -1))
+        rows, places = np.nonzero(places >= 0)[0], places[places >= 0]
+        return rows, places, np.diff([rows, self.shards[places]], prepend=-1).any(axis=0)
+
+    def are_visited(self, places: np.ndarray, lead: int) -> np.ndarray:
+        """Whether each cell shares a shard with one of the first `lead` in its row of `places`."""
+        shards = self.shards[places]
+        is_visited = np.zeros((len(places), self.shards[-1] + 1), bool)
+        np.put_along_axis(is_visited, shards[:, :lead], True, 1)
+        return np.take_along_axis(is_visited, shards, 1)
 
 
 def similar_join(
@@ -72,13 +91,13 @@ def similar_join(
     vectors = to_matrix(trials["embedding"], width)
 
     # No cell is empty, so this many cells always hold enough targets.
-    beam = k + n_own
-    if len(trials) and beam < len(cells.numbers):
+    beam = _Beam(k + n_own, k + n_own)
+    if len(trials) and beam.width < len(cells.numbers):
         own_ids = trials["id"].to_numpy() if n_own else None
-        needed = _beams_needed(filed, cells, vectors, own_ids, k, slack)
-        beam = max(beam, int(np.quantile(needed, recall, method="higher")))
+        n_good = _good_answers(filed, cells, vectors, own_ids, k, slack)
+        beam = _cheapest_beam(cells, vectors, n_good, k, recall, least=k + n_own)
 
-    places, is_first = cells.reached(vectors, beam)
+    _, places, is_first = cells.reached(vectors, beam)
     visits = np.bincount(places[is_first], minlength=len(cells.numbers)) / trial_rate
     routed = sources.withColumn("cells", F.explode(_cells_by_shard(cells, beam)))
     pairs = _search(routed, filed, _tasks(filed.sparkSession, cells, visits), width, k + n_own)
@@ -152,21 +171,41 @@ def _own_cell(centres: np.ndarray) -> Column:
     return cell("embedding")
 
 
-def _cells_by_shard(cells: _Cells, beam: int) -> Column:
+def _cells_by_shard(cells: _Cells, beam: _Beam) -> Column:
     """A source's nearest cells, as one list for each shard."""
 
     @batch_udf("array<array<int>>")
     def reached(embeddings: pa.Array) -> pa.Array:
-        places, is_first = cells.reached(to_matrix(embeddings, cells.centres.shape[1]), beam)
+        rows, places, is_first = cells.reached(to_matrix(embeddings, cells.centres.shape[1]), beam)
         inner = np.append(np.flatnonzero(is_first), is_first.size).astype(np.int32)
-        outer = np.append(0, is_first.sum(axis=1).cumsum()).astype(np.int32)
-        lists = pa.ListArray.from_arrays(inner, cells.numbers[places].ravel().astype(np.int32))
+        outer = np.searchsorted(rows[is_first], np.arange(len(embeddings) + 1)).astype(np.int32)
+        lists = pa.ListArray.from_arrays(inner, cells.numbers[places].astype(np.int32))
         return pa.ListArray.from_arrays(outer, lists)
 
     return reached("embedding")
 
 
-def _beams_needed(
+def _cheapest_beam(
+    cells: _Cells, trials: np.ndarray, n_good: np.ndarray, k: int, recall: float, least: int
+) -> _Beam:
+    """Of the beams with at `least` so many cells, the cheapest that gives the trials `recall`."""
+    places = squared_distances(trials, cells.centres).argsort()
+    n_good, n_cells = np.take_along_axis(n_good, places, 1), len(cells.numbers)
+    exists = np.arange(k) < n_good.sum(axis=1, keepdims=True)
+    costs = {}
+    for lead in np.unique(np.geomspace(least, n_cells, 24).round().astype(int)).tolist():
+        found = (n_good * cells.are_visited(places, lead)).cumsum(axis=1)
+        needed = np.column_stack([(found <= answer).sum(axis=1) + 1 for answer in range(k)])
+        beam = _Beam(max(least, int(np.quantile(needed[exists], recall, method="higher"))), lead)
+        if beam.width <= n_cells:
+            _, reached, is_first = cells.reached(trials, beam)
+            costs[beam] = VISIT_COST * is_first.sum() + cells.sizes[reached].sum()
+        if beam.width <= lead:
+            break
+    return min(costs, key=costs.get)
+
+
+def _good_answers(
     filed: DataFrame,
     cells: _Cells,
     trials: np.ndarray,
@@ -174,7 +213,7 @@ def _beams_needed(
     k: int,
     slack: float,
 ) -> np.ndarray:
-    """For each answer of each trial, the narrowest beam that makes it a good one."""
+    """For each trial and cell, the number of targets that would be a good answer."""
 
     def squared(targets: pa.RecordBatch) -> np.ndarray:
         found = squared_distances(trials, to_matrix(targets["embedding"], trials.shape[1]))
@@ -186,14 +225,24 @@ def _beams_needed(
     np.maximum.at(limits, exact["trial"].to_numpy(), exact["value"].to_numpy())
     # The margin is for rounding, which may differ between the two passes.
     limits = slack**2 * limits + 1e-12 * (limits + (trials**2).sum(axis=1))
-    beams = np.zeros((len(trials), cells.numbers.max() + 1), np.int32)
-    beams[:, cells.numbers] = squared_distances(trials, cells.centres).argsort().argsort() + 1
+    shape, step = (len(trials), cells.numbers.max() + 1), max(STEP_SIZE // len(trials), 1)
 
-    def beam_if_good(targets: pa.RecordBatch) -> np.ndarray:
-        is_good = squared(targets) <= limits[:, None]
-        return np.where(is_good, beams.take(targets["cell"].to_numpy(), axis=1), np.inf)
-
-    return _least(filed, beam_if_good, len(trials), k)["value"].to_numpy()
+    def in_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shape, np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), step):
+                targets = batch.slice(start, step)
+                trial, target = np.nonzero(squared(targets) <= limits[:, None])
+                np.add.at(counts, (trial, targets["cell"].to_numpy()[target]), 1)
+        trial, cell = np.nonzero(counts)
+        yield pa.record_batch({"trial": trial, "cell": cell, "n": counts[trial, cell]})
+
+    counted = map_batches(filed, in_partition, "trial bigint, cell bigint, n bigint")
+    summed = counted.groupBy("trial", "cell").sum("n").toArrow()
+    trial, cell, totals = map(np.asarray, summed.columns)
+    n_good = np.zeros(shape, np.int64)
+    n_good[trial, cell] = totals
+    return n_good[:, cells.numbers]
 
 
 def _least(

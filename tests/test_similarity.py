@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from perivox.functions.vectors import from_matrix, squared_distances
+from perivox.operators import similarity
 from perivox.operators.layout import with_map_position
 from perivox.operators.similarity import similar_join
 from perivox.scratch import materialise
@@ -59,3 +60,20 @@ def test_answers_from_several_shards_are_merged(spark, n_embeddings, monkeypatch
     assert np.allclose(distances, np.take_along_axis(exact, chosen, 1), atol=1e-6)
     assert np.mean(distances <= np.sort(exact)[:, 4:5] + 1e-6) >= 0.9
     assert max(n_embeddings) < 6 * len(vectors)
+
+
+def test_a_source_stays_in_one_shard_where_that_is_good_enough(spark, monkeypatch):
+    n_visits, search = [], similarity._search
+
+    def counting(sources, *arguments):
+        n_visits.append(sources.count())
+        return search(sources, *arguments)
+
+    monkeypatch.setattr(similarity, "_search", counting)
+    monkeypatch.setattr(similarity, "task_rows", lambda spark: 300)
+    asking = np.random.default_rng(4).normal(size=(4_000, 12))
+    sides = table_of(spark, asking), table_of(spark, VECTORS)
+    found = similar_join(*sides, 12, k=1, recall=0.93, slack=1.25).toArrow().sort_by("id")
+    nearest = np.sqrt(squared_distances(asking, VECTORS).min(axis=1))
+    assert np.mean(found["distance"].to_numpy() <= 1.25 * nearest) > 0.9
+    assert n_visits == [len(asking)]
