@@ -21,7 +21,7 @@ from perivox.functions.vectors import mean_vector, squared_distances, to_matrix
 from perivox.operators.blocks import schema_of
 from perivox.operators.ranking import top_k
 from perivox.operators.skew import Lookup
-from perivox.scratch import materialise
+from perivox.scratch import materialise, materialise_compactly
 from perivox.settings import task_rows
 
 # The least mean number of rows in a cell, and the most rows that are left as one cell.
@@ -119,7 +119,7 @@ def _without_surplus_copies(targets: DataFrame, k: int) -> DataFrame:
 def _filed(targets: DataFrame, width: int, seed: int) -> tuple[DataFrame, _Cells]:
     """The targets, each with its `cell`, and those cells."""
     centres = _centres(targets, width, seed)
-    filed = materialise(targets.withColumn("cell", _own_cell(centres)))
+    filed = materialise_compactly(targets.withColumn("cell", _own_cell(centres)))
     numbers, sizes = np.array(sorted(filed.groupBy("cell").count().collect()) or [(0, 0)]).T
     room = TARGETS_PER_TASK * task_rows(targets.sparkSession)
     groups = list(_neighbourhoods(centres[numbers], sizes, room))

@@ -15,7 +15,7 @@ from perivox.operators.scoring import with_label
 from perivox.operators.similarity import similar_join
 from perivox.operators.statistics import Moments, moments
 from perivox.plans.box_job import NODE_KEY, BoxJob
-from perivox.scratch import materialise, output_folder
+from perivox.scratch import materialise, materialise_compactly, output_folder
 from perivox.settings import DEFAULTS, Settings
 from perivox.sources.commits import CommitLog
 from perivox.sources.models import Classifier
@@ -64,7 +64,7 @@ def approx_similar_objects(
 ) -> DataFrame:
     """The objects whose mean embedding is most like each object's. Over 85% are the true ones."""
     width = settings.embedding_width
-    roots = materialise(
+    roots = materialise_compactly(
         Tables(spark, data_dir, settings)
         .embedded_points()
         .groupBy(F.col("root_id").alias("id"))

@@ -2,12 +2,14 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from perivox.functions.vectors import from_matrix, squared_distances
 from perivox.operators import similarity
 from perivox.operators.layout import with_map_position
 from perivox.operators.similarity import similar_join
+from perivox.plans.embeddings import approx_similar_objects
 from perivox.scratch import materialise
 
 VECTORS = np.random.default_rng(3).normal(size=(3_000, 12))
@@ -77,3 +79,16 @@ def test_a_source_stays_in_one_shard_where_that_is_good_enough(spark, monkeypatc
     nearest = np.sqrt(squared_distances(asking, VECTORS).min(axis=1))
     assert np.mean(found["distance"].to_numpy() <= 1.25 * nearest) > 0.9
     assert n_visits == [len(asking)]
+
+
+def test_the_vectors_of_objects_are_kept_compressed(spark, awkward_dir, monkeypatch):
+    files, search = [], similarity._search
+
+    def noting(sources, filed, *arguments):
+        files.extend(sources.inputFiles() + filed.inputFiles())
+        return search(sources, filed, *arguments)
+
+    monkeypatch.setattr(similarity, "_search", noting)
+    approx_similar_objects(spark, awkward_dir)
+    filled = [facts for facts in map(pq.read_metadata, files) if facts.num_rows]
+    assert {facts.row_group(0).column(1).compression for facts in filled} == {"ZSTD"}
