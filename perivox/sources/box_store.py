@@ -66,6 +66,8 @@ def joined_by_box(wide: DataFrame, narrow: DataFrame, keys: DataFrame) -> DataFr
     `keys` has a row for each of `narrow`, with two columns that both sides have: a group, which is
     `box_id` or a region that holds few boxes, and an id that `wide` has once in a group. There are
     as many tasks, and a group gets as many parts, as it takes for each task to sort in memory.
+
+    A region's boxes stay together, so the rows that overlapping ones share compress well.
     """
     spark, (group, row_id) = keys.sparkSession, keys.columns
     sizes, (n_groups, n_rows) = materialise_measuring(
@@ -86,7 +88,7 @@ def joined_by_box(wide: DataFrame, narrow: DataFrame, keys: DataFrame) -> DataFr
         return marked.selectExpr(*rows.columns, task).repartitionById(n_tasks, "_task")
 
     joined = dealt(wide).join(dealt(narrow).hint("shuffle_hash"), [row_id, group, "_task"])
-    return joined.drop("_task").sortWithinPartitions("box_id", row_id)
+    return joined.drop("_task").sortWithinPartitions(*dict.fromkeys([group, "box_id", row_id]))
 
 
 class BoxStore:
