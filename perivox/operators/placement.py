@@ -166,10 +166,7 @@ class TargetIndex:
     def candidates(self, rows: DataFrame) -> DataFrame:
         """The rows, less some that no box wants. It takes no shuffle."""
         near = rows.where(self.boxes.ranges)
-        if self.is_broadcast or not self._roots.is_short_list:
-            return near
-        roots = F.broadcast(self._roots.table)
-        return near.join(roots, "root_id", "left_semi").select(*rows.columns)
+        return near if self.is_broadcast else self._roots.narrow(near, ["root_id"])
 
     def _with_grids(self, rows: DataFrame) -> DataFrame:
         """Add the grids for the row's root. One infinite cell stands for no grid."""

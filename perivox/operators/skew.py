@@ -63,6 +63,12 @@ class Lookup:
         joined = self.join(likely, keys, how)
         return joined.unionByName(absent, True) if how in ("left", "left_anti") else joined
 
+    def narrow(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows that have a match, and perhaps a few that have none. It takes no shuffle."""
+        if self.is_short_list:
+            return rows.join(F.broadcast(self.table), list(keys), "left_semi").select(*rows.columns)
+        return sift(rows, self.table.select(*keys), self.n_bytes // fixed_row_bytes(self.table))[0]
+
     def join_as_hot_list(self, rows: DataFrame, keys: Sequence[str], hot_rows: int) -> DataFrame:
         """Left join `rows` to a list of their own keys that have over `hot_rows` rows each.
 

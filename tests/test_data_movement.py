@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from perivox.operators import skew
+from perivox.operators.placement import TargetIndex
 from perivox.sources.box_store import joined_by_box
 
 
@@ -12,3 +14,14 @@ def test_boxes_of_one_region_are_stored_side_by_side(spark):
     assert len(rows) == 4_000
     assert np.count_nonzero(np.diff(rows["_region"])) == 99
     assert np.count_nonzero(np.diff(rows["box_id"])) == 199
+
+
+def test_a_long_target_list_still_keeps_other_roots_out_of_the_shuffle(spark, crowded, monkeypatch):
+    monkeypatch.setattr(skew, "KEY_LIST_BYTES", 2_000)
+    bounds = [f"{at}D AS {a}_{end}" for end, at in (("min", 0), ("max", 80)) for a in "xyz"]
+    boxes = spark.range(1).selectExpr("id AS box_id", *bounds)
+    index = TargetIndex(boxes, spark.range(200).selectExpr("0L AS box_id", "id AS root_id"))
+    rows = spark.range(4_000).selectExpr("id AS root_id", "1D AS x", "1D AS y", "1D AS z")
+    moved = {row.root_id for row in index.candidates(rows).collect()}
+    assert moved >= set(range(200)) and len(moved) < 250
+    assert sorted(row.root_id for row in index.place(rows).collect()) == list(range(200))
