@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from perivox.concurrency import concurrently
 from perivox.functions.geometry import AXES, BOUNDS
+from perivox.functions.labels import likeliest, posterior_columns
 from perivox.functions.vectors import is_usable
 from perivox.operators.hierarchy import label_segments, roll_up, with_ancestors
 from perivox.operators.node_labels import (
-    attach_labels,
     gather_evidence,
     match_to_nodes,
     node_evidence,
@@ -153,21 +153,29 @@ class BoxJob:
 
     def found_nodes(self, points: DataFrame) -> DataFrame:
         """The nodes whose root has a row in `points` for the same box."""
-        # The roots found are among the targets, and so take no more room than those.
-        found = Lookup(points.select(*ROOT_KEY).distinct(), self.index.targets.n_bytes)
-        return found.join(self.nodes, ROOT_KEY, "left_semi").selectExpr(*self.nodes.columns)
+        found = points.select(*ROOT_KEY).distinct()
+        # Few roots have nodes but no points, so most nodes need not move to learn that they stay.
+        missing = self.nodes.select(*ROOT_KEY).distinct().join(found, ROOT_KEY, "left_anti")
+        kept = Lookup.computed(missing).join_sparsely(self.nodes, ROOT_KEY, "left_anti")
+        return kept.selectExpr(*self.nodes.columns)
 
     def labelled_nodes(self, stored_points: DataFrame | None = None) -> DataFrame:
         """The nodes of the roots that have points in a box, labelled from their kept points.
 
         If the scored points are stored already, passing them saves matching and scoring again.
+        The rows end up laid out by box.
         """
         if stored_points is None:
             evidence = found = materialise(self.evidence())
         else:
             found = stored_points
             evidence = node_evidence(found, NODE_KEY, self.labels, self.settings.max_distance_nm)
-        return attach_labels(self.found_nodes(found), evidence, NODE_KEY, self.labels)
+        nodes, keys = self.found_nodes(found), self.nodes.select("box_id", "level2_id")
+        return (
+            joined_by_box(nodes, evidence.where("n_points IS NOT NULL"), keys, "left")
+            .selectExpr(*nodes.columns, "n_points", *posterior_columns(self.labels))
+            .withColumn("pred_label", likeliest(self.labels))
+        )
 
     def with_ancestors(self, nodes: DataFrame) -> DataFrame:
         return with_ancestors(nodes, self.tables.read("node_ancestors"))

@@ -69,7 +69,7 @@ class _PartialJob(BoxJob):
         redone = BoxJob(self.tables, self.boxes, materialise(targets.union(self._changed)))
         stored = current.join(self._store.read(NODES), ["box_id"], "left_semi")
         kept = lookup_join(stored, self._changed, ROOT_KEY, "left_anti")
-        return redone.labelled_nodes().unionByName(kept)
+        return redone.labelled_nodes().unionByName(by_box(kept))
 
 
 def store_boxes(
@@ -166,7 +166,7 @@ def _write_outputs(job: BoxJob, run: Commit, outputs: Sequence[str]) -> None:
         return
     nodes = job.labelled_nodes(points)
     if NODES in outputs:
-        nodes = run.write(NODES, by_box(nodes))
+        nodes = run.write(NODES, nodes)
     if set(outputs) <= {POINTS, NODES}:
         return
     summary = run.write(SUMMARY, job.summary_by_box(nodes))

@@ -60,12 +60,15 @@ def grouped_by_box(
     return in_place(marked.where("_n_rows IS NULL").drop("_n_rows")).union(spread)
 
 
-def joined_by_box(wide: DataFrame, narrow: DataFrame, keys: DataFrame) -> DataFrame:
+def joined_by_box(
+    wide: DataFrame, narrow: DataFrame, keys: DataFrame, how: str = "inner"
+) -> DataFrame:
     """A join whose shuffle also lays the rows out by box, so that `wide` rows move only once.
 
-    `keys` has a row for each of `narrow`, with two columns that both sides have: a group, which is
-    `box_id` or a region that holds few boxes, and an id that `wide` has once in a group. There are
-    as many tasks, and a group gets as many parts, as it takes for each task to sort in memory.
+    It is an inner or left join on all columns that the sides share. `keys` has two of those for
+    each row of the result: a group, which is `box_id` or a region that holds few boxes, and an id
+    that `wide` has once in a group. There are as many tasks, and a group gets as many parts, as it
+    takes for each task to sort in memory.
 
     A region's boxes stay together, so the rows that overlapping ones share compress well.
     """
@@ -87,7 +90,8 @@ def joined_by_box(wide: DataFrame, narrow: DataFrame, keys: DataFrame) -> DataFr
         task = f"int(pmod(hash({group}) + {part}, {n_tasks})) AS _task"
         return marked.selectExpr(*rows.columns, task).repartitionById(n_tasks, "_task")
 
-    joined = dealt(wide).join(dealt(narrow).hint("shuffle_hash"), [row_id, group, "_task"])
+    shared = [name for name in wide.columns if name in narrow.columns]
+    joined = dealt(wide).join(dealt(narrow).hint("shuffle_hash"), [*shared, "_task"], how)
     return joined.drop("_task").sortWithinPartitions(*dict.fromkeys([group, "box_id", row_id]))
 
 

@@ -1,10 +1,24 @@
 """Jobs shuffle, sort and write no more than they need."""
 
+import re
+
 import numpy as np
 
 from perivox.operators import skew
 from perivox.operators.placement import TargetIndex
+from perivox.plans.box_job import BoxJob
+from perivox.scratch import materialise
 from perivox.sources.box_store import joined_by_box
+from tests.compare import assert_same, expected
+
+
+def n_shuffles(rows, column, capsys):
+    """How many shuffles carried the column when the rows were computed."""
+    rows.explain("formatted")
+    plan = capsys.readouterr().out
+    executed = re.findall(r"- Exchange \((\d+)\)", plan.split("== Initial Plan ==")[0])
+    inputs = dict(re.findall(r"\((\d+)\) Exchange\nInput(.*)", plan))
+    return sum(f"{column}#" in inputs[step] for step in executed)
 
 
 def test_boxes_of_one_region_are_stored_side_by_side(spark):
@@ -25,3 +39,12 @@ def test_a_long_target_list_still_keeps_other_roots_out_of_the_shuffle(spark, cr
     moved = {row.root_id for row in index.candidates(rows).collect()}
     assert moved >= set(range(200)) and len(moved) < 250
     assert sorted(row.root_id for row in index.place(rows).collect()) == list(range(200))
+
+
+def test_the_join_that_labels_nodes_also_lays_them_out_by_box(spark, awkward_dir, capsys):
+    points = materialise(spark.createDataFrame(expected("scored_points", awkward_dir)))
+    nodes = BoxJob.over(spark, awkward_dir).labelled_nodes(points)
+    rows = nodes.toArrow()
+    assert_same(rows, expected("labelled_nodes", awkward_dir))
+    assert np.count_nonzero(np.diff(rows["box_id"])) == len(rows["box_id"].unique()) - 1
+    assert n_shuffles(nodes, "size_nm3", capsys) == 1
