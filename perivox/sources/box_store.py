@@ -55,7 +55,8 @@ def grouped_by_box(
 
     if not large.n_bytes:
         return in_place(rows)
-    marked = large.join_as_hot_list(rows, ["box_id"], room)
+    # Spark would add this filter to one branch only, and then not share their earlier shuffles.
+    marked = large.join_as_hot_list(rows.where("box_id IS NOT NULL"), ["box_id"], room)
     spread = by_box(aggregate(marked.where("_n_rows IS NOT NULL").drop("_n_rows")))
     return in_place(marked.where("_n_rows IS NULL").drop("_n_rows")).union(spread)
 

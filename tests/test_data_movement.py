@@ -8,7 +8,7 @@ from perivox.operators import skew
 from perivox.operators.placement import TargetIndex
 from perivox.plans.box_job import BoxJob
 from perivox.scratch import materialise
-from perivox.sources.box_store import joined_by_box
+from perivox.sources.box_store import grouped_by_box, joined_by_box
 from tests.compare import assert_same, expected
 
 
@@ -48,3 +48,12 @@ def test_the_join_that_labels_nodes_also_lays_them_out_by_box(spark, awkward_dir
     assert_same(rows, expected("labelled_nodes", awkward_dir))
     assert np.count_nonzero(np.diff(rows["box_id"])) == len(rows["box_id"].unique()) - 1
     assert n_shuffles(nodes, "size_nm3", capsys) == 1
+
+
+def test_small_and_large_boxes_share_the_join_before_their_summary(spark, crowded, capsys):
+    nodes = materialise(spark.range(100).selectExpr("id", "least(id, 10) AS box_id"))
+    parents = materialise(spark.range(100).selectExpr("id", "id % 2 AS parent"))
+    rows = nodes.join(parents, "id", "left").selectExpr("box_id", "parent + 1 AS segment")
+    summary = grouped_by_box(rows, lambda own: own.groupBy("box_id", "segment").count(), nodes)
+    assert sorted(row["count"] for row in summary.collect()) == [1] * 10 + [45, 45]
+    assert n_shuffles(summary, "parent", capsys) == 1
