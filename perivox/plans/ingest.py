@@ -204,9 +204,9 @@ def merge_uploaded_points(
     candidates = materialise(job.index.place(of_same_roots(tables.node_rows(), changed)))
     matches = job.match(uploads, candidates)
     kept = matches.where(is_kept(settings.max_distance_nm))
-    counts = kept.groupBy(*NODE_KEY).agg(F.count("*").alias("n_uploaded"))
+    counts = Lookup.computed(kept.groupBy(*NODE_KEY).agg(F.count("*").alias("n_uploaded")))
     nodes = store.read(NODES)
-    return nodes.join(counts, NODE_KEY, "left").selectExpr(
+    return counts.join_sparsely(nodes, NODE_KEY, "left").selectExpr(
         *nodes.columns, "ifnull(n_uploaded, 0) AS n_uploaded"
     )
 

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from perivox.concurrency import concurrently
 from perivox.operators import faults
-from perivox.operators.skew import Lookup, lookup_join
+from perivox.operators.skew import Lookup
 from perivox.plans.box_job import ROOT_KEY, BoxJob
 from perivox.scratch import materialise, output_folder, scratch_scope
 from perivox.settings import DEFAULTS, Settings
-from perivox.sources.box_store import REASON, BoxStore, by_box
+from perivox.sources.box_store import REASON, BoxStore
 from perivox.sources.commits import Commit
 from perivox.sources.request_queue import RequestQueue
 from perivox.sources.review_files import REVIEW, read_review, write_review
@@ -68,8 +68,9 @@ class _PartialJob(BoxJob):
         targets = current.join(self.targets.select(*ROOT_KEY), ["box_id"], "left_anti")
         redone = BoxJob(self.tables, self.boxes, materialise(targets.union(self._changed)))
         stored = current.join(self._store.read(NODES), ["box_id"], "left_semi")
-        kept = lookup_join(stored, self._changed, ROOT_KEY, "left_anti")
-        return redone.labelled_nodes().unionByName(by_box(kept))
+        kept = Lookup.measured(self._changed).join_sparsely(stored, ROOT_KEY, "left_anti")
+        # Stored rows lie by box already, and need no shuffle to do so again.
+        return redone.labelled_nodes().unionByName(kept.sortWithinPartitions("box_id"))
 
 
 def store_boxes(

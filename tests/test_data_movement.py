@@ -7,6 +7,7 @@ import numpy as np
 from perivox.operators import skew
 from perivox.operators.placement import TargetIndex
 from perivox.plans.box_job import BoxJob
+from perivox.plans.ingest import merge_uploaded_points
 from perivox.scratch import materialise
 from perivox.sources.box_store import grouped_by_box, joined_by_box
 from tests.compare import assert_same, expected
@@ -57,3 +58,13 @@ def test_small_and_large_boxes_share_the_join_before_their_summary(spark, crowde
     summary = grouped_by_box(rows, lambda own: own.groupBy("box_id", "segment").count(), nodes)
     assert sorted(row["count"] for row in summary.collect()) == [1] * 10 + [45, 45]
     assert n_shuffles(summary, "parent", capsys) == 1
+
+
+def test_stored_nodes_do_not_move_to_meet_their_counts_of_uploads(spark, awkward_dir, capsys):
+    nodes = merge_uploaded_points(spark, awkward_dir)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert nodes.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert n_shuffles(nodes, "pred_label", capsys) == 0
