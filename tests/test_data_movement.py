@@ -1,5 +1,6 @@
 """Jobs shuffle, sort and write no more than they need."""
 
+import gzip
 import re
 
 import numpy as np
@@ -10,6 +11,7 @@ from perivox.plans.box_job import BoxJob
 from perivox.plans.ingest import merge_uploaded_points
 from perivox.scratch import materialise
 from perivox.sources.box_store import grouped_by_box, joined_by_box
+from perivox.sources.csv_files import write_csv
 from tests.compare import assert_same, expected
 
 
@@ -68,3 +70,11 @@ def test_stored_nodes_do_not_move_to_meet_their_counts_of_uploads(spark, awkward
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert n_shuffles(nodes, "pred_label", capsys) == 0
+
+
+def test_exported_numbers_are_smaller_than_the_fastest_gzip_makes_them(spark, tmp_path):
+    values = [f"round(randn({n}), 2) AS value_{n}" for n in range(16)]
+    rows = spark.range(5_000, numPartitions=1).selectExpr(*values)
+    write_csv(rows, f"{tmp_path}/out", compression="gzip")
+    (stored,) = (file.read_bytes() for file in tmp_path.glob("out/*.csv.gz"))
+    assert len(stored) < 0.95 * len(gzip.compress(gzip.decompress(stored), compresslevel=1))
