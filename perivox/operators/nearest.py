@@ -11,7 +11,7 @@ from perivox.functions.geometry import AXES
 from perivox.operators.blocks import Block, map_blocks, schema_of
 from perivox.operators.kdforest import KdForest, places_in_runs
 from perivox.operators.ranking import top_k
-from perivox.operators.tiles import TILE, Reach, plan_tiles
+from perivox.operators.tiles import TILE, Reach, Tiling, plan_tiles
 
 # The side of a grid cell, in radii. At 16, a target is copied to 1.4 cells on average.
 CELL_RADII = 16
@@ -71,17 +71,24 @@ def nearest_join(
         ]
         yield pa.table(columns, [*source_columns, *brought, "distance_nm", "neighbour_no"])
 
-    matches = map_blocks(
-        tiling.settle(targets),
-        tiling.send(sources, [source_id]),
-        [*by, TILE],
-        match,
-        schema_of(sources, source_columns)
-        + schema_of(targets, brought)
-        + ["distance_nm double", "neighbour_no int"],
-        tiling.n_rows * k,
-    )
-    return keep_nearest(matches, source_id, target_id, by, k) if tiling.is_split else matches
+    def search(tiling: Tiling, sources: DataFrame, targets: DataFrame) -> DataFrame:
+        matches = map_blocks(
+            tiling.settle(targets),
+            tiling.send(sources, [source_id]),
+            [*by, TILE],
+            match,
+            schema_of(sources, source_columns)
+            + schema_of(targets, brought)
+            + ["distance_nm double", "neighbour_no int"],
+            tiling.n_rows * k,
+        )
+        return keep_nearest(matches, source_id, target_id, by, k) if tiling.is_split else matches
+
+    if plan_by is not None or not tiling.lists_split_groups:
+        return search(tiling, sources, targets)
+    # Reading both sides twice spares the answers of whole groups the second shuffle.
+    hot, whole = zip(tiling.divide(sources), tiling.divide(targets))
+    return search(tiling, *hot).union(search(Tiling(by, n_rows=tiling.n_rows), *whole))
 
 
 def nearest_within(

@@ -205,6 +205,18 @@ class Tiling:
         has_cuts = self.router is not None and bool((self.router.forest.left >= 0).any())
         return has_cuts or self.subdivision is not None
 
+    @property
+    def lists_split_groups(self) -> bool:
+        """Whether some groups are split, and a short list of `trees` has all of those."""
+        is_listed = bool(self.by) and self.is_split and self.subdivision is None
+        return is_listed and self.trees.is_short_list
+
+    def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the groups in a short list of `trees`, and those of all others."""
+        listed, keys = F.broadcast(self.trees.table), list(self.by)
+        hot, whole = (rows.join(listed, keys, how) for how in ("left_semi", "left_anti"))
+        return hot.selectExpr(*rows.columns), whole.selectExpr(*rows.columns)
+
     def settle(self, members: DataFrame) -> DataFrame:
         """Each member with its tile, once for every copy of that tile."""
         return self._route(members, None)

@@ -5,7 +5,7 @@ import re
 
 import numpy as np
 
-from perivox.operators import skew
+from perivox.operators import nearest, skew
 from perivox.operators.placement import TargetIndex
 from perivox.plans.box_job import BoxJob
 from perivox.plans.ingest import merge_uploaded_points
@@ -78,3 +78,20 @@ def test_exported_numbers_are_smaller_than_the_fastest_gzip_makes_them(spark, tm
     write_csv(rows, f"{tmp_path}/out", compression="gzip")
     (stored,) = (file.read_bytes() for file in tmp_path.glob("out/*.csv.gz"))
     assert len(stored) < 0.95 * len(gzip.compress(gzip.decompress(stored), compresslevel=1))
+
+
+def test_only_the_matches_of_split_groups_are_shuffled_again(spark, crowded, monkeypatch):
+    merged, keep_nearest = set(), nearest.keep_nearest
+
+    def noting(matches, *arguments):
+        merged.update(row.root_id for row in matches.collect())
+        return keep_nearest(matches, *arguments)
+
+    monkeypatch.setattr(nearest, "keep_nearest", noting)
+    site = ["if(id < 200, 0, id) AS root_id", "10D * id AS x", "0D AS y"]
+    points = spark.range(300).selectExpr("id AS point_id", *site, "3D AS z")
+    nodes = spark.range(299).selectExpr("id AS level2_id", *site, "0D AS z")
+    found = nearest.nearest_join(points, nodes, "point_id", "level2_id", ["root_id"])
+    matches = sorted(found.select("point_id", "level2_id", "distance_nm").collect())
+    assert matches == [(n, n, 3.0) for n in range(299)] + [(299, None, None)]
+    assert merged == {0}
