@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from perivox.functions.geometry import AXES
 from perivox.functions.labels import likeliest, posterior_columns
 from perivox.operators.nearest import nearest_join, nearest_within
-from perivox.operators.skew import lookup_join
+from perivox.operators.skew import Lookup
 
 NODE_COLUMNS = ["level2_id", "root_id", *AXES, "size_nm3", "area_nm2"]
 POINT_KEY = ["box_id", "point_id"]
@@ -43,8 +43,8 @@ def gather_evidence(
 
 
 def of_same_roots(nodes: DataFrame, points: DataFrame) -> DataFrame:
-    """Only the nodes that `points` could match, so that a few points do not shuffle all nodes."""
-    return lookup_join(nodes, points.select("root_id").distinct(), ["root_id"], "left_semi")
+    """The nodes that `points` could match and hardly any others, found without moving a node."""
+    return Lookup.computed(points.select("root_id").distinct()).narrow(nodes, ["root_id"])
 
 
 def is_kept(max_distance_nm: float | str) -> str:

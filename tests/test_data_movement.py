@@ -6,6 +6,7 @@ import re
 import numpy as np
 
 from perivox.operators import nearest, skew
+from perivox.operators.node_labels import of_same_roots
 from perivox.operators.placement import TargetIndex
 from perivox.plans.box_job import BoxJob
 from perivox.plans.ingest import merge_uploaded_points
@@ -95,3 +96,12 @@ def test_only_the_matches_of_split_groups_are_shuffled_again(spark, crowded, mon
     matches = sorted(found.select("point_id", "level2_id", "distance_nm").collect())
     assert matches == [(n, n, 3.0) for n in range(299)] + [(299, None, None)]
     assert merged == {0}
+
+
+def test_the_nodes_for_a_batch_are_chosen_without_moving_them(spark, crowded, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "KEY_LIST_BYTES", 2_000)
+    nodes = spark.range(4_000).selectExpr("id AS level2_id", "id DIV 2 AS root_id")
+    chosen = of_same_roots(nodes, spark.range(600).selectExpr("id % 200 AS root_id"))
+    ids = [row.level2_id for row in chosen.collect()]
+    assert set(ids) >= set(range(400)) and len(ids) < 450
+    assert n_shuffles(chosen, "level2_id", capsys) == 0
