@@ -11,6 +11,7 @@ from perivox.operators.placement import TargetIndex
 from perivox.plans.box_job import BoxJob
 from perivox.plans.ingest import merge_uploaded_points
 from perivox.scratch import materialise
+from perivox.sources import named_files
 from perivox.sources.box_store import grouped_by_box, joined_by_box
 from perivox.sources.csv_files import write_csv
 from tests.compare import assert_same, expected
@@ -105,3 +106,23 @@ def test_the_nodes_for_a_batch_are_chosen_without_moving_them(spark, crowded, mo
     ids = [row.level2_id for row in chosen.collect()]
     assert set(ids) >= set(range(400)) and len(ids) < 450
     assert n_shuffles(chosen, "level2_id", capsys) == 0
+
+
+def test_lines_reach_their_files_without_a_sort_that_could_spill(
+    spark, tmp_path, monkeypatch, capsys
+):
+    map_batches = named_files.map_batches
+
+    def explaining(rows, *arguments):
+        if "text" in rows.columns:
+            rows.explain()
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(named_files, "map_batches", explaining)
+    lines = spark.range(300).selectExpr("string(id % 3) AS file_name", "concat(id, ' ') AS text")
+    named_files.write_named_files(lines, f"{tmp_path}/out", f"{tmp_path}/report")
+    for name in range(3):
+        numbers = (tmp_path / "out" / str(name)).read_text().split()
+        assert sorted(map(int, numbers)) == list(range(name, 300, 3))
+    plan = capsys.readouterr().out
+    assert "Range" in plan and "Sort" not in plan
