@@ -26,8 +26,8 @@ from perivox.operators.placement import TargetIndex, usable_boxes
 from perivox.operators.scoring import with_posteriors, with_predictions
 from perivox.operators.skew import Lookup, sift
 from perivox.scratch import materialise
-from perivox.settings import DEFAULTS, Settings
-from perivox.sources.box_store import grouped_by_box, joined_by_box
+from perivox.settings import DEFAULTS, Settings, task_rows
+from perivox.sources.box_store import SORTED_PER_TASK, grouped_by_box, joined_by_box
 from perivox.sources.models import Classifier
 from perivox.sources.tables import Tables
 
@@ -127,13 +127,13 @@ class BoxJob:
             spark, lambda: materialise(index.place(points.drop("embedding"))), lambda: self.nodes
         )
         usable = points if keep_unusable else points.where(is_usable("embedding", model.width))
-        if index.is_broadcast:
+        n_placed = positions.count()
+        if index.is_broadcast and n_placed <= SORTED_PER_TASK * task_rows(spark):
             group, usable = "box_id", index.place(usable)
         else:
-            # Placing embeddings would take a shuffle of its own, but a position tells its region.
+            # Placing embeddings would copy them for each box, but a position tells its one region.
             group, region = "_region", F.expr(index.boxes.region)
-            ids = positions.select("point_id")
-            wanted, _ = sift(index.candidates(usable), ids, ids.count())
+            wanted, _ = sift(index.candidates(usable), positions.select("point_id"), n_placed)
             usable, positions = (rows.withColumn(group, region) for rows in (wanted, positions))
         matches = match_to_nodes(positions, all_nodes if nodes is None else nodes, ROOT_KEY)
         keys = positions.select(group, "point_id")

@@ -8,6 +8,7 @@ import numpy as np
 from perivox.operators import nearest, skew
 from perivox.operators.node_labels import of_same_roots
 from perivox.operators.placement import TargetIndex
+from perivox.plans import box_job
 from perivox.plans.box_job import BoxJob
 from perivox.plans.ingest import merge_uploaded_points
 from perivox.scratch import materialise
@@ -126,3 +127,17 @@ def test_lines_reach_their_files_without_a_sort_that_could_spill(
         assert sorted(map(int, numbers)) == list(range(name, 300, 3))
     plan = capsys.readouterr().out
     assert "Range" in plan and "Sort" not in plan
+
+
+def test_many_embeddings_move_once_however_few_boxes_share_them(spark, awkward_dir, monkeypatch):
+    moved = []
+
+    def noting(wide, *arguments):
+        moved.extend(row.point_id for row in wide.select("point_id").collect())
+        return joined_by_box(wide, *arguments)
+
+    monkeypatch.setattr(box_job, "joined_by_box", noting)
+    monkeypatch.setattr(box_job, "task_rows", lambda spark: 1, raising=False)
+    job, wanted = BoxJob.over(spark, awkward_dir), expected("scored_points", awkward_dir)
+    assert_same(job.scored_points(), wanted)
+    assert job.index.is_broadcast and len(moved) == len(set(moved)) < len(wanted)
