@@ -25,7 +25,7 @@ from perivox.operators.node_labels import (
 from perivox.operators.placement import TargetIndex, usable_boxes
 from perivox.operators.scoring import with_posteriors, with_predictions
 from perivox.operators.skew import Lookup, sift
-from perivox.scratch import materialise
+from perivox.scratch import materialise, materialise_compactly
 from perivox.settings import DEFAULTS, Settings, task_rows
 from perivox.sources.box_store import SORTED_PER_TASK, grouped_by_box, joined_by_box
 from perivox.sources.models import Classifier
@@ -71,7 +71,7 @@ class BoxJob:
     @cached_property
     def nodes(self) -> DataFrame:
         """The placed nodes, computed once for the several steps that read them."""
-        return materialise(self.placed_nodes())
+        return materialise_compactly(self.placed_nodes())
 
     def prepare(self) -> None:
         """Load the model and place the nodes, unless that is done already."""
@@ -124,7 +124,9 @@ class BoxJob:
         spark = self.tables.spark
         index, model = concurrently(spark, lambda: self.index, lambda: self.model)
         positions, all_nodes = concurrently(
-            spark, lambda: materialise(index.place(points.drop("embedding"))), lambda: self.nodes
+            spark,
+            lambda: materialise_compactly(index.place(points.drop("embedding"))),
+            lambda: self.nodes,
         )
         usable = points if keep_unusable else points.where(is_usable("embedding", model.width))
         n_placed = positions.count()

@@ -4,6 +4,7 @@ import gzip
 import re
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from perivox.operators import nearest, skew
 from perivox.operators.node_labels import of_same_roots
@@ -141,3 +142,10 @@ def test_many_embeddings_move_once_however_few_boxes_share_them(spark, awkward_d
     job, wanted = BoxJob.over(spark, awkward_dir), expected("scored_points", awkward_dir)
     assert_same(job.scored_points(), wanted)
     assert job.index.is_broadcast and len(moved) == len(set(moved)) < len(wanted)
+
+
+def test_placed_points_and_nodes_are_kept_compressed(spark, awkward_dir):
+    files = BoxJob.over(spark, awkward_dir).scored_points().inputFiles()
+    filled = [facts for facts in map(pq.read_metadata, files) if facts.num_rows]
+    placed = [facts for facts in filled if {"box_id", "x"} <= set(facts.schema.names)]
+    assert {facts.row_group(0).column(0).compression for facts in placed} == {"ZSTD"}
