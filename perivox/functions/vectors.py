@@ -24,7 +24,9 @@ def distance(left: Column | str, right: Column | str) -> Column:
 
 def mean_vector(vector: str, width: int) -> Column:
     """Aggregate: the mean of usable vectors, position by position."""
-    return F.expr(f"array({', '.join(f'avg({vector}[{i}])' for i in range(width))})")
+    # One count serves all positions. With `avg`, each would hold and shuffle a count of its own.
+    means = [f"sum({vector}[{i}]) / count({vector})" for i in range(width)]
+    return F.expr(f"array({', '.join(means)})")
 
 
 def widened(vector: str, width: int) -> list[Column]:

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pyarrow.parquet as pq
 
+from perivox.functions.vectors import mean_vector
 from perivox.operators import nearest, skew
 from perivox.operators.node_labels import of_same_roots
 from perivox.operators.placement import TargetIndex
@@ -149,3 +150,13 @@ def test_placed_points_and_nodes_are_kept_compressed(spark, awkward_dir):
     filled = [facts for facts in map(pq.read_metadata, files) if facts.num_rows]
     placed = [facts for facts in filled if {"box_id", "x"} <= set(facts.schema.names)]
     assert {facts.row_group(0).column(0).compression for facts in placed} == {"ZSTD"}
+
+
+def test_a_mean_vector_shuffles_one_count_for_all_its_positions(spark, capsys):
+    vector = "if(id < 6, array(float(id), 1F, float(-id)), NULL) AS vector"
+    rows = spark.range(9).selectExpr("id DIV 4 AS owner", vector)
+    means = rows.groupBy("owner").agg(mean_vector("vector", 3))
+    means.explain("formatted")
+    (shuffled,) = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert shuffled.count("count#") == 1
+    assert dict(means.collect()) == {0: [1.5, 1, -1.5], 1: [4.5, 1, -4.5], 2: [None] * 3}
