@@ -3,7 +3,7 @@
 Spark feeds a Python worker until its socket is full, so a worker that answers batch by batch soon
 waits to write while its own receive buffer is full too. Some Linux kernels never recover from that
 state on loopback TCP, and the task hangs. Holding back either the results or the input avoids it on
-any session. Results beyond a fixed size wait in a temporary file, so a worker's memory does not
+any session. Unless they are few, results wait in a temporary file, so a worker's memory does not
 grow with its partition.
 """
 
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 # A batch of wide rows is buffered several times outside the heap, in the JVM and in Python. A
 # session that leaves its size to Spark gets this smaller one.
 BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3 << 20
-# The results that a task keeps in memory.
-HELD_BYTES = 16 << 20
+# Once a task has more results than this, all of them move from memory to its file.
+HELD_BYTES = 1 << 20
 
 
 def batch_udf(return_type: str) -> Callable[[Callable[..., pa.Array]], Callable[..., Column]]:
@@ -64,16 +64,12 @@ def map_entries(
 
 def _held_back(results: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same batches, of which the first comes only once the last has been computed."""
-    results, kept, n_bytes = iter(results), [], 0
-    while n_bytes < HELD_BYTES:
-        if (batch := next(results, None)) is None:
-            yield from kept
-            return
-        kept.append(batch)
-        n_bytes += batch.get_total_buffer_size()
-    with tempfile.TemporaryFile() as file:
-        written = [(batch.schema, file.write(batch.serialize())) for batch in results]
-        yield from kept
+    with tempfile.SpooledTemporaryFile(HELD_BYTES) as file:
+        for batch in results:
+            # A stream of its own lets each batch keep its schema without a list of them in memory.
+            with pa.ipc.new_stream(file, batch.schema) as stream:
+                stream.write_batch(batch)
+        end = file.tell()
         file.seek(0)
-        for schema, size in written:
-            yield pa.ipc.read_record_batch(pa.py_buffer(file.read(size)), schema)
+        while file.tell() < end:
+            yield from pa.ipc.open_stream(file)

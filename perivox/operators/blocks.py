@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 
 from perivox.functions.batched import map_batches
 
-BLOCK_ROWS = 65_536
+# Work on a block takes many times its size in memory. Only a large group makes a block longer.
+BLOCK_ROWS = 16_384
 # A task holds its results until it has read its input, so it is given at most about this many.
 RESULTS_PER_TASK = 1_000_000
 
@@ -105,12 +106,13 @@ def _with_whole_groups(batches: Iterator[pa.RecordBatch], block_rows: int) -> It
         table = pa.Table.from_batches(held).combine_chunks()
         key_hash, is_visitor = _unpacked(table)
         is_last = key_hash == key_hash[-1]
+        carried = table.filter(is_last & ~is_visitor)
+        # The batches are let go before the work starts, or their rows would be in memory twice.
+        held, wanted = carried.to_batches(), max(block_rows, len(carried))
         # The last group may go on. Its members are known to be complete once a visitor follows.
         n_ready = len(table) if is_visitor[-1] else int(np.argmax(is_last))
         if n_ready:
             yield table.slice(0, n_ready)
-        carried = table.filter(is_last & ~is_visitor)
-        held, wanted = carried.to_batches(), max(block_rows, len(carried))
     if any(batch.num_rows for batch in held):
         yield pa.Table.from_batches(held).combine_chunks()
 

@@ -82,3 +82,25 @@ def test_results_that_wait_for_the_end_of_the_input_take_bounded_memory(spark):
     rows = rows.selectExpr("*", f"monotonically_increasing_id() DIV {n_rows} AS place")
     n_in_order, most_held = rows.selectExpr("count_if(number = place)", "max(held)").first()
     assert n_in_order == n_batches * n_rows and most_held < 32 << 20
+
+
+def test_a_long_partition_of_small_groups_takes_little_memory(spark):
+    def report_memory(block):
+        held = pa.repeat(pa.total_allocated_bytes(), len(block.members))
+        yield pa.table({"id": block.members["id"], "n": held})
+
+    # Keys with the same remainder share a shuffle partition.
+    n_partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    members = keyed(spark, 4_000_000, "id DIV 50").where(f"pmod(hash(key), {n_partitions}) = 0")
+    met = map_blocks(members, None, ["key"], report_memory, COUNTS)
+    n_met, growth = met.selectExpr("count(1)", "max(n) - min(n)").first()
+    assert n_met == members.count() > 400_000
+    assert growth < 2 << 20
+
+
+@pytest.mark.parametrize("n_rows", [10, 200_000])
+def test_results_come_back_as_they_were_from_memory_and_from_the_file(spark, n_rows):
+    whole = pa.record_batch({"id": np.arange(n_rows), "texts": [["a"], None] * (n_rows // 2)})
+    results = [whole, whole.slice(3, 4), whole.slice(0, 0), pa.record_batch({"id": [None]})]
+    rows = SimpleNamespace(sparkSession=spark, mapInArrow=lambda run, _schema: run(iter(results)))
+    assert list(map_batches(rows, lambda batches: batches, "")) == results
