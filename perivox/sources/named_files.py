@@ -37,14 +37,17 @@ def write_named_files(
     uri = location.uri
 
     def spool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, parts = uuid.uuid4().hex, []
+        own = uuid.uuid4().hex
         with new_file(spool_uri, own) as stream:
-            for name, text in _joined(batches):
-                start = stream.tell()
-                parts.append({"file_name": name, "spool": own, "start": start, "size": text.size})
-                stream.write(text)
-        if parts:
-            yield pa.RecordBatch.from_pylist(parts)
+            # Mixed names give as many parts as rows, so parts are passed on batch by batch.
+            for batch in batches:
+                parts = []
+                for name, text in _joined(batch):
+                    start, size = stream.tell(), text.size
+                    parts.append({"file_name": name, "spool": own, "start": start, "size": size})
+                    stream.write(text)
+                if parts:
+                    yield pa.RecordBatch.from_pylist(parts)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
@@ -72,12 +75,12 @@ def write_named_files(
     return spark.read.schema(FAILURE_SCHEMA).parquet(report_path)
 
 
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """The name and joined text of the rows that each batch has for each file."""
-    for batch in (unsorted.sort_by("file_name") for unsorted in batches):
-        runs = pc.run_end_encode(batch["file_name"])
-        offsets = np.concatenate([[0], runs.run_ends]).astype(np.int32)
-        texts = pa.ListArray.from_arrays(offsets, batch["text"])
-        joined = pc.binary_join(texts, pa.scalar(b"", batch["text"].type))
-        for name, text in zip(runs.values.to_pylist(), joined):
-            yield name, text.as_buffer()
+def _joined(unsorted: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """The name and joined text of the rows that a batch has for each file."""
+    batch = unsorted.sort_by("file_name")
+    runs = pc.run_end_encode(batch["file_name"])
+    offsets = np.concatenate([[0], runs.run_ends]).astype(np.int32)
+    texts = pa.ListArray.from_arrays(offsets, batch["text"])
+    joined = pc.binary_join(texts, pa.scalar(b"", batch["text"].type))
+    for name, text in zip(runs.values.to_pylist(), joined):
+        yield name, text.as_buffer()

@@ -2,6 +2,7 @@
 
 import gzip
 import re
+import sys
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -160,3 +161,30 @@ def test_a_mean_vector_shuffles_one_count_for_all_its_positions(spark, capsys):
     (shuffled,) = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
     assert shuffled.count("count#") == 1
     assert dict(means.collect()) == {0: [1.5, 1, -1.5], 1: [4.5, 1, -4.5], 2: [None] * 3}
+
+
+def test_writing_named_files_keeps_no_list_of_all_parts_in_memory(spark, tmp_path, monkeypatch):
+    map_batches, n_added = named_files.map_batches, spark.sparkContext.accumulator(0)
+
+    def counting_objects(rows, function, schema):
+        def watched(batches):
+            counts = []
+            for batch in batches:
+                yield batch
+                counts.append(sys.getallocatedblocks())
+            n_added.add(counts[-1] - counts[0])
+
+        if schema != named_files.PART_SCHEMA:
+            return map_batches(rows, function, schema)
+        return map_batches(rows, lambda batches: function(watched(batches)), schema)
+
+    monkeypatch.setattr(named_files, "map_batches", counting_objects)
+    n_rows, n_files, folder = 1_000_000, 200, tmp_path / "files"
+    lines = spark.range(n_rows, numPartitions=1).selectExpr(
+        f"string(id % {n_files}) AS file_name", "concat(id, ' ') AS text"
+    )
+    assert named_files.write_named_files(lines, str(folder), str(tmp_path / "report")).isEmpty()
+    for number in range(n_files):
+        written = (folder / str(number)).read_text().split()
+        assert sorted(map(int, written)) == list(range(number, n_rows, n_files))
+    assert n_added.value < 5_000
